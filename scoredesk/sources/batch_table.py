@@ -1,0 +1,77 @@
+"""A Parquet table that grows by numbered batches, each of which counts exactly once."""
+
+from __future__ import annotations
+
+import re
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from scoredesk.sources.files import glob
+
+_ATTEMPT = re.compile(r"(?P<folder>.*/batch_id=(?P<batch>\d+)/attempt=[^/]+)/_SUCCESS")
+
+
+class BatchTable:
+    """Rows under ``<path>/batch_id=<n>/attempt=<id>/``.
+
+    Every write goes to a new folder, and readers take the latest finished attempt of each batch.
+    So a batch that is written again after a failure replaces itself, a half-written one is never
+    seen, and nothing is renamed or deleted, which also makes the table safe on object stores.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the table's columns of ``rows`` as a batch, and return a scan of that batch."""
+        folder = f"{self.path}/batch_id={batch_id}/attempt={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        (
+            rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(folder)
+        )
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def batch_ids(self) -> list[int]:
+        """The finished batches, in ascending order."""
+        return sorted(self._folders())
+
+    def read(self, since: int | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the finished batches in a range, with their ``batch_id``."""
+        return self._scan(self._folders(since, before))
+
+    def latest(self, key: Sequence[str]) -> DataFrame:
+        """Read the table as upserts: each key's row from the last batch that has one."""
+        folders = self._folders()
+        rows = self._scan(folders)
+        return (last_versions(rows, key) if len(folders) > 1 else rows).drop("batch_id")
+
+    def _folders(self, since: int | None = None, before: int | None = None) -> dict[int, str]:
+        markers = glob(self.spark, f"{self.path}/batch_id=*/attempt=*/_SUCCESS")
+        folders = {int(m["batch"]): m["folder"] for m in map(_ATTEMPT.fullmatch, markers)}
+        return {
+            batch_id: folder
+            for batch_id, folder in folders.items()
+            if (since is None or batch_id >= since) and (before is None or batch_id < before)
+        }
+
+    def _scan(self, folders: dict[int, str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch_id", "long")
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return reader.parquet()
+        scan = reader.option("basePath", self.path).parquet(*folders.values())
+        return scan.select(schema.names)
+
+
+def last_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest ``batch_id``."""
+    others = [column for column in rows.columns if column not in key]
+    return rows.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in others])

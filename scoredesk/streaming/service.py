@@ -1,0 +1,190 @@
+"""A scorer that stays up and answers calls as they are submitted."""
+
+from __future__ import annotations
+
+import threading
+import time
+from collections.abc import Mapping
+from datetime import datetime, timezone
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from scoredesk.functions.clock import instant
+from scoredesk.functions.lifecycle import PENDING, REJECTED, TIMEOUT
+from scoredesk.operators.admission import QUEUE_CAPACITY, admit_first
+from scoredesk.operators.envelope import project_features, stamp_requests
+from scoredesk.operators.matching import distinct_requests, request_outcomes
+from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
+from scoredesk.plans.workspace import materialize
+from scoredesk.sources.batch_table import BatchTable
+from scoredesk.sources.schemas import TEXT_FEATURES_JSON, feature_schema, request_schema
+from scoredesk.sources.tables import stream_requests
+from scoredesk.streaming.runner import StreamConfig, start_stream
+
+_POLL_SECONDS = 0.01
+
+
+class QueueFullError(RuntimeError):
+    """A call was refused because too many requests already wait."""
+
+
+class ScoringService:
+    """Callers submit DataFrames of calls, and an always-running stream answers them.
+
+    The queue is a table in ``folder``, so calls and replies never pass through the submitting
+    process and survive a restart. A round trip takes one micro-batch plus two writes: a fraction
+    of a second at best, however many calls it carries. Timeouts run on the wall clock. One
+    service object at a time may use a folder; its methods may be called from several threads.
+
+    Args:
+        capacity: How many requests may wait in each queue; None admits all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        scorer: Scorer = score_by_length,
+        features: str | StructType = TEXT_FEATURES_JSON,
+        capacity: int | None = QUEUE_CAPACITY,
+        config: StreamConfig | None = None,
+    ):
+        self._spark = spark
+        self._folder = folder.rstrip("/")
+        self._scorer = scorer
+        self._features = feature_schema(features)
+        self._capacity = capacity
+        self._config = config or StreamConfig(f"ScoringService {folder}", trigger_interval="0 seconds")
+        layout = request_schema(features).add("timeout_ms", "integer").add("run_id", "long")
+        self._requests = BatchTable(spark, f"{self._folder}/requests", layout)
+        self._replies = BatchTable(
+            spark,
+            f"{self._folder}/replies",
+            "request_id string, result double, submitted_at timestamp, replied_at timestamp",
+        )
+        self._submitting = threading.Lock()
+        self._next_ticket = max(self._requests.batch_ids(), default=-1) + 1
+        self._next_reply_batch = max(self._replies.batch_ids(), default=-1) + 1
+        # The tickets that may still have waiting requests, and where their replies can begin.
+        self._open_tickets = dict.fromkeys(self._requests.batch_ids(), 0)
+        self.query: StreamingQuery | None = None
+
+    def __enter__(self) -> Self:
+        return self.start()
+
+    def __exit__(self, *exception: object) -> None:
+        self.stop()
+
+    def start(self) -> Self:
+        """Start scoring in the background, beginning with whatever waits in the queue."""
+        queue = stream_requests(self._spark, f"{self._requests.path}/*/*", self._features)
+        writer = score_admitted(queue, self._scorer).writeStream.foreachBatch(self._deliver)
+        self.query = start_stream(self._spark, writer, f"{self._folder}/checkpoint", self._config)
+        return self
+
+    def stop(self) -> None:
+        """Stop scoring. Calls can still be submitted; they wait for the next start."""
+        if self.query is not None:
+            self.query.stop()
+
+    def submit(self, calls: DataFrame) -> int:
+        """Queue the calls that fit, refuse the rest, and return a ticket for all of them.
+
+        ``calls`` has the feature columns. It may add ``request_id`` (a new UUID if not),
+        ``timeout_ms`` (0, no deadline, if not) and ``run_id`` (one queue for all if not).
+        Calls of one submission take their places in the order of their ids.
+        """
+        requests = self._stamp(calls)
+        with self._submitting:
+            if self._capacity is None:
+                requests = requests.withColumn("admitted", F.lit(True))
+            else:
+                # Stored first, as admission reads the calls more than once and ids may be random.
+                requests = admit_first(
+                    materialize(requests, "calls"), ["run_id"], ["request_id"], self._capacity, self._taken()
+                ).withColumnRenamed("accepted", "admitted")
+            ticket, reply_floor = self._next_ticket, self._next_reply_batch
+            self._requests.write(requests, ticket)
+            self._open_tickets[ticket] = reply_floor
+            self._next_ticket += 1
+        return ticket
+
+    def outcomes(self, ticket: int | None = None) -> DataFrame:
+        """Where the calls of one ticket, or of all, stand at this moment."""
+        requests = self._requests.read(ticket, None if ticket is None else ticket + 1)
+        replies = self._replies.read(since=self._open_tickets.get(ticket))
+        outcomes = request_outcomes(requests, replies, as_of=datetime.now(timezone.utc))
+        return outcomes.select(
+            "request_id",
+            F.col("batch_id").alias("ticket"),
+            "run_id",
+            "timeout_ms",
+            "status",
+            "result",
+            "latency_us",
+        )
+
+    def wait_until_idle(self) -> None:
+        """Block until every queued request is scored, or raise what stopped the stream."""
+        self.query.processAllAvailable()
+
+    def call(self, features: Mapping[str, Any], timeout_ms: int = 0) -> float:
+        """Score one row and wait for the result.
+
+        Raises:
+            QueueFullError: The call was refused.
+            TimeoutError: No reply came within ``timeout_ms``; 0 waits for as long as it takes.
+        """
+        values = {name: F.lit(features.get(name)) for name in self._features.names}
+        row = self._spark.range(1, numPartitions=1).withColumns(values | {"timeout_ms": F.lit(timeout_ms)})
+        give_up_at = time.monotonic() + timeout_ms / 1000 if timeout_ms else float("inf")
+        ticket = self.submit(row)
+        while True:
+            seen = self._next_reply_batch
+            outcome = self.outcomes(ticket).first()
+            if outcome.status == REJECTED:
+                raise QueueFullError(f"{self._capacity} requests already wait")
+            if outcome.status == TIMEOUT:
+                raise TimeoutError(f"no reply within {timeout_ms} ms")
+            if outcome.status != PENDING:
+                return outcome.result
+            while self._next_reply_batch == seen and time.monotonic() < give_up_at:
+                self._raise_if_failed()
+                time.sleep(_POLL_SECONDS)
+
+    def _stamp(self, calls: DataFrame) -> DataFrame:
+        given = [name for name in ("request_id", "timeout_ms", "run_id") if name in calls.columns]
+        requests = stamp_requests(
+            project_features(calls, self._features, keep=given),
+            request_id=F.col("request_id") if "request_id" in given else None,
+            submitted_at=instant(datetime.now(timezone.utc)),
+            timeout_ms=F.col("timeout_ms") if "timeout_ms" in given else 0,
+        )
+        if "request_id" in given:
+            requests = distinct_requests(requests)
+        return requests if "run_id" in given else requests.withColumn("run_id", F.lit(0))
+
+    def _taken(self) -> DataFrame | None:
+        """The admitted requests without a reply, per queue. Tickets with none are closed."""
+        if not self._open_tickets:
+            return None
+        oldest = min(self._open_tickets)
+        answered = self._replies.read(since=self._open_tickets[oldest])
+        waiting = self._requests.read(since=oldest).where("admitted").join(answered, "request_id", "left_anti")
+        oldest = waiting.agg(F.coalesce(F.min("batch_id"), F.lit(self._next_ticket))).first()[0]
+        self._open_tickets = {t: floor for t, floor in self._open_tickets.items() if t >= oldest}
+        return waiting.groupBy("run_id").agg(F.count("*").alias("taken")) if self._open_tickets else None
+
+    def _deliver(self, replies: DataFrame, batch_id: int) -> None:
+        # current_timestamp() is fixed before a batch is scored, so read the clock row by row.
+        now_ms = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+        self._replies.write(replies.withColumn("replied_at", F.timestamp_millis(now_ms)), batch_id)
+        self._next_reply_batch = batch_id + 1
+
+    def _raise_if_failed(self) -> None:
+        if self.query is not None and (failure := self.query.exception()) is not None:
+            raise failure

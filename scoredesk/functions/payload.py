@@ -76,7 +76,9 @@ def fits(value: Column, spark_type: Column) -> Column:
 
 def scalar_text(value: Column) -> Column:
     """The decoded text of a string, or the literal of a number or boolean."""
-    return F.when(value.startswith(_TAG), _untagged(value)).otherwise(value)
+    # A number too large for a double comes back as "Infinity", in quotes.
+    literal = F.btrim(value, F.lit('"'))
+    return F.when(value.startswith(_TAG), _untagged(value)).otherwise(literal)
 
 
 def _untagged(text: Column) -> Column:

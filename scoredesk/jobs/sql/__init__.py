@@ -18,8 +18,13 @@ def defined_jobs() -> list[str]:
 
 
 def definition(job: str) -> str:
-    """A job's definition as one query, preceded by the terms that all definitions share."""
-    return f"{_read(_SHARED)}SELECT * FROM (\n{_read(job)})"
+    """A job's definition as one complete query."""
+    return with_shared_terms(_read(job))
+
+
+def with_shared_terms(query: str) -> str:
+    """``query`` preceded by the terms that the definitions share, such as ``outcomes``."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{query})"
 
 
 def _read(name: str) -> str:

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
-from scoredesk.functions.clock import MILLISECOND, SECOND, elapsed_us, interval_seconds
+from scoredesk.functions.clock import SECOND, slot_number
 from scoredesk.models.training import bin_token, category_token, fit_classifier
-from scoredesk.operators.matching import with_first_reply
-from scoredesk.plans.joins import lookup_join
-from scoredesk.reports.runs import run_readers
+from scoredesk.operators.matching import distinct_requests, with_first_reply
+from scoredesk.plans.joins import lookup_join, skew_join
+from scoredesk.reports.runs import commit_schedules, is_near_commit
 
+# A run's own settings are left out: they would single out the few runs that had an incident.
 _TOKENS = (
     bin_token("timeout_ms"),
     bin_token("foo_length"),
-    bin_token("uptime_s"),
-    bin_token("since_commit_ms"),
+    bin_token("recent_calls"),
     category_token("model_name"),
-    category_token("readers"),
-    category_token("interval_s"),
+    category_token("near_commit"),
 )
 
 
@@ -34,20 +33,11 @@ def submission_features(requests: DataFrame, runs: DataFrame) -> DataFrame:
         "timeout_ms",
         "admitted",
         F.length("foo").alias("foo_length"),
+        slot_number("submitted_at", SECOND).alias("second"),
     )
-    configurations = runs.select(
-        "run_id",
-        "started_at",
-        run_readers().alias("readers"),
-        interval_seconds("trigger_interval").alias("interval_s"),
-    )
-    uptime_us = elapsed_us("started_at", "submitted_at")
-    return lookup_join(with_deadline, configurations, ["run_id"], "left").withColumns(
-        {
-            "uptime_s": uptime_us / SECOND,
-            "since_commit_ms": uptime_us % (F.col("interval_s") * SECOND) / MILLISECOND,
-        }
-    )
+    scheduled = lookup_join(with_deadline, commit_schedules(runs), ["run_id"], "left")
+    flagged = scheduled.withColumn("near_commit", F.coalesce(is_near_commit(), F.lit(False)))
+    return skew_join(flagged, _recent_calls(requests), ["run_id", "second"])
 
 
 def fit_timeout_risk(submissions: DataFrame, replies: DataFrame) -> PipelineModel:
@@ -55,3 +45,18 @@ def fit_timeout_risk(submissions: DataFrame, replies: DataFrame) -> PipelineMode
     timed_out = (~lifecycle.is_answered()).cast("int")
     examples = with_first_reply(submissions, replies).withColumn("label", timed_out)
     return fit_classifier(examples, _TOKENS)
+
+
+def _recent_calls(requests: DataFrame) -> DataFrame:
+    """For each second with a call, the calls that the process took in the minute before it."""
+    last_minute = Window.partitionBy("run_id").orderBy("second").rangeBetween(-60, -1)
+    return (
+        distinct_requests(requests)
+        .groupBy("run_id", slot_number("submitted_at", SECOND).alias("second"))
+        .count()
+        .select(
+            "run_id",
+            "second",
+            F.coalesce(F.sum("count").over(last_minute), F.lit(0)).alias("recent_calls"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import MINUTE, slot_start
@@ -33,14 +33,17 @@ def admit_first(
     """
     if capacity < 0:
         raise ValueError(f"capacity must not be negative, got {capacity}")
-    queue = list(queue)
-    overfull = materialize(_overfull_queues(arrivals, queue, capacity, taken), "overfull-queues")
+    # Packed into a struct, a null is a queue like any other.
+    queue_key = F.struct(*queue).alias("_queue")
+    keyed = arrivals.select("*", queue_key, F.struct(*order).alias("_key"))
+    in_use = None if taken is None else taken.select(queue_key, "taken")
+    overfull = materialize(_overfull_queues(keyed, capacity, in_use), "overfull-queues")
     if overfull.isEmpty():
         return arrivals.withColumn("accepted", F.lit(True))
-    contenders = lookup_join(arrivals.select(*queue, F.struct(*order).alias("_key")), overfull, queue)
-    cutoffs = materialize(_first_refused(contenders, queue), "first-refused")
-    accepted = F.col("_cutoff").isNull() | (F.struct(*order) < F.col("_cutoff"))
-    return lookup_join(arrivals, cutoffs, queue, "left").select(
+    contenders = lookup_join(keyed.select("_queue", "_key"), overfull, ["_queue"])
+    cutoffs = materialize(_first_refused(contenders), "first-refused")
+    accepted = F.col("_cutoff").isNull() | (F.col("_key") < F.col("_cutoff"))
+    return lookup_join(keyed, cutoffs, ["_queue"], "left").select(
         *arrivals.columns, accepted.alias("accepted")
     )
 
@@ -62,34 +65,34 @@ def cap_per_window(
     return distinct_requests(decided).select("request_id", *by, "window_start", "accepted")
 
 
-def _overfull_queues(
-    arrivals: DataFrame, queue: list[str], capacity: int, taken: DataFrame | None
-) -> DataFrame:
+def _overfull_queues(keyed: DataFrame, capacity: int, in_use: DataFrame | None) -> DataFrame:
     """Queues with more rows than ``_free`` places, and the ``_shards`` to sort each in.
 
     With sqrt(rows / capacity) shards, a shard is about as large as all the shards' leaders.
     """
-    load = arrivals.groupBy(*queue).agg(F.count("*").alias("_rows"))
-    load = load.withColumn("taken", F.lit(0)) if taken is None else load.join(taken, queue, "left")
-    free = F.greatest(capacity - F.coalesce("taken", F.lit(0)), F.lit(0))
+    load = keyed.groupBy("_queue").agg(F.count("*").alias("_rows"))
+    free = F.lit(capacity)
+    if in_use is not None:
+        load = load.join(in_use, "_queue", "left")
+        free = F.greatest(capacity - F.coalesce("taken", F.lit(0)), F.lit(0))
     shards = F.ceil(F.sqrt(F.col("_rows") / (capacity + 1)))
     return load.where(F.col("_rows") > free).select(
-        *queue, free.alias("_free"), shards.alias("_shards")
+        "_queue", free.alias("_free"), shards.alias("_shards")
     )
 
 
-def _first_refused(contenders: DataFrame, queue: list[str]) -> DataFrame:
+def _first_refused(contenders: DataFrame) -> DataFrame:
     """The ``_cutoff`` of each queue: the key at the first place beyond its free ones."""
 
-    def place(*group: str):
+    def place(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy("_key"))
 
     return (
         contenders.distinct()
         .withColumn("_shard", F.pmod(F.xxhash64("_key"), F.col("_shards")))
-        .withColumn("_place", place(*queue, "_shard"))
+        .withColumn("_place", place("_queue", "_shard"))
         .where(F.col("_place") <= F.col("_free") + 1)
-        .withColumn("_place", place(*queue))
+        .withColumn("_place", place("_queue"))
         .where(F.col("_place") == F.col("_free") + 1)
-        .select(*queue, F.col("_key").alias("_cutoff"))
+        .select("_queue", F.col("_key").alias("_cutoff"))
     )

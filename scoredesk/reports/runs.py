@@ -26,6 +26,18 @@ def run_readers() -> Column:
     return F.coalesce("parallelism", "cores")
 
 
+def commit_schedules(runs: DataFrame) -> DataFrame:
+    """The runs whose trigger interval can be read, with it in seconds as ``interval_s``."""
+    interval = interval_seconds("trigger_interval").alias("interval_s")
+    return runs.select("run_id", "started_at", interval).where(F.col("interval_s").isNotNull())
+
+
+def is_near_commit(within_ms: int = 100) -> Column:
+    """Whether a request came at or just after one of the commits of its run's schedule."""
+    uptime, interval = elapsed_us("started_at", "submitted_at"), F.col("interval_s") * SECOND
+    return (uptime >= interval) & (uptime % interval < within_ms * MILLISECOND)
+
+
 def warmup_effect(
     requests: DataFrame, replies: DataFrame, warmup: int = WARMUP_REQUESTS
 ) -> DataFrame:
@@ -58,17 +70,13 @@ def warmup_effect(
 
 def commit_pause_effect(requests: DataFrame, runs: DataFrame, near_ms: int = 100) -> DataFrame:
     """Queue wait per trigger interval, apart for requests submitted just after a commit."""
-    schedules = runs.select(
-        "run_id", "started_at", interval_seconds("trigger_interval").alias("interval_s")
-    ).where(F.col("interval_s").isNotNull())
     dequeued = requests.where(
         F.col("admitted") & (F.col("dequeued_at") >= F.col("submitted_at"))
     ).select("request_id", "run_id", "submitted_at", "dequeued_at")
-    uptime, interval = elapsed_us("started_at", "submitted_at"), F.col("interval_s") * SECOND
-    waits = lookup_join(dequeued, schedules, ["run_id"]).select(
+    waits = lookup_join(dequeued, commit_schedules(runs), ["run_id"]).select(
         "request_id",
         "interval_s",
-        ((uptime >= interval) & (uptime % interval < near_ms * MILLISECOND)).alias("near_commit"),
+        is_near_commit(near_ms).alias("near_commit"),
         elapsed_us("submitted_at", "dequeued_at").alias("wait_us"),
     )
     group = ["interval_s", "near_commit"]

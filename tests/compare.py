@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from scoredesk.jobs.sql import definition
+from scoredesk.jobs.sql import definition, with_shared_terms
 from scoredesk.sources.schemas import TABLES
+from tests.made_up import LAYOUTS
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
@@ -22,7 +23,7 @@ def query(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def defined(data_dir: str, job: str) -> pa.Table:
@@ -32,8 +33,7 @@ def defined(data_dir: str, job: str) -> pa.Table:
 
 def shared(data_dir: str, select: str) -> pa.Table:
     """Run a query that may use the terms which the definitions share."""
-    terms = definition("string_length").partition("SELECT * FROM (\n")[0]
-    return query(data_dir, terms + select)
+    return query(data_dir, with_shared_terms(select))
 
 
 def records(table: pa.Table | DataFrame) -> list[tuple]:
@@ -69,3 +69,8 @@ def _equal(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A DataFrame in the layout of one of the tables."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(LAYOUTS[table])))

@@ -1,0 +1,83 @@
+"""The always-running scorer, on the wall clock."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from scoredesk.jobs import calls
+from scoredesk.streaming.service import QueueFullError, ScoringService
+from tests.compare import assert_same_rows, shared
+
+
+def some_calls(spark, count: int, run_id: int = 0):
+    return spark.range(count).select(F.lit("abc").alias("foo"), F.lit(run_id).alias("run_id"))
+
+
+def statuses(service: ScoringService, ticket: int) -> Counter:
+    return Counter(row.status for row in service.outcomes(ticket).collect())
+
+
+def test_a_call_gets_its_score(spark, tmp_path):
+    with ScoringService(spark, str(tmp_path)) as service:
+        assert service.call({"foo": "SomeString"}) == 10.0
+        assert service.call({"foo": None}, timeout_ms=120_000) == 0.0
+
+
+def test_a_call_that_nobody_answers_times_out(spark, tmp_path):
+    with pytest.raises(TimeoutError, match="within 40 ms"):
+        ScoringService(spark, str(tmp_path)).call({"foo": "SomeString"}, timeout_ms=40)
+
+
+def test_a_reply_after_the_deadline_is_too_late(spark, tmp_path):
+    with ScoringService(spark, str(tmp_path)) as service:
+        ticket = service.submit(some_calls(spark, 2).withColumn("timeout_ms", F.lit(1)))
+        service.wait_until_idle()
+    assert statuses(service, ticket) == {"timeout": 2}
+
+
+def test_a_full_queue_refuses_until_it_drains(spark, tmp_path):
+    service = ScoringService(spark, str(tmp_path), capacity=5)
+    first = service.submit(some_calls(spark, 3))
+    second = service.submit(some_calls(spark, 4))
+    other_queue = service.submit(some_calls(spark, 5, run_id=1))
+    assert statuses(service, second) == {"pending": 2, "rejected": 2}
+    assert statuses(service, other_queue) == {"pending": 5}
+    with pytest.raises(QueueFullError):
+        service.call({"foo": "one too many"})
+
+    with ScoringService(spark, str(tmp_path), capacity=5) as restarted:
+        restarted.wait_until_idle()
+        third = restarted.submit(some_calls(spark, 6))
+        restarted.wait_until_idle()
+    assert statuses(restarted, first) == {"ok": 3}
+    assert statuses(restarted, third) == {"ok": 5, "rejected": 1}
+
+
+def test_a_waiting_caller_learns_that_the_scorer_failed(spark, tmp_path):
+    def broken(requests):
+        return requests.withColumn("score", F.raise_error("scorer broke").cast("double"))
+
+    with ScoringService(spark, str(tmp_path), broken) as service:
+        with pytest.raises(StreamingQueryException, match="scorer broke"):
+            service.call({"foo": "SomeString"})
+
+
+def test_playing_the_log_settles_every_call(spark, odd_dir):
+    outcomes = calls.continuous_request_serving(spark, odd_dir)
+    assert_same_rows(outcomes.select("request_id"), shared(odd_dir, "SELECT request_id FROM outcomes"))
+    patient = """
+        SELECT request_id, 'ok' AS status, coalesce(length(foo), 0)::DOUBLE AS result
+        FROM unique_requests WHERE timeout_ms IN (0, 2147483647)"""
+    answered = outcomes.where("timeout_ms IN (0, 2147483647)").select("request_id", "status", "result")
+    assert_same_rows(answered, shared(odd_dir, patient))
+    assert outcomes.where("timeout_ms IN (-5, 1) AND status != 'timeout'").isEmpty()
+
+
+def test_only_the_flooded_queue_refuses_played_calls(spark, odd_dir):
+    outcomes = calls.live_queue_admission(spark, odd_dir)
+    assert_same_rows(outcomes.where("status = 'rejected'").select("run_id").distinct(), [(1,)])
+    assert outcomes.where("ticket = 0 AND run_id = 1 AND status != 'rejected'").count() == 3000

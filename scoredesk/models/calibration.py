@@ -16,6 +16,8 @@ from scoredesk.plans.workspace import materialize
 # The pooling step travels with the tasks, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(pooling)
 
+_RATED_BLOCK = "model_name string, bucket bigint, score double, calibrated double"
+
 
 def score_recalibration(requests: DataFrame, replies: DataFrame, feedback: DataFrame) -> DataFrame:
     """Per model and served score: its requests, its positives and the ``calibrated`` rate."""
@@ -32,33 +34,21 @@ def score_recalibration(requests: DataFrame, replies: DataFrame, feedback: DataF
 def isotonic_rates(counts: DataFrame) -> DataFrame:
     """Add ``calibrated``: the least-squares non-decreasing fit of ``positives / n`` on ``score``.
 
-    Blocks that get pooled within a range of scores are also pooled in the whole, so ranges are
-    pooled in parallel first. What is left of a range has strictly rising rates, which are
-    distinct fractions, so it is small; those remains are pooled once more per model.
+    Scores that get pooled within a bucket are also pooled in the whole, so buckets are pooled in
+    parallel first. That leaves a few blocks of each, and only those meet in a task per model.
     """
     points = materialize(with_range_bucket(counts, ["model_name"], "score"), "score-counts")
-    singles = points.withColumns(dict.fromkeys(["span", "first_bucket", "last_bucket"], F.col("bucket")))
-    steps = _pool(_pool(singles).withColumn("span", F.lit(0)))
-    # Each step gets a row in every bucket it covers, from which the scores there take their rate.
-    markers = steps.select(
-        "model_name",
-        F.explode(F.sequence("first_bucket", "last_bucket")).alias("bucket"),
-        "score",
-        (F.col("positives") / F.col("n")).alias("calibrated"),
+    rated_blocks = (
+        points.groupBy("model_name", "bucket")
+        .applyInPandas(pooling.pool_blocks, points.schema)
+        .groupBy("model_name")
+        .applyInPandas(pooling.rate_blocks, _RATED_BLOCK)
     )
+    # Rates never fall, so the highest one so far is that of the block that a score lies in.
     in_bucket = Window.partitionBy("model_name", "bucket").orderBy("score")
     return (
-        points.unionByName(markers, allowMissingColumns=True)
+        points.unionByName(rated_blocks, allowMissingColumns=True)
         .withColumn("calibrated", F.max("calibrated").over(in_bucket))
         .where(F.col("n").isNotNull())
         .select("model_name", "score", "n", "positives", "calibrated")
     )
-
-
-def _pool(blocks: DataFrame) -> DataFrame:
-    return (
-        blocks.select(*pooling.Block._fields)
-        .repartition("model_name", "span")
-        .sortWithinPartitions("model_name", "score")
-        .mapInPandas(pooling.pool_violators, pooling.SCHEMA)
-    )

@@ -1,51 +1,35 @@
-"""Pooling adjacent violators. This runs on the executors and imports nothing from the package."""
+"""Pooling adjacent violators. This runs on the executors and imports nothing from the package.
 
-from __future__ import annotations
+Both steps take blocks of one model: a first ``score``, ``n`` requests and their ``positives``.
+"""
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
-SCHEMA = """model_name string, span int, first_bucket int, last_bucket int, score double,
-    n bigint, positives bigint"""
-
-
-class Block(NamedTuple):
-    """Adjacent scores, from ``score`` upward, that share one rate of ``positives / n``."""
-
-    model_name: str
-    span: int
-    first_bucket: int
-    last_bucket: int
-    score: float
-    n: int
-    positives: int
-
-    def violates(self, later: Block) -> bool:
-        """Whether the next block of the same span fails to have a higher rate."""
-        same_span = (self.model_name, self.span) == (later.model_name, later.span)
-        return same_span and self.positives * later.n >= later.positives * self.n
-
-    def absorb(self, later: Block) -> Block:
-        """The block that covers both."""
-        return self._replace(
-            last_bucket=later.last_bucket,
-            n=self.n + later.n,
-            positives=self.positives + later.positives,
-        )
-
-
-def pool_violators(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Merge the blocks of each model and span until their rates rise strictly.
-
-    The rows come sorted by model and score. Only merged blocks are held, never the input.
-    """
-    pooled: list[Block] = []
-    for batch in batches:
-        for block in map(Block, *(batch[column].tolist() for column in Block._fields)):
-            while pooled and pooled[-1].violates(block):
-                block = pooled.pop().absorb(block)
-            pooled.append(block)
-    if pooled:
-        yield pd.DataFrame(pooled, columns=Block._fields)
+
+def pool_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Merge neighbouring blocks until their rates of positives rise strictly."""
+    blocks = blocks.sort_values("score")
+    starts, n, positives = _pools(blocks)
+    return blocks.iloc[starts].assign(n=n, positives=positives)
+
+
+def rate_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Give every block the ``calibrated`` rate of the pool that it ends up in."""
+    blocks = blocks.sort_values("score")
+    starts, n, positives = _pools(blocks)
+    rates = np.repeat(positives / n, np.diff(starts, append=len(blocks)))
+    return blocks[["model_name", "bucket", "score"]].assign(calibrated=rates)
+
+
+def _pools(blocks: pd.DataFrame) -> np.ndarray:
+    """The first row, size and positives of each pool. Rates are compared exactly, as fractions."""
+    pools: list[tuple[int, int, int]] = []
+    for start, (n, positives) in enumerate(zip(blocks["n"].tolist(), blocks["positives"].tolist())):
+        while pools and pools[-1][2] * n >= positives * pools[-1][1]:
+            start, earlier_n, earlier_positives = pools.pop()
+            n, positives = n + earlier_n, positives + earlier_positives
+        pools.append((start, n, positives))
+    return np.array(pools).T

@@ -11,6 +11,7 @@ from scoredesk.functions.clock import SECOND, slot_number
 from scoredesk.models.training import bin_token, category_token, fit_classifier
 from scoredesk.operators.matching import distinct_requests, with_first_reply
 from scoredesk.plans.joins import lookup_join, skew_join
+from scoredesk.plans.workspace import materialize
 from scoredesk.reports.runs import commit_schedules, is_near_commit
 
 # A run's own settings are left out: they would single out the few runs that had an incident.
@@ -37,7 +38,8 @@ def submission_features(requests: DataFrame, runs: DataFrame) -> DataFrame:
     )
     scheduled = lookup_join(with_deadline, commit_schedules(runs), ["run_id"], "left")
     flagged = scheduled.withColumn("near_commit", F.coalesce(is_near_commit(), F.lit(False)))
-    return skew_join(flagged, _recent_calls(requests), ["run_id", "second"])
+    recent = materialize(_recent_calls(requests), "recent-calls")
+    return skew_join(flagged, recent, ["run_id", "second"], source=with_deadline)
 
 
 def fit_timeout_risk(submissions: DataFrame, replies: DataFrame) -> PipelineModel:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
 from scoredesk.operators.matching import with_first_reply
-from scoredesk.plans.joins import hot_keys, skew_join
+from scoredesk.plans.joins import skew_join
 from scoredesk.plans.workspace import materialize
 
 
@@ -80,8 +80,7 @@ def _find_roots(links: DataFrame) -> DataFrame:
         ancestors = finished.unionByName(unfinished).select(
             F.col("request_id").alias("root_id"), F.struct("root_id", "hops", "done").alias("up")
         )
-        hot = hot_keys(unfinished, ["root_id"])
-        jumped = skew_join(unfinished, ancestors, ["root_id"], "left", hot).select(
+        jumped = skew_join(unfinished, ancestors, ["root_id"], "left").select(
             "request_id",
             F.coalesce("up.root_id", "root_id").alias("root_id"),
             (F.col("hops") + F.coalesce("up.hops", F.lit(0))).alias("hops"),

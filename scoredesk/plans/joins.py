@@ -44,14 +44,15 @@ def skew_join(
     other: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join two large tables, salting the hot keys of ``rows``.
 
     ``other`` must have few rows per key; only those of hot keys are replicated. ``how`` is
-    ``inner`` or one of the left joins. Pass ``hot`` if it can be found on a cheaper input.
+    ``inner`` or one of the left joins. If ``rows`` is costly to compute, name the stored
+    ``source`` it comes from, and the hot keys are looked for there.
     """
-    hot = hot_keys(rows, on) if hot is None else hot
+    hot = hot_keys(rows if source is None else source, on)
     if not hot:
         return rows.join(other, list(on), how)
     salted = rows.withColumn("_salt", F.when(is_hot(on, hot), salt(rows)).otherwise(0))
@@ -61,7 +62,11 @@ def skew_join(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join a log to a narrow lookup table: broadcast if its row count allows, salted otherwise.
 
@@ -69,4 +74,4 @@ def lookup_join(
     """
     if table.count() <= BROADCAST_MAX_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
-    return skew_join(rows, table, on, how)
+    return skew_join(rows, table, on, how, source)

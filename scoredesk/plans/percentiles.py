@@ -5,16 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from scoredesk.plans.running import running_totals, with_range_bucket
+from scoredesk.plans.running import running_totals, value_bucket, with_range_bucket
 from scoredesk.plans.workspace import materialize
 
-# Whole numbers are bucketed by their upper bits: at most 16,384 distinct values in a bucket.
-BUCKET_BITS = 14
-
 
 def exact_percentiles(
     df: DataFrame,
@@ -33,13 +30,13 @@ def exact_percentiles(
         (F.sum(weight) if weight else F.count("*")).alias("n")
     )
     if isinstance(counts.schema["_value"].dataType, IntegralType):
-        bucket = F.shiftright("_value", BUCKET_BITS)
+        bucket = value_bucket(F.col("_value"))
     else:
         counts = materialize(with_range_bucket(counts, by, "_value"), "value-counts")
         bucket = F.col("bucket")
     ranked = running_totals(counts, by, "_value", bucket, ["n"])
 
-    def percentile(percent: float):
+    def percentile(percent: float) -> Column:
         share = Fraction(str(percent)) / 100
         reached = F.col("running_n") * share.denominator >= F.col("total_n") * share.numerator
         return F.min(F.when(reached, F.col("_value")))

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A bucket holds at most 2**14 distinct values.
+BUCKET_BITS = 14
+
 
 def running_totals(
     df: DataFrame, by: Sequence[str], order: str, bucket: Column, values: Sequence[str]
@@ -49,8 +52,15 @@ def running_totals(
 
 
 def with_range_bucket(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Add ``bucket``: evenly filled ranges of (group, order), for values of unknown spread.
+    """Add ``bucket``: consecutive runs of ``2**BUCKET_BITS`` rows in the order of (group, order).
 
-    The ranges come from a sample, so materialize the result if a plan reads it twice.
+    This is for values of unknown spread. ``df`` has one row per group and value. The cuts depend
+    on a sample, so materialize the result if a plan reads it twice.
     """
-    return df.repartitionByRange(*by, order).withColumn("bucket", F.spark_partition_id())
+    in_order = df.repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+    return in_order.withColumn("bucket", value_bucket(F.monotonically_increasing_id()))
+
+
+def value_bucket(whole_number: Column) -> Column:
+    """The bucket of a whole number: its upper bits."""
+    return F.shiftright(whole_number, BUCKET_BITS)

@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
-from scoredesk.functions.clock import (
-    MILLISECOND,
-    SECOND,
-    elapsed_us,
-    slot_number,
-    utc_day,
-)
+from scoredesk.functions.clock import HOUR, MILLISECOND, SECOND, elapsed_us, slot_number, utc_day
 from scoredesk.operators.matching import distinct_requests, with_first_reply
 from scoredesk.plans.joins import lookup_join, skew_join
 from scoredesk.plans.running import running_totals
@@ -57,32 +51,32 @@ def peak_in_flight(requests: DataFrame, replies: DataFrame) -> DataFrame:
         "submitted_at",
         lifecycle.left_flight_at().alias("ended_at"),
     )
-    ticks = _ticks(
+    spans = _ticks(
         flights,
         ["run_id"],
         {"at": F.col("submitted_at"), "step": F.lit(1)},
         {"at": F.col("ended_at"), "step": F.lit(-1)},
-    ).withColumn("slot", slot_number("at", SECOND))
+    ).withColumn("peak", F.col("step"))
+    # A fleet that never had a request still gets its row.
+    idle = requests.sparkSession.range(1).select(F.lit(0).alias("step"), F.lit(0).alias("peak"))
+    for width_us in (SECOND, HOUR):
+        spans = _merge_spans(spans.withColumn("slot", slot_number("at", width_us)), "run_id", "slot")
+    return _merge_spans(spans.unionByName(idle, allowMissingColumns=True), "run_id").select(
+        "run_id", "peak", F.when(F.col("peak") > 0, F.col("at")).alias("peak_at")
+    )
 
-    def highest(level: Column) -> Column:
-        """Aggregate: the highest level and the earliest instant that has it."""
-        return F.min(F.struct((-level).alias("negated"), "at"))
 
-    in_slot = Window.partitionBy("run_id", "slot").orderBy("at")
-    slots = (
-        ticks.withColumn("rise", F.sum("step").over(in_slot))
-        .groupBy("run_id", "slot")
-        .agg(F.sum("step").alias("step"), highest(F.col("rise")).alias("top"))
-    )
-    opening = F.sum("step").over(Window.partitionBy("run_id").orderBy("slot")) - F.col("step")
-    idle_fleet = requests.sparkSession.range(1).select(F.lit(0).alias("level"))
-    peak = -F.col("top.negated")
+def _merge_spans(spans: DataFrame, *group: str) -> DataFrame:
+    """Join spans of time end to end. Each has a net ``step``, and rises by ``peak`` at ``at``."""
+    opening = F.sum("step").over(Window.partitionBy(*group).orderBy("at")) - F.col("step")
     return (
-        slots.select("run_id", (opening + peak).alias("level"), "top.at")
-        .unionByName(idle_fleet, allowMissingColumns=True)
-        .groupBy("run_id")
-        .agg(highest(F.col("level")).alias("top"))
-        .select("run_id", peak.alias("peak"), F.when(peak > 0, F.col("top.at")).alias("peak_at"))
+        spans.withColumn("peak", opening + F.col("peak"))
+        .groupBy(*group)
+        .agg(
+            F.sum("step").alias("step"),
+            F.max("peak").alias("peak"),
+            F.min_by("at", F.struct(-F.col("peak"), "at")).alias("at"),
+        )
     )
 
 

@@ -105,9 +105,10 @@ def run_setting_comparison(requests: DataFrame, replies: DataFrame, runs: DataFr
     """Answer rate and latency of the requests that ran under each setting."""
     group = ["setting", "value"]
     settings = run_settings(runs)
-    configured = lookup_join(
-        request_outcomes(requests, replies).select("run_id", "latency_us"), settings, ["run_id"]
-    ).withColumn("answered", F.col("latency_us").isNotNull())
+    outcomes = request_outcomes(requests, replies).select(
+        "run_id", "latency_us", F.col("latency_us").isNotNull().alias("answered")
+    )
+    configured = lookup_join(outcomes, settings, ["run_id"], source=requests)
     answered = F.col("answered")
     service = (
         exact_percentiles(configured, [*group, "answered"], "latency_us", {"p50": 50, "p99": 99})

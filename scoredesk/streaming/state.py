@@ -24,19 +24,21 @@ def fold_by_id(
     """Keep ``aggregates`` per request id, and emit an id in every batch that brings a row of it.
 
     Adds ``first_seen_us``, the time of the first batch that held the id, and ``is_new``, true in
-    that batch only. The ``fixed`` columns must be the same on all the rows of an id. So must
+    that batch only; a batch's time is logged, so both hold when it is replayed. The ``fixed`` columns must be the same on all the rows of an id. So must
     ``submitted_at`` if there is a ``retention``, which counts from it.
     """
-    batch_time = F.unix_micros(F.current_timestamp())
     key = ["request_id", *fixed]
     if retention is not None:
         rows = rows.withColumn("_since", F.col("submitted_at")).withWatermark("_since", retention)
         key.append("_since")
     return (
-        rows.withColumn("_batch_time", batch_time)
+        rows.withColumn("_batch_us", F.unix_micros(F.current_timestamp()))
         .groupBy(*key)
-        .agg(*aggregates, F.min("_batch_time").alias("first_seen_us"))
-        .withColumn("is_new", F.col("first_seen_us") == batch_time)
+        .agg(
+            *aggregates,
+            F.min("_batch_us").alias("first_seen_us"),
+            (F.min("_batch_us") == F.max("_batch_us")).alias("is_new"),
+        )
         .drop("_since")
     )
 

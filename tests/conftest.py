@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from scoredesk.plans import joins, percentiles
+from scoredesk.plans import joins, running
 from scoredesk.session import build_session
 from tests import made_up
 
@@ -55,12 +55,12 @@ def large_scale_plans(monkeypatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(joins, "HOT_MIN_ROWS", 2)
     monkeypatch.setattr(joins, "SALTS", 5)
-    monkeypatch.setattr(percentiles, "BUCKET_BITS", 3)
+    monkeypatch.setattr(running, "BUCKET_BITS", 3)
 
 
 @pytest.fixture
-def many_ranges(spark) -> Iterator[None]:
-    """Keep small shuffles in many partitions, as large ones are."""
+def many_ranges(spark, large_scale_plans) -> Iterator[None]:
+    """Also keep small shuffles in many partitions, as large ones are."""
     options = {
         "spark.sql.shuffle.partitions": "23",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -29,22 +29,25 @@ def parse_wrapped(payload: Column | str) -> Column:
 
 
 def members(parsed: Column) -> Column:
-    """The tagged top-level members, or null unless the payload is exactly one JSON object."""
+    """The top-level members, last first; null unless the payload is exactly one JSON object."""
     items = parsed["items"]
     closed = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), "end")
-    return F.when(parsed["_error"].isNull() & closed, F.get(items, 0))
+    body = F.get(items, 0)
+    tagged = F.struct(
+        F.reverse(F.map_keys(body)).alias("names"), F.reverse(F.map_values(body)).alias("values")
+    )
+    return F.when(parsed["_error"].isNull() & closed & body.isNotNull(), tagged)
 
 
 def member_names(fields: Column) -> Column:
-    """The distinct names of an object's members."""
-    return F.transform(F.array_distinct(F.map_keys(fields)), _untagged)
+    """The distinct names among :func:`members`."""
+    return F.transform(F.array_distinct(fields["names"]), _untagged)
 
 
 def member(fields: Column, name: Column | str) -> Column:
     """The tagged value of a member; the last one if its name repeats. Null if absent or null."""
-    name = F.lit(name) if isinstance(name, str) else name
-    from_end = F.array_position(F.reverse(F.map_keys(fields)), F.concat(F.lit(_TAG), name))
-    return F.get(F.reverse(F.map_values(fields)), (from_end - 1).cast("int"))
+    position = F.array_position(fields["names"], F.concat(F.lit(_TAG), F.lit(name)))
+    return F.get(fields["values"], (position - 1).cast("int"))
 
 
 def json_type(value: Column) -> Column:
@@ -63,13 +66,13 @@ def json_type(value: Column) -> Column:
 def fits(value: Column, spark_type: Column) -> Column:
     """Whether a value is null or of the JSON form that a Spark type name calls for."""
     kind = json_type(value)
-    is_whole = value.rlike(r"\A-?[0-9]+\z")
+    # Spark casts only plain digits to an integer: no point, no exponent and no tagged string.
     return (
         F.when(value.isNull(), True)
         .when(spark_type.isin("string", "boolean"), kind == spark_type)
         .when(spark_type.isin("double", "float"), kind == "number")
-        .when(spark_type == "integer", is_whole & value.try_cast("int").isNotNull())
-        .when(spark_type == "long", is_whole & value.try_cast("bigint").isNotNull())
+        .when(spark_type == "integer", value.try_cast("int").isNotNull())
+        .when(spark_type == "long", value.try_cast("bigint").isNotNull())
         .otherwise(False)
     )
 

@@ -55,19 +55,16 @@ def validate_calls(calls: DataFrame, features: str | StructType = ALL_FEATURES_J
     ``wrong_type`` that applies, or else ``accepted``. A feature is null unless the call is
     accepted and its schema declares it.
     """
-    members, declared = F.col("members"), F.col("declared")
+    members, declared, sent = F.col("members"), F.col("declared"), F.col("sent")
 
-    def is_missing(field: Column) -> Column:
-        return ~field["nullable"] & payload.member(members, field["name"]).isNull()
-
-    def is_mistyped(field: Column) -> Column:
-        return ~payload.fits(payload.member(members, field["name"]), field["type"])
+    def with_value(field: Column) -> Column:
+        return field.withField("value", payload.member(members, field["name"]))
 
     verdict = (
         F.when(declared.isNull(), "unknown_schema")
         .when(members.isNull(), "malformed")
-        .when(F.exists(declared, is_missing), "missing_field")
-        .when(F.exists(declared, is_mistyped), "wrong_type")
+        .when(F.exists(sent, lambda f: ~f["nullable"] & f["value"].isNull()), "missing_field")
+        .when(F.exists(sent, lambda f: ~payload.fits(f["value"], f["type"])), "wrong_type")
         .otherwise(ACCEPTED)
     )
     decoded = {
@@ -77,5 +74,10 @@ def validate_calls(calls: DataFrame, features: str | StructType = ALL_FEATURES_J
         )
         for field in feature_schema(features)
     }
-    judged = with_members(calls).withColumn("verdict", verdict)
-    return judged.withColumns(decoded).drop("members", "declared")
+    return (
+        with_members(calls)
+        .withColumn("sent", F.transform(declared, with_value))
+        .withColumn("verdict", verdict)
+        .withColumns(decoded)
+        .drop("members", "declared", "sent")
+    )

@@ -13,6 +13,7 @@ from scoredesk.operators.matching import earliest_reply, settle
 from scoredesk.sources.batch_table import BatchTable
 
 _EPOCH_DAY = date(1970, 1, 1)
+_NO_REPLY = 2**63 - 1
 _REQUEST = ["submitted_at", "timeout_ms", "admitted"]
 _ROW = """
     request_id string, submitted_at timestamp, timeout_ms int, admitted boolean,
@@ -40,56 +41,66 @@ class OutcomeLedger:
     ) -> None:
         """Merge every logged day that is not finished yet, oldest first, up to ``until``.
 
-        A day is merged once, so on a log that is still growing stop at the last complete day.
+        Finished days are not read again, so on a growing log stop at the last complete day.
         """
         finished = set(self.finished_days())
         last_day = date.max if until is None else date.fromisoformat(str(until))
         for day, oldest_reply_us in _portions(requests, replies):
             if day not in finished and day <= last_day:
-                in_day = is_on_day("logged_at", day)
-                self._merge(day, requests.where(in_day), replies.where(in_day), oldest_reply_us)
+                self.merge_day(day, requests, replies, oldest_reply_us)
 
-    def outcomes(self) -> DataFrame:
-        """Each request's ``status`` and ``result`` now, and its status after its own portion."""
-        versions = self._table.read().where(F.col("status").isNotNull())
-        return settle(_fold(_as_facts(versions))).select(
-            "request_id", "status", "result", "first_status"
-        )
-
-    def _merge(
-        self, day: date, requests: DataFrame, replies: DataFrame, oldest_reply_us: int | None
+    def merge_day(
+        self, day: date, requests: DataFrame, replies: DataFrame, oldest_reply_us: int | None = None
     ) -> None:
-        # No reply can change an outcome that was settled before it was delivered. This filter
-        # reaches the Parquet scan, so a merge reads the recent and open rows, not all history.
-        may_change = F.col("settled_us").isNull()
+        """Upsert the rows logged on ``day``. Merging the same rows again changes nothing.
+
+        No reply can change an outcome that was settled before it was delivered. So given the time
+        of the day's oldest reply, the merge scans only the recent and open rows, not all history.
+        """
+        batch_id = (day - _EPOCH_DAY).days
+        stored = self._table.read(before=batch_id)
         if oldest_reply_us is not None:
-            may_change |= F.col("settled_us") >= oldest_reply_us
-        arrived = requests.select("request_id", *_REQUEST).unionByName(
-            replies.select("request_id", "replied_at", "result"), allowMissingColumns=True
-        )
-        facts = _as_facts(self._table.read().where(may_change)).unionByName(
-            arrived.withColumn("touched", F.lit(True)), allowMissingColumns=True
+            settled_us = F.col("settled_us")
+            stored = stored.where(settled_us.isNull() | (settled_us >= oldest_reply_us))
+        in_day = is_on_day("logged_at", day)
+        arrived = (
+            requests.where(in_day)
+            .select("request_id", *_REQUEST)
+            .unionByName(
+                replies.where(in_day).select("request_id", "replied_at", "result"),
+                allowMissingColumns=True,
+            )
+            .withColumn("touched", F.lit(True))
         )
+        facts = _as_facts(stored).unionByName(arrived, allowMissingColumns=True)
         touched = _fold(facts, [F.max("touched").alias("touched")]).where("touched")
-        judged = settle(touched.withColumn("first_result", F.col("result")))
-        status = F.when(F.col("admitted").isNotNull(), F.col("status"))
-        versions = judged.withColumns(
+        status = F.when(_has_request(), F.col("status"))
+        versions = settle(touched.withColumn("first_result", F.col("result"))).withColumns(
             {
                 "status": status,
                 "first_status": F.coalesce("first_status", status),
                 "settled_us": F.unix_micros("resolved_at"),
             }
         )
-        self._table.write(versions, (day - _EPOCH_DAY).days)
+        self._table.write(versions, batch_id)
+
+    def outcomes(self) -> DataFrame:
+        """Each request's ``status`` and ``result`` now, and its status after its own portion."""
+        known = _fold(_as_facts(self._table.read())).where(_has_request())
+        return settle(known).select("request_id", "status", "result", "first_status")
 
 
-def _portions(requests: DataFrame, replies: DataFrame) -> list[tuple[date, int | None]]:
-    """The days on which rows were logged, each with the time of its oldest reply."""
+def _portions(requests: DataFrame, replies: DataFrame) -> list[tuple[date, int]]:
+    """The days on which rows were logged, each with the time of its oldest reply, if it has one."""
     logged = requests.select("logged_at").unionByName(
         replies.select("logged_at", "replied_at"), allowMissingColumns=True
     )
-    days = logged.groupBy(utc_day("logged_at")).agg(F.min(F.unix_micros("replied_at")))
-    return sorted(tuple(row) for row in days.collect())
+    oldest_us = F.coalesce(F.min(F.unix_micros("replied_at")), F.lit(_NO_REPLY))
+    return sorted(tuple(row) for row in logged.groupBy(utc_day("logged_at")).agg(oldest_us).collect())
+
+
+def _has_request() -> Column:
+    return F.col("admitted").isNotNull()
 
 
 def _as_facts(versions: DataFrame) -> DataFrame:

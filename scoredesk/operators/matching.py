@@ -34,13 +34,18 @@ def earliest_reply() -> Column:
     return F.min(F.when(F.col("replied_at").isNotNull(), reply))
 
 
+def has_conflicting_results() -> Column:
+    """Aggregate: whether the replies hold more than one distinct result."""
+    return F.min("result") != F.max("result")
+
+
 def first_replies(replies: DataFrame) -> DataFrame:
     """The one reply per id that can complete a request, and how the id was redelivered."""
     return replies.groupBy("request_id").agg(
         earliest_reply()["result"].alias("result"),
         F.min("replied_at").alias("replied_at"),
         F.count("*").alias("deliveries"),
-        (F.min("result") != F.max("result")).alias("conflicting"),
+        has_conflicting_results().alias("conflicting"),
         F.max("replied_at").alias("last_replied_at"),
     )
 

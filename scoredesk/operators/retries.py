@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
 from scoredesk.operators.matching import with_first_reply
-from scoredesk.plans.joins import skew_join
+from scoredesk.plans.joins import can_broadcast, skew_join
 from scoredesk.plans.workspace import materialize
 
+# Links that fit a broadcast need no shuffle, so one pass can follow several.
+_JUMPS_PER_BROADCAST = 5
+
 
 def retry_chains(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Each request with its chain's ``root_id``, its ``attempt`` number, the size of the chain
@@ -69,24 +72,31 @@ def _links(attempts: DataFrame) -> DataFrame:
 
 
 def _find_roots(links: DataFrame) -> DataFrame:
-    """Move every ``root_id`` up to the root by pointer jumping.
+    """Move every ``root_id`` up to the root by pointer jumping. Only retries take part.
 
-    Each pass doubles the distance covered, so a chain of depth d takes log2(d) passes. Only
-    retries take part, and one that has reached its root is not joined or written again.
+    Each pass at least doubles the distance covered, so a chain of depth d takes log2(d) passes.
     """
-    moving = materialize(links, "retry-links")
-    finished = moving.where("done")
-    while not (unfinished := moving.where(~F.col("done"))).isEmpty():
-        ancestors = finished.unionByName(unfinished).select(
+    links = materialize(links, "retry-links")
+    small = can_broadcast(links)
+    while not (moving := links.where(~F.col("done"))).isEmpty():
+        ancestors = links.select(
             F.col("request_id").alias("root_id"), F.struct("root_id", "hops", "done").alias("up")
         )
-        jumped = skew_join(unfinished, ancestors, ["root_id"], "left").select(
-            "request_id",
-            F.coalesce("up.root_id", "root_id").alias("root_id"),
-            (F.col("hops") + F.coalesce("up.hops", F.lit(0))).alias("hops"),
-            "ok",
-            F.coalesce("up.done", F.lit(True)).alias("done"),
-        )
-        moving = materialize(jumped, "retry-links")
-        finished = finished.unionByName(moving.where("done"))
-    return finished
+        if small:
+            for _ in range(_JUMPS_PER_BROADCAST):
+                moving = _jump(moving.join(F.broadcast(ancestors), "root_id", "left"))
+        else:
+            moving = _jump(skew_join(moving, ancestors, ["root_id"], "left"))
+        links = materialize(links.where("done").unionByName(moving), "retry-links")
+    return links
+
+
+def _jump(links: DataFrame) -> DataFrame:
+    """Take over the link ``up`` from the current ancestor. One that has no link is the root."""
+    return links.select(
+        "request_id",
+        F.coalesce("up.root_id", "root_id").alias("root_id"),
+        (F.col("hops") + F.coalesce("up.hops", F.lit(0))).alias("hops"),
+        "ok",
+        F.coalesce("up.done", F.lit(True)).alias("done"),
+    )

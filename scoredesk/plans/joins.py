@@ -61,6 +61,11 @@ def skew_join(
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a table of narrow rows is small enough to send to every executor. Counts it."""
+    return table.count() <= BROADCAST_MAX_ROWS
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -72,6 +77,6 @@ def lookup_join(
 
     The table is counted first, so it should be stored or cheap to derive.
     """
-    if table.count() <= BROADCAST_MAX_ROWS:
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return skew_join(rows, table, on, how, source)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from scoredesk.plans.running import running_totals, value_bucket, with_range_bucket
-from scoredesk.plans.workspace import materialize
 
 
 def exact_percentiles(
@@ -26,14 +25,12 @@ def exact_percentiles(
     interpolated. ``weight`` names a column of counts, for input that is already aggregated.
     A group whose values are all null is counted and gets null statistics.
     """
-    counts = df.groupBy(*by, F.col(value).alias("_value")).agg(
-        (F.sum(weight) if weight else F.count("*")).alias("n")
-    )
-    if isinstance(counts.schema["_value"].dataType, IntegralType):
+    counts = df.select(*by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+    if isinstance(df.schema[value].dataType, IntegralType):
         bucket = value_bucket(F.col("_value"))
     else:
-        counts = materialize(with_range_bucket(counts, by, "_value"), "value-counts")
-        bucket = F.col("bucket")
+        distinct = counts.groupBy(*by, "_value").agg(F.sum("n").alias("n"))
+        counts, bucket = with_range_bucket(distinct, by, "_value"), F.col("bucket")
     ranked = running_totals(counts, by, "_value", bucket, ["n"])
 
     def percentile(percent: float) -> Column:

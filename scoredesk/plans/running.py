@@ -14,41 +14,40 @@ BUCKET_BITS = 14
 def running_totals(
     df: DataFrame, by: Sequence[str], order: str, bucket: Column, values: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<value>`` and ``total_<value>``: sums up to each row, and over its group.
+    """Sum ``values`` per group and ``order``, with their ``running_`` and ``total_`` sums.
 
-    ``df`` has one row per group and ``order`` value, and ``bucket`` never falls as ``order``
-    rises. Each bucket is summed by itself and receives one extra row that carries in the sum
-    of the buckets before it, so a task sees either one bucket or one row per bucket.
+    ``bucket`` must never fall as ``order`` rises. The aggregation also yields one subtotal row
+    per bucket. Only those rows meet in a task per group, where each becomes the sum of the
+    buckets before it; then each goes back to lead its own bucket.
     """
-    rows = df.withColumn("_bucket", bucket)
-    group = Window.partitionBy(*by).orderBy("_bucket")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = (
-        rows.groupBy(*by, "_bucket")
-        .agg(*[F.sum(value).alias(value) for value in values])
-        .select(
-            *by,
-            "_bucket",
-            F.lit(True).alias("_carry"),
-            *[F.sum(value).over(earlier).alias(value) for value in values],
-            *[F.sum(value).over(everything).alias(f"total_{value}") for value in values],
-        )
+    bucket_key = [*by, "_bucket"]
+    is_subtotal = F.col("_subtotal")
+    sums = (
+        df.withColumn("_bucket", bucket)
+        .groupingSets([[*bucket_key, order], bucket_key], *bucket_key, order)
+        .agg((F.grouping(order) == 1).alias("_subtotal"), *[F.sum(v).alias(v) for v in values])
+        .withColumn("_stays_in", F.when(~is_subtotal, F.col("_bucket")))
+    )
+    across = Window.partitionBy(*by, "_stays_in").orderBy("_bucket")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = sums.withColumns(
+        {v: F.when(is_subtotal, F.sum(v).over(earlier)).otherwise(F.col(v)) for v in values}
+        | {f"total_{v}": F.sum(v).over(everything) for v in values}
     )
     so_far = (
-        Window.partitionBy(*by, "_bucket")
-        .orderBy(F.desc("_carry"), order)
+        Window.partitionBy(*bucket_key)
+        .orderBy(is_subtotal.desc(), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {f"running_{value}": F.sum(value).over(so_far) for value in values}
-    totals = {f"total_{value}": F.first(f"total_{value}").over(so_far) for value in values}
-    return (
-        rows.withColumn("_carry", F.lit(False))
-        .unionByName(carries, allowMissingColumns=True)
-        .withColumns(sums | totals)
-        .where(~F.col("_carry"))
-        .drop("_bucket", "_carry")
-    )
+    return carried.select(
+        *by,
+        order,
+        *values,
+        *[F.sum(v).over(so_far).alias(f"running_{v}") for v in values],
+        *[F.first(f"total_{v}").over(so_far).alias(f"total_{v}") for v in values],
+        is_subtotal,
+    ).where(~is_subtotal).drop("_subtotal")
 
 
 def with_range_bucket(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import SECOND, elapsed_us
-from scoredesk.operators.matching import distinct_requests, first_replies
+from scoredesk.operators.matching import distinct_requests, has_conflicting_results
 from scoredesk.plans.joins import lookup_join, skew_join
 
 ALLOWANCES_S = (10, 60, 600, 3600, 86400)
@@ -33,7 +33,6 @@ def find_breaches(requests: DataFrame, replies: DataFrame, runs: DataFrame) -> D
         _request_breaches(requests, runs)
         .unionByName(_retry_breaches(requests))
         .unionByName(_reply_breaches(requests, replies))
-        .unionByName(_breaches(first_replies(replies), {"conflicting_results": F.col("conflicting")}))
     )
 
 
@@ -122,7 +121,7 @@ def _reply_breaches(requests: DataFrame, replies: DataFrame) -> DataFrame:
     asked = distinct_requests(requests).select(
         "request_id", F.struct("admitted", "dequeued_at", "submitted_at", "run_id").alias("request")
     )
-    deliveries = replies.select("request_id", "replied_at", "submitted_at", "run_id")
+    deliveries = replies.select("request_id", "replied_at", "submitted_at", "run_id", "result")
     request = F.col("request")
     checks = {
         "reply_without_request": request.isNull(),
@@ -131,8 +130,9 @@ def _reply_breaches(requests: DataFrame, replies: DataFrame) -> DataFrame:
         "echo_mismatch": (F.col("submitted_at") != request["submitted_at"])
         | (F.col("run_id") != request["run_id"]),
     }
+    counts = {name: F.count_if(fails) for name, fails in checks.items()}
     rows = skew_join(deliveries, asked, ["request_id"], "left")
-    return _breaches_by_id(rows, {name: F.count_if(fails) for name, fails in checks.items()})
+    return _breaches_by_id(rows, counts | {"conflicting_results": has_conflicting_results()})
 
 
 def _breaches_by_id(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -73,8 +73,7 @@ def backlog_gauges(requests: DataFrame, replies: DataFrame, window_us: int = SEC
         .withColumnRenamed("queued", "queue")
         .unpivot("at", ["queue", "in_flight"], "gauge", "change")
         .where(F.col("change") != 0)
-        .groupBy("gauge", slot_start("at", window_us).alias("window_start"))
-        .agg(F.sum("change").alias("change"))
+        .withColumn("window_start", slot_start("at", window_us))
     )
     bucket = slot_number("window_start", 3600 * window_us)
     return running_totals(changes, ["gauge"], "window_start", bucket, ["change"]).select(

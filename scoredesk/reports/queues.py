@@ -25,14 +25,14 @@ def queue_depth_at_arrival(requests: DataFrame) -> DataFrame:
     """How many earlier requests were still waiting in its process's queue as each one arrived."""
     submitted_at, dequeued_at = F.col("submitted_at"), F.col("dequeued_at")
     waits = F.col("admitted") & (dequeued_at.isNull() | (dequeued_at > submitted_at))
-    ticks = _ticks(
+    events = _events(
         distinct_requests(requests),
         ["run_id"],
         {"at": submitted_at, "arrived": F.lit(1), "joined": waits.cast("int"), "left": F.lit(0)},
         {"at": F.when(waits, dequeued_at), "arrived": F.lit(0), "joined": F.lit(0), "left": F.lit(1)},
     )
     running = running_totals(
-        ticks, ["run_id"], "at", slot_number("at", SECOND), ["arrived", "joined", "left"]
+        events, ["run_id"], "at", slot_number("at", SECOND), ["arrived", "joined", "left"]
     )
     depths = running.where(F.col("arrived") > 0).select(
         "run_id",
@@ -51,12 +51,13 @@ def peak_in_flight(requests: DataFrame, replies: DataFrame) -> DataFrame:
         "submitted_at",
         lifecycle.left_flight_at().alias("ended_at"),
     )
-    spans = _ticks(
+    events = _events(
         flights,
         ["run_id"],
         {"at": F.col("submitted_at"), "step": F.lit(1)},
         {"at": F.col("ended_at"), "step": F.lit(-1)},
-    ).withColumn("peak", F.col("step"))
+    )
+    spans = events.groupBy("run_id", "at").agg(F.sum("step").alias("step"), F.sum("step").alias("peak"))
     # A fleet that never had a request still gets its row.
     idle = requests.sparkSession.range(1).select(F.lit(0).alias("step"), F.lit(0).alias("peak"))
     for width_us in (SECOND, HOUR):
@@ -187,12 +188,7 @@ def expired_work_waste(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def _ticks(df: DataFrame, by: Sequence[str], *events: dict[str, Column]) -> DataFrame:
-    """Turn each row into ``events`` and sum their counters per group and instant ``at``."""
+def _events(df: DataFrame, keep: Sequence[str], *events: dict[str, Column]) -> DataFrame:
+    """Turn each row into one row per event, leaving out those whose time ``at`` is null."""
     structs = [F.struct(*[value.alias(name) for name, value in e.items()]) for e in events]
-    return (
-        df.select(*by, F.inline(F.array(*structs)))
-        .where(F.col("at").isNotNull())
-        .groupBy(*by, "at")
-        .agg(*[F.sum(name).alias(name) for name in events[0] if name != "at"])
-    )
+    return df.select(*keep, F.inline(F.array(*structs))).where(F.col("at").isNotNull())

@@ -63,7 +63,7 @@ def test_running_totals_equal_one_window_over_the_group(spark):
     rows = spark.range(-200, 200).selectExpr("nullif(pmod(id, 3), 0) AS g", "id", "id % 7 AS v")
     group = Window.partitionBy("g")
     expected = rows.withColumns(
-        {"total_v": F.sum("v").over(group), "running_v": F.sum("v").over(group.orderBy("id"))}
+        {"running_v": F.sum("v").over(group.orderBy("id")), "total_v": F.sum("v").over(group)}
     )
     actual = running_totals(rows, ["g"], "id", F.floor(F.col("id") / 16), ["v"])
     assert_same_rows(actual, expected.toArrow())

@@ -55,6 +55,10 @@ def test_the_ledger_resumes_and_ignores_a_repeated_portion(spark, odd_tables, od
     outcomes.outcome_incremental_merge(spark, odd_dir, str(output))
     assert files(output) == written
 
+    ledger = OutcomeLedger(spark, str(output / "outcomes"))
+    ledger.merge_day(stop, *read_logs(spark, odd_dir))
+    assert_same_rows(ledger.outcomes(), defined(odd_dir, "outcome_incremental_merge"))
+
 
 def test_a_second_replay_adds_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):

@@ -25,6 +25,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _starting = threading.Lock()
 
 
@@ -34,29 +36,39 @@ class StreamConfig:
 
     Attributes:
         name: The query's name in progress reports and in ``spark.streams``.
-        parallelism: The partitions that hold its state and write its output; all the cores if
-            None. A stream that resumes keeps the number it first started with.
+        parallelism: The partitions that hold its state and write its output. With None, one for
+            each core, or as many as the session sets for shuffles if that is more. A stream that
+            resumes keeps the number it first started with.
         trigger_interval: The time between batches, such as ``"10 seconds"``. With None the
             stream works off the input that is there and ends.
-        options: Session options that apply to this stream only.
+        options: Session options that apply to this stream only. Those that Spark fixes at
+            start-up, such as memory sizes, have to go to ``build_session`` instead.
+        continuous: Pass rows on one by one, and only record progress at the interval. Spark
+            allows this for stateless scoring between a source and sink such as Kafka's.
     """
 
     name: str
     parallelism: int | None = None
     trigger_interval: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    continuous: bool = False
 
 
 def start_stream(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, config: StreamConfig
 ) -> StreamingQuery:
     """Start ``writer`` in the background. A failure surfaces when the query is awaited."""
+    partitions = reader_count(spark, config.parallelism)
+    if config.parallelism is None:
+        partitions = max(partitions, int(spark.conf.get(_PARTITIONS, None) or 0))
     settings = {
         **{key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()},
-        "spark.sql.shuffle.partitions": str(reader_count(spark, config.parallelism)),
+        _PARTITIONS: str(partitions),
         **config.options,
     }
-    if config.trigger_interval is None:
+    if config.continuous:
+        writer = writer.trigger(continuous=config.trigger_interval)
+    elif config.trigger_interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=config.trigger_interval)

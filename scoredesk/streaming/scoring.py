@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
@@ -16,7 +17,8 @@ from scoredesk.streaming.state import first_arrivals
 class ScoringStream(StreamJob):
     """Writes exactly one reply for each admitted request, across copies and restarts.
 
-    Rows are scored where they are read, so only ids and scores are shuffled and remembered.
+    Rows are scored where they are read, so only ids and scores are shuffled and remembered. Each
+    progress report counts the batch's ``rows`` and ``rejected`` under the observation ``traffic``.
     """
 
     def __init__(
@@ -35,7 +37,9 @@ class ScoringStream(StreamJob):
         return self.table.read().drop("batch_id")
 
     def _changes(self, requests: DataFrame) -> DataFrame:
-        return first_arrivals(score_admitted(requests, self._scorer), self.retention)
+        rejected = F.count_if(~F.col("admitted")).alias("rejected")
+        counted = requests.observe("traffic", F.count("*").alias("rows"), rejected)
+        return first_arrivals(score_admitted(counted, self._scorer), self.retention)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         self.table.write(changes, batch_id)

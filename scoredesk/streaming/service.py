@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scoredesk.functions.clock import instant
-from scoredesk.functions.lifecycle import PENDING, REJECTED, TIMEOUT
+from scoredesk.functions.lifecycle import OK, REJECTED, TIMEOUT
 from scoredesk.operators.admission import QUEUE_CAPACITY, admit_first
 from scoredesk.operators.envelope import project_features, stamp_requests
 from scoredesk.operators.matching import distinct_requests, request_outcomes
@@ -25,6 +26,7 @@ from scoredesk.sources.schemas import TEXT_FEATURES_JSON, feature_schema, reques
 from scoredesk.sources.tables import stream_requests
 from scoredesk.streaming.runner import StreamConfig, start_stream
 
+_REPLY = "request_id string, result double, submitted_at timestamp, replied_at timestamp"
 _POLL_SECONDS = 0.01
 
 
@@ -36,9 +38,9 @@ class ScoringService:
     """Callers submit DataFrames of calls, and an always-running stream answers them.
 
     The queue is a table in ``folder``, so calls and replies never pass through the submitting
-    process and survive a restart. A round trip takes one micro-batch plus two writes: a fraction
-    of a second at best, however many calls it carries. Timeouts run on the wall clock. One
-    service object at a time may use a folder; its methods may be called from several threads.
+    process and survive a restart. A round trip is a write and a micro-batch, which is hundreds of
+    milliseconds even for one call. Timeouts run on the wall clock. One service object at a time
+    may use a folder; its methods may be called from several threads.
 
     Args:
         capacity: How many requests may wait in each queue; None admits all.
@@ -58,19 +60,17 @@ class ScoringService:
         self._scorer = scorer
         self._features = feature_schema(features)
         self._capacity = capacity
-        self._config = config or StreamConfig(f"ScoringService {folder}", trigger_interval="0 seconds")
+        self._config = config or StreamConfig(f"service {folder}", trigger_interval="0 seconds")
         layout = request_schema(features).add("timeout_ms", "integer").add("run_id", "long")
         self._requests = BatchTable(spark, f"{self._folder}/requests", layout)
-        self._replies = BatchTable(
-            spark,
-            f"{self._folder}/replies",
-            "request_id string, result double, submitted_at timestamp, replied_at timestamp",
-        )
+        self._replies = BatchTable(spark, f"{self._folder}/replies", _REPLY)
         self._submitting = threading.Lock()
-        self._next_ticket = max(self._requests.batch_ids(), default=-1) + 1
+        tickets = self._requests.batch_ids()
+        self._next_ticket = max(tickets, default=-1) + 1
         self._next_reply_batch = max(self._replies.batch_ids(), default=-1) + 1
-        # The tickets that may still have waiting requests, and where their replies can begin.
-        self._open_tickets = dict.fromkeys(self._requests.batch_ids(), 0)
+        # The tickets that may have waiting requests, each with the first batch that can answer it.
+        self._open_tickets = dict.fromkeys(tickets, 0)
+        self._waiting_at_most = math.inf if tickets else 0
         self.query: StreamingQuery | None = None
 
     def __enter__(self) -> Self:
@@ -100,25 +100,18 @@ class ScoringService:
         """
         requests = self._stamp(calls)
         with self._submitting:
-            if self._capacity is None:
-                requests = requests.withColumn("admitted", F.lit(True))
-            else:
-                # Stored first, as admission reads the calls more than once and ids may be random.
-                requests = admit_first(
-                    materialize(requests, "calls"), ["run_id"], ["request_id"], self._capacity, self._taken()
-                ).withColumnRenamed("accepted", "admitted")
-            ticket, reply_floor = self._next_ticket, self._next_reply_batch
-            self._requests.write(requests, ticket)
-            self._open_tickets[ticket] = reply_floor
+            ticket, first_reply_batch = self._next_ticket, self._next_reply_batch
+            self._requests.write(self._admit(requests, calls), ticket)
+            self._open_tickets[ticket] = first_reply_batch
             self._next_ticket += 1
         return ticket
 
     def outcomes(self, ticket: int | None = None) -> DataFrame:
         """Where the calls of one ticket, or of all, stand at this moment."""
+        now = datetime.now(timezone.utc)
         requests = self._requests.read(ticket, None if ticket is None else ticket + 1)
         replies = self._replies.read(since=self._open_tickets.get(ticket))
-        outcomes = request_outcomes(requests, replies, as_of=datetime.now(timezone.utc))
-        return outcomes.select(
+        return request_outcomes(requests, replies, as_of=now).select(
             "request_id",
             F.col("batch_id").alias("ticket"),
             "run_id",
@@ -139,21 +132,23 @@ class ScoringService:
             QueueFullError: The call was refused.
             TimeoutError: No reply came within ``timeout_ms``; 0 waits for as long as it takes.
         """
-        values = {name: F.lit(features.get(name)) for name in self._features.names}
-        row = self._spark.range(1, numPartitions=1).withColumns(values | {"timeout_ms": F.lit(timeout_ms)})
-        give_up_at = time.monotonic() + timeout_ms / 1000 if timeout_ms else float("inf")
-        ticket = self.submit(row)
+        values = {name: features.get(name) for name in self._features.names}
+        columns = [F.lit(value).alias(name) for name, value in values.items()]
+        row = self._spark.range(1, numPartitions=1).select(*columns)
+        give_up_at = time.monotonic() + timeout_ms / 1000 if timeout_ms else math.inf
+        ticket = self.submit(row.withColumn("timeout_ms", F.lit(timeout_ms)))
         while True:
             seen = self._next_reply_batch
             outcome = self.outcomes(ticket).first()
+            if outcome.status == OK:
+                return outcome.result
             if outcome.status == REJECTED:
                 raise QueueFullError(f"{self._capacity} requests already wait")
             if outcome.status == TIMEOUT:
                 raise TimeoutError(f"no reply within {timeout_ms} ms")
-            if outcome.status != PENDING:
-                return outcome.result
             while self._next_reply_batch == seen and time.monotonic() < give_up_at:
-                self._raise_if_failed()
+                if self.query is not None and (failure := self.query.exception()) is not None:
+                    raise failure
                 time.sleep(_POLL_SECONDS)
 
     def _stamp(self, calls: DataFrame) -> DataFrame:
@@ -166,25 +161,40 @@ class ScoringService:
         )
         if "request_id" in given:
             requests = distinct_requests(requests)
-        return requests if "run_id" in given else requests.withColumn("run_id", F.lit(0))
-
-    def _taken(self) -> DataFrame | None:
-        """The admitted requests without a reply, per queue. Tickets with none are closed."""
+        run_id = F.col("run_id") if "run_id" in given else F.lit(0)
+        return requests.withColumn("run_id", run_id.cast("long"))
+
+    def _admit(self, requests: DataFrame, calls: DataFrame) -> DataFrame:
+        """Add ``admitted``. The queues are only looked at when one of them could overflow."""
+        if self._capacity is None:
+            return requests.withColumn("admitted", F.lit(True))
+        arriving = calls.count()
+        if self._waiting_at_most + arriving <= self._capacity:
+            self._waiting_at_most += arriving
+            return requests.withColumn("admitted", F.lit(True))
+        # Stored first, because admission reads the calls more than once and ids may be random.
+        stored = materialize(requests, "calls")
+        decided = admit_first(stored, ["run_id"], ["request_id"], self._capacity, self._waiting())
+        self._waiting_at_most += arriving
+        return decided.withColumnRenamed("accepted", "admitted")
+
+    def _waiting(self) -> DataFrame | None:
+        """The places ``taken`` in each queue by unanswered requests. Closes answered tickets."""
         if not self._open_tickets:
             return None
         oldest = min(self._open_tickets)
+        queued = self._requests.read(since=oldest).where("admitted")
         answered = self._replies.read(since=self._open_tickets[oldest])
-        waiting = self._requests.read(since=oldest).where("admitted").join(answered, "request_id", "left_anti")
-        oldest = waiting.agg(F.coalesce(F.min("batch_id"), F.lit(self._next_ticket))).first()[0]
-        self._open_tickets = {t: floor for t, floor in self._open_tickets.items() if t >= oldest}
-        return waiting.groupBy("run_id").agg(F.count("*").alias("taken")) if self._open_tickets else None
+        waiting = queued.join(answered, "request_id", "left_anti")
+        self._waiting_at_most, oldest = waiting.agg(F.count("*"), F.min("batch_id")).first()
+        if oldest is None:
+            self._open_tickets = {}
+            return None
+        self._open_tickets = {t: batch for t, batch in self._open_tickets.items() if t >= oldest}
+        return waiting.groupBy("run_id").agg(F.count("*").alias("taken"))
 
     def _deliver(self, replies: DataFrame, batch_id: int) -> None:
         # current_timestamp() is fixed before a batch is scored, so read the clock row by row.
-        now_ms = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+        now_ms = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long")
         self._replies.write(replies.withColumn("replied_at", F.timestamp_millis(now_ms)), batch_id)
         self._next_reply_batch = batch_id + 1
-
-    def _raise_if_failed(self) -> None:
-        if self.query is not None and (failure := self.query.exception()) is not None:
-            raise failure

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.__main__ import available_jobs
+from scoredesk.operators.matching import request_outcomes
 from scoredesk.plans import joins, workspace
 from scoredesk.plans.percentiles import exact_percentiles
 from scoredesk.plans.ranking import flag_first_salted, top_rows
 from scoredesk.plans.running import running_totals
+from scoredesk.sources.tables import read_logs
 from tests.compare import assert_same_rows
 
 JOBS = available_jobs()
@@ -97,6 +99,14 @@ def test_outcomes_shuffle_each_log_once_and_read_no_features(spark, sample_dir,
     assert not re.search(r"ReadSchema: .*(foo|amount|channel)", plan)
 
 
+def test_logs_bucketed_by_id_are_matched_without_a_shuffle(spark, sample_dir, tmp_path, capsys):
+    names = ["bucketed_requests", "bucketed_replies"]
+    for name, log in zip(names, read_logs(spark, sample_dir)):
+        log.write.bucketBy(4, "request_id").saveAsTable(name, path=str(tmp_path / name))
+    plan = plan_of(request_outcomes(*map(spark.table, names)), capsys)
+    assert "Bucketed: true" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [

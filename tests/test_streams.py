@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from scoredesk.__main__ import available_jobs
 from scoredesk.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from scoredesk.jobs import scoring
+from scoredesk.operators.envelope import stamp_requests
+from scoredesk.operators.scoring import score_admitted
 from scoredesk.sources.tables import read_table, stream_requests, stream_table, table_path
-from scoredesk.streaming.delivery import start_delivery
+from scoredesk.streaming.delivery import read_received, start_delivery
 from scoredesk.streaming.matching import OutcomeStream
 from scoredesk.streaming.monitors import CounterStream
-from scoredesk.streaming.runner import StreamConfig
+from scoredesk.streaming.receivers import FolderReceiver
+from scoredesk.streaming.runner import StreamConfig, start_stream
 from scoredesk.streaming.scoring import RolloverStream, ScoringStream
 from scoredesk.streaming.totals import AlertStream
 from tests.compare import assert_same_rows, defined, records, shared
@@ -128,15 +132,32 @@ def test_the_scorer_runs_in_the_background_under_its_configuration(spark, inbox)
     try:
         assert [active.name for active in spark.streams.active] == ["named"]
         assert spark.conf.get(option) == "snappy"
-        inbox.deliver(requests=[request("a")])
+        inbox.deliver(requests=[request("a"), request("refused", admitted=False)])
         query.processAllAvailable()
-        assert query.recentProgress[-1].stateOperators[0].numShufflePartitions == 3
+        [progress] = [report for report in query.recentProgress if report.numInputRows]
+        assert progress.stateOperators[0].numShufflePartitions == 3
+        assert progress.observedMetrics["traffic"].asDict() == {"rows": 2, "rejected": 1}
     finally:
         query.stop()
     assert job.replies().count() == 1
     assert list(Path(job.table.path).glob("*/*/*.gz.parquet"))
 
 
+def test_stateless_scoring_runs_under_a_continuous_trigger(spark, tmp_path):
+    ticks = spark.readStream.format("rate").options(rowsPerSecond=20, numPartitions=1).load()
+    calls = ticks.withColumns({"foo": F.lit("SomeString"), "admitted": F.lit(True)})
+    replies = score_admitted(stamp_requests(calls, F.col("value"), F.col("timestamp")))
+    config = StreamConfig("continuous_replies", trigger_interval="200 milliseconds", continuous=True)
+    query = start_stream(spark, replies.writeStream.format("memory"), str(tmp_path), config)
+    try:
+        give_up_at = time.monotonic() + 60
+        while spark.table(config.name).isEmpty() and time.monotonic() < give_up_at:
+            assert not query.awaitTermination(0.1)
+    finally:
+        query.stop()
+    assert records(spark.table(config.name).select("result").distinct()) == [(10.0,)]
+
+
 @pytest.mark.parametrize("parallelism", [0, -1])
 def test_parallelism_must_be_positive(spark, inbox, parallelism):
     with pytest.raises(ValueError, match="above 0"):
@@ -245,3 +266,28 @@ def test_any_receiver_is_opened_fed_and_closed(spark, inbox, tmp_path):
     start_delivery(inbox.streams(spark)[0], Diary(), inbox.output, StreamConfig("diary")).awaitTermination()
     entries = [entry for path in tmp_path.glob("diary-0-*") for entry in json.loads(path.read_text())]
     assert entries == [["10.0", "a", "2025-03-04T00:00:00.000001+00:00"]]
+
+
+def test_a_delivery_that_fails_part_way_is_repeated_harmlessly(spark, inbox, tmp_path):
+    outage, received = tmp_path / "outage", tmp_path / "received"
+
+    class Flaky(FolderReceiver):
+        ROWS_PER_FILE = 1
+
+        def receive(self, result, request_id, submitted_at):
+            if request_id == "b" and outage.exists():
+                raise OSError("receiver is down")
+            super().receive(result, request_id, submitted_at)
+
+    def deliver():
+        requests, receiver = inbox.streams(spark)[0], Flaky(received.as_uri())
+        start_delivery(requests, receiver, inbox.output, StreamConfig("flaky")).awaitTermination()
+
+    inbox.deliver(requests=[request("a"), request("b")])
+    outage.touch()
+    with pytest.raises(StreamingQueryException, match="receiver is down"):
+        deliver()
+    outage.unlink()
+    deliver()
+    expected = [("a", 10.0, START, 2), ("b", 10.0, START, 1)]
+    assert_same_rows(read_received(spark, str(received)), expected)

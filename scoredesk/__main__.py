@@ -40,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[args.job]
     if args.data_dir is None:
         parameters = list(inspect.signature(job).parameters.values())[2:]
-        print(inspect.getdoc(job), *[f"  --set {p.name}={p.default!r}" for p in parameters], sep="\n")
+        print(inspect.getdoc(job))
+        for parameter in parameters:
+            print(f"  --set {parameter.name}={parameter.default!r}")
         return
     settings = {name: _value(text) for name, text in args.set}
     try:
@@ -58,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoredesk", description="Run a job, or list the jobs.")
     parser.add_argument("job", nargs="?", help="the job; alone, it is described and not run")
     parser.add_argument("data_dir", nargs="?", help="the folder with the input tables")
-    parser.add_argument("--save", metavar="PATH", help="write the result here instead of showing it")
+    parser.add_argument("--save", metavar="PATH", help="write the result here, not to the screen")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
     parser.add_argument("--set", help="a parameter of the job, as JSON or plain text", **pairs)

@@ -5,6 +5,7 @@ Nothing here reads the session time zone, so minutes, hours and days are always
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -59,10 +60,16 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
-def is_on_day(time: str, day: date | str) -> Column:
-    """Whether a timestamp column lies on a UTC day, as a range that reaches the file scan."""
-    start = datetime.fromisoformat(str(day))
-    return (F.col(time) >= instant(start)) & (F.col(time) < instant(start + timedelta(days=1)))
+def is_on_days(time: str, days: Iterable[date | str] | None) -> Column:
+    """Whether a column lies on one of some UTC days (None: any), as ranges that reach the scan."""
+    if days is None:
+        return F.lit(True)
+    chosen = F.lit(False)
+    for day in days:
+        start = datetime.fromisoformat(str(day))
+        end = start + timedelta(days=1)
+        chosen |= (F.col(time) >= instant(start)) & (F.col(time) < instant(end))
+    return chosen
 
 
 def interval_seconds(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ def is_answered() -> Column:
 
 
 def status(now: Column | None = None) -> Column:
-    """``rejected``, ``ok``, ``timeout`` or ``pending``. Without ``now`` all deadlines have passed."""
+    """Rejected, ok, timeout or pending. Without ``now``, all deadlines have passed."""
     expired = F.col("timeout_ms") != 0 if now is None else deadline() <= now
     return (
         F.when(~F.col("admitted"), REJECTED)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 _DIGEST_BYTES = 32
 
 
-def text_key(text: Column | str) -> Column:
+def text_key(text: str) -> Column:
     """A stand-in of at most 32 bytes that is equal exactly when the texts are.
 
     Short texts stand for themselves and long ones are replaced by the SHA-256 of the whole
     text, so grouping by text never shuffles the long ones.
     """
-    raw = F.encode(text, "UTF-8")
+    raw = F.col(text).cast("binary")
     return F.when(F.length(raw) < _DIGEST_BYTES, raw).otherwise(F.unhex(F.sha2(raw, 256)))
 
 

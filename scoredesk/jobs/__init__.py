@@ -3,5 +3,6 @@
 ``data_dir`` holds the tables of :mod:`scoredesk.sources.schemas`. A job that writes takes an
 ``output_dir``; without one it writes to a new folder under ``spark.checkpoint.dir``. A streaming
 job works off the input that is there and returns its result. Run again on the same
-``output_dir``, it takes up only what has arrived since.
+``output_dir``, it takes up only what has arrived since. Its ``retention``, such as ``"7 days"``,
+bounds its state; see :class:`scoredesk.streaming.runner.StreamJob`.
 """

@@ -33,18 +33,23 @@ def call_intake_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or new_folder(spark, "intake")
     calls, schemas = read_tables(spark, data_dir, "raw_calls", "feature_schemas")
     request = [*feature_schema(ALL_FEATURES_JSON).names, "request_id", "submitted_at", "timeout_ms"]
+    origin = ["call_id", "caller_id", "run_id"]
     accepted = F.col("verdict") == ACCEPTED
     with cached(validate_calls(with_declared(distinct_calls(calls), schemas))) as checked:
-        stamped = stamp_calls(checked.where(accepted))
-        requests = store(stamped.select(*request, "call_id", "caller_id", "run_id"), f"{folder}/requests")
-        quarantine = store(checked.where(~accepted).select(*calls.columns, "verdict"), f"{folder}/quarantine")
+        good = stamp_calls(checked.where(accepted)).select(*request, *origin)
+        bad = checked.where(~accepted).select(*calls.columns, "verdict")
+        requests = store(good, f"{folder}/requests")
+        quarantine = store(bad, f"{folder}/quarantine")
     return requests.select("call_id", F.lit(ACCEPTED).alias("verdict"), *request).unionByName(
         quarantine.select("call_id", "verdict"), allowMissingColumns=True
     )
 
 
 def call_round_trip_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, capacity: int = QUEUE_CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capacity: int = QUEUE_CAPACITY,
 ) -> DataFrame:
     """Take a log of calls all the way: stamp, admit, score, reply, and answer each caller.
 
@@ -68,7 +73,8 @@ def call_round_trip_job(
         )
         decided = admit_first(arrivals, ["run_id", "minute"], ["submitted_at", "call_id"], capacity)
         requests = store(decided.withColumnRenamed("accepted", "admitted"), f"{folder}/requests")
-        invalid = store(checked.where(~valid).select("call_id", "caller_id", "verdict"), f"{folder}/invalid")
+        unreadable = checked.where(~valid).select("call_id", "caller_id", "verdict")
+        invalid = store(unreadable, f"{folder}/invalid")
     replies = store(score_admitted(requests), f"{folder}/replies")
     counters = [F.count("*").alias("requests"), F.count_if(~F.col("admitted")).alias("rejected")]
     store(requests.groupBy("run_id").agg(*counters), f"{folder}/counters")
@@ -82,7 +88,7 @@ def call_round_trip_job(
 
 
 def request_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp each call with a repeatable UUID, its submit time and its timeout (0 if it gave none)."""
+    """Stamp each call with a repeatable UUID, its submit time and its timeout (0 for none)."""
     stamped = stamp_calls(distinct_calls(read_table(spark, data_dir, "raw_calls")))
     return stamped.select("call_id", "request_id", "submitted_at", "timeout_ms")
 
@@ -96,14 +102,20 @@ def admission_cap(spark: SparkSession, data_dir: str, capacity: int = QUEUE_CAPA
 
 
 def stream_admission_cap(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, capacity: int = QUEUE_CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capacity: int = QUEUE_CAPACITY,
+    retention: str | None = None,
 ) -> DataFrame:
     """Decide each request as it arrives: ``capacity`` per process and minute of submission.
 
     The files of a stored log are not in order of arrival, so a backlog is decided as one batch.
     """
-    job = AdmissionStream(spark, output_dir or new_folder(spark, "admission"), capacity)
-    return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS, batch_bytes=None)).decisions()
+    folder = output_dir or new_folder(spark, "admission")
+    job = AdmissionStream(spark, folder, capacity, retention=retention)
+    requests = stream_table(spark, data_dir, "requests", job.COLUMNS, batch_bytes=None)
+    return job.run(requests).decisions()
 
 
 def continuous_request_serving(

@@ -39,7 +39,7 @@ def queue_depth_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most requests ever unresolved at once, per process and overall, to size reply state."""
+    """Find the most requests unresolved at once, per process and overall, to size reply state."""
     return queues.peak_in_flight(*read_logs(spark, data_dir))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoredesk.plans.workspace import new_folder, store
+from scoredesk.functions.clock import is_on_days
+from scoredesk.plans.workspace import new_folder
 from scoredesk.reports import latency, service, sketches
+from scoredesk.sources.outputs import DailyTable
 from scoredesk.sources.tables import read_logs, read_table
 
 
@@ -17,12 +20,21 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_latency_percentiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date | str] | None = None,
 ) -> DataFrame:
-    """Store one latency sketch per day, and estimate daily and overall percentiles from those."""
-    daily = sketches.latency_sketches(read_table(spark, data_dir, "replies"))
-    stored = store(daily, f"{output_dir or new_folder(spark, 'sketches')}/latency_sketches")
-    return sketches.estimate_percentiles(stored)
+    """Store one latency sketch per day, and estimate daily and overall percentiles from those.
+
+    Only ``days`` are read from the log, or all if it is None; earlier sketches are kept.
+    """
+    path = f"{output_dir or new_folder(spark, 'sketches')}/latency_sketches"
+    replies = read_table(spark, data_dir, "replies").where(is_on_days("replied_at", days))
+    daily = sketches.latency_sketches(replies)
+    table = DailyTable(spark, path, daily.schema)
+    table.write(daily)
+    return sketches.estimate_percentiles(table.read())
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +53,7 @@ def slowest_requests(spark: SparkSession, data_dir: str, limit: int = 20) -> Dat
 
 
 def timeout_tradeoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each candidate timeout would serve, and recommend the shortest to reach 95 percent."""
+    """Show what each candidate timeout would serve, and pick the shortest to reach 95 percent."""
     return latency.timeout_tradeoff_curve(*read_logs(spark, data_dir))
 
 
@@ -58,7 +70,7 @@ def caller_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how fast each model spends the 1 percent it may leave unanswered, over 1, 6 and 24 hours."""
+    """Track how fast each model spends the 1 percent it may leave unanswered, hour by hour."""
     return service.error_budget_burn(*read_logs(spark, data_dir))
 
 

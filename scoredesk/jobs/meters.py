@@ -30,41 +30,47 @@ def backlog_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauges.withColumnRenamed("window_start", "second_start")
 
 
-def run_meter_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_meter_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild each process's four counters, two timers and two gauges, and store the report."""
     report = meters.run_meters(*read_logs(spark, data_dir))
     return store(report, f"{output_dir or new_folder(spark, 'meters')}/run_meters")
 
 
 def stream_request_counters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Count live requests and rejections per model and minute; set aside rows over 10 minutes late."""
-    job = CounterStream(spark, output_dir or new_folder(spark, "counters"))
+    """Count live requests and rejections per model and minute, with late arrivals set aside."""
+    folder = output_dir or new_folder(spark, "counters")
+    job = CounterStream(spark, folder, retention=retention)
     return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS)).counts()
 
 
 def stream_latency_timers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Keep reply latency over five minutes current, for every minute, from the replies alone."""
-    job = LatencyStream(spark, output_dir or new_folder(spark, "timers"))
+    folder = output_dir or new_folder(spark, "timers")
+    job = LatencyStream(spark, folder, retention=retention)
     return job.run(stream_table(spark, data_dir, "replies", job.COLUMNS)).timers()
 
 
 def stream_backlog_gauges(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Keep each process's queue and in-flight gauges current, minute by minute."""
-    job = BacklogStream(spark, output_dir or new_folder(spark, "gauges"))
+    folder = output_dir or new_folder(spark, "gauges")
+    job = BacklogStream(spark, folder, retention=retention)
     requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
     return job.run(requests, stream_table(spark, data_dir, "replies", REPLY_COLUMNS)).gauges()
 
 
 def stream_timeout_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Alert when a quarter of a model's ten or more requests in five minutes fail or are refused."""
-    job = AlertStream(spark, output_dir or new_folder(spark, "alerts"))
+    """Alert when a quarter of a busy model's requests in five minutes time out or are refused."""
+    folder = output_dir or new_folder(spark, "alerts")
+    job = AlertStream(spark, folder, retention=retention)
     requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
     return job.run(requests, stream_table(spark, data_dir, "replies", REPLY_COLUMNS)).alerts()

@@ -26,6 +26,7 @@ from scoredesk.models.training import (
 from scoredesk.operators.matching import distinct_requests
 from scoredesk.operators.scoring import score_admitted
 from scoredesk.plans.workspace import new_folder, store
+from scoredesk.sources.files import glob
 from scoredesk.sources.schemas import ALL_FEATURES_JSON
 from scoredesk.sources.tables import (
     read_table,
@@ -53,7 +54,7 @@ def model_serving_stream_job(
     of bad cases is first fitted on all the features and saved.
     """
     folder = output_dir or new_folder(spark, "model-serving")
-    model_path = model_path or _save_classifier(spark, data_dir, folder, train_until)
+    model_path = model_path or _saved_classifier(spark, data_dir, folder, train_until)
     requests = stream_requests(spark, table_path(data_dir, "requests"), ALL_FEATURES_JSON)
     job = ScoringStream(spark, f"{folder}/scorer", model_scorer(model_path))
     return job.run(requests).replies().select("request_id", F.col("result").alias("score"))
@@ -68,7 +69,7 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Score the stored requests in batch with a saved model, to the same replies as the stream."""
     folder = output_dir or new_folder(spark, "model-scoring")
-    scorer = model_scorer(model_path or _save_classifier(spark, data_dir, folder, train_until))
+    scorer = model_scorer(model_path or _saved_classifier(spark, data_dir, folder, train_until))
     return distinct_requests(score_admitted(read_table(spark, data_dir, "requests"), scorer))
 
 
@@ -103,7 +104,7 @@ def handling_cost_regression(
 def timeout_risk_model(
     spark: SparkSession, data_dir: str, train_until: datetime | str = TRAIN_UNTIL
 ) -> DataFrame:
-    """Give each newer request with a deadline its risk of missing it, from what submission shows."""
+    """Predict at submission whether each newer request with a deadline will miss it."""
     requests, replies, runs = read_tables(spark, data_dir, "requests", "replies", "runs")
     past, new = _split(risk.submission_features(requests, runs), train_until)
     return _score(risk.fit_timeout_risk(past, replies), new, "risk")
@@ -112,7 +113,7 @@ def timeout_risk_model(
 def length_regression_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit document quality on text length, save the model, and score all documents with the copy."""
+    """Fit document quality on text length, save the model, reload it and score all documents."""
     documents, labels = read_tables(spark, data_dir, "documents", "labels")
     model = fit_length_regression(documents, labels, key="doc_id", text="text", label="quality")
     scorer = model_scorer(_save(model, output_dir or new_folder(spark, "length-model")))
@@ -162,7 +163,7 @@ def live_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of right and wrong replies current as feedback arrives and is corrected."""
+    """Keep hourly counts of right and wrong replies current as feedback and corrections arrive."""
     job = AccuracyStream(spark, output_dir or new_folder(spark, "accuracy"))
     replies = stream_table(spark, data_dir, "replies", job.REPLY_COLUMNS)
     feedback = stream_table(spark, data_dir, "feedback", job.FEEDBACK_COLUMNS)
@@ -187,13 +188,16 @@ def _save(model: PipelineModel, folder: str) -> str:
     return path
 
 
-def _save_classifier(
+def _saved_classifier(
     spark: SparkSession, data_dir: str, folder: str, train_until: datetime | str
 ) -> str:
-    requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
-    past, _ = _split(requests, train_until)
-    model = fit_classifier(labelled_requests(past, feedback), TEXT_TOKENS + PROFILE_TOKENS)
-    return _save(model, folder)
+    """The path of the folder's model, which is fitted first unless an earlier run saved it."""
+    if not glob(spark, f"{folder}/model"):
+        requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
+        past, _ = _split(requests, train_until)
+        examples = labelled_requests(past, feedback)
+        _save(fit_classifier(examples, TEXT_TOKENS + PROFILE_TOKENS), folder)
+    return f"{folder}/model"
 
 
 def _score(model: PipelineModel, requests: DataFrame, name: str) -> DataFrame:

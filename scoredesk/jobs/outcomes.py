@@ -17,7 +17,7 @@ from scoredesk.streaming.state import REPLY_COLUMNS
 
 
 def request_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request the instant at which it expires; none if it waits forever or was refused."""
+    """Give each request the instant it expires; none if it waits forever or was refused."""
     requests = with_deadline(matching.distinct_requests(read_table(spark, data_dir, "requests")))
     return requests.select("request_id", "submitted_at", "timeout_ms", "deadline")
 
@@ -84,7 +84,10 @@ def outcome_ledger_job(
 
 
 def outcome_incremental_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, until: date | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    until: date | str | None = None,
 ) -> DataFrame:
     """Merge each day's newly logged rows into the outcomes table, correcting earlier outcomes.
 
@@ -97,37 +100,42 @@ def outcome_incremental_merge(
 
 
 def stream_first_reply(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Pass on the first reply to arrive for each id, and drop redeliveries however late they are.
 
     The files of a stored log are not in order of arrival, so a backlog is taken as one batch.
     """
-    job = FirstReplyStream(spark, output_dir or new_folder(spark, "first-reply"))
-    return job.run(stream_table(spark, data_dir, "replies", job.COLUMNS, batch_bytes=None)).replies()
+    folder = output_dir or new_folder(spark, "first-reply")
+    job = FirstReplyStream(spark, folder, retention=retention)
+    replies = stream_table(spark, data_dir, "replies", job.COLUMNS, batch_bytes=None)
+    return job.run(replies).replies()
 
 
 def stream_request_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Follow both logs and keep every request's outcome current, with unmatched replies aside."""
-    job = OutcomeStream(spark, output_dir or new_folder(spark, "outcomes"), keep_unmatched=True)
+    folder = output_dir or new_folder(spark, "outcomes")
+    job = OutcomeStream(spark, folder, keep_unmatched=True, retention=retention)
     return _follow(job, data_dir).select("request_id", "status", "result", "latency_us")
 
 
 def stream_reply_correlation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Follow both logs and give each caller who is still waiting the result of its request."""
-    job = OutcomeStream(spark, output_dir or new_folder(spark, "answers"), statuses=[OK])
+    folder = output_dir or new_folder(spark, "answers")
+    job = OutcomeStream(spark, folder, statuses=[OK], retention=retention)
     return _follow(job, data_dir).select("request_id", "caller_id", "result", "latency_us")
 
 
 def stream_timed_out_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Follow both logs and report each request that was unanswered at its deadline."""
-    job = OutcomeStream(spark, output_dir or new_folder(spark, "timeouts"), statuses=[TIMEOUT])
+    folder = output_dir or new_folder(spark, "timeouts")
+    job = OutcomeStream(spark, folder, statuses=[TIMEOUT], retention=retention)
     return _follow(job, data_dir).select("request_id", "caller_id", "timeout_ms", "deadline")
 
 

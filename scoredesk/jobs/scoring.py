@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import utc_day
-from scoredesk.operators.backfill import backfill_scores, read_scores
+from scoredesk.operators.backfill import ScoreTable
 from scoredesk.operators.envelope import project_features, project_replies, stamp_requests
 from scoredesk.operators.matching import distinct_requests
 from scoredesk.operators.replay import ReplyStore
@@ -41,6 +41,7 @@ def length_scoring_stream_job(
     parallelism: int | None = None,
     trigger_interval: str | None = None,
     options: Mapping[str, str] | None = None,
+    retention: str | None = None,
 ) -> DataFrame:
     """Score the request stream by text length, and write one reply per admitted request.
 
@@ -48,7 +49,8 @@ def length_scoring_stream_job(
     """
     config = StreamConfig(query_name, parallelism, trigger_interval, options or {})
     requests = stream_requests(spark, table_path(data_dir, "requests"), TEXT_FEATURES_JSON)
-    job = ScoringStream(spark, output_dir or new_folder(spark, "length-scoring"))
+    folder = output_dir or new_folder(spark, "length-scoring")
+    job = ScoringStream(spark, folder, retention=retention)
     return job.run(requests, config=config).replies()
 
 
@@ -90,16 +92,18 @@ def reply_callback_delivery(
     received = qualified(spark, f"{folder}/received")
     requests = stream_requests(spark, table_path(data_dir, "requests"))
     config = StreamConfig("reply-callback")
-    start_delivery(requests, FolderReceiver(received), f"{folder}/checkpoint", config).awaitTermination()
+    query = start_delivery(requests, FolderReceiver(received), f"{folder}/checkpoint", config)
+    query.awaitTermination()
     return read_received(spark, received)
 
 
 def stream_model_rollover(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Score the request stream with the model version in force at each submission."""
     load_versions = partial(read_table, spark, data_dir, "model_versions")
-    job = RolloverStream(spark, output_dir or new_folder(spark, "rollover"), load_versions)
+    folder = output_dir or new_folder(spark, "rollover")
+    job = RolloverStream(spark, folder, load_versions, retention=retention)
     return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS)).replies()
 
 
@@ -116,14 +120,14 @@ def daily_score_backfill(
     Only ``days`` are replaced, or all if it is None. A full backfill ends by redoing its last day
     from a fresh scan, as that day's rows may still have been arriving.
     """
-    path = f"{output_dir or new_folder(spark, 'backfill')}/scores"
+    table = ScoreTable(spark, f"{output_dir or new_folder(spark, 'backfill')}/scores")
     requests, versions = read_tables(spark, data_dir, "requests", "model_versions")
-    backfill_scores(requests, versions, path, as_of, days)
+    table.backfill(requests, versions, as_of, days)
     if days is None and redo_last_day:
         last_day = requests.where("admitted").agg(utc_day(F.max("submitted_at"))).first()[0]
         if last_day is not None:
-            backfill_scores(read_table(spark, data_dir, "requests"), versions, path, as_of, [last_day])
-    return read_scores(spark, path)
+            table.backfill(read_table(spark, data_dir, "requests"), versions, as_of, [last_day])
+    return table.read()
 
 
 def lost_request_replay(

@@ -14,7 +14,8 @@ _SHARED = "shared_terms"
 def defined_jobs() -> list[str]:
     """The jobs that have a definition."""
     files = (entry.name for entry in resources.files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in files if name.endswith(".sql")} - {_SHARED})
+    names = {file.removesuffix(".sql") for file in files if file.endswith(".sql")}
+    return sorted(names - {_SHARED})
 
 
 def definition(job: str) -> str:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from scoredesk.functions.clock import is_on_days
 from scoredesk.plans.workspace import new_folder, store
 from scoredesk.reports import integrity, sketches, traffic
+from scoredesk.sources.outputs import DailyTable
 from scoredesk.sources.tables import read_logs, read_table, read_tables, stream_table
 from scoredesk.streaming.monitors import BurstStream
 
@@ -16,29 +21,40 @@ def repeated_feature_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the texts in at least half a percent of requests, whose replies are worth precomputing."""
+    """Find the texts in half a percent of requests or more, whose replies are worth caching."""
     return traffic.frequent_feature_values(read_table(spark, data_dir, "requests"))
 
 
 def approx_distinct_traffic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date | str] | None = None,
 ) -> DataFrame:
-    """Store sketches of the distinct callers and texts per model and day, and roll them up."""
-    daily = sketches.traffic_sketches(read_table(spark, data_dir, "requests"))
-    stored = store(daily, f"{output_dir or new_folder(spark, 'sketches')}/traffic_sketches")
-    return sketches.estimate_traffic(stored)
+    """Store sketches of the distinct callers and texts per model and day, and roll them up.
+
+    Only ``days`` are read from the log, or all if it is None; earlier sketches are kept.
+    """
+    path = f"{output_dir or new_folder(spark, 'sketches')}/traffic_sketches"
+    requests = read_table(spark, data_dir, "requests").where(is_on_days("submitted_at", days))
+    daily = sketches.traffic_sketches(requests)
+    table = DailyTable(spark, path, daily.schema)
+    table.write(daily)
+    return sketches.estimate_traffic(table.read())
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fields and types that callers send with what their schemas declare."""
-    return traffic.payload_field_profile(*read_tables(spark, data_dir, "raw_calls", "feature_schemas"))
+    calls, schemas = read_tables(spark, data_dir, "raw_calls", "feature_schemas")
+    return traffic.payload_field_profile(calls, schemas)
 
 
 def stream_caller_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
     """Cut each caller's live traffic into bursts, at every pause of five seconds or more."""
-    job = BurstStream(spark, output_dir or new_folder(spark, "bursts"))
+    folder = output_dir or new_folder(spark, "bursts")
+    job = BurstStream(spark, folder, retention=retention)
     return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS)).bursts()
 
 
@@ -53,5 +69,5 @@ def log_integrity_audit(
 
 
 def log_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each candidate waiting time would miss, to choose a stream's retention."""
+    """Count the rows that each candidate waiting time would miss, to choose a retention."""
     return integrity.log_arrival_lag(*read_logs(spark, data_dir))

@@ -31,9 +31,10 @@ def feature_drift(requests: DataFrame, baseline_end: datetime | str) -> DataFram
     group = ["model_name", "feature"]
     value, day = F.col("value"), F.col("day")
     # The baseline is counted as one more day, the null one.
+    period = F.when(F.col("submitted_at") >= instant(baseline_end), utc_day("submitted_at"))
     counts = materialize(
         distinct_requests(model_inputs(requests))
-        .withColumn("day", F.when(F.col("submitted_at") >= instant(baseline_end), utc_day("submitted_at")))
+        .withColumn("day", period)
         .unpivot(["model_name", "day"], list(FEATURES), "feature", "value")
         .groupBy(*group, "day", F.when(~F.isnan(value), value).alias("value"))
         .agg(F.count("*").alias("n")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import utc_day
@@ -49,7 +49,7 @@ def live_score_quality(requests: DataFrame, replies: DataFrame, feedback: DataFr
         .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
     )
 
-    def negatives_below(*partition: str, order: str):
+    def negatives_below(*partition: str, order: str) -> Column:
         return (F.sum(neg).over(Window.partitionBy(*partition).orderBy(order)) - neg).cast("double")
 
     ranges = (

@@ -108,9 +108,9 @@ def _held_out_losses(
 ) -> dict[int, float]:
     folds = range(len(training_rates))
     fits = {
-        (exponent, fold): _start([f for f in folds if f != fold], 10.0**exponent, training_rates[fold])
+        (exponent, fold): _start([f for f in folds if f != fold], 10.0**exponent, rate)
         for exponent in log10_penalties
-        for fold in folds
+        for fold, rate in enumerate(training_rates)
     }
     fit_all(examples, "fold", list(fits.values()))
     models = coefficient_table(
@@ -129,7 +129,8 @@ def _held_out_losses(
 def _examples(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     features = [finite_or_zero(F.col(name)).alias(name) for name in FEATURES]
     labelled = labelled_requests(model_inputs(requests), feedback)
-    return materialize(labelled.select("model_name", "submitted_at", *features, "label"), "examples")
+    examples = labelled.select("model_name", "submitted_at", *features, "label")
+    return materialize(examples, "examples")
 
 
 def _start(groups: Sequence, penalty: float, rate: float) -> Fit:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoredesk.operators.scoring import Scorer
@@ -30,7 +30,7 @@ def model_scorer(model: PipelineModel | str) -> Scorer:
     return score
 
 
-def _output(model: PipelineModel, scored: DataFrame):
+def _output(model: PipelineModel, scored: DataFrame) -> Column:
     """The output of the last stage that predicts, under whatever name that stage gives it."""
     for stage in reversed(model.stages):
         if stage.hasParam("probabilityCol"):

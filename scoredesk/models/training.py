@@ -48,30 +48,28 @@ TEXT_TOKENS = (word_tokens("foo"),)
 PROFILE_TOKENS = (bin_token("amount"), bin_token("tenure_days"), category_token("channel"))
 
 
-def fit_classifier(examples: DataFrame, tokens: Sequence[str], label: str = "label") -> PipelineModel:
-    """Fit a logistic model of a 0/1 ``label``. Without examples it scores every row 0.5."""
+def fit_classifier(examples: DataFrame, tokens: Sequence[str]) -> PipelineModel:
+    """Fit a logistic model of the 0/1 column ``label``. Without examples every score is 0.5."""
 
     def learner(rows: int) -> Estimator:
         # The penalty shrinks as evidence grows; its L1 part silences the many irrelevant words.
+        penalty = 0.8 / rows**0.5
         return LogisticRegression(
-            family="binomial",
-            labelCol=label,
-            regParam=0.8 / rows**0.5,
-            elasticNetParam=0.6,
-            maxIter=20,
-            tol=1e-3,
+            family="binomial", regParam=penalty, elasticNetParam=0.6, maxIter=20, tol=1e-3
         )
 
     return _fit_on_tokens(examples, tokens, learner, vocabulary=2**18, fallback="0.5D")
 
 
-def fit_regressor(examples: DataFrame, tokens: Sequence[str], label: str) -> PipelineModel:
-    """Fit a ridge regression of ``label``. Without examples it predicts 0."""
-
-    def learner(rows: int) -> Estimator:
-        return LinearRegression(labelCol=label, solver="normal", regParam=0.01)
-
-    return _fit_on_tokens(examples, tokens, learner, NORMAL_SOLVER_MAX_FEATURES, fallback="0D")
+def fit_regressor(examples: DataFrame, tokens: Sequence[str], target: str) -> PipelineModel:
+    """Fit a ridge regression of ``target``. Without examples it predicts 0."""
+    return _fit_on_tokens(
+        examples.withColumnRenamed(target, "label"),
+        tokens,
+        lambda rows: LinearRegression(solver="normal", regParam=0.01),
+        vocabulary=NORMAL_SOLVER_MAX_FEATURES,
+        fallback="0D",
+    )
 
 
 def fit_length_regression(
@@ -102,8 +100,7 @@ def _fit_on_tokens(
     # The token that every row has keeps the vocabulary from being empty.
     bag = ", ".join(["array('*')", *tokens])
     tokenize = SQLTransformer(statement=f"SELECT *, concat({bag}) AS tokens FROM __THIS__")
-    label = learner(1).getLabelCol()
-    bags = materialize(tokenize.transform(examples).select("tokens", label), "examples")
+    bags = materialize(tokenize.transform(examples).select("tokens", "label"), "examples")
     rows = bags.count()
     if not rows:
         return _constant_model(fallback)
@@ -119,4 +116,5 @@ def _fit_on_tokens(
 
 
 def _constant_model(value: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS prediction FROM __THIS__")])
+    statement = f"SELECT *, {value} AS prediction FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])

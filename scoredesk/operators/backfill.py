@@ -4,45 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import is_on_day, utc_day
+from scoredesk.functions.clock import is_on_days, utc_day
 from scoredesk.operators.matching import distinct_requests
 from scoredesk.operators.versions import model_inputs, score_with_versions
+from scoredesk.sources.outputs import DailyTable
 
+_ROW = "request_id string, day date, version_id bigint, score double"
 
-def backfill_scores(
-    requests: DataFrame,
-    versions: DataFrame,
-    path: str,
-    as_of: datetime | str,
-    days: Iterable[date | str] | None = None,
-) -> None:
-    """Score the admitted requests of ``days`` (all if None) with the versions current at ``as_of``.
-
-    The days that are written replace their earlier scores; all others stay as they are.
-    """
-    admitted = requests.where("admitted")
-    if days is not None:
-        chosen = (is_on_day("submitted_at", day) for day in days)
-        admitted = admitted.where(reduce(or_, chosen, F.lit(False)))
-    scores = score_with_versions(model_inputs(admitted), versions, as_of).select(
-        "request_id", "version_id", "score", utc_day("submitted_at").alias("day")
-    )
-    (
-        distinct_requests(scores)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-
-
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The table that :func:`backfill_scores` writes."""
-    table = spark.read.schema("request_id string, version_id bigint, score double, day date")
-    return table.parquet(path).select("request_id", "day", "version_id", "score")
+
+class ScoreTable(DailyTable):
+    """One score per admitted request, filed under the UTC day of its submission."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _ROW)
+
+    def backfill(
+        self,
+        requests: DataFrame,
+        versions: DataFrame,
+        as_of: datetime | str,
+        days: Iterable[date | str] | None = None,
+    ) -> None:
+        """Score the requests of ``days`` (all if None) with the versions current at ``as_of``."""
+        chosen = requests.where("admitted").where(is_on_days("submitted_at", days))
+        scored = score_with_versions(model_inputs(chosen), versions, as_of)
+        self.write(distinct_requests(scored.withColumn("day", utc_day("submitted_at"))))

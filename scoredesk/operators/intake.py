@@ -26,7 +26,7 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
 
 def stamp_calls(calls: DataFrame) -> DataFrame:
-    """Make requests of calls. The id is a UUID derived from ``call_id``, the same on every rerun."""
+    """Make requests of calls. The id is a UUID derived from ``call_id``, so reruns agree."""
     request_id = name_uuid(_CALL_NAMESPACE, F.col("call_id"))
     return stamp_requests(calls, request_id, F.col("received_at"), F.col("timeout_ms"))
 

@@ -8,9 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import is_on_day, utc_day
+from scoredesk.functions.clock import is_on_days, utc_day
 from scoredesk.operators.matching import earliest_reply, settle
-from scoredesk.sources.batch_table import BatchTable
+from scoredesk.sources.outputs import BatchTable
 
 _EPOCH_DAY = date(1970, 1, 1)
 _NO_REPLY = 2**63 - 1
@@ -62,7 +62,7 @@ class OutcomeLedger:
         if oldest_reply_us is not None:
             settled_us = F.col("settled_us")
             stored = stored.where(settled_us.isNull() | (settled_us >= oldest_reply_us))
-        in_day = is_on_day("logged_at", day)
+        in_day = is_on_days("logged_at", [day])
         arrived = (
             requests.where(in_day)
             .select("request_id", *_REQUEST)
@@ -96,7 +96,8 @@ def _portions(requests: DataFrame, replies: DataFrame) -> list[tuple[date, int]]
         replies.select("logged_at", "replied_at"), allowMissingColumns=True
     )
     oldest_us = F.coalesce(F.min(F.unix_micros("replied_at")), F.lit(_NO_REPLY))
-    return sorted(tuple(row) for row in logged.groupBy(utc_day("logged_at")).agg(oldest_us).collect())
+    days = logged.groupBy(utc_day("logged_at")).agg(oldest_us)
+    return sorted(tuple(row) for row in days.collect())
 
 
 def _has_request() -> Column:

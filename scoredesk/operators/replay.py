@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoredesk.operators.matching import distinct_requests
 from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
-from scoredesk.sources.batch_table import BatchTable
+from scoredesk.sources.outputs import BatchTable
 
 _ROW = "request_id string, result double, submitted_at timestamp, origin string"
 
@@ -35,4 +35,4 @@ class ReplyStore:
 
     def replies(self) -> DataFrame:
         """The whole table."""
-        return self._table.read().drop("batch_id")
+        return self._table.rows()

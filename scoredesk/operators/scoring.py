@@ -40,5 +40,7 @@ def spread_over_readers(requests: DataFrame, parallelism: int | None = None) ->
     Ids are unique, so the load is even however skewed callers, runs or times are.
     """
     readers = reader_count(requests.sparkSession, parallelism)
-    dealt = requests.repartition(readers, "request_id")
+    # By a hash of the id: Spark would drop a shuffle by the id itself after an equal one, and
+    # then feel free to merge its partitions.
+    dealt = requests.repartition(readers, F.xxhash64("request_id"))
     return dealt.withColumn("reader_no", F.spark_partition_id())

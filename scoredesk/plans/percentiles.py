@@ -25,7 +25,8 @@ def exact_percentiles(
     interpolated. ``weight`` names a column of counts, for input that is already aggregated.
     A group whose values are all null is counted and gets null statistics.
     """
-    counts = df.select(*by, F.col(value).alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+    n = F.col(weight) if weight else F.lit(1)
+    counts = df.select(*by, F.col(value).alias("_value"), n.alias("n"))
     if isinstance(df.schema[value].dataType, IntegralType):
         bucket = value_bucket(F.col("_value"))
     else:

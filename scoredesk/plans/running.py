@@ -40,14 +40,9 @@ def running_totals(
         .orderBy(is_subtotal.desc(), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return carried.select(
-        *by,
-        order,
-        *values,
-        *[F.sum(v).over(so_far).alias(f"running_{v}") for v in values],
-        *[F.first(f"total_{v}").over(so_far).alias(f"total_{v}") for v in values],
-        is_subtotal,
-    ).where(~is_subtotal).drop("_subtotal")
+    results = {f"running_{v}": F.sum(v).over(so_far) for v in values}
+    results |= {f"total_{v}": F.first(f"total_{v}").over(so_far) for v in values}
+    return carried.withColumns(results).where(~is_subtotal).select(*by, order, *values, *results)
 
 
 def with_range_bucket(df: DataFrame, by: Sequence[str], order: str) -> DataFrame:

@@ -43,7 +43,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``df`` while it is written to several tables. Its lineage stays, to rebuild lost parts."""
+    """Hold ``df`` while it is written to several tables. Lost parts are rebuilt from lineage."""
     try:
         yield df.persist()
     finally:

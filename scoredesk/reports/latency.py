@@ -109,7 +109,8 @@ def timeout_tradeoff_curve(
         )
         for candidate in sorted(candidates_ms)
     ]
-    sufficient = F.filter("curve", lambda p: p["served"] * 100 >= F.col("admitted") * target_percent)
+    needed = F.col("admitted") * target_percent
+    sufficient = F.filter("curve", lambda point: point["served"] * 100 >= needed)
     return (
         with_first_reply(requests.where("admitted"), replies)
         .groupBy("model_name")

@@ -67,7 +67,7 @@ def gauge_steps(admitted: DataFrame, *keep: str) -> DataFrame:
 
 
 def backlog_gauges(requests: DataFrame, replies: DataFrame, window_us: int = SECOND) -> DataFrame:
-    """The fleet's ``queue`` and ``in_flight`` levels at the end of each window in which they move."""
+    """The fleet's ``queue`` and ``in_flight`` levels after each window in which they move."""
     changes = (
         gauge_steps(with_first_reply(requests.where("admitted"), replies))
         .withColumnRenamed("queued", "queue")

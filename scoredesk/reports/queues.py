@@ -7,8 +7,6 @@ then walks over one row per slot. What one task sees is bounded by the clock, no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +25,8 @@ def queue_depth_at_arrival(requests: DataFrame) -> DataFrame:
     waits = F.col("admitted") & (dequeued_at.isNull() | (dequeued_at > submitted_at))
     events = _events(
         distinct_requests(requests),
-        ["run_id"],
-        {"at": submitted_at, "arrived": F.lit(1), "joined": waits.cast("int"), "left": F.lit(0)},
-        {"at": F.when(waits, dequeued_at), "arrived": F.lit(0), "joined": F.lit(0), "left": F.lit(1)},
+        {"at": submitted_at, "arrived": 1, "joined": waits.cast("int"), "left": 0},
+        {"at": F.when(waits, dequeued_at), "arrived": 0, "joined": 0, "left": 1},
     )
     running = running_totals(
         events, ["run_id"], "at", slot_number("at", SECOND), ["arrived", "joined", "left"]
@@ -46,22 +43,21 @@ def queue_depth_at_arrival(requests: DataFrame) -> DataFrame:
 
 def peak_in_flight(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """The most requests unresolved at one instant, per process and (null ``run_id``) overall."""
-    flights = with_first_reply(requests.where("admitted"), replies).select(
-        F.explode(F.array("run_id", F.lit(None))).alias("run_id"),
-        "submitted_at",
-        lifecycle.left_flight_at().alias("ended_at"),
-    )
     events = _events(
-        flights,
-        ["run_id"],
-        {"at": F.col("submitted_at"), "step": F.lit(1)},
-        {"at": F.col("ended_at"), "step": F.lit(-1)},
+        with_first_reply(requests.where("admitted"), replies),
+        {"at": F.col("submitted_at"), "step": 1},
+        {"at": lifecycle.left_flight_at(), "step": -1},
+    )
+    spans = (
+        events.withColumn("run_id", F.explode(F.array("run_id", F.lit(None))))
+        .groupBy("run_id", "at")
+        .agg(F.sum("step").alias("step"), F.sum("step").alias("peak"))
     )
-    spans = events.groupBy("run_id", "at").agg(F.sum("step").alias("step"), F.sum("step").alias("peak"))
+    for width_us in (SECOND, HOUR):
+        slotted = spans.withColumn("slot", slot_number("at", width_us))
+        spans = _merge_spans(slotted, "run_id", "slot")
     # A fleet that never had a request still gets its row.
     idle = requests.sparkSession.range(1).select(F.lit(0).alias("step"), F.lit(0).alias("peak"))
-    for width_us in (SECOND, HOUR):
-        spans = _merge_spans(spans.withColumn("slot", slot_number("at", width_us)), "run_id", "slot")
     return _merge_spans(spans.unionByName(idle, allowMissingColumns=True), "run_id").select(
         "run_id", "peak", F.when(F.col("peak") > 0, F.col("at")).alias("peak_at")
     )
@@ -89,32 +85,34 @@ def queue_stalls(requests: DataFrame, min_stall_ms: int = 500) -> DataFrame:
     min_stall_us = min_stall_ms * MILLISECOND
     submitted_at, dequeued_at = F.col("submitted_at"), F.col("dequeued_at")
     served = distinct_requests(requests.where(F.col("admitted") & (dequeued_at >= submitted_at)))
-    events = served.select(
-        "run_id", "submitted_at", F.posexplode(F.array(submitted_at, dequeued_at)).alias("taken", "at")
+    events = _events(
+        served,
+        {"at": submitted_at, "joined": 1, "taken": 0, "oldest": None},
+        {"at": dequeued_at, "joined": 0, "taken": 1, "oldest": submitted_at},
     )
-    taken = F.col("taken") > 0
-    ticks = events.groupBy("run_id", "at").agg(
-        F.count_if(~taken).alias("joined"),
-        F.count_if(taken).alias("taken"),
-        F.min(F.when(taken, submitted_at)).alias("oldest"),
+    instants = events.groupBy("run_id", "at").agg(
+        F.sum("joined").alias("joined"),
+        F.sum("taken").alias("taken"),
+        F.min("oldest").alias("oldest"),
     )
-    taken_at = F.when(taken, F.col("at"))
+    taken_at = F.when(F.col("taken") > 0, F.col("at"))
+    joined_in_time = F.when(F.col("at") < F.col("resumed_at"), F.col("joined")).otherwise(0)
     slots = (
-        ticks.withColumn("slot", slot_number("at", min_stall_us))
+        instants.withColumn("slot", slot_number("at", min_stall_us))
         .withColumn("resumed_at", F.min(taken_at).over(Window.partitionBy("run_id", "slot")))
         .groupBy("run_id", "slot", "resumed_at")
         .agg(
             F.sum(F.col("joined") - F.col("taken")).alias("change"),
-            F.sum(F.when(F.col("at") < F.col("resumed_at"), F.col("joined")).otherwise(0)).alias("new"),
+            F.sum(joined_in_time).alias("joined_in_time"),
             F.max(taken_at).alias("last_taken_at"),
             F.min("oldest").alias("oldest"),
         )
     )
     run = Window.partitionBy("run_id")
     earlier = run.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    from_here_on = run.orderBy(F.desc("slot"))
-    started_at = F.greatest(F.max("last_taken_at").over(earlier), F.min("oldest").over(from_here_on))
-    waiting = F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("new")
+    oldest_waiting = F.min("oldest").over(run.orderBy(F.desc("slot")))
+    started_at = F.greatest(F.max("last_taken_at").over(earlier), oldest_waiting)
+    waiting = F.coalesce(F.sum("change").over(earlier), F.lit(0)) + F.col("joined_in_time")
     return (
         slots.withColumns({"started_at": started_at, "waiting": waiting})
         .withColumn("stall_us", elapsed_us("started_at", "resumed_at"))
@@ -174,8 +172,9 @@ def expired_work_waste(requests: DataFrame, replies: DataFrame) -> DataFrame:
     scoring_us = elapsed_us("dequeued_at", "replied_at")
     expired_queued = deadline <= dequeued_at
     expired_scoring = (deadline > dequeued_at) & (deadline <= F.col("replied_at"))
+    taken = requests.where(F.col("admitted") & dequeued_at.isNotNull())
     return (
-        with_first_reply(requests.where(F.col("admitted") & dequeued_at.isNotNull()), replies, "inner")
+        with_first_reply(taken, replies, "inner")
         .where(scoring_us >= 0)
         .groupBy("model_name", utc_day("submitted_at").alias("day"))
         .agg(
@@ -188,7 +187,7 @@ def expired_work_waste(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def _events(df: DataFrame, keep: Sequence[str], *events: dict[str, Column]) -> DataFrame:
-    """Turn each row into one row per event, leaving out those whose time ``at`` is null."""
-    structs = [F.struct(*[value.alias(name) for name, value in e.items()]) for e in events]
-    return df.select(*keep, F.inline(F.array(*structs))).where(F.col("at").isNotNull())
+def _events(requests: DataFrame, *events: dict[str, Column | int | None]) -> DataFrame:
+    """One row per request and event, with its ``run_id``, unless the time ``at`` is null."""
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in e.items()]) for e in events]
+    return requests.select("run_id", F.inline(F.array(*structs))).where(F.col("at").isNotNull())

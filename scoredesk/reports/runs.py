@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import MILLISECOND, SECOND, elapsed_us, interval_seconds
+from scoredesk.operators.envelope import with_deadline
 from scoredesk.operators.matching import (
     distinct_requests,
     first_replies,
@@ -64,7 +64,8 @@ def warmup_effect(
             warm_median.alias("warm_us"),
         )
         .select(F.inline("medians"), "warm_us")
-        .select("serve_no", "n", "median_us", F.try_divide("median_us", "warm_us").alias("slowdown"))
+        .withColumn("slowdown", F.try_divide("median_us", "warm_us"))
+        .drop("warm_us")
     )
 
 
@@ -96,7 +97,9 @@ def run_settings(runs: DataFrame) -> DataFrame:
         pair(F.lit("parallelism"), run_readers().cast("string")),
         pair(F.lit("trigger_interval"), interval),
     )
-    options = F.transform("options", lambda o: pair(F.concat(F.lit("option:"), o["name"]), o["value"]))
+    options = F.transform(
+        "options", lambda entry: pair(F.concat(F.lit("option:"), entry["name"]), entry["value"])
+    )
     settings = F.array_union(fixed, F.coalesce(options, F.array()))
     return runs.select("run_id", F.inline(settings)).dropna(subset=["setting", "value"])
 
@@ -150,15 +153,17 @@ def restart_losses(requests: DataFrame, replies: DataFrame, runs: DataFrame) ->
 
     A process with no recorded stop ended when the next one started on its host.
     """
-    next_start = F.lead("started_at").over(Window.partitionBy("host").orderBy("started_at", "run_id"))
+    # A host runs one process after another, so its runs are bounded by time and not by traffic.
+    on_host = Window.partitionBy("host").orderBy("started_at", "run_id")
+    next_start = F.lead("started_at").over(on_host)
     ended_at = F.col("ended_at")
     ends = runs.select(
         "run_id",
         F.coalesce("stopped_at", next_start).alias("ended_at"),
         elapsed_us("stopped_at", next_start).alias("downtime_us"),
     ).where(ended_at.isNotNull())
-    admitted = requests.where("admitted").select(
-        "request_id", "run_id", "submitted_at", "dequeued_at", lifecycle.deadline().alias("deadline")
+    admitted = with_deadline(requests.where("admitted")).select(
+        "request_id", "run_id", "submitted_at", "dequeued_at", "deadline"
     )
 
     def not_yet(time: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions import payload
@@ -63,7 +63,7 @@ def payload_field_profile(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that calls carry, and whether their schema has them."""
     members = F.col("members")
 
-    def describe(name):
+    def describe(name: Column) -> Column:
         kind = payload.json_type(payload.member(members, name))
         return F.struct(name.alias("field"), kind.alias("json_type"))
 

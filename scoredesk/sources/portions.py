@@ -16,7 +16,8 @@ def time_portions(log: DataFrame, time: str, count: int) -> list[DataFrame]:
         return []
     bounds = [first + (last + 1 - first) * i // count for i in range(count + 1)]
     edges = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
-    return [log.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(edges)]
+    at = F.col(time)
+    return [log.where((at >= start) & (at < end)) for start, end in pairwise(edges)]
 
 
 def halves(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

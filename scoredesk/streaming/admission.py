@@ -12,6 +12,7 @@ from scoredesk.streaming.runner import StreamJob
 from scoredesk.streaming.state import first_arrivals
 
 _WINDOW = ["run_id", "window_start"]
+_ARRIVAL = ["logged_at", "request_id"]
 
 
 class AdmissionStream(StreamJob):
@@ -36,13 +37,14 @@ class AdmissionStream(StreamJob):
         self._capacity = capacity
         self._window_us = window_us
         self._decisions = self._table(
-            "decisions", "request_id string, run_id bigint, window_start timestamp, accepted boolean"
+            "decisions",
+            "request_id string, run_id bigint, window_start timestamp, accepted boolean",
         )
         self._places = self._table("places", "run_id bigint, window_us bigint, taken bigint")
 
     def decisions(self) -> DataFrame:
         """The decisions made so far."""
-        return self._decisions.read().drop("batch_id")
+        return self._decisions.rows()
 
     def _changes(self, requests: DataFrame) -> DataFrame:
         arrivals = first_arrivals(requests.select(*self.COLUMNS), self.retention)
@@ -51,7 +53,7 @@ class AdmissionStream(StreamJob):
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
             taken = self._taken(changes, batch_id) if batch_id else None
-            decided = admit_first(changes, _WINDOW, ["logged_at", "request_id"], self._capacity, taken)
+            decided = admit_first(changes, _WINDOW, _ARRIVAL, self._capacity, taken)
             written = self._decisions.write(decided, batch_id)
         places = (
             written.where("accepted")

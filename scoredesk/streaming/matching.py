@@ -32,7 +32,7 @@ class FirstReplyStream(StreamJob):
 
     def replies(self) -> DataFrame:
         """The replies kept so far."""
-        return self._replies.read().drop("batch_id")
+        return self._replies.rows()
 
     def _changes(self, replies: DataFrame) -> DataFrame:
         first = F.min(F.struct("logged_at", "replied_at", "result")).alias("first")
@@ -80,11 +80,12 @@ class OutcomeStream(StreamJob):
         )
 
     def outcomes(self, now: datetime | str | None = None) -> DataFrame:
-        """The outcomes so far. Without ``now`` the input has ended and all deadlines have passed."""
+        """The outcomes so far. Without ``now``, all deadlines have passed."""
         outcomes = self._outcomes.latest(["request_id"])
         if now is not None:
             not_due = (F.col("status") == TIMEOUT) & (F.col("deadline") > instant(now))
-            outcomes = outcomes.withColumn("status", F.when(not_due, PENDING).otherwise(F.col("status")))
+            status = F.when(not_due, PENDING).otherwise(F.col("status"))
+            outcomes = outcomes.withColumn("status", status)
         return outcomes.where(self._wanted)
 
     def unmatched(self) -> DataFrame:

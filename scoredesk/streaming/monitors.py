@@ -33,7 +33,8 @@ class CounterStream(StreamJob):
         self._is_late = elapsed_us("submitted_at", "logged_at") > allowance_us
         self._counts = self._table(
             "counts",
-            "model_name string, minute_start timestamp, requests bigint, rejected bigint, late bigint",
+            """model_name string, minute_start timestamp, requests bigint, rejected bigint,
+            late bigint""",
         )
         self._late = self._table(
             "late",
@@ -48,7 +49,7 @@ class CounterStream(StreamJob):
 
     def late_requests(self) -> DataFrame:
         """The requests that were set aside."""
-        return self._late.read().drop("batch_id")
+        return self._late.rows()
 
     def _changes(self, requests: DataFrame) -> DataFrame:
         return first_arrivals(requests.select(*self.COLUMNS), self.retention)
@@ -82,7 +83,8 @@ class LatencyStream(StreamJob):
         super().__init__(spark, folder, retention)
         self._window = F.window("replied_at", length, slide)
         self._timers = self._table(
-            "timers", "window_start timestamp, n bigint, total_us bigint, mean_us double, max_us bigint"
+            "timers",
+            "window_start timestamp, n bigint, total_us bigint, mean_us double, max_us bigint",
         )
 
     def timers(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scoredesk.operators.scoring import reader_count
-from scoredesk.sources.batch_table import BatchTable
+from scoredesk.sources.outputs import BatchTable
 
 # State is kept per request id, far more than a heap holds. The session's own settings win.
 _STATE_DEFAULTS = {
@@ -84,7 +84,8 @@ class StreamJob(ABC):
     Args:
         retention: How long after its event time a row may still arrive, such as ``"7 days"``.
             Older state is dropped, and so are rows that come later than that. With None, the
-            default, nothing is ever dropped.
+            default, nothing is ever dropped. A folder that began with None must stay with it,
+            and one that began with a retention must keep one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):

@@ -30,11 +30,13 @@ class ScoringStream(StreamJob):
     ):
         super().__init__(spark, folder, retention)
         self._scorer = scorer
-        self.table = self._table("replies", "request_id string, result double, submitted_at timestamp")
+        self.table = self._table(
+            "replies", "request_id string, result double, submitted_at timestamp"
+        )
 
     def replies(self) -> DataFrame:
         """The replies written so far."""
-        return self.table.read().drop("batch_id")
+        return self.table.rows()
 
     def _changes(self, requests: DataFrame) -> DataFrame:
         rejected = F.count_if(~F.col("admitted")).alias("rejected")
@@ -75,7 +77,7 @@ class RolloverStream(StreamJob):
 
     def replies(self) -> DataFrame:
         """The replies written so far; version and score are null where none was in force."""
-        return self._replies.read().drop("batch_id")
+        return self._replies.rows()
 
     def _changes(self, requests: DataFrame) -> DataFrame:
         return first_arrivals(model_inputs(requests.where("admitted")), self.retention)

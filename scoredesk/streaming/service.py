@@ -21,7 +21,7 @@ from scoredesk.operators.envelope import project_features, stamp_requests
 from scoredesk.operators.matching import distinct_requests, request_outcomes
 from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
 from scoredesk.plans.workspace import materialize
-from scoredesk.sources.batch_table import BatchTable
+from scoredesk.sources.outputs import BatchTable
 from scoredesk.sources.schemas import TEXT_FEATURES_JSON, feature_schema, request_schema
 from scoredesk.sources.tables import stream_requests
 from scoredesk.streaming.runner import StreamConfig, start_stream

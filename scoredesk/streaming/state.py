@@ -24,8 +24,10 @@ def fold_by_id(
     """Keep ``aggregates`` per request id, and emit an id in every batch that brings a row of it.
 
     Adds ``first_seen_us``, the time of the first batch that held the id, and ``is_new``, true in
-    that batch only; a batch's time is logged, so both hold when it is replayed. The ``fixed`` columns must be the same on all the rows of an id. So must
-    ``submitted_at`` if there is a ``retention``, which counts from it.
+    that batch only. A batch's time is logged, so both come out the same when it is replayed.
+
+    The ``fixed`` columns must be the same on all the rows of an id. So must ``submitted_at`` if
+    there is a ``retention``, which counts from it.
     """
     key = ["request_id", *fixed]
     if retention is not None:

@@ -18,7 +18,7 @@ from scoredesk.functions.numeric import is_probability
 from scoredesk.models.labels import latest_verdict
 from scoredesk.operators.matching import earliest_reply
 from scoredesk.reports.meters import gauge_steps
-from scoredesk.sources.batch_table import last_versions
+from scoredesk.sources.outputs import last_versions
 from scoredesk.streaming.runner import StreamJob
 from scoredesk.streaming.state import LIFECYCLE_COLUMNS, fold_by_id, track_requests
 
@@ -155,7 +155,8 @@ class AlertStream(RevisableTotals):
         earlier = F.col("batch_id") < batch_id
         before = [F.sum(F.when(earlier, F.col(name))) for name in self.MEASURES]
         now = [F.sum(name) for name in self.MEASURES]
-        windows = self._deltas.read().groupBy(*self.KEYS).agg(
+        history = self._deltas.read()
+        windows = history.groupBy(*self.KEYS).agg(
             *[total.alias(name) for name, total in zip(self.MEASURES, now)],
             self._fires(*now).alias("firing"),
             (F.bool_or(~earlier) & (self._fires(*now) | self._fires(*before))).alias("due"),

@@ -128,7 +128,7 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]], files: int = 3)
 
 def request(request_id: str, at: int = 0, **columns) -> dict:
     """An admitted request without a deadline, submitted ``at`` microseconds after ``START``."""
-    defaults = {"foo": "SomeString", "run_id": 1, "model_name": "a", "timeout_ms": 0, "admitted": True}
+    defaults = dict(foo="SomeString", run_id=1, model_name="a", timeout_ms=0, admitted=True)
     times = {"submitted_at": START + at, "logged_at": START + at}
     return {"request_id": request_id} | defaults | times | columns
 
@@ -262,7 +262,11 @@ def _calls(rng: random.Random) -> list[dict]:
 def _feature_schemas() -> list[dict]:
     layouts = {
         1: [("foo", "string", True)],
-        2: [("channel", "string", True), ("tenure_days", "integer", True), ("amount", "double", False)],
+        2: [
+            ("channel", "string", True),
+            ("tenure_days", "integer", True),
+            ("amount", "double", False),
+        ],
         3: [],
     }
 
@@ -276,7 +280,7 @@ def _feature_schemas() -> list[dict]:
 def _runs() -> list[dict]:
     option = {"name": "spark.locality.wait", "value": "0s"}
     partial = [{"name": None, "value": "1"}, {"name": "x", "value": None}, None]
-    columns = ("run_id", "host", "parallelism", "trigger_interval", "options", "started_at", "stopped_at")
+    columns = [name for name in LAYOUTS["runs"] if name not in ("query_name", "cores")]
     runs = [
         (1, "h1", 2, "5 seconds", [option, option], START, None),
         (2, "h1", None, " 10  Minutes ", partial, START + 2 * DAY, START + 4 * DAY + 5 * SECOND),

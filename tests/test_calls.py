@@ -87,6 +87,8 @@ def read_object(payload: str | None) -> dict | None:
 
 
 def fits(value: object, declared: str) -> bool:
+    if value is None:
+        return True
     if declared == "integer":
         return type(value) is int and -(2**31) <= value < 2**31
     return JSON_TYPES[type(value)] == {"string": "string", "double": "number"}[declared]
@@ -100,14 +102,15 @@ def judge(call: dict, schemas: dict[int, list[dict]]) -> tuple:
         verdict = "malformed"
     elif any(not f["nullable"] and sent.get(f["name"]) is None for f in fields):
         verdict = "missing_field"
-    elif any(sent.get(f["name"]) is not None and not fits(sent[f["name"]], f["type"]) for f in fields):
+    elif not all(fits(sent.get(f["name"]), f["type"]) for f in fields):
         verdict = "wrong_type"
     else:
         values = {f["name"]: sent.get(f["name"]) for f in fields}
         if values.get("amount") is not None:
             values["amount"] = float(values["amount"])
         features = [values.get(name) for name in FEATURES]
-        return (call["call_id"], "accepted", *features, call["received_at"], call["timeout_ms"] or 0)
+        stamps = (call["received_at"], call["timeout_ms"] or 0)
+        return (call["call_id"], "accepted", *features, *stamps)
     return (call["call_id"], verdict, *[None] * 6)
 
 
@@ -119,9 +122,9 @@ def tables(odd_tables) -> dict[str, list[dict]]:
         at = rng.randrange(len(text))
         return text[:at] + rng.choice(["", *'"\\{}[],: 1e.-s']) + text[at + rng.randrange(2) :]
 
-    sound = ['{"foo":"a\\"b","amount":-1.5e3,"t":[{"x":null},true],"tenure_days":12}', '{"foo":"s"}']
+    sound = ['{"foo":"a\\"b","amount":-1.5e3,"t":[{"x":null},true],"tenure_days":12}', '{"a":"s"}']
     payloads = TRICKY + [damaged(damaged(rng.choice(sound))) for _ in range(3000)]
-    common = {"caller_id": None, "run_id": 3, "schema_id": 4, "timeout_ms": None, "received_at": START}
+    common = dict(caller_id=None, run_id=3, schema_id=4, timeout_ms=None, received_at=START)
     extra = [common | {"call_id": 1000 + i, "payload": text} for i, text in enumerate(payloads)]
     schemas = [*odd_tables["feature_schemas"], {"schema_id": 4, "schema_json": ALL_FEATURES_JSON}]
     return {"raw_calls": odd_tables["raw_calls"] + extra, "feature_schemas": schemas}
@@ -139,7 +142,8 @@ def distinct(tables) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def schemas(tables) -> dict[int, list[dict]]:
-    return {s["schema_id"]: json.loads(s["schema_json"])["fields"] for s in tables["feature_schemas"]}
+    rows = tables["feature_schemas"]
+    return {row["schema_id"]: json.loads(row["schema_json"])["fields"] for row in rows}
 
 
 def test_intake_judges_and_decodes_every_call(spark, data_dir, distinct, schemas, tmp_path):
@@ -168,14 +172,16 @@ def test_round_trip_answers_every_call(spark, data_dir, distinct, tmp_path):
         else:
             queue = (call["run_id"], call["received_at"] // MINUTE)
             places[queue] += 1
-            answer = ("ok", float(len(sent.get("foo") or ""))) if places[queue] <= 50 else ("rejected", None)
+            length = float(len(sent.get("foo") or ""))
+            answer = ("ok", length) if places[queue] <= 50 else ("rejected", None)
         expected.append((call["call_id"], call["caller_id"], *answer))
 
     result = calls.call_round_trip_job(spark, data_dir, str(tmp_path), capacity=50)
     assert_same_rows(result.drop("request_id"), expected)
     assert result.where("(request_id IS NULL) != (status = 'invalid')").isEmpty()
     statuses = Counter(row[2] for row in expected)
-    counters = spark.read.parquet(str(tmp_path / "counters")).selectExpr("sum(requests)", "sum(rejected)")
+    per_run = spark.read.parquet(str(tmp_path / "counters"))
+    counters = per_run.selectExpr("sum(requests)", "sum(rejected)")
     assert records(counters) == [(statuses["ok"] + statuses["rejected"], statuses["rejected"])]
     assert spark.read.parquet(str(tmp_path / "replies")).count() == statuses["ok"]
 

@@ -23,7 +23,7 @@ def data_dir(request) -> str:
 
 def test_latency_estimates_are_within_half_a_percent_of_their_rank(spark, data_dir):
     exact = """
-        SELECT make_timestamp(epoch_us(replied_at))::DATE AS day, list(elapsed_us ORDER BY elapsed_us)
+        SELECT make_timestamp(epoch_us(replied_at))::DATE AS day, list_sort(list(elapsed_us))
         FROM deliveries WHERE elapsed_us >= 0 GROUP BY ROLLUP (day)"""
     latencies = dict(records(shared(data_dir, exact)))
     estimates = latency.approx_latency_percentiles(spark, data_dir).collect()
@@ -60,13 +60,16 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_the_empty_text_is_a_value_and_null_is_none(spark):
-    daily = sketches.traffic_sketches(frame(spark, "requests", [request("a", foo=""), request("b", foo=None)]))
+    requests = frame(spark, "requests", [request("a", foo=""), request("b", foo=None)])
+    daily = sketches.traffic_sketches(requests)
     assert records(sketches.estimate_traffic(daily).select("callers", "texts")) == [(0, 1)] * 3
 
 
 def test_the_sample_is_stratified_weighted_and_even_over_time(spark, data_dir):
-    in_order = "SELECT model_name, status, list(request_id ORDER BY submitted_at, request_id)"
-    strata = {row[:2]: row[2] for row in records(shared(data_dir, f"{in_order} FROM outcomes GROUP BY ALL"))}
+    in_order = """
+        SELECT model_name, status, list(request_id ORDER BY submitted_at, request_id)
+        FROM outcomes GROUP BY ALL"""
+    strata = {row[:2]: row[2] for row in records(shared(data_dir, in_order))}
     drawn = defaultdict(set)
     for row in latency.outcome_trace_sample(spark, data_dir).collect():
         n = len(strata[row.model_name, row.status])

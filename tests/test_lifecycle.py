@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -39,7 +40,8 @@ CASES = {
 def logs(spark):
     requests = [request(key, timeout_ms=case[0], admitted=case[1]) for key, case in CASES.items()]
     replies = [reply(key, ms * MILLISECOND) for key, case in CASES.items() for ms in case[2]]
-    return frame(spark, "requests", requests), frame(spark, "replies", [*replies, reply("ghost", 10)])
+    replies.append(reply("ghost", 10))
+    return frame(spark, "requests", requests), frame(spark, "replies", replies)
 
 
 def test_each_request_ends_in_one_status(logs):
@@ -100,7 +102,8 @@ def test_default_stamps_are_distinct_uuids(spark):
 
 def test_name_uuids_follow_the_standard(spark):
     ids = spark.range(-20, 60).select("id", name_uuid(uuid.NAMESPACE_DNS, F.col("id")))
-    assert_same_rows(ids, [(i, str(uuid.uuid5(uuid.NAMESPACE_DNS, str(i)))) for i in range(-20, 60)])
+    expected = [(i, str(uuid.uuid5(uuid.NAMESPACE_DNS, str(i)))) for i in range(-20, 60)]
+    assert_same_rows(ids, expected)
 
 
 def test_only_the_request_beyond_capacity_is_refused(spark):
@@ -121,22 +124,26 @@ def test_places_that_are_taken_count_against_capacity(spark):
 def test_a_retry_chain_of_any_depth_reaches_its_root(spark):
     chain = [request(f"r{i}", i, retry_of=f"r{i - 1}") for i in range(300)]
     cycle = [request("x", 0, retry_of="y"), request("y", 0, retry_of="x")]
-    traced = retry_chains(frame(spark, "requests", chain + cycle), frame(spark, "replies", [reply("r0", 9)]))
+    requests = frame(spark, "requests", chain + cycle)
+    traced = retry_chains(requests, frame(spark, "replies", [reply("r0", 9)]))
     expected = [(f"r{i}", "r0", i + 1, 300, True) for i in range(300)]
     assert_same_rows(traced, [*expected, ("x", "x", 1, 1, False), ("y", "y", 1, 1, False)])
 
 
-def test_readers_get_even_shares(spark, odd_dir):
-    dealt = scoring.source_partitioning(spark, odd_dir)
-    admitted = shared(odd_dir, "SELECT request_id, submitted_at FROM unique_requests WHERE admitted")
+@pytest.mark.parametrize("readers", [4, 8])
+def test_readers_get_even_shares(spark, odd_dir, readers):
+    dealt = scoring.source_partitioning(spark, odd_dir, readers)
+    admitted = shared(odd_dir, "SELECT request_id, submitted_at FROM outcomes WHERE admitted")
     assert_same_rows(dealt.drop("reader_no"), admitted)
-    shares = dict(dealt.groupBy("reader_no").count().collect())
-    assert set(shares) == set(range(8))
-    assert all(0.5 < share * 8 / admitted.num_rows < 1.5 for share in shares.values())
+    shares = Counter(row.reader_no for row in dealt.collect())
+    assert shares == dict(dealt.groupBy("reader_no").count().collect())
+    assert set(shares) == set(range(readers))
+    assert all(0.5 < share * readers / admitted.num_rows < 1.5 for share in shares.values())
 
 
 def test_readers_default_to_the_cores_and_must_be_positive(spark, logs):
-    assert spread_over_readers(logs[0]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_over_readers(logs[0]).rdd.getNumPartitions() == cores
     with pytest.raises(ValueError, match="above 0"):
         spread_over_readers(logs[0], 0)
 
@@ -144,7 +151,8 @@ def test_readers_default_to_the_cores_and_must_be_positive(spark, logs):
 def test_the_ledger_writes_both_tables(spark, odd_dir, tmp_path):
     answered = outcomes.outcome_ledger_job(spark, odd_dir, str(tmp_path)).where("status = 'ok'")
     unmatched = spark.read.parquet(str(tmp_path / "unmatched"))
-    assert records(shared(odd_dir, "SELECT count(*) FROM replies")) == [(answered.count() + unmatched.count(),)]
+    [(replies,)] = records(shared(odd_dir, "SELECT count(*) FROM replies"))
+    assert replies == answered.count() + unmatched.count()
 
 
 @pytest.mark.parametrize(

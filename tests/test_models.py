@@ -41,6 +41,14 @@ def against(scores, data_dir: str, truth: str) -> pd.DataFrame:
     return scores.toPandas().merge(shared(data_dir, truth).to_pandas(), on="request_id")
 
 
+def write_labelled(folder, requests: list[dict], labels: list[int]) -> str:
+    feedback = [
+        {"feedback_id": i, "request_id": row["request_id"], "label": label, "labeled_at": 0}
+        for i, (row, label) in enumerate(zip(requests, labels))
+    ]
+    return write_tables(folder, {"requests": requests, "feedback": feedback})
+
+
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)
@@ -60,7 +68,8 @@ def solve(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     bound = np.linalg.inv(design.T @ design / 4 / len(x) + np.diag(ridge))
     coefficients = np.zeros(4)
     for _ in range(3000):
-        coefficients -= bound @ (design.T @ (predict(x, coefficients) - y) / len(x) + ridge * coefficients)
+        gradient = design.T @ (predict(x, coefficients) - y) / len(x) + ridge * coefficients
+        coefficients -= bound @ gradient
     return coefficients
 
 
@@ -71,6 +80,8 @@ def test_the_served_model_ranks_held_out_days_and_matches_batch(spark, sample_di
     assert graded.score.mean() == pytest.approx(graded.label.mean(), abs=0.08)
     in_batch = models.saved_model_scoring(spark, sample_dir, model_path=str(tmp_path / "model"))
     assert_same_rows(scores, records(in_batch.select("request_id", "result")))
+    resumed = models.model_serving_stream_job(spark, sample_dir, str(tmp_path))
+    assert_same_rows(resumed, scores.toArrow())
 
 
 def test_the_text_model_ranks_held_out_days(spark, sample_dir, tmp_path):
@@ -81,7 +92,8 @@ def test_the_text_model_ranks_held_out_days(spark, sample_dir, tmp_path):
     word = read_table(spark, sample_dir, "requests").where("length(foo) > 40").first().foo
     texts = [word.lower(), f"  {word.upper()} ", None, "", "never seen " * 50_000]
     rows = frame(spark, "requests", [request("r", foo=text) for text in texts])
-    plain, shouted, null, empty, unseen = [r.score for r in model_scorer(str(tmp_path / "model"))(rows).collect()]
+    scored = model_scorer(str(tmp_path / "model"))(rows)
+    plain, shouted, null, empty, unseen = [row.score for row in scored.collect()]
     assert plain == shouted and null == empty == unseen
 
 
@@ -121,7 +133,8 @@ def test_what_happens_after_the_cut_has_no_influence(spark, odd_tables, odd_dir,
         for log in ("feedback", "replies")
     }
     blind_dir = write_tables(tmp_path, blind)
-    for job in (models.text_model_scoring, models.handling_cost_regression, models.timeout_risk_model):
+    jobs = (models.text_model_scoring, models.handling_cost_regression, models.timeout_risk_model)
+    for job in jobs:
         assert_same_rows(job(spark, blind_dir), job(spark, odd_dir).toArrow())
 
 
@@ -134,36 +147,48 @@ def test_a_classifier_survives_seeing_one_label(spark, label):
 
 def test_any_saved_model_is_served_if_the_stream_has_its_inputs(spark, odd_dir, tmp_path):
     path = str(tmp_path / "model")
-    PipelineModel([SQLTransformer(statement="SELECT *, tenure_days AS prediction FROM __THIS__")]).save(path)
-    expected = "SELECT request_id, coalesce(tenure_days, 0)::DOUBLE AS score FROM outcomes WHERE admitted"
-    assert_same_rows(models.model_serving_stream_job(spark, odd_dir, model_path=path), shared(odd_dir, expected))
+    tenure = SQLTransformer(statement="SELECT *, tenure_days AS prediction FROM __THIS__")
+    PipelineModel([tenure]).save(path)
+    expected = """
+        SELECT request_id, coalesce(tenure_days, 0)::DOUBLE AS score FROM outcomes WHERE admitted"""
+    served = models.model_serving_stream_job(spark, odd_dir, model_path=path)
+    assert_same_rows(served, shared(odd_dir, expected))
     with pytest.raises(ValueError, match="can't score rows"):
         model_scorer(path)(stream_requests(spark, table_path(odd_dir, "requests")))
 
 
 @pytest.mark.parametrize(
     ("texts", "qualities"),
-    [(["ab", "cd", "ef"], [0, 1, 1]), (["a", "bb", "ccc"], [1, 1, 1]), (["a"], [0]), ([None, "a"], [1, None])],
+    [
+        (["ab", "cd", "ef"], [0, 1, 1]),
+        (["a", "bb", "ccc"], [1, 1, 1]),
+        (["a"], [0]),
+        ([None, "a"], [1, None]),
+    ],
 )
 def test_length_regression_on_degenerate_training_rows(spark, tmp_path, texts, qualities):
+    texts = [*texts, "unlabelled", None]
     tables = {
-        "documents": [{"doc_id": i, "text": text} for i, text in enumerate([*texts, "unlabelled", None])],
+        "documents": [{"doc_id": i, "text": text} for i, text in enumerate(texts)],
         "labels": [{"doc_id": i, "quality": quality} for i, quality in enumerate(qualities)],
     }
     data_dir = write_tables(tmp_path, tables)
-    assert_same_rows(models.length_regression_scoring(spark, data_dir), defined(data_dir, "length_regression_scoring"))
+    expected = defined(data_dir, "length_regression_scoring")
+    assert_same_rows(models.length_regression_scoring(spark, data_dir), expected)
 
 
 def test_refit_reaches_the_optimum_and_stores_versions(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(logistic, "FITS_PER_SCAN", 3)
-    fitted = {row.model_name: row for row in models.linear_model_refit(spark, data_dir, str(tmp_path)).collect()}
+    result = models.linear_model_refit(spark, data_dir, str(tmp_path))
+    fitted = {row.model_name: row for row in result.collect()}
     groups = shared(data_dir, EXAMPLES).to_pandas().groupby("model_name")
     assert set(fitted) == set(groups.groups)
     for name, rows in groups:
         x, y = rows[["x1", "x2", "x3"]].to_numpy(), rows.label.to_numpy()
         assert fitted[name].n == len(rows)
         for coefficients in (solve(x, y, 0.01), np.array(fitted[name][2:6])):
-            objective = log_loss(predict(x, coefficients), y).mean() + 0.005 * (coefficients[1:] ** 2).sum()
+            penalty = 0.005 * (coefficients[1:] ** 2).sum()
+            objective = log_loss(predict(x, coefficients), y).mean() + penalty
             assert fitted[name].objective == pytest.approx(objective, abs=1e-9)
     stored = spark.read.parquet(table_path(str(tmp_path), "model_versions"))
     assert stored.dtypes == spark.createDataFrame([], TABLES["model_versions"]).dtypes
@@ -172,12 +197,8 @@ def test_refit_reaches_the_optimum_and_stores_versions(spark, data_dir, tmp_path
 
 def test_refit_copes_with_separable_and_one_sided_models(spark, tmp_path):
     requests = [request(f"a{i}", amount=1e4 * i) for i in range(8)] + [request("b", model_name="b")]
-    feedback = [
-        {"feedback_id": i, "request_id": r["request_id"], "label": int(i > 3), "labeled_at": 0}
-        for i, r in enumerate(requests)
-    ]
-    fitted = models.linear_model_refit(spark, write_tables(tmp_path, {"requests": requests, "feedback": feedback}))
-    [row] = fitted.collect()
+    data_dir = write_labelled(tmp_path, requests, [0] * 4 + [1] * 5)
+    [row] = models.linear_model_refit(spark, data_dir).collect()
     assert row.model_name == "a" and 0 < row.objective < 1e-6
 
 
@@ -189,16 +210,17 @@ def test_cross_validation_matches_fitting_each_fold_alone(spark, data_dir):
     for exponent in range(-3, 1):
         p = np.empty(len(y))
         for held_out in range(3):
-            p[fold == held_out] = predict(x[fold == held_out], solve(x[fold != held_out], y[fold != held_out], 10.0**exponent))
+            train = fold != held_out
+            p[~train] = predict(x[~train], solve(x[train], y[train], 10.0**exponent))
         losses[exponent] = float(log_loss(p.clip(1e-6, 1 - 1e-6), y).mean())
-    expected = [(exponent, len(y), loss, loss == min(losses.values())) for exponent, loss in losses.items()]
+    lowest = min(losses.values())
+    expected = [(exponent, len(y), loss, loss == lowest) for exponent, loss in losses.items()]
     assert_same_rows(models.penalty_cross_validation(spark, data_dir), expected)
 
 
 def test_cross_validation_needs_both_labels_in_every_training_set(spark, tmp_path):
     requests = [request(f"r{day}", day * DAY) for day in range(3)]
-    feedback = [{"feedback_id": i, "request_id": f"r{i}", "label": int(i == 0), "labeled_at": 0} for i in range(3)]
-    result = models.penalty_cross_validation(spark, write_tables(tmp_path, {"requests": requests, "feedback": feedback}))
+    result = models.penalty_cross_validation(spark, write_labelled(tmp_path, requests, [1, 0, 0]))
     assert_same_rows(result, [(exponent, 3, None, False) for exponent in range(-3, 1)])
 
 
@@ -229,10 +251,11 @@ def test_pooling_carries_across_ranges(spark, many_ranges):
     rng = np.random.default_rng(5)
     score, n = rng.random(900), rng.integers(1, 5, 900)
     trend = np.where(np.arange(900) % 3 == 0, 1 - score, score)
-    points = pd.DataFrame(
-        {"model_name": ["falling", "rising", "rising"] * 300, "score": score, "n": n, "positives": rng.binomial(n, trend)}
-    )
-    assert_same_rows(isotonic_rates(spark.createDataFrame(pa.table(points))), isotonic_by_formula(points))
+    names = ["falling", "rising", "rising"] * 300
+    positives = rng.binomial(n, trend)
+    points = pd.DataFrame({"model_name": names, "score": score, "n": n, "positives": positives})
+    fitted = isotonic_rates(spark.createDataFrame(pa.table(points)))
+    assert_same_rows(fitted, isotonic_by_formula(points))
 
 
 @pytest.mark.parametrize("job", [models.live_score_quality, models.feature_drift])

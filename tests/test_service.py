@@ -68,12 +68,13 @@ def test_a_waiting_caller_learns_that_the_scorer_failed(spark, tmp_path):
 
 def test_playing_the_log_settles_every_call(spark, odd_dir):
     outcomes = calls.continuous_request_serving(spark, odd_dir)
-    assert_same_rows(outcomes.select("request_id"), shared(odd_dir, "SELECT request_id FROM outcomes"))
+    everyone = shared(odd_dir, "SELECT request_id FROM outcomes")
+    assert_same_rows(outcomes.select("request_id"), everyone)
     patient = """
         SELECT request_id, 'ok' AS status, coalesce(length(foo), 0)::DOUBLE AS result
         FROM unique_requests WHERE timeout_ms IN (0, 2147483647)"""
-    answered = outcomes.where("timeout_ms IN (0, 2147483647)").select("request_id", "status", "result")
-    assert_same_rows(answered, shared(odd_dir, patient))
+    answered = outcomes.where("timeout_ms IN (0, 2147483647)")
+    assert_same_rows(answered.select("request_id", "status", "result"), shared(odd_dir, patient))
     assert outcomes.where("timeout_ms IN (-5, 1) AND status != 'timeout'").isEmpty()
 
 

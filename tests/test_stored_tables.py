@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scoredesk.jobs import meters, outcomes, scoring, traffic
+from scoredesk.functions.clock import epoch_us
+from scoredesk.jobs import latency, meters, outcomes, scoring, traffic
 from scoredesk.operators.ledger import OutcomeLedger
 from scoredesk.operators.replay import ReplyStore
-from scoredesk.sources.batch_table import BatchTable
+from scoredesk.sources.outputs import BatchTable
 from scoredesk.sources.tables import read_logs
 from tests.compare import assert_same_rows, defined, records
 from tests.made_up import write_tables
@@ -42,11 +43,12 @@ def test_the_ledger_resumes_and_ignores_a_repeated_portion(spark, odd_tables, od
     output = tmp_path / "output"
     stop = date(2025, 3, 5)
     early = {
-        log: [row for row in odd_tables[log] if row["logged_at"] < 1741219200 * 10**6]
+        log: [row for row in odd_tables[log] if row["logged_at"] < epoch_us("2025-03-06")]
         for log in ("requests", "replies")
     }
     part_way = outcomes.outcome_incremental_merge(spark, odd_dir, str(output), until=stop)
-    assert_same_rows(part_way, defined(write_tables(tmp_path / "early", early), "outcome_incremental_merge"))
+    early_dir = write_tables(tmp_path / "early", early)
+    assert_same_rows(part_way, defined(early_dir, "outcome_incremental_merge"))
     assert OutcomeLedger(spark, str(output / "outcomes")).finished_days()[-1] == stop
 
     finished = outcomes.outcome_incremental_merge(spark, odd_dir, str(output))
@@ -81,18 +83,38 @@ def test_a_replay_scores_only_the_unanswered(spark, odd_dir, tmp_path):
 
 
 def test_redoing_a_day_replaces_only_that_day(spark, odd_dir, tmp_path):
-    scoring.daily_score_backfill(spark, odd_dir, str(tmp_path))
+    def backfill(**settings):
+        return scoring.daily_score_backfill(spark, odd_dir, str(tmp_path), **settings)
+
+    backfill()
     before = files(tmp_path)
-    scores = scoring.daily_score_backfill(spark, odd_dir, str(tmp_path), days=["2025-03-05"])
+    unchanged = backfill(days=["2025-03-05"])
+    assert_same_rows(unchanged, defined(odd_dir, "daily_score_backfill"))
     assert {path.parent.name for path in before ^ files(tmp_path)} == {"day=2025-03-05"}
-    assert_same_rows(scores, defined(odd_dir, "daily_score_backfill"))
+
+    rescored = backfill(days=["2025-03-05"], as_of="2025-03-04")
+    assert rescored.count() == unchanged.count()
+    assert records(rescored.exceptAll(unchanged).select("day").distinct()) == [(date(2025, 3, 5),)]
+
+
+@pytest.mark.parametrize(
+    "job", [latency.approx_latency_percentiles, traffic.approx_distinct_traffic]
+)
+def test_sketches_are_added_day_by_day(spark, odd_dir, tmp_path, job):
+    for days in (["2025-03-04"], ["2025-03-05", "2025-03-04"], ["2025-03-06"]):
+        estimates = job(spark, odd_dir, str(tmp_path), days)
+    days = {row.day for row in estimates.collect()}
+    assert days == {None, date(2025, 3, 4), date(2025, 3, 5), date(2025, 3, 6)}
+    in_one_go = job(spark, odd_dir, days=sorted(days - {None}))
+    assert_same_rows(estimates.drop("estimate_us"), in_one_go.drop("estimate_us").toArrow())
 
 
 def test_the_audit_stores_the_offending_ids(spark, odd_dir, tmp_path):
     summary = traffic.log_integrity_audit(spark, odd_dir, str(tmp_path))
     breaches = spark.read.parquet(str(tmp_path / "breaches"))
-    assert_same_rows(breaches.groupBy("check_name").sum("violations"), records(summary.drop("checked")))
-    assert breaches.where("request_id = 'chain-0' AND check_name = 'unknown_retry_parent'").count() == 1
+    totals = breaches.groupBy("check_name").sum("violations")
+    assert_same_rows(totals, records(summary.drop("checked")))
+    assert ("chain-0", "unknown_retry_parent", 1) in records(breaches)
 
 
 def test_a_report_never_overwrites_an_earlier_one(spark, odd_dir, tmp_path):

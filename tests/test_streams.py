@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -89,12 +90,13 @@ def test_shuffled_portions_with_restarts_and_a_crash(spark, odd_tables, odd_dir,
 @pytest.mark.parametrize(
     ("job", "log", "order"),
     [
-        ("stream_admission_cap", "requests", lambda r: (r["logged_at"], r["request_id"])),
-        ("stream_first_reply", "replies", lambda r: (r["logged_at"], r["replied_at"], str(r["result"]))),
+        ("stream_admission_cap", "requests", ["logged_at", "request_id"]),
+        ("stream_first_reply", "replies", ["logged_at", "replied_at", "result"]),
     ],
 )
-def test_portions_in_arrival_order_with_redeliveries(spark, odd_tables, odd_dir, inbox, job, log, order):
-    rows = sorted(odd_tables[log], key=order)
+def test_portions_in_arrival_order(spark, odd_tables, odd_dir, inbox, job, log, order):
+    # As text, these values sort as they do in Spark, with NaN last.
+    rows = sorted(odd_tables[log], key=lambda row: [str(row[column]) for column in order])
     third = len(rows) // 3
     for portion in (rows[:third], rows[third - 50 : 2 * third], rows[2 * third :] + rows[:50]):
         inbox.deliver(**{log: portion})
@@ -126,7 +128,9 @@ def test_a_start_without_new_input_writes_nothing(spark, inbox):
 
 def test_the_scorer_runs_in_the_background_under_its_configuration(spark, inbox):
     option = "spark.sql.parquet.compression.codec"
-    config = StreamConfig("named", parallelism=3, trigger_interval="50 milliseconds", options={option: "gzip"})
+    config = StreamConfig(
+        "named", parallelism=3, trigger_interval="50 milliseconds", options={option: "gzip"}
+    )
     job = ScoringStream(spark, inbox.output)
     query = job.start(stream_requests(spark, table_path(inbox.path, "requests")), config=config)
     try:
@@ -147,7 +151,7 @@ def test_stateless_scoring_runs_under_a_continuous_trigger(spark, tmp_path):
     ticks = spark.readStream.format("rate").options(rowsPerSecond=20, numPartitions=1).load()
     calls = ticks.withColumns({"foo": F.lit("SomeString"), "admitted": F.lit(True)})
     replies = score_admitted(stamp_requests(calls, F.col("value"), F.col("timestamp")))
-    config = StreamConfig("continuous_replies", trigger_interval="200 milliseconds", continuous=True)
+    config = StreamConfig("live_replies", trigger_interval="200 milliseconds", continuous=True)
     query = start_stream(spark, replies.writeStream.format("memory"), str(tmp_path), config)
     try:
         give_up_at = time.monotonic() + 60
@@ -175,7 +179,8 @@ def test_a_failed_stream_reaches_the_caller(spark, inbox):
 
 def test_a_retention_forgets_old_requests(spark, inbox):
     job = ScoringStream(spark, inbox.output, retention="1 day")
-    for portion in ([request("old"), request("new", 3 * DAY)], [request("new", 3 * DAY), request("stale")]):
+    new = request("new", 3 * DAY)
+    for portion in ([request("old"), new], [new, request("stale")]):
         inbox.deliver(requests=portion)
         job.run(inbox.streams(spark)[0])
     assert_same_rows(job.replies().select("request_id"), [("old",), ("new",)])
@@ -188,12 +193,15 @@ def test_a_new_model_version_needs_no_restart(spark, inbox):
         return {"version_id": version_id, "model_name": "a", "deployed_at": START + at} | weights
 
     inbox.deliver(model_versions=[version(1, 0)], requests=[request("first", MINUTE)])
-    job = RolloverStream(spark, inbox.output, lambda: read_table(spark, inbox.path, "model_versions"))
-    query = job.start(inbox.streams(spark)[0], config=StreamConfig("rollover", trigger_interval="0 seconds"))
+    load_versions = partial(read_table, spark, inbox.path, "model_versions")
+    job = RolloverStream(spark, inbox.output, load_versions)
+    config = StreamConfig("rollover", trigger_interval="0 seconds")
+    query = job.start(inbox.streams(spark)[0], config=config)
     try:
         query.processAllAvailable()
         inbox.deliver(model_versions=[version(2, HOUR)])
-        inbox.deliver(requests=[request("second", HOUR), request("late", SECOND), request("before", -1)])
+        times = {"second": HOUR, "late": SECOND, "before": -1}
+        inbox.deliver(requests=[request(key, at) for key, at in times.items()])
         query.processAllAvailable()
     finally:
         query.stop()
@@ -208,22 +216,26 @@ def test_outcomes_follow_the_clock_and_late_rows(spark, inbox, retention):
     def statuses(now=None):
         return dict(job.outcomes(now).select("request_id", "status").collect())
 
+    def unmatched():
+        return records(job.unmatched().select("request_id", "reason", "unmatched"))
+
     inbox.deliver(requests=[request("waits", timeout_ms=100)], replies=[reply("ahead", 5)])
     job.run(*inbox.streams(spark))
     assert statuses("2025-03-04T00:00:00.099") == {"waits": "pending"}
     assert statuses("2025-03-04T00:00:00.100") == {"waits": "timeout"}
-    assert records(job.unmatched().select("request_id", "reason", "unmatched")) == [("ahead", "unknown", 1)]
+    assert unmatched() == [("ahead", "unknown", 1)]
 
     inbox.deliver(requests=[request("ahead")], replies=[reply("waits", 50 * MILLISECOND)] * 3)
     job.run(*inbox.streams(spark))
     assert statuses() == {"waits": "ok", "ahead": "ok"}
-    assert records(job.unmatched().select("request_id", "reason", "unmatched")) == [("waits", "duplicate", 2)]
+    assert unmatched() == [("waits", "duplicate", 2)]
 
 
 def test_the_side_table_accounts_for_every_unmatched_reply(spark, odd_dir, tmp_path):
     streams = [stream_table(spark, odd_dir, name) for name in ("requests", "replies")]
     job = OutcomeStream(spark, str(tmp_path), keep_unmatched=True).run(*streams)
-    expected = "SELECT request_id, count(*) AS unmatched FROM deliveries WHERE NOT matched GROUP BY 1"
+    expected = """
+        SELECT request_id, count(*) AS unmatched FROM deliveries WHERE NOT matched GROUP BY ALL"""
     assert_same_rows(job.unmatched().select("request_id", "unmatched"), shared(odd_dir, expected))
 
 
@@ -245,7 +257,8 @@ def test_an_alert_is_raised_and_then_withdrawn(spark, inbox):
 
 def test_the_folder_receiver_holds_every_admitted_request(spark, odd_dir):
     expected = """
-        SELECT request_id, coalesce(length(foo), 0)::DOUBLE AS result, submitted_at, count(*) AS deliveries
+        SELECT request_id, coalesce(length(foo), 0)::DOUBLE AS result, submitted_at,
+            count(*) AS deliveries
         FROM requests WHERE admitted GROUP BY ALL"""
     assert_same_rows(scoring.reply_callback_delivery(spark, odd_dir), shared(odd_dir, expected))
 
@@ -263,8 +276,10 @@ def test_any_receiver_is_opened_fed_and_closed(spark, inbox, tmp_path):
             self.path.write_text(json.dumps(self.entries))
 
     inbox.deliver(requests=[request("a", 1), request("refused", admitted=False)])
-    start_delivery(inbox.streams(spark)[0], Diary(), inbox.output, StreamConfig("diary")).awaitTermination()
-    entries = [entry for path in tmp_path.glob("diary-0-*") for entry in json.loads(path.read_text())]
+    requests = inbox.streams(spark)[0]
+    start_delivery(requests, Diary(), inbox.output, StreamConfig("diary")).awaitTermination()
+    diaries = [json.loads(path.read_text()) for path in tmp_path.glob("diary-0-*")]
+    entries = [entry for diary in diaries for entry in diary]
     assert entries == [["10.0", "a", "2025-03-04T00:00:00.000001+00:00"]]
 
 

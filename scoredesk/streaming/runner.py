@@ -58,21 +58,13 @@ def start_stream(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, config: StreamConfig
 ) -> StreamingQuery:
     """Start ``writer`` in the background. A failure surfaces when the query is awaited."""
-    partitions = reader_count(spark, config.parallelism)
-    if config.parallelism is None:
-        partitions = max(partitions, int(spark.conf.get(_PARTITIONS, None) or 0))
-    settings = {
-        **{key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()},
-        _PARTITIONS: str(partitions),
-        **config.options,
-    }
     if config.continuous:
         writer = writer.trigger(continuous=config.trigger_interval)
     elif config.trigger_interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=config.trigger_interval)
-    with _starting, _session_options(spark, settings):
+    with _starting, _session_options(spark, _stream_options(spark, config)):
         return writer.queryName(config.name).option("checkpointLocation", checkpoint).start()
 
 
@@ -116,6 +108,14 @@ class StreamJob(ABC):
         """Write one batch. After a failure this is called again with the same rows."""
 
 
+def _stream_options(spark: SparkSession, config: StreamConfig) -> dict[str, str]:
+    partitions = reader_count(spark, config.parallelism)
+    if config.parallelism is None:
+        partitions = max(partitions, int(spark.conf.get(_PARTITIONS, None) or 0))
+    state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    return {**state, _PARTITIONS: str(partitions), **config.options}
+
+
 @contextmanager
 def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options for a moment. A stream copies its session's options when it starts."""

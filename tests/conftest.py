@@ -22,11 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries spend their time on start-up; these settings shorten it.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            " -Djdk.lang.Process.launchMechanism=vfork"
-        ),
+        # Hundreds of tiny queries spend their time on planning; these settings shorten it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
     }

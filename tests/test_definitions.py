@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from scoredesk.__main__ import available_jobs
@@ -31,28 +34,50 @@ SIZE_AWARE = [
 ]
 
 
-@pytest.mark.parametrize("job", defined_jobs())
-def test_on_sample_logs(spark, sample_dir, job):
-    assert_same_rows(JOBS[job](spark, sample_dir), defined(sample_dir, job))
+@pytest.fixture(scope="class")
+def results(request, spark) -> Iterator[dict[str, Future]]:
+    """The results of a class's selected jobs. They mostly wait, so several run at a time."""
+    data_dir = request.getfixturevalue(request.cls.logs)
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    selected = [test.callspec.params["job"] for test in tests]
+
+    def run(job: str):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(run, job) for job in selected}
+
+
+class TestSampleLogs:
+    logs = "sample_dir"
+
+    @pytest.mark.parametrize("job", defined_jobs())
+    def test_matches_definition(self, results, sample_dir, job):
+        assert_same_rows(results[job].result(), defined(sample_dir, job))
 
 
-@pytest.mark.parametrize("job", defined_jobs())
-def test_on_odd_logs(spark, odd_dir, job):
-    expected = defined(odd_dir, job)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, odd_dir), expected)
+class TestOddLogs:
+    logs = "odd_dir"
+
+    @pytest.mark.parametrize("job", defined_jobs())
+    def test_matches_definition(self, results, odd_dir, job):
+        expected = defined(odd_dir, job)
+        assert expected.num_rows > 0
+        assert_same_rows(results[job].result(), expected)
+
+
+class TestEmptyLogs:
+    logs = "empty_dir"
+
+    @pytest.mark.parametrize("job", JOBS)
+    def test_runs(self, results, empty_dir, job):
+        if job in defined_jobs():
+            assert_same_rows(results[job].result(), defined(empty_dir, job))
+        else:
+            fixed_rows = {"approx_distinct_traffic": 1, "penalty_cross_validation": 4}
+            assert results[job].result().num_rows == fixed_rows.get(job, 0)
 
 
 @pytest.mark.parametrize("job", SIZE_AWARE)
 def test_with_the_plans_for_large_skewed_logs(spark, odd_dir, large_scale_plans, job):
     assert_same_rows(JOBS[job](spark, odd_dir), defined(odd_dir, job))
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_logs(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
-    if job in defined_jobs():
-        assert_same_rows(result, defined(empty_dir, job))
-    else:
-        fixed_rows = {"approx_distinct_traffic": 1, "penalty_cross_validation": 4}
-        assert result.count() == fixed_rows.get(job, 0)

@@ -32,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.job is None:
-        for name, job in jobs.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
+        print("\n".join(f"{name:28} {purpose}" for name, purpose in purposes.items()))
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; run without arguments for the list")

@@ -17,16 +17,16 @@ _NO_REPLY = 2**63 - 1
 _REQUEST = ["submitted_at", "timeout_ms", "admitted"]
 _ROW = """
     request_id string, submitted_at timestamp, timeout_ms int, admitted boolean,
-    replied_at timestamp, first_result double, status string, first_status string,
-    settled_us bigint"""
+    replied_at timestamp, first_result double, first_status string, settled_us bigint"""
 
 
 class OutcomeLedger:
     """Outcomes by request id, upserted one day of ``logged_at`` at a time.
 
-    A portion writes a new version of each id that it touches. Replies whose request is not
-    logged yet are stored as rows without a status, and wait there. The finished batches of the
-    table are the record of finished portions, so there is no second log to keep in step.
+    A portion writes a new version of each id that it touches: its request, its earliest reply and
+    when that settled it. Reading folds an id's versions into one outcome. Replies whose request is
+    not logged yet are stored the same way, and wait there. The finished batches of the table are
+    the record of finished portions, so there is no second log to keep in step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -77,7 +77,6 @@ class OutcomeLedger:
         status = F.when(_has_request(), F.col("status"))
         versions = settle(touched.withColumn("first_result", F.col("result"))).withColumns(
             {
-                "status": status,
                 "first_status": F.coalesce("first_status", status),
                 "settled_us": F.unix_micros("resolved_at"),
             }

@@ -19,11 +19,11 @@ def exact_percentiles(
     percents: Mapping[str, float],
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per group with ``n``, ``mean``, ``max`` and a column for each entry of ``percents``.
+    """Per group: its ``n`` rows, and ``n_values``, ``mean``, ``max`` and ``percents`` of ``value``.
 
-    The percentile p is the value at position ceil(n * p / 100) in ascending order; nothing is
-    interpolated. ``weight`` names a column of counts, for input that is already aggregated.
-    A group whose values are all null is counted and gets null statistics.
+    The percentile p is the value at position ceil(n_values * p / 100) in ascending order; nulls
+    take no position and nothing is interpolated. ``weight`` names a column of counts, for input
+    that is already aggregated.
     """
     n = F.col(weight) if weight else F.lit(1)
     counts = df.select(*by, F.col(value).alias("_value"), n.alias("n"))
@@ -32,16 +32,18 @@ def exact_percentiles(
     else:
         distinct = counts.groupBy(*by, "_value").agg(F.sum("n").alias("n"))
         counts, bucket = with_range_bucket(distinct, by, "_value"), F.col("bucket")
-    ranked = running_totals(counts, by, "_value", bucket, ["n"])
+    counts = counts.withColumn("places", F.when(F.col("_value").isNotNull(), F.col("n")))
+    ranked = running_totals(counts, by, "_value", bucket, ["n", "places"])
 
     def percentile(percent: float) -> Column:
         share = Fraction(str(percent)) / 100
-        reached = F.col("running_n") * share.denominator >= F.col("total_n") * share.numerator
-        return F.min(F.when(reached, F.col("_value")))
+        place, places = F.col("running_places"), F.col("total_places")
+        return F.min(F.when(place * share.denominator >= places * share.numerator, F.col("_value")))
 
     return ranked.groupBy(*by).agg(
         F.sum("n").alias("n"),
-        (F.sum(F.col("_value").cast("double") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.coalesce(F.sum("places"), F.lit(0)).alias("n_values"),
+        (F.sum(F.col("_value").cast("double") * F.col("places")) / F.sum("places")).alias("mean"),
         F.max("_value").alias("max"),
         *[percentile(percent).alias(name) for name, percent in percents.items()],
     )

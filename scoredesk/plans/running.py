@@ -26,7 +26,7 @@ def running_totals(
         df.withColumn("_bucket", bucket)
         .groupingSets([[*bucket_key, order], bucket_key], *bucket_key, order)
         .agg((F.grouping(order) == 1).alias("_subtotal"), *[F.sum(v).alias(v) for v in values])
-        .withColumn("_stays_in", F.when(~is_subtotal, F.col("_bucket")))
+        .withColumn("_stays_in", F.when(~is_subtotal, F.struct("_bucket")))
     )
     across = Window.partitionBy(*by, "_stays_in").orderBy("_bucket")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)

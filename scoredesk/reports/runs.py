@@ -108,20 +108,11 @@ def run_setting_comparison(requests: DataFrame, replies: DataFrame, runs: DataFr
     """Answer rate and latency of the requests that ran under each setting."""
     group = ["setting", "value"]
     settings = run_settings(runs)
-    outcomes = request_outcomes(requests, replies).select(
-        "run_id", "latency_us", F.col("latency_us").isNotNull().alias("answered")
-    )
+    outcomes = request_outcomes(requests, replies).select("run_id", "latency_us")
     configured = lookup_join(outcomes, settings, ["run_id"], source=requests)
-    answered = F.col("answered")
-    service = (
-        exact_percentiles(configured, [*group, "answered"], "latency_us", {"p50": 50, "p99": 99})
-        .groupBy(*group)
-        .agg(
-            F.sum("n").alias("requests"),
-            F.sum(F.when(answered, F.col("n")).otherwise(0)).alias("ok"),
-            F.max("p50").alias("p50_us"),
-            F.max("p99").alias("p99_us"),
-        )
+    percents = {"p50_us": 50, "p99_us": 99}
+    service = exact_percentiles(configured, group, "latency_us", percents).select(
+        *group, F.col("n").alias("requests"), F.col("n_values").alias("ok"), *percents
     )
     in_use = (
         settings.join(requests.select("run_id").distinct(), "run_id")

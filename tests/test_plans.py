@@ -75,11 +75,13 @@ def test_running_totals_equal_one_window_over_the_group(spark):
 def test_percentiles_take_the_value_at_the_exact_position(spark, many_ranges, kind):
     values = sorted((i * 7919) % 331 - 100 for i in range(1000))
     rows = spark.range(1000).selectExpr("0 AS g", f"CAST(id * 7919 % 331 - 100 AS {kind}) AS v")
+    rows = rows.unionByName(spark.range(300).selectExpr("0 AS g"), allowMissingColumns=True)
     percents = {"low": 0.1, "odd": 7, "median": 50, "high": 99.9, "top": 100}
     found = exact_percentiles(rows, ["g"], "v", percents).first()
     for name, percent in percents.items():
         assert found[name] == values[math.ceil(round(percent * 10, 6)) - 1]
-    assert (found.n, found.max, found.mean) == (1000, values[-1], sum(values) / 1000)
+    assert (found.n, found.n_values) == (1300, 1000)
+    assert (found.max, found.mean) == (values[-1], sum(values) / 1000)
 
 
 def test_one_of_many_identical_rows_comes_first(spark):

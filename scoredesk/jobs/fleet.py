@@ -9,50 +9,90 @@ from scoredesk.sources.tables import read_logs, read_table, read_tables
 
 
 def warmup_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much slower a process scores its first 50 requests, to judge a warm-up."""
+    """Show how much slower a process scores its first 50 requests, to judge a warm-up.
+
+    ``serve_no`` is a request's place in its process's life, with all after the 50th pooled as 51.
+    ``slowdown`` compares the median scoring time with that of the pool.
+    """
     return runs.warmup_effect(*read_logs(spark, data_dir))
 
 
 def commit_pause_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long requests wait right after a progress commit, for each trigger interval."""
+    """Show how long requests wait right after a progress commit, for each trigger interval.
+
+    A scorer pauses while it commits, so compare the waits of requests within 100 ms after a commit
+    with the rest. Runs with an unreadable interval are left out.
+    """
     return runs.commit_pause_effect(*read_tables(spark, data_dir, "requests", "runs"))
 
 
 def run_setting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare answer rate and latency across parallelism, trigger intervals and session options."""
+    """Compare answer rate and latency across parallelism, trigger intervals and session options.
+
+    A request counts under every setting of its run. The comparison is observational: runs differ in
+    their traffic too.
+    """
     return runs.run_setting_comparison(*read_tables(spark, data_dir, "requests", "replies", "runs"))
 
 
 def reader_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each process's readers shared its work evenly, or some stood idle."""
+    """Check whether each process's readers shared its work evenly, or some stood idle.
+
+    ``imbalance`` is the busiest reader's load over an even share: 1 is perfect, and the number of
+    readers means that one did everything.
+    """
     return runs.reader_load_balance(*read_tables(spark, data_dir, "replies", "runs"))
 
 
 def restart_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the requests that each process stop cut off, and time the gap to the next start."""
+    """Count the requests that each process stop cut off, and time the gap to the next start.
+
+    ``without_deadline`` counts the worst cases: callers who set no timeout and were left waiting
+    forever.
+    """
     return runs.restart_losses(*read_tables(spark, data_dir, "requests", "replies", "runs"))
 
 
 def queue_depth_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the length of the queue that each request found on arrival."""
+    """Rebuild the length of the queue that each request found on arrival.
+
+    It shows how close each process came to its capacity. Expired requests still hold their place
+    until a reader takes them.
+    """
     return queues.queue_depth_at_arrival(read_table(spark, data_dir, "requests"))
 
 
 def peak_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most requests unresolved at once, per process and overall, to size reply state."""
+    """Find the most requests unresolved at once, per process and overall, to size reply state.
+
+    The row with a null ``run_id`` is the whole fleet. ``peak_at`` is when the peak was first
+    reached.
+    """
     return queues.peak_in_flight(*read_logs(spark, data_dir))
 
 
 def queue_stalls(spark: SparkSession, data_dir: str, min_stall_ms: int = 500) -> DataFrame:
-    """Find the periods in which a process left waiting requests untouched."""
+    """Find the periods in which a process left waiting requests untouched.
+
+    An empty queue is no stall. ``waiting`` is the number of requests in the queue when work
+    resumed.
+    """
     return queues.queue_stalls(read_table(spark, data_dir, "requests"), min_stall_ms)
 
 
 def overload_episodes(spark: SparkSession, data_dir: str, max_gap_s: int = 10) -> DataFrame:
-    """Group each process's refusals into episodes, and name the heaviest caller of each."""
+    """Group each process's refusals into episodes, and name the heaviest caller of each.
+
+    An episode ends after ``max_gap_s`` without a refusal. Its traffic is all that the process was
+    sent meanwhile, admitted or not.
+    """
     return queues.overload_episodes(read_table(spark, data_dir, "requests"), max_gap_s)
 
 
 def expired_work_waste(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the scoring time that dropping expired requests from the queue would save."""
+    """Measure the scoring time that dropping expired requests from the queue would save.
+
+    ``avoidable_us`` went to requests that had already expired when a reader took them. Those that
+    expired while being scored are counted apart.
+    """
     return queues.expired_work_waste(*read_logs(spark, data_dir))

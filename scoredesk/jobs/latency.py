@@ -15,7 +15,10 @@ from scoredesk.sources.tables import read_logs, read_table
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily latency percentiles per model, to hold against the latency that is promised."""
+    """Exact daily latency percentiles per model, to hold against the latency that is promised.
+
+    Only answered requests count. Each percentile is a latency that really occurred.
+    """
     return latency.latency_percentiles(*read_logs(spark, data_dir))
 
 
@@ -38,44 +41,74 @@ def approx_latency_percentiles(
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly latency counts in doubling buckets, ready for a heat map."""
+    """Hourly latency counts in doubling buckets, ready for a heat map.
+
+    Only answered requests count. ``cumulative_share`` is the part of the hour's answers that took
+    at most ``upper_ms``.
+    """
     return latency.latency_histogram(*read_logs(spark, data_dir))
 
 
 def latency_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether time goes to the queue or the scorer, by model and size of text."""
+    """Show whether time goes to the queue or the scorer, by model and size of text.
+
+    ``size_class`` is the number of digits in the text's length. Late answers count too, so that
+    slow cases aren't hidden by their own timeouts.
+    """
     return latency.latency_breakdown(*read_logs(spark, data_dir))
 
 
 def slowest_requests(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """The slowest requests of each model and day, with the process and wait to look into."""
+    """The slowest requests of each model and day, with the process and wait to look into.
+
+    Late answers count too and are marked ``timed_out``.
+    """
     return latency.slowest_requests(*read_logs(spark, data_dir), limit)
 
 
 def timeout_tradeoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each candidate timeout would serve, and pick the shortest to reach 95 percent."""
+    """Show what each candidate timeout would serve, and pick the shortest to reach 95 percent.
+
+    The timeouts that callers really set are ignored: every admitted request is judged by how long
+    its first reply took.
+    """
     return latency.timeout_tradeoff_curve(*read_logs(spark, data_dir))
 
 
 def request_status_as_of(
     spark: SparkSession, data_dir: str, cut: datetime | str = "2025-03-09"
 ) -> DataFrame:
-    """Show where each request stood at the instant ``cut`` (UTC), queued and scoring ones too."""
+    """Show where each request stood at the instant ``cut`` (UTC), queued and scoring ones too.
+
+    Use it to see an incident as it looked at the time. ``age_us`` is how long an open request had
+    been waiting.
+    """
     return service.request_status_as_of(*read_logs(spark, data_dir), cut)
 
 
 def caller_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each caller's daily outcomes, answer rate and tail latency."""
+    """Report each caller's daily outcomes, answer rate and tail latency.
+
+    Anonymous callers form one group. A retry counts as a request of its own.
+    """
     return service.caller_service_levels(*read_logs(spark, data_dir))
 
 
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how fast each model spends the 1 percent it may leave unanswered, hour by hour."""
+    """Track how fast each model spends the 1 percent it may leave unanswered, hour by hour.
+
+    A burn of 1 spends the budget exactly on schedule. It is given over the last 1, 6 and 24 hours,
+    to tell a spike from a slow leak. Refused requests count as unanswered.
+    """
     return service.error_budget_burn(*read_logs(spark, data_dir))
 
 
 def outcome_trace_sample(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Sample requests from every model and outcome alike, so that rare failures get reviewed."""
+    """Sample requests from every model and outcome alike, so that rare failures get reviewed.
+
+    ``weight`` is the number of requests that a sampled one stands for. The same logs and ``seed``
+    give the same sample.
+    """
     return service.outcome_trace_sample(*read_logs(spark, data_dir), size, seed)

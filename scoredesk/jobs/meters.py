@@ -13,19 +13,31 @@ from scoredesk.streaming.totals import AlertStream, BacklogStream
 
 
 def request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fleet's requests, rejections, timeouts and unmatched replies per hour."""
+    """Count the fleet's requests, rejections, timeouts and unmatched replies per hour.
+
+    Everything is booked to the hour of submission. A request that is answered too late shows twice:
+    as a timeout and as an unmatched reply.
+    """
     counters = meters.request_counters(*read_logs(spark, data_dir))
     return counters.withColumnRenamed("window_start", "hour_start")
 
 
 def latency_timers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up reply latency per hour, apart for replies that completed a request and the rest."""
+    """Sum up reply latency per hour, apart for replies that completed a request and the rest.
+
+    Replies are booked to the hour of their delivery. Slow unmatched replies show how far past their
+    deadline the scorers were still working.
+    """
     timers = meters.latency_timers(*read_logs(spark, data_dir))
     return timers.withColumnRenamed("window_start", "hour_start")
 
 
 def backlog_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart, second by second, how many requests the fleet has queued and how many unresolved."""
+    """Chart, second by second, how many requests the fleet has queued and how many unresolved.
+
+    A gauge has a row for each second in which it moves, with its level at the end of that second. A
+    request that is never dequeued or never resolved stays in its gauge.
+    """
     gauges = meters.backlog_gauges(*read_logs(spark, data_dir))
     return gauges.withColumnRenamed("window_start", "second_start")
 
@@ -33,7 +45,12 @@ def backlog_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_meter_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild each process's four counters, two timers and two gauges, and store the report."""
+    """Rebuild each process's four counters, two timers and two gauges, and store the report.
+
+    The counters are ``requests``, ``rejected``, ``timeouts`` and ``unmatched``; the timers are
+    ``matched_us`` and ``unmatched_us`` with their counts; ``queued`` and ``in_flight`` are what the
+    logs leave open. Replies are booked to the process that delivered them.
+    """
     report = meters.run_meters(*read_logs(spark, data_dir))
     return store(report, f"{output_dir or new_folder(spark, 'meters')}/run_meters")
 
@@ -41,7 +58,11 @@ def run_meter_report(
 def stream_request_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Count live requests and rejections per model and minute, with late arrivals set aside."""
+    """Count live requests and rejections per model and minute, with late arrivals set aside.
+
+    A request that was logged over ten minutes after its submission counts only under ``late``, and
+    goes to the side table of that name.
+    """
     folder = output_dir or new_folder(spark, "counters")
     job = CounterStream(spark, folder, retention=retention)
     return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS)).counts()
@@ -50,7 +71,11 @@ def stream_request_counters(
 def stream_latency_timers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Keep reply latency over five minutes current, for every minute, from the replies alone."""
+    """Keep reply latency over five minutes current, for every minute, from the replies alone.
+
+    Each reply falls in five overlapping windows. It needs no request log, so it keeps working when
+    that lags.
+    """
     folder = output_dir or new_folder(spark, "timers")
     job = LatencyStream(spark, folder, retention=retention)
     return job.run(stream_table(spark, data_dir, "replies", job.COLUMNS)).timers()
@@ -59,7 +84,11 @@ def stream_latency_timers(
 def stream_backlog_gauges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Keep each process's queue and in-flight gauges current, minute by minute."""
+    """Keep each process's queue and in-flight gauges current, minute by minute.
+
+    A process has a row for each minute in which a gauge moves, with the levels at the end of it.
+    Late rows correct past minutes.
+    """
     folder = output_dir or new_folder(spark, "gauges")
     job = BacklogStream(spark, folder, retention=retention)
     requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
@@ -69,7 +98,11 @@ def stream_backlog_gauges(
 def stream_timeout_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Alert when a quarter of a busy model's requests in five minutes time out or are refused."""
+    """Alert when a quarter of a busy model's requests in five minutes time out or are refused.
+
+    A window needs ten requests to raise an alert. Returns the alerts that still stand; the table
+    ``notices`` also has those that later rows disproved.
+    """
     folder = output_dir or new_folder(spark, "alerts")
     job = AlertStream(spark, folder, retention=retention)
     requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)

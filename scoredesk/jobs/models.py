@@ -24,7 +24,7 @@ from scoredesk.models.training import (
     fit_regressor,
 )
 from scoredesk.operators.matching import distinct_requests
-from scoredesk.operators.scoring import score_admitted
+from scoredesk.operators.scoring import reader_count, score_admitted
 from scoredesk.plans.workspace import new_folder, store
 from scoredesk.sources.files import glob
 from scoredesk.sources.schemas import ALL_FEATURES_JSON
@@ -57,7 +57,9 @@ def model_serving_stream_job(
     model_path = model_path or _saved_classifier(spark, data_dir, folder, train_until)
     requests = stream_requests(spark, table_path(data_dir, "requests"), ALL_FEATURES_JSON)
     job = ScoringStream(spark, f"{folder}/scorer", model_scorer(model_path))
-    return job.run(requests).replies().select("request_id", F.col("result").alias("score"))
+    # A model costs far more per row than a shuffle, so even a batch of one file gets all cores.
+    job.run(requests.repartition(reader_count(spark, None)))
+    return job.replies().select("request_id", F.col("result").alias("score"))
 
 
 def saved_model_scoring(
@@ -70,7 +72,8 @@ def saved_model_scoring(
     """Score the stored requests in batch with a saved model, to the same replies as the stream."""
     folder = output_dir or new_folder(spark, "model-scoring")
     scorer = model_scorer(model_path or _saved_classifier(spark, data_dir, folder, train_until))
-    return distinct_requests(score_admitted(read_table(spark, data_dir, "requests"), scorer))
+    admitted = read_table(spark, data_dir, "requests").where("admitted")
+    return score_admitted(distinct_requests(admitted), scorer)
 
 
 def text_model_scoring(
@@ -79,7 +82,10 @@ def text_model_scoring(
     output_dir: str | None = None,
     train_until: datetime | str = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Fit and save a classifier of bad cases on the text alone, and score the newer requests."""
+    """Fit and save a classifier of bad cases on the text alone, and score the newer requests.
+
+    ``score`` is the probability of a bad case. Case and spacing of the text don't matter.
+    """
     requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
     past, new = _split(requests, train_until)
     model = fit_classifier(labelled_requests(past, feedback), TEXT_TOKENS)
@@ -93,7 +99,11 @@ def handling_cost_regression(
     output_dir: str | None = None,
     train_until: datetime | str = TRAIN_UNTIL,
 ) -> DataFrame:
-    """Fit and save a model of what a case costs to handle, and price the newer requests."""
+    """Fit and save a model of what a case costs to handle, and price the newer requests.
+
+    It reads the amount, tenure and channel. Missing and unseen values still get a finite
+    prediction.
+    """
     requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
     past, new = _split(requests, train_until)
     model = fit_regressor(costed_requests(past, feedback), PROFILE_TOKENS, "handling_cost")
@@ -104,7 +114,11 @@ def handling_cost_regression(
 def timeout_risk_model(
     spark: SparkSession, data_dir: str, train_until: datetime | str = TRAIN_UNTIL
 ) -> DataFrame:
-    """Predict at submission whether each newer request with a deadline will miss it."""
+    """Predict at submission whether each newer request with a deadline will miss it.
+
+    A gateway can use ``risk`` to turn hopeless calls away early. It rests on the timeout, the
+    text's length, the model, the process's traffic in the minute before and its commit schedule.
+    """
     requests, replies, runs = read_tables(spark, data_dir, "requests", "replies", "runs")
     past, new = _split(risk.submission_features(requests, runs), train_until)
     return _score(risk.fit_timeout_risk(past, replies), new, "risk")
@@ -113,7 +127,11 @@ def timeout_risk_model(
 def length_regression_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit document quality on text length, save the model, reload it and score all documents."""
+    """Fit document quality on text length, save the model, reload it and score all documents.
+
+    It is the smallest complete example of a saved pipeline. The prediction is null for a null text,
+    and everywhere if no document is labelled.
+    """
     documents, labels = read_tables(spark, data_dir, "documents", "labels")
     model = fit_length_regression(documents, labels, key="doc_id", text="text", label="quality")
     scorer = model_scorer(_save(model, output_dir or new_folder(spark, "length-model")))
@@ -138,24 +156,38 @@ def linear_model_refit(
 
 
 def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the logistic model's penalty by its loss on days that it was not fitted on."""
+    """Choose the logistic model's penalty by its loss on days that it was not fitted on.
+
+    Whole days are held out, so a burst of near-identical requests can't be on both sides.
+    """
     return refit.cross_validate_penalty(*read_tables(spark, data_dir, "requests", "feedback"))
 
 
 def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each model's served scores to observed label rates, so they read as probabilities."""
+    """Map each model's served scores to observed label rates, so they read as probabilities.
+
+    ``calibrated`` never falls as the score rises, so it keeps the model's ranking.
+    """
     tables = read_tables(spark, data_dir, "requests", "replies", "feedback")
     return calibration.score_recalibration(*tables)
 
 
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each stored version's scores with what was really served, before switching to it."""
+    """Compare each stored version's scores with what was really served, before switching to it.
+
+    Each request is scored by the version in force at its submission. ``disagreements`` counts those
+    that the two scores put on different sides of 0.5.
+    """
     tables = read_tables(spark, data_dir, "requests", "replies", "model_versions")
     return quality.shadow_model_comparison(*tables)
 
 
 def live_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade the scores that reached their callers against later feedback, per model and day."""
+    """Grade the scores that reached their callers against later feedback, per model and day.
+
+    ``auc`` grades the ranking and ``brier`` the probabilities. Failed scores, outside 0 to 1, are
+    left out.
+    """
     tables = read_tables(spark, data_dir, "requests", "replies", "feedback")
     return quality.live_score_quality(*tables)
 
@@ -163,7 +195,11 @@ def live_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly counts of right and wrong replies current as feedback and corrections arrive."""
+    """Keep hourly counts of right and wrong replies current as feedback and corrections arrive.
+
+    A score of 0.5 or more predicts a bad case. A correction moves its request from one count to
+    another.
+    """
     job = AccuracyStream(spark, output_dir or new_folder(spark, "accuracy"))
     replies = stream_table(spark, data_dir, "replies", job.REPLY_COLUMNS)
     feedback = stream_table(spark, data_dir, "feedback", job.FEEDBACK_COLUMNS)
@@ -173,7 +209,11 @@ def stream_live_accuracy(
 def feature_drift(
     spark: SparkSession, data_dir: str, baseline_end: datetime | str = "2025-03-06"
 ) -> DataFrame:
-    """Measure daily how far each model's features have moved from those before ``baseline_end``."""
+    """Measure daily how far each model's features have moved from those before ``baseline_end``.
+
+    ``psi`` is the population stability index; above about 0.25 a model is scoring other traffic
+    than it used to.
+    """
     return drift.feature_drift(read_table(spark, data_dir, "requests"), baseline_end)
 
 
@@ -201,6 +241,5 @@ def _saved_classifier(
 
 
 def _score(model: PipelineModel, requests: DataFrame, name: str) -> DataFrame:
-    """Score first and drop copies after, so that the features are never shuffled."""
-    scored = model_scorer(model)(requests)
-    return distinct_requests(scored.select("request_id", F.col("score").alias(name)))
+    scored = model_scorer(model)(distinct_requests(requests))
+    return scored.select("request_id", F.col("score").alias(name))

@@ -17,26 +17,40 @@ from scoredesk.streaming.state import REPLY_COLUMNS
 
 
 def request_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each request the instant it expires; none if it waits forever or was refused."""
+    """Give each request the instant it expires; none if it waits forever or was refused.
+
+    A negative timeout gives a deadline before the submission, so the request is born expired.
+    """
     requests = with_deadline(matching.distinct_requests(read_table(spark, data_dir, "requests")))
     return requests.select("request_id", "submitted_at", "timeout_ms", "deadline")
 
 
 def reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every delivery, matched or not, from submission to reply, queue wait included."""
+    """Measure every delivery, matched or not, from submission to reply, queue wait included.
+
+    The time runs from the submit time that the reply echoes, so clock skew can make it negative.
+    """
     replies = with_latency(read_table(spark, data_dir, "replies"))
     return replies.select("request_id", "replied_at", "latency_us", "latency_ms")
 
 
 def first_reply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each id's earliest reply, and show how often and how consistently it was redelivered."""
+    """Keep each id's earliest reply, and show how often and how consistently it was redelivered.
+
+    ``conflicting`` marks ids whose deliveries disagree on the result, which a scorer should never
+    do.
+    """
     return matching.first_replies(read_table(spark, data_dir, "replies"))
 
 
 def request_outcomes(
     spark: SparkSession, data_dir: str, as_of: datetime | str | None = None
 ) -> DataFrame:
-    """Settle each request as answered, timed out, rejected or pending, without storing anything."""
+    """Settle each request as answered, timed out, rejected or pending, without storing anything.
+
+    ``resolved_at`` is when the caller learnt the outcome; ``result`` and ``latency_us`` are set
+    only for answers. With ``as_of``, the logs are read as they stood at that instant.
+    """
     outcomes = matching.request_outcomes(*read_logs(spark, data_dir), as_of)
     return outcomes.select(matching.OUTCOME_COLUMNS)
 
@@ -55,12 +69,18 @@ def timed_out_requests(
 
 
 def unmatched_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the deliveries that found nobody waiting: unknown, duplicate, early or late."""
+    """List the deliveries that found nobody waiting: unknown, duplicate, early or late.
+
+    Together with the answered requests these account for every row of the reply log.
+    """
     return matching.unmatched_replies(*read_logs(spark, data_dir))
 
 
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each retry to its first attempt: how many tries a call took, and whether any worked."""
+    """Trace each retry to its first attempt: how many tries a call took, and whether any worked.
+
+    Every request gets a row; one that is no retry and was never retried is a chain of one.
+    """
     return retries.retry_chains(*read_logs(spark, data_dir))
 
 
@@ -115,7 +135,11 @@ def stream_first_reply(
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Follow both logs and keep every request's outcome current, with unmatched replies aside."""
+    """Follow both logs and keep every request's outcome current, with unmatched replies aside.
+
+    Either log may run ahead, and a late row corrects the outcome it bears on. The result is that of
+    the batch ledger.
+    """
     folder = output_dir or new_folder(spark, "outcomes")
     job = OutcomeStream(spark, folder, keep_unmatched=True, retention=retention)
     return _follow(job, data_dir).select("request_id", "status", "result", "latency_us")
@@ -124,7 +148,10 @@ def stream_request_outcomes(
 def stream_reply_correlation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Follow both logs and give each caller who is still waiting the result of its request."""
+    """Follow both logs and give each caller who is still waiting the result of its request.
+
+    A match is withdrawn if an earlier reply turns up that came before the submission.
+    """
     folder = output_dir or new_folder(spark, "answers")
     job = OutcomeStream(spark, folder, statuses=[OK], retention=retention)
     return _follow(job, data_dir).select("request_id", "caller_id", "result", "latency_us")
@@ -133,7 +160,11 @@ def stream_reply_correlation(
 def stream_timed_out_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Follow both logs and report each request that was unanswered at its deadline."""
+    """Follow both logs and report each request that was unanswered at its deadline.
+
+    A report is withdrawn if a timely reply is logged later. When the input ends, all deadlines
+    count as passed.
+    """
     folder = output_dir or new_folder(spark, "timeouts")
     job = OutcomeStream(spark, folder, statuses=[TIMEOUT], retention=retention)
     return _follow(job, data_dir).select("request_id", "caller_id", "timeout_ms", "deadline")

@@ -45,7 +45,9 @@ def length_scoring_stream_job(
 ) -> DataFrame:
     """Score the request stream by text length, and write one reply per admitted request.
 
-    This is the main job. With a ``trigger_interval`` it runs until it is stopped.
+    This is the main job. ``result`` is the text's length in code points, and 0 without a text.
+    Copies of a request get no second reply, however late they come. With a ``trigger_interval``
+    it runs until it is stopped.
     """
     config = StreamConfig(query_name, parallelism, trigger_interval, options or {})
     requests = stream_requests(spark, table_path(data_dir, "requests"), TEXT_FEATURES_JSON)
@@ -100,7 +102,11 @@ def reply_callback_delivery(
 def stream_model_rollover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Score the request stream with the model version in force at each submission."""
+    """Score the request stream with the model version in force at each submission.
+
+    A late row gets the version of its own time, and new versions are picked up between batches.
+    ``version_id`` and ``score`` are null for a request from before its model's first version.
+    """
     load_versions = partial(read_table, spark, data_dir, "model_versions")
     folder = output_dir or new_folder(spark, "rollover")
     job = RolloverStream(spark, folder, load_versions, retention=retention)
@@ -133,7 +139,11 @@ def daily_score_backfill(
 def lost_request_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score the admitted requests that never got a reply, and merge them into the reply table."""
+    """Score the admitted requests that never got a reply, and merge them into the reply table.
+
+    ``origin`` tells a logged reply from a replayed one. Logged replies are never replaced, and a
+    second replay finds nothing to do.
+    """
     requests, replies = read_logs(spark, data_dir)
     table = ReplyStore(spark, f"{output_dir or new_folder(spark, 'replay')}/replies")
     table.seed(replies)
@@ -142,13 +152,19 @@ def lost_request_replay(
 
 
 def source_partitioning(spark: SparkSession, data_dir: str, readers: int | None = 8) -> DataFrame:
-    """Deal the admitted requests out evenly to ``readers`` (None: one per core), each to one."""
+    """Deal the admitted requests out evenly to ``readers`` (None: one per core), each to one.
+
+    ``reader_no`` is the partition that really held the request.
+    """
     admitted = distinct_requests(read_table(spark, data_dir, "requests").where("admitted"))
     return spread_over_readers(admitted.select("request_id", "submitted_at"), readers)
 
 
 def document_length_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score stored documents in batch with the length scorer that serves the stream."""
+    """Score stored documents in batch with the length scorer that serves the stream.
+
+    A null text has a null ``foo_length`` and the result 0.
+    """
     scored = score_by_length(_as_requests(read_table(spark, data_dir, "documents")))
     return project_replies(scored, keep=["score"]).select(
         "request_id", F.col("score").alias("foo_length"), "result"

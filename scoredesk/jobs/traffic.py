@@ -16,12 +16,18 @@ from scoredesk.streaming.monitors import BurstStream
 
 
 def repeated_feature_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the share of requests that a ten-minute cache of texts would have answered."""
+    """Measure the share of requests that a ten-minute cache of texts would have answered.
+
+    The cache is per model and shared by all processes, and texts must be exactly equal.
+    """
     return traffic.repeated_feature_savings(read_table(spark, data_dir, "requests"))
 
 
 def frequent_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the texts in half a percent of requests or more, whose replies are worth caching."""
+    """Find the texts in half a percent of requests or more, whose replies are worth caching.
+
+    ``estimate`` is the text's number of requests, and is exact.
+    """
     return traffic.frequent_feature_values(read_table(spark, data_dir, "requests"))
 
 
@@ -44,7 +50,11 @@ def approx_distinct_traffic(
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the fields and types that callers send with what their schemas declare."""
+    """Compare the fields and types that callers send with what their schemas declare.
+
+    Run it before changing a schema: it lists undeclared fields and stray types with how often and
+    since when they come. Payloads that are no JSON object are left out.
+    """
     calls, schemas = read_tables(spark, data_dir, "raw_calls", "feature_schemas")
     return traffic.payload_field_profile(calls, schemas)
 
@@ -52,7 +62,10 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_caller_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
-    """Cut each caller's live traffic into bursts, at every pause of five seconds or more."""
+    """Cut each caller's live traffic into bursts, at every pause of five seconds or more.
+
+    A late request can join two bursts into one. Anonymous callers are left out.
+    """
     folder = output_dir or new_folder(spark, "bursts")
     job = BurstStream(spark, folder, retention=retention)
     return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS)).bursts()
@@ -61,7 +74,12 @@ def stream_caller_bursts(
 def log_integrity_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check the logs against nine rules of the serving code, and store the offending ids."""
+    """Check the logs against nine rules of the serving code, and store the offending ids.
+
+    It looks for repeated requests, impossible times, requests outside their run, unknown retry
+    parents, replies that no admitted request explains, wrong echoes and conflicting results.
+    Returns what each check examined and how much failed.
+    """
     requests, replies, runs = read_tables(spark, data_dir, "requests", "replies", "runs")
     found = integrity.find_breaches(requests, replies, runs)
     breaches = store(found, f"{output_dir or new_folder(spark, 'audit')}/breaches")
@@ -69,5 +87,8 @@ def log_integrity_audit(
 
 
 def log_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each candidate waiting time would miss, to choose a retention."""
+    """Count the rows that each candidate waiting time would miss, to choose a retention.
+
+    A request's lag runs from its submission to its logging, and a reply's from its delivery.
+    """
     return integrity.log_arrival_lag(*read_logs(spark, data_dir))

@@ -128,7 +128,7 @@ def reader_load_balance(replies: DataFrame, runs: DataFrame) -> DataFrame:
         replies.groupBy("run_id", "reader_no")
         .agg(F.count("*").alias("load"))
         .join(runs.select("run_id", run_readers().alias("readers")), "run_id")
-        .where(F.col("reader_no").between(0, F.col("readers") - 1))
+        .where((F.col("reader_no") >= 0) & (F.col("reader_no") < F.col("readers")))
     )
     busiest = F.min_by("reader_no", F.struct(-F.col("load"), "reader_no"))
     return loads.groupBy("run_id", "readers").agg(

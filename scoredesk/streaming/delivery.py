@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
+from scoredesk.operators.scoring import Scorer, reader_count, score_admitted, score_by_length
 from scoredesk.sources.files import glob
 from scoredesk.streaming import receivers
 from scoredesk.streaming.runner import StreamConfig, start_stream
@@ -25,14 +25,17 @@ def start_delivery(
 ) -> StreamingQuery:
     """Score the admitted rows of a stream and hand each to ``receiver``, at least once.
 
-    The stream keeps no state and shuffles nothing. Copies and retried tasks deliver a request
-    again with the same values, so a receiver only has to be idempotent on the request id.
+    Each batch is dealt out to as many copies of the receiver as the configured parallelism. The
+    stream keeps no state: copies and retried tasks deliver a request again with the same values,
+    so a receiver only has to be idempotent on the request id.
     """
     replies = score_admitted(requests, scorer).select(
         "result", "request_id", F.unix_micros("submitted_at").alias("submitted_us")
     )
-    writer = replies.writeStream.foreach(receivers.ReceiverWriter(receiver))
-    return start_stream(requests.sparkSession, writer, checkpoint, config)
+    spark = requests.sparkSession
+    dealt = replies.repartition(reader_count(spark, config.parallelism))
+    writer = dealt.writeStream.foreach(receivers.ReceiverWriter(receiver))
+    return start_stream(spark, writer, checkpoint, config)
 
 
 def read_received(spark: SparkSession, folder: str) -> DataFrame:

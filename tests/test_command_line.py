@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from scoredesk.__main__ import available_jobs, main
@@ -12,6 +15,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_catalogue_names_every_job():
+    catalogue = Path(__file__).parents[1].joinpath("JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(available_jobs())
+
+
 def test_a_job_alone_is_described(capsys):
     main(["slowest_requests"])
     assert "--set limit=20" in capsys.readouterr().out

@@ -280,6 +280,7 @@ def test_any_receiver_is_opened_fed_and_closed(spark, inbox, tmp_path):
     start_delivery(requests, Diary(), inbox.output, StreamConfig("diary")).awaitTermination()
     diaries = [json.loads(path.read_text()) for path in tmp_path.glob("diary-0-*")]
     entries = [entry for diary in diaries for entry in diary]
+    assert len(diaries) == spark.sparkContext.defaultParallelism
     assert entries == [["10.0", "a", "2025-03-04T00:00:00.000001+00:00"]]
 
 
@@ -296,7 +297,8 @@ def test_a_delivery_that_fails_part_way_is_repeated_harmlessly(spark, inbox, tmp
 
     def deliver():
         requests, receiver = inbox.streams(spark)[0], Flaky(received.as_uri())
-        start_delivery(requests, receiver, inbox.output, StreamConfig("flaky")).awaitTermination()
+        config = StreamConfig("flaky", parallelism=1)
+        start_delivery(requests, receiver, inbox.output, config).awaitTermination()
 
     inbox.deliver(requests=[request("a"), request("b")])
     outage.touch()

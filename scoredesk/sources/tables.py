@@ -18,6 +18,8 @@ from scoredesk.sources.schemas import TABLES, TEXT_FEATURES_JSON, request_schema
 
 # A backlog is worked off in batches of this much input, so a restart repeats one at most.
 BATCH_BYTES = 256 * 2**30
+# By default Spark skips a new file that is dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,6 +58,7 @@ def stream_files(
         # Spark's file stream refuses a single file but takes a pattern that matches only it.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
+    options.setdefault("maxFileAge", _ANY_AGE)
     if batch_bytes is not None and "maxFilesPerTrigger" not in options:
         options["maxBytesPerTrigger"] = str(batch_bytes)
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)

@@ -33,8 +33,8 @@ TRICKY = r"""
 {"foo": "a", "foo": 1}
 {"foo": 1, "foo": "last"}
 {"foo": "a", "foo": null}
-{"foo": "escaped name", "": 1, "s": "s", "end": null}
-{"foo": "😀 \" \\ \/ \n \u0000"}
+{"f\u006fo": "escaped name", "": 1, "s": "s", "end": null}
+{"foo": "\ud83d\ude00 \" \\ \/ \n \u0000"}
 {"foo": "ends in a backslash\\"}
 {"foo": "1", "amount": "1"}
 {"foo": "{\"a\": 1}", "channel": "true"}
@@ -72,7 +72,15 @@ TRICKY = r"""
 5
 null
 []
-""".splitlines() + ['{"foo": "raw\ttab"}', '\n{"foo": "a"}\r\n', '﻿{"foo": "a"}', None]
+""".splitlines() + [
+    None,
+    '{"foo": "raw\ttab"}',
+    '\n{"foo": "a"}\r\n',
+    '\N{BYTE ORDER MARK}{"foo": "a"}',
+    '{"foo":\N{NO-BREAK SPACE}"a"}',
+    json.dumps({"foo": '"$1\\\n' * 100_000}),
+    json.dumps({"foo": '"' * 100_000})[:-2],
+]
 
 
 def read_object(payload: str | None) -> dict | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from functools import partial
 from pathlib import Path
@@ -117,6 +118,15 @@ def test_restart_rehearsal_splits_requests_logged_at_one_instant(spark, inbox):
     assert_same_rows(replies.select("request_id", "start_no"), [("a", 1), ("b", 2)])
 
 
+def test_a_late_file_counts_whatever_its_date(spark, inbox):
+    for request_id in ("fresh", "restored"):
+        inbox.deliver(requests=[request(request_id)])
+        if request_id == "restored":
+            os.utime(max(Path(table_path(inbox.path, "requests")).iterdir()), (0, 0))
+        replies = scoring.length_scoring_stream_job(spark, inbox.path, inbox.output)
+    assert_same_rows(replies.select("request_id"), [("fresh",), ("restored",)])
+
+
 def test_a_start_without_new_input_writes_nothing(spark, inbox):
     inbox.deliver(requests=[request("a")])
     job = ScoringStream(spark, inbox.output)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -87,7 +88,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, config: StreamConfig | None = None) -> StreamingQuery:
         """Start following the input streams in the background."""
-        writer = self._changes(*streams).writeStream.outputMode("update").foreachBatch(self._apply)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            # Spark can hand over a batch whose recorded sort order names a column it doesn't have,
+            # and then fails to cache it. Any real projection on top clears that order.
+            self._apply(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+        writer = self._changes(*streams).writeStream.outputMode("update").foreachBatch(apply)
         config = config or StreamConfig(f"{type(self).__name__} {self.folder}")
         return start_stream(self.spark, writer, f"{self.folder}/checkpoint", config)
 

@@ -80,10 +80,12 @@ def inbox(tmp_path) -> Inbox:
 @pytest.mark.parametrize("job", ANY_ORDER)
 def test_shuffled_portions_with_restarts_and_a_crash(spark, odd_tables, odd_dir, inbox, job):
     inbox.deliver(model_versions=odd_tables["model_versions"])
-    for portion in range(3):
-        inbox.deliver(**{name: odd_tables[name][portion::3] for name in LOGS})
+    # Each log comes in thirds, and in some steps one log runs ahead while the others are silent.
+    steps = [dict.fromkeys(LOGS, 0), {"replies": 1}, {"requests": 1, "feedback": 1}]
+    for step in [*steps, dict.fromkeys(LOGS, 2)]:
+        inbox.deliver(**{name: odd_tables[name][third::3] for name, third in step.items()})
         result = JOBS[job](spark, inbox.path, inbox.output)
-        if portion == 1:
+        if step is steps[-1]:
             inbox.forget_last_commit()
     assert_same_rows(result, defined(odd_dir, job))
 

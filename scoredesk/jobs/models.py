@@ -147,12 +147,14 @@ def linear_model_refit(
 ) -> DataFrame:
     """Refit each model's logistic weights on all feedback, and store them as new versions.
 
-    The versions are in force from ``deployed_at``, by default from now.
+    The versions are in force from ``deployed_at``, by default from now. Returns the table ``fits``
+    beside them, which adds each model's number of examples and the objective that it reached.
     """
+    folder = output_dir or new_folder(spark, "refit")
     fitted = refit.refit_models(*read_tables(spark, data_dir, "requests", "feedback"))
     versions = refit.as_versions(fitted, deployed_at or datetime.now(timezone.utc))
-    store(versions, table_path(output_dir or new_folder(spark, "refit"), "model_versions"))
-    return fitted
+    store(versions, table_path(folder, "model_versions"))
+    return store(fitted, f"{folder}/fits")
 
 
 def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

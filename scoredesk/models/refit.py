@@ -81,31 +81,32 @@ def cross_validate_penalty(
         "fold", F.pmod(slot_number("submitted_at", DAY), F.lit(folds))
     )
     in_fold = [F.col("fold") == fold for fold in range(folds)]
-    n, spreads, rates = examples.agg(
-        F.count("*"),
+    spreads, rates = examples.agg(
         F.array(*[F.stddev_pop(name) for name in FEATURES]),
         F.array(*[F.avg(F.when(~held_out, F.col("label"))) for held_out in in_fold]),
     ).first()
-    losses = dict.fromkeys(log10_penalties)
+    exponent, loss = F.col("log10_penalty"), F.col("log_loss")
     if all(rate is not None and 0 < rate < 1 for rate in rates):
         scaled = {name: F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads)}
         losses = _held_out_losses(examples.withColumns(scaled), log10_penalties, rates)
-    ranked = sorted((loss, -exponent) for exponent, loss in losses.items() if loss is not None)
-    rows = [
-        F.struct(
-            F.lit(exponent).alias("log10_penalty"),
-            F.lit(n).cast("bigint").alias("n"),
-            F.lit(loss).cast("double").alias("log_loss"),
-            F.lit((loss, -exponent) in ranked[:1]).alias("best"),
+    else:
+        losses = examples.agg(F.count("*").alias("n")).select(
+            F.explode(F.lit(list(log10_penalties))).alias("log10_penalty"),
+            "n",
+            F.lit(None).cast("double").alias("log_loss"),
         )
-        for exponent, loss in losses.items()
-    ]
-    return requests.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    # There is one row per penalty, so they are gathered to compare them.
+    winner = F.min_by(exponent, F.when(loss.isNotNull(), F.struct(loss, -exponent)))
+    return (
+        losses.agg(F.collect_list(F.struct("*")).alias("losses"), winner.alias("best"))
+        .select(F.inline("losses"), "best")
+        .withColumn("best", exponent.eqNullSafe(F.col("best")))
+    )
 
 
 def _held_out_losses(
     examples: DataFrame, log10_penalties: Sequence[int], training_rates: Sequence[float]
-) -> dict[int, float]:
+) -> DataFrame:
     folds = range(len(training_rates))
     fits = {
         (exponent, fold): _start([f for f in folds if f != fold], 10.0**exponent, rate)
@@ -117,13 +118,16 @@ def _held_out_losses(
         examples.sparkSession,
         "fold",
         [(fold, fit.coefficients) for (_, fold), fit in fits.items()],
-        exponent=[exponent for exponent, _ in fits],
+        log10_penalty=np.array([exponent for exponent, _ in fits], dtype=np.int32),
     )
     p = F.least(F.greatest(sigmoid(log_odds()), F.lit(CLIP)), F.lit(1 - CLIP))
     loss = -F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))
     # One model per penalty and fold, so the broadcast is as small as the arguments.
-    scored = examples.join(F.broadcast(models), "fold")
-    return dict(sorted(scored.groupBy("exponent").agg(F.avg(loss)).collect()))
+    return (
+        examples.join(F.broadcast(models), "fold")
+        .groupBy("log10_penalty")
+        .agg(F.count("*").alias("n"), F.avg(loss).alias("log_loss"))
+    )
 
 
 def _examples(requests: DataFrame, feedback: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,36 +30,39 @@ CHECK_UNITS = {
 
 def find_breaches(requests: DataFrame, replies: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per offending ``request_id`` and ``check_name``, with its ``violations``."""
-    return (
-        _request_breaches(requests, runs)
-        .unionByName(_retry_breaches(requests))
-        .unionByName(_reply_breaches(requests, replies))
+    return _stack(
+        [
+            _request_breaches(requests, runs),
+            _retry_breaches(requests),
+            _reply_breaches(requests, replies),
+        ]
     )
 
 
 def audit_summary(requests: DataFrame, replies: DataFrame, breaches: DataFrame) -> DataFrame:
     """The units ``checked`` and the ``violations`` of every check, also of those that passed."""
 
-    def checked(log: DataFrame, name: str) -> DataFrame:
-        sizes = log.agg(
-            F.count("*").alias(f"{name}_rows"), F.count_distinct("request_id").alias(f"{name}_ids")
-        )
-        checks = [
-            F.struct(F.lit(check).alias("check_name"), F.col(unit).alias("checked"))
-            for check, unit in CHECK_UNITS.items()
-            if unit in sizes.columns
-        ]
-        return sizes.select(F.inline(F.array(*checks)))
-
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    # The distinct requests are the rows less the copies found, which saves shuffling the ids again.
+    copies = breaches.where(F.col("check_name") == "repeated_request")
+    counts = [
+        requests.agg(F.count("*").alias("request_rows"), F.count("*").alias("request_ids")),
+        copies.select((-F.col("violations")).alias("request_ids")),
+        replies.agg(
+            F.count("*").alias("reply_rows"), F.count_distinct("request_id").alias("reply_ids")
+        ),
+    ]
+    units = _stack(counts).agg(*map(total, dict.fromkeys(CHECK_UNITS.values())))
+    checks = [
+        F.struct(F.lit(check).alias("check_name"), F.col(unit).alias("checked"))
+        for check, unit in CHECK_UNITS.items()
+    ]
     return (
-        checked(requests, "request")
-        .unionByName(checked(replies, "reply"))
-        .unionByName(breaches.drop("request_id"), allowMissingColumns=True)
+        _stack([units.select(F.inline(F.array(*checks))), breaches])
         .groupBy("check_name")
-        .agg(
-            F.max("checked").alias("checked"),
-            F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"),
-        )
+        .agg(total("checked"), total("violations"))
     )
 
 
@@ -147,3 +151,7 @@ def _breaches(per_id: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
         .unpivot("request_id", list(violations), "check_name", "violations")
         .where(F.col("violations") > 0)
     )
+
+
+def _stack(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

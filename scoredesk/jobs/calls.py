@@ -17,7 +17,7 @@ from scoredesk.operators.intake import (
     with_declared,
 )
 from scoredesk.operators.scoring import score_admitted
-from scoredesk.plans.workspace import cached, new_folder, store
+from scoredesk.plans.workspace import materialize, new_folder, store
 from scoredesk.sources.portions import time_portions
 from scoredesk.sources.schemas import ALL_FEATURES_JSON, TEXT_FEATURES_JSON, feature_schema
 from scoredesk.sources.tables import read_table, read_tables, stream_table
@@ -35,11 +35,13 @@ def call_intake_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     request = [*feature_schema(ALL_FEATURES_JSON).names, "request_id", "submitted_at", "timeout_ms"]
     origin = ["call_id", "caller_id", "run_id"]
     accepted = F.col("verdict") == ACCEPTED
-    with cached(validate_calls(with_declared(distinct_calls(calls), schemas))) as checked:
-        good = stamp_calls(checked.where(accepted)).select(*request, *origin)
-        bad = checked.where(~accepted).select(*calls.columns, "verdict")
-        requests = store(good, f"{folder}/requests")
-        quarantine = store(bad, f"{folder}/quarantine")
+    validated = validate_calls(with_declared(distinct_calls(calls), schemas))
+    # Parsed once for both tables. Only a bad call needs to keep its payload.
+    evidence = F.when(~accepted, F.col("payload"))
+    checked = materialize(validated.withColumn("payload", evidence), "calls")
+    good = stamp_calls(checked.where(accepted)).select(*request, *origin)
+    bad = checked.where(~accepted).select(*calls.columns, "verdict")
+    requests, quarantine = store(good, f"{folder}/requests"), store(bad, f"{folder}/quarantine")
     return requests.select("call_id", F.lit(ACCEPTED).alias("verdict"), *request).unionByName(
         quarantine.select("call_id", "verdict"), allowMissingColumns=True
     )
@@ -54,27 +56,24 @@ def call_round_trip_job(
     """Take a log of calls all the way: stamp, admit, score, reply, and answer each caller.
 
     Each process admits ``capacity`` valid calls a minute. Writes the tables ``requests``,
-    ``replies``, ``invalid`` and ``counters``; returns a result or a refusal for every call.
+    ``replies`` and ``counters``. Returns every call as ``ok``, ``rejected`` or ``invalid``.
     """
     folder = output_dir or new_folder(spark, "round-trip")
     calls = distinct_calls(read_table(spark, data_dir, "raw_calls"))
     declared = calls.withColumn("declared", declared_fields(F.lit(TEXT_FEATURES_JSON)))
     valid = F.col("verdict") == ACCEPTED
-    checked = validate_calls(declared, TEXT_FEATURES_JSON).drop("payload", "schema_id")
-    with cached(checked):
-        arrivals = stamp_calls(checked.where(valid)).select(
-            "foo",
-            "request_id",
-            "submitted_at",
-            "call_id",
-            "caller_id",
-            "run_id",
-            slot_start("submitted_at", MINUTE).alias("minute"),
-        )
-        decided = admit_first(arrivals, ["run_id", "minute"], ["submitted_at", "call_id"], capacity)
-        requests = store(decided.withColumnRenamed("accepted", "admitted"), f"{folder}/requests")
-        unreadable = checked.where(~valid).select("call_id", "caller_id", "verdict")
-        invalid = store(unreadable, f"{folder}/invalid")
+    checked = materialize(validate_calls(declared, TEXT_FEATURES_JSON).drop("payload"), "calls")
+    arrivals = stamp_calls(checked.where(valid)).select(
+        "foo",
+        "request_id",
+        "submitted_at",
+        "call_id",
+        "caller_id",
+        "run_id",
+        slot_start("submitted_at", MINUTE).alias("minute"),
+    )
+    decided = admit_first(arrivals, ["run_id", "minute"], ["submitted_at", "call_id"], capacity)
+    requests = store(decided.withColumnRenamed("accepted", "admitted"), f"{folder}/requests")
     replies = store(score_admitted(requests), f"{folder}/replies")
     counters = [F.count("*").alias("requests"), F.count_if(~F.col("admitted")).alias("rejected")]
     store(requests.groupBy("run_id").agg(*counters), f"{folder}/counters")
@@ -83,8 +82,8 @@ def call_round_trip_job(
     answers = requests.join(replies, "request_id", "left").select(
         "call_id", "caller_id", "request_id", status.alias("status"), "result"
     )
-    refusals = invalid.select("call_id", "caller_id", F.lit("invalid").alias("status"))
-    return answers.unionByName(refusals, allowMissingColumns=True)
+    invalid = checked.where(~valid).select("call_id", "caller_id", F.lit("invalid").alias("status"))
+    return answers.unionByName(invalid, allowMissingColumns=True)
 
 
 def request_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

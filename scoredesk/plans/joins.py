@@ -6,14 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 1_000
 HOT_MIN_ROWS = 10_000
 SALTS = 256
 
 
+def free_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses, in any letter case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold over a thousandth of the rows, so at most a thousand.
 
@@ -35,10 +44,24 @@ def is_hot(on: Sequence[str], hot: Sequence[int]) -> Column:
 
 def salt(rows: DataFrame) -> Column:
     """A number below ``SALTS`` that spreads rows, identical ones too, and is stable on retry."""
-    content = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+    content = [_column(f.name) for f in rows.schema if "map<" not in f.dataType.simpleString()]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(SALTS)).cast("int")
 
 
+def splittable_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution can split any heavy partition of ``rows``.
+
+    It splits only joins that shuffle both sides themselves, not one that reuses the shuffle of an
+    aggregate. Joining on a hash of the key as well rules that reuse out. The key columns must
+    have the same types on both sides.
+    """
+    route, key_hash = free_name("_route", rows, other), F.xxhash64(*on)
+    left, right = rows.withColumn(route, key_hash), other.withColumn(route, key_hash)
+    return left.join(right, [*on, route], how).drop(route)
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
@@ -50,20 +73,25 @@ def skew_join(
 
     ``other`` must have few rows per key; only those of hot keys are replicated. ``how`` is
     ``inner`` or one of the left joins. If ``rows`` is costly to compute, name the stored
-    ``source`` it comes from, and the hot keys are looked for there.
+    ``source`` it comes from, and the hot keys are looked for there. A key that is too light to
+    count as hot but too heavy for one task is split by adaptive execution.
     """
     hot = hot_keys(rows if source is None else source, on)
     if not hot:
-        return rows.join(other, list(on), how)
-    salted = rows.withColumn("_salt", F.when(is_hot(on, hot), salt(rows)).otherwise(0))
+        return splittable_join(rows, other, on, how)
+    name = free_name("_salt", rows, other)
+    salted = rows.withColumn(name, F.when(is_hot(on, hot), salt(rows)).otherwise(0))
     last_salt = F.when(is_hot(on, hot), SALTS - 1).otherwise(0)
-    replicated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+    replicated = other.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(replicated, [*on, name], how).drop(name)
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to send to every executor. Counts it."""
-    return table.count() <= BROADCAST_MAX_ROWS
+    """Whether a table has few enough rows and bytes to send to every executor. Scans it."""
+    varying = [_column(field.name) for field in table.schema if _varies_in_size(field.dataType)]
+    size = F.octet_length(F.to_json(F.struct(*varying))) if varying else F.lit(0)
+    rows, total = table.agg(F.count("*"), F.sum(size)).first()
+    return rows <= BROADCAST_MAX_ROWS and (total or 0) <= BROADCAST_MAX_BYTES
 
 
 def lookup_join(
@@ -73,10 +101,20 @@ def lookup_join(
     how: str = "inner",
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a log to a narrow lookup table: broadcast if its row count allows, salted otherwise.
+    """Join a log to a narrow lookup table: broadcast if its size allows, salted otherwise.
 
-    The table is counted first, so it should be stored or cheap to derive.
+    The table is measured first, so it should be stored or cheap to derive.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return skew_join(rows, table, on, how, source)
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _varies_in_size(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_varies_in_size(field.dataType) for field in kind)
+    return isinstance(kind, (StringType, BinaryType, ArrayType, MapType))

@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Hadoop supports."""
+"""Files and folders on any file system that Hadoop supports."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(target) or [])
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing path is an error."""
+    file_system, target = _locate(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

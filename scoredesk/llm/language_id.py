@@ -65,7 +65,7 @@ class LanguageTagger:
             [within[opens], np.diff(opens, append=len(words)), names.take(labels[opens])],
             ["start", "length", "lang"],
         )
-        score = np.clip(shares.max(axis=1), 0, 1)
+        score = np.clip(shares.max(axis=1), 0, 1) * (self.languages != [UNDETERMINED])
         return [names.take(best), score, lengths, lists(np.searchsorted(opens, bounds), spans)]
 
 
@@ -76,8 +76,8 @@ def fit_tagger(
 
     The fit sees at most ``passages_per_language`` passages of ``PASSAGE_WORDS`` words of each
     language, drawn by hash from as many documents, so a rare language weighs as much as a common
-    one. Rows with a null ``lang`` or no letter teach nothing; if no row does, the tagger knows
-    only ``und``. More than ``MAX_LANGUAGES`` languages are an error.
+    one. Rows with a null ``lang`` or no letter teach nothing; if no row does, every text is
+    ``und``, with score 0. More than ``MAX_LANGUAGES`` languages are an error.
     """
     passages = _sample_passages(labelled, passages_per_language)
     languages = sorted(set(passages["lang"].to_pylist())) or [UNDETERMINED]

@@ -12,12 +12,16 @@ WITH texts AS (
            array_to_string(words[start:start + 12], ' ') AS passage
     FROM split, unnest(range(1, greatest(len(words) - 12, 1) + 1)) AS t(start)
     WHERE kind = 'item' AND len(words) > 0
+), tokens AS (
+    SELECT id AS doc_id, unnest(range(len(words))) AS start, unnest(words) AS word
+    FROM split WHERE kind = 'document'
+), outlooks AS (
+    SELECT doc_id, start, list(word) OVER (
+               PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM tokens
 ), passages AS (
-    SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest(list_transform(range(1, len(words) - size + 2),
-                                 lambda i: array_to_string(words[i:i + size - 1], ' '))) AS passage
-    FROM split, (SELECT DISTINCT size FROM windows)
-    WHERE kind = 'document'
+    SELECT doc_id, size, start, array_to_string(ahead[1:size], ' ') AS passage
+    FROM outlooks JOIN (SELECT DISTINCT size FROM windows) ON len(ahead) >= size
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS items

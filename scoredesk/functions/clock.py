@@ -5,6 +5,7 @@ Nothing here reads the session time zone, so minutes, hours and days are always
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
@@ -29,6 +30,15 @@ def epoch_us(moment: datetime | str) -> int:
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
+def duration_us(text: str) -> int:
+    """The microseconds in a duration such as ``7 days``."""
+    units = {"second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
+    match = re.fullmatch(rf"\s*([1-9]\d*)\s+({'|'.join(units)})s?\s*", text.lower())
+    if match is None:
+        raise ValueError(f"expected a duration such as '7 days', got {text!r}")
+    return int(match[1]) * units[match[2]]
+
+
 def instant(moment: datetime | str) -> Column:
     """A timestamp literal; UTC unless ``moment`` names a zone."""
     return F.timestamp_micros(F.lit(epoch_us(moment)))

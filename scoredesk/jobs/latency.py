@@ -36,7 +36,7 @@ def approx_latency_percentiles(
     replies = read_table(spark, data_dir, "replies").where(is_on_days("replied_at", days))
     daily = sketches.latency_sketches(replies)
     table = DailyTable(spark, path, daily.schema)
-    table.write(daily)
+    table.write(daily, days or ())
     return sketches.estimate_percentiles(table.read())
 
 

@@ -45,7 +45,7 @@ def approx_distinct_traffic(
     requests = read_table(spark, data_dir, "requests").where(is_on_days("submitted_at", days))
     daily = sketches.traffic_sketches(requests)
     table = DailyTable(spark, path, daily.schema)
-    table.write(daily)
+    table.write(daily, days or ())
     return sketches.estimate_traffic(table.read())
 
 

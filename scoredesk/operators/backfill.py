@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,13 @@ class ScoreTable(DailyTable):
         requests: DataFrame,
         versions: DataFrame,
         as_of: datetime | str,
-        days: Iterable[date | str] | None = None,
+        days: Sequence[date | str] | None = None,
     ) -> None:
-        """Score the requests of ``days`` (all if None) with the versions current at ``as_of``."""
+        """Replace ``days`` (all if None) by their scores under the versions current at ``as_of``.
+
+        A day that has no admitted request any more ends up empty.
+        """
         chosen = requests.where("admitted").where(is_on_days("submitted_at", days))
         scored = score_with_versions(model_inputs(chosen), versions, as_of)
-        self.write(distinct_requests(scored.withColumn("day", utc_day("submitted_at"))))
+        rows = distinct_requests(scored.withColumn("day", utc_day("submitted_at")))
+        self.write(rows, self.days() if days is None else days)

@@ -23,6 +23,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(target) or [])
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files in a folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a path that is not in use, on the same file system."""
+    file_system, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"can't move {source} to {destination}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing path is an error."""
     file_system, target = _locate(spark, path)

@@ -1,37 +1,40 @@
-"""Parquet tables whose parts can be written again without deleting or renaming anything.
-
-Every write goes to a new ``attempt=<id>`` folder, and readers take each part from the latest
-attempt that finished. So a part that is redone replaces itself in one step, a half-written one
-is never seen, and the tables are as safe on object stores as on HDFS. Superseded attempts stay
-on disk until their owner removes them.
-"""
+"""Parquet tables whose parts can be written again. Nothing here deletes a file."""
 
 from __future__ import annotations
 
 import re
 import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoredesk.sources.files import glob
+from scoredesk.sources.files import glob, move
+
+# A table that compacts itself does so whenever this many batches have piled up.
+LOOSE_BATCHES = 16
+ROWS_PER_FILE = 1_000_000
 
 _MARKER = "/_SUCCESS"
 
 
-class _AttemptTable:
+class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _write_attempt(self, rows: DataFrame, parent: str, split_by: Sequence[str] = ()) -> str:
+    def _write_attempt(
+        self, rows: DataFrame, parent: str, schema: StructType, split_by: Sequence[str] = ()
+    ) -> str:
+        """Write to a new folder below ``parent``. It counts once Spark has marked it complete."""
         folder = f"{parent}/attempt={time.time_ns()}-{uuid.uuid4().hex[:8]}"
         (
-            rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+            rows.select([F.col(field.name).cast(field.dataType) for field in schema])
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*split_by)
             .parquet(folder)
@@ -50,59 +53,181 @@ class _AttemptTable:
         return reader.parquet(*folders).select(schema.names)
 
 
-class BatchTable(_AttemptTable):
-    """Grows by numbered batches, under ``batch_id=<n>/attempt=<id>/``. Each counts exactly once."""
+class _Span(NamedTuple):
+    """The batches from ``first`` to before ``end``, merged into one folder."""
+
+    first: int
+    end: int
+    folder: str
+
+
+class BatchTable(_Table):
+    """Grows by numbered batches, under ``batch_id=<n>/attempt=<id>/``. Each counts exactly once.
+
+    A batch that is written again supersedes itself in one step, and a half-written one is never
+    seen. Compaction merges old batches into ``_merged/``. From then on their own folders are
+    neither read nor looked into, and the table's owner may expire them.
+
+    Args:
+        squash: Shrinks the rows of several batches, with their ``batch_id``, when they are merged.
+        self_compacting: Merge as batches come, for a table that a stream reads back every batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        squash: Callable[[DataFrame], DataFrame] | None = None,
+        self_compacting: bool = False,
+    ):
+        super().__init__(spark, path, schema)
+        self._numbered = StructType(list(self.schema)).add("batch_id", "long")
+        self._squash = squash
+        self._self_compacting = self_compacting
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of ``rows`` as a batch, and return a scan of that batch."""
-        folder = self._write_attempt(rows, f"{self.path}/batch_id={batch_id}")
+        if self._self_compacting and batch_id and batch_id % LOOSE_BATCHES == 0:
+            self._merge_recent(batch_id)
+        folder = self._write_attempt(rows, f"{self.path}/batch_id={batch_id}", self.schema)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def batch_ids(self) -> list[int]:
-        """The finished batches, in ascending order."""
-        return sorted(self._batches())
+        """The finished batches that are not merged, in ascending order. The newest never is."""
+        return sorted(self._parts()[1])
 
-    def read(self, since: int | None = None, before: int | None = None) -> DataFrame:
+    def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the finished batches in a range, with their ``batch_id``."""
-        folders = [
-            folder
-            for batch_id, folder in self._batches().items()
-            if (since is None or batch_id >= since) and (before is None or batch_id < before)
-        ]
-        return self._scan(folders, StructType(list(self.schema)).add("batch_id", "long"))
+        spans, batches = self._parts()
+        before = max(batches, default=0) + 1 if before is None else before
+        loose = [folder for number, folder in batches.items() if since <= number < before]
+        rows = self._scan(loose, self._numbered)
+        if merged := [span.folder for span in spans if span.first < before and span.end > since]:
+            older = self.spark.read.schema(self._numbered).parquet(*merged)
+            rows = rows.union(older.where(F.col("batch_id").between(since, before - 1)))
+        return rows
 
     def rows(self) -> DataFrame:
         """Read the table as appends: the rows of all the batches."""
-        return self._scan(self._batches().values(), self.schema)
+        return self.read().drop("batch_id")
 
     def latest(self, key: Sequence[str]) -> DataFrame:
         """Read the table as upserts: each key's row from the last batch that has one."""
-        folders = self._batches().values()
-        if len(folders) <= 1:
-            return self._scan(folders, self.schema)
+        spans, batches = self._parts()
+        if not spans and len(batches) <= 1:
+            return self._scan(batches.values(), self.schema)
         return last_versions(self.read(), key).select(self.schema.names)
 
-    def _batches(self) -> dict[int, str]:
-        attempts = self._finished_attempts(f"{self.path}/batch_id=*")
-        return {int(re.findall(r"/batch_id=(\d+)/", folder)[-1]): folder for folder in attempts}
-
-
-class DailyTable(_AttemptTable):
-    """Split by its ``day`` column, under ``attempt=<id>/day=<date>/``."""
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, and leave the others as they are."""
-        self._write_attempt(rows, self.path, split_by=["day"])
+    def compact(self) -> None:
+        """Merge all batches but the newest, which a stream may redo. Safe while one is running."""
+        spans, batches = self._parts()
+        if len(spans) + len(batches) > 2:
+            self._merge(0, max(batches))
+
+    def _merge_recent(self, end: int) -> None:
+        """Merge the loose batches, and with them each span that is no longer than what follows it.
+
+        So the spans double in length, and a row is rewritten a logarithmic number of times.
+        """
+        spans, _ = self._parts()
+        first = spans[-1].end if spans else 0
+        while first < end and spans and spans[-1].end - spans[-1].first <= end - first:
+            first = spans.pop().first
+        if first < end:
+            self._merge(first, end)
+
+    def _merge(self, first: int, end: int) -> None:
+        rows = self.read(first, end)
+        rows = rows.hint("rebalance") if self._squash is None else self._squash(rows)
+        self._write_attempt(rows, f"{self.path}/_merged/{first}-{end}", self._numbered)
+
+    def _parts(self) -> tuple[list[_Span], dict[int, str]]:
+        """The longest spans that cover the table from its start, and the batches after them."""
+        spans, first = [], 0
+        while found := self._finished_attempts(f"{self.path}/_merged/{first}-*"):
+            end, folder = max((_last_number(r"-(\d+)/attempt=", one), one) for one in found)
+            spans.append(_Span(first, end, folder))
+            first = end
+        attempts = self._finished_attempts(f"{self.path}/batch_id={_numbers_from(first)}")
+        return spans, {_last_number(r"/batch_id=(\d+)/", folder): folder for folder in attempts}
+
+
+class DailyTable(_Table):
+    """A plain Parquet table under ``day=<date>/``, which any reader can use as it is.
+
+    A day is replaced as Spark's partition overwrite does it, by writing beside the table and
+    renaming. But the old day is set aside under ``<path>.replaced`` instead of deleted, and an
+    interrupted swap is finished by the next write. One process may write at a time.
+    """
 
     def read(self) -> DataFrame:
-        """The current rows of all the days."""
-        finished = set(self._finished_attempts(self.path))
-        parts = (folder.rpartition("/") for folder in glob(self.spark, f"{self.path}/*/day=*"))
-        days = {day: f"{attempt}/{day}" for attempt, _, day in parts if attempt in finished}
-        return self._scan(days.values(), self.schema)
+        """The rows of all the days."""
+        return self._scan(glob(self.spark, f"{self.path}/day=*"), self.schema)
+
+    def days(self) -> list[str]:
+        """The days that have rows."""
+        return [folder.rpartition("=")[2] for folder in glob(self.spark, f"{self.path}/day=*")]
+
+    def write(self, rows: DataFrame, days: Iterable[date | str] = ()) -> None:
+        """Replace the days that occur in ``rows``, and empty those of ``days`` that don't."""
+        self._finish_swaps()
+        staged = self._write_attempt(rows, f"{self.path}.incoming", self.schema, ["day"])
+        for day in days:
+            if not glob(self.spark, f"{staged}/day={day}"):
+                self._set_aside(f"day={day}", staged)
+        self._finish_swaps()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to its days. Adding it again only completes the first try."""
+        self._finish_swaps()
+        parent = f"{self.path}.batches/{batch_id}"
+        if not self._finished_attempts(parent):
+            self._write_attempt(rows.hint("rebalance", "day"), parent, self.schema, ["day"])
+        for file in glob(self.spark, f"{self._finished_attempts(parent)[0]}/day=*/part-*"):
+            move(self.spark, file, "/".join([self.path, *file.split("/")[-2:]]))
+
+    def compact(self) -> None:
+        """Rewrite the days that have more than a file per ``ROWS_PER_FILE`` rows, and no others."""
+        self._finish_swaps()
+        files = self.read().groupBy("day", F.col("_metadata.file_path")).count()
+        needed = F.ceil(F.sum("count") / ROWS_PER_FILE).alias("needed")
+        sizes = files.groupBy("day").agg(F.count("*").alias("files"), needed)
+        if scattered := dict(sizes.where("files > needed").select("day", "needed").collect()):
+            file_count = F.create_map(*(F.lit(part) for pair in scattered.items() for part in pair))
+            lot = F.xxhash64(F.spark_partition_id(), *self.schema.names)
+            rows = self.read().where(F.col("day").isin(*scattered))
+            rows = rows.withColumn("_file", F.pmod(lot, file_count[F.col("day")]))
+            self.write(rows.repartition(sum(scattered.values()), "day", "_file"))
+
+    def _finish_swaps(self) -> None:
+        for folder in glob(self.spark, f"{self.path}.incoming/attempt=*/day=*"):
+            staged, _, day = folder.rpartition("/")
+            if glob(self.spark, f"{staged}{_MARKER}"):
+                self._set_aside(day, staged)
+                move(self.spark, folder, f"{self.path}/{day}")
+
+    def _set_aside(self, day: str, staged: str) -> None:
+        for folder in glob(self.spark, f"{self.path}/{day}"):
+            move(self.spark, folder, f"{self.path}.replaced/{staged.rpartition('=')[2]}/{day}")
 
 
 def last_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``batch_id``."""
     others = [column for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in others])
+
+
+def _last_number(pattern: str, path: str) -> int:
+    return int(re.findall(pattern, path)[-1])
+
+
+def _numbers_from(lowest: int) -> str:
+    """A file pattern for the whole numbers from ``lowest`` up."""
+    digits = str(lowest)
+    larger = [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
+    return "{" + ",".join([digits, *larger, "?" * (len(digits) + 1) + "*"]) + "}"

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import is_on_days, utc_day
+from scoredesk.functions.clock import DAY, is_on_days, slot_number
 from scoredesk.operators.matching import earliest_reply, settle
+from scoredesk.plans.joins import can_broadcast
 from scoredesk.sources.outputs import BatchTable
 
 _EPOCH_DAY = date(1970, 1, 1)
@@ -25,29 +25,42 @@ class OutcomeLedger:
 
     A portion writes a new version of each id that it touches: its request, its earliest reply and
     when that settled it. Reading folds an id's versions into one outcome. Replies whose request is
-    not logged yet are stored the same way, and wait there. The finished batches of the table are
-    the record of finished portions, so there is no second log to keep in step.
+    not logged yet are stored the same way, and wait there.
+
+    The table ``<path>.portions`` records how many log rows each day had when it was merged. A day
+    that has gained rows since, as today's does, is merged again, and so are the days after it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, _ROW)
+        self._merged = BatchTable(spark, f"{self._table.path}.portions", "rows long, so_far long")
 
     def finished_days(self) -> list[date]:
         """The days that have been merged."""
-        return [_EPOCH_DAY + timedelta(days=batch_id) for batch_id in self._table.batch_ids()]
+        return [_EPOCH_DAY + timedelta(days=batch_id) for batch_id in self._merged.batch_ids()]
 
     def catch_up(
         self, requests: DataFrame, replies: DataFrame, until: date | str | None = None
     ) -> None:
-        """Merge every logged day that is not finished yet, oldest first, up to ``until``.
+        """Merge the days that are new or have gained rows, oldest first, up to ``until``.
 
-        Finished days are not read again, so on a growing log stop at the last complete day.
+        Days that have expired from the logs, wholly or in part, stay as they were merged.
         """
-        finished = set(self.finished_days())
         last_day = date.max if until is None else date.fromisoformat(str(until))
-        for day, oldest_reply_us in _portions(requests, replies):
-            if day not in finished and day <= last_day:
+        logged = _portions(requests, replies)
+        merged = {row.batch_id: row for row in self._merged.read().collect()}
+        so_far = 0
+        for batch_id in sorted({*logged, *merged}):
+            day, record = _EPOCH_DAY + timedelta(days=batch_id), merged.get(batch_id)
+            rows, oldest_reply_us = logged.get(batch_id, (0, None))
+            if day > last_day:
+                break
+            recorded_rows = record.rows if record else 0
+            so_far += max(rows, recorded_rows)
+            if rows >= recorded_rows and not (record and record.so_far == so_far):
                 self.merge_day(day, requests, replies, oldest_reply_us)
+                progress = requests.sparkSession.sql("VALUES (?, ?)", [rows, so_far])
+                self._merged.write(progress.toDF("rows", "so_far"), batch_id)
 
     def merge_day(
         self, day: date, requests: DataFrame, replies: DataFrame, oldest_reply_us: int | None = None
@@ -56,6 +69,7 @@ class OutcomeLedger:
 
         No reply can change an outcome that was settled before it was delivered. So given the time
         of the day's oldest reply, the merge scans only the recent and open rows, not all history.
+        Of those, only the rows of the day's own ids are folded.
         """
         batch_id = (day - _EPOCH_DAY).days
         stored = self._table.read(before=batch_id)
@@ -70,10 +84,9 @@ class OutcomeLedger:
                 replies.where(in_day).select("request_id", "replied_at", "result"),
                 allowMissingColumns=True,
             )
-            .withColumn("touched", F.lit(True))
         )
-        facts = _as_facts(stored).unionByName(arrived, allowMissingColumns=True)
-        touched = _fold(facts, [F.max("touched").alias("touched")]).where("touched")
+        known = _of_ids(_as_facts(stored), arrived.select("request_id"))
+        touched = _fold(known.unionByName(arrived, allowMissingColumns=True))
         status = F.when(_has_request(), F.col("status"))
         versions = settle(touched.withColumn("first_result", F.col("result"))).withColumns(
             {
@@ -89,14 +102,19 @@ class OutcomeLedger:
         return settle(known).select("request_id", "status", "result", "first_status")
 
 
-def _portions(requests: DataFrame, replies: DataFrame) -> list[tuple[date, int]]:
-    """The days on which rows were logged, each with the time of its oldest reply, if it has one."""
+def _portions(requests: DataFrame, replies: DataFrame) -> dict[int, tuple[int, int]]:
+    """By day number, the rows logged and the time of their oldest reply, if they have one."""
     logged = requests.select("logged_at").unionByName(
         replies.select("logged_at", "replied_at"), allowMissingColumns=True
     )
     oldest_us = F.coalesce(F.min(F.unix_micros("replied_at")), F.lit(_NO_REPLY))
-    days = logged.groupBy(utc_day("logged_at")).agg(oldest_us)
-    return sorted(tuple(row) for row in days.collect())
+    days = logged.groupBy(slot_number("logged_at", DAY)).agg(F.count("*"), oldest_us)
+    return {day: (rows, oldest) for day, rows, oldest in days.collect()}
+
+
+def _of_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows of some ids. If those fit a broadcast, no other row is shuffled."""
+    return stored.join(F.broadcast(ids) if can_broadcast(ids) else ids, "request_id", "left_semi")
 
 
 def _has_request() -> Column:
@@ -109,11 +127,10 @@ def _as_facts(versions: DataFrame) -> DataFrame:
     )
 
 
-def _fold(facts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def _fold(facts: DataFrame) -> DataFrame:
     """All that is known of each id. Folding in a fact that is already known changes nothing."""
     return facts.groupBy("request_id").agg(
         *[F.max(column).alias(column) for column in (*_REQUEST, "first_status")],
         F.min("replied_at").alias("replied_at"),
         earliest_reply()["result"].alias("result"),
-        *extra,
     )

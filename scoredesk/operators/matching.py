@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import elapsed_us, instant
 from scoredesk.functions.lifecycle import OK, REJECTED, TIMEOUT
-from scoredesk.plans.joins import hot_keys, is_hot
-from scoredesk.plans.ranking import flag_first, flag_first_salted
+from scoredesk.plans.joins import splittable_join
+from scoredesk.plans.ranking import flag_first_salted
 
 OUTCOME_COLUMNS = ["request_id", "submitted_at", "status", "result", "resolved_at", "latency_us"]
 
@@ -112,19 +112,20 @@ def judge_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
     The reasons, in order of precedence: ``unknown`` (no admitted request has the id),
     ``duplicate`` (not the id's first delivery), ``early`` (before the submission) and ``late``.
+    Each id's first instant is found by aggregation and joined back, so no id has to fit one task.
     """
     waiting = distinct_requests(requests.where("admitted")).select(
         "request_id", F.col("submitted_at").alias("_since"), lifecycle.deadline().alias("_until")
     )
-    order = ["replied_at", "submitted_at"]
-    hot = hot_keys(replies, _ID)
-    ordinary = replies.where(~is_hot(_ID, hot)) if hot else replies
-    deliveries = flag_first(ordinary, _ID, order).join(waiting, _ID, "left")
-    if hot:
-        # The list of hot ids is bounded, and each has one request at most.
-        hot_requests = F.broadcast(waiting.where(is_hot(_ID, hot)))
-        hot_deliveries = flag_first_salted(replies.where(is_hot(_ID, hot)), _ID, order)
-        deliveries = deliveries.unionByName(hot_deliveries.join(hot_requests, _ID, "left"))
+    firsts = replies.groupBy(*_ID).agg(
+        F.min("replied_at").alias("_first_at"), (F.count("*") > 1).alias("_redelivered")
+    )
+    placed = splittable_join(replies, firsts.join(waiting, _ID, "left"), _ID)
+    earliest = F.col("replied_at") == F.col("_first_at")
+    # Only a redelivered id can have several deliveries at its first instant to choose from.
+    contested = earliest & F.col("_redelivered")
+    chosen = flag_first_salted(placed.where(contested), _ID, ["submitted_at"])
+    deliveries = placed.where(~contested).withColumn("is_first", earliest).unionByName(chosen)
     reason = (
         F.when(F.col("_since").isNull(), "unknown")
         .when(~F.col("is_first"), "duplicate")

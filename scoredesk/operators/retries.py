@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
 from scoredesk.operators.matching import with_first_reply
-from scoredesk.plans.joins import can_broadcast, skew_join
+from scoredesk.plans.joins import can_broadcast, splittable_join
 from scoredesk.plans.workspace import materialize
 
 # Links that fit a broadcast need no shuffle, so one pass can follow several.
@@ -43,7 +43,7 @@ def retry_chains(requests: DataFrame, replies: DataFrame) -> DataFrame:
             (F.col("ok") | F.coalesce("chain_ok", F.lit(False))).alias("chain_ok"),
         )
     )
-    repeats = skew_join(retries, chains, ["root_id"]).select(
+    repeats = splittable_join(retries, chains, ["root_id"]).select(
         "request_id", "root_id", (F.col("hops") + 1).alias("attempt"), "chain_size", "chain_ok"
     )
     return firsts.unionByName(repeats)
@@ -59,7 +59,7 @@ def _links(attempts: DataFrame) -> DataFrame:
         F.col("retry_of").isNull().alias("done"),
     )
     return (
-        skew_join(retries, parents, ["root_id"])
+        splittable_join(retries, parents, ["root_id"])
         .where(F.col("parent_submitted_at") < F.col("submitted_at"))
         .select(
             "request_id",
@@ -75,20 +75,23 @@ def _find_roots(links: DataFrame) -> DataFrame:
     """Move every ``root_id`` up to the root by pointer jumping. Only retries take part.
 
     Each pass at least doubles the distance covered, so a chain of depth d takes log2(d) passes.
+    A pass stores only the links that it moved.
     """
-    links = materialize(links, "retry-links")
+    moving = links = materialize(links, "retry-links")
     small = can_broadcast(links)
-    while not (moving := links.where(~F.col("done"))).isEmpty():
-        ancestors = links.select(
+    finished = links.where("done")
+    while not (moving := moving.where(~F.col("done"))).isEmpty():
+        ancestors = finished.unionByName(moving).select(
             F.col("request_id").alias("root_id"), F.struct("root_id", "hops", "done").alias("up")
         )
         if small:
             for _ in range(_JUMPS_PER_BROADCAST):
                 moving = _jump(moving.join(F.broadcast(ancestors), "root_id", "left"))
         else:
-            moving = _jump(skew_join(moving, ancestors, ["root_id"], "left"))
-        links = materialize(links.where("done").unionByName(moving), "retry-links")
-    return links
+            moving = _jump(splittable_join(moving, ancestors, ["root_id"], "left"))
+        moving = materialize(moving, "retry-links")
+        finished = finished.unionByName(moving.where("done"))
+    return finished
 
 
 def _jump(links: DataFrame) -> DataFrame:

@@ -37,17 +37,9 @@ def score_with_versions(
     Of versions deployed at the same instant, the one with the highest id is in force.
     """
     moment = F.col("submitted_at") if as_of is None else instant(as_of)
-    history = Window.partitionBy("model_name").orderBy("deployed_at", "version_id")
-    # A model's spans cover all time: the first also catches requests from before any deployment.
-    spans = versions.withColumns(
-        {
-            "_from": F.when(F.row_number().over(history) > 1, F.col("deployed_at")),
-            "_until": F.lead("deployed_at").over(history),
-        }
-    )
-    in_span = (F.col("_from").isNull() | (moment >= F.col("_from"))) & (
-        F.col("_until").isNull() | (moment < F.col("_until"))
-    )
+    spans, in_span = _spans(versions, moment)
+    if as_of is not None:
+        spans, in_span = spans.where(in_span), F.lit(True)
     in_force = moment >= F.col("deployed_at")
     return (
         lookup_join(inputs, spans, ["model_name"], "left")
@@ -60,6 +52,22 @@ def score_with_versions(
     )
 
 
+def _spans(versions: DataFrame, moment: Column) -> tuple[DataFrame, Column]:
+    """The versions with the time that each covers, and whether that holds ``moment``.
+
+    A model's spans cover all time: the first also catches requests from before any deployment.
+    """
+    history = Window.partitionBy("model_name").orderBy("deployed_at", "version_id")
+    start, end = F.col("_from"), F.col("_until")
+    spans = versions.withColumns(
+        {
+            "_from": F.when(F.row_number().over(history) > 1, F.col("deployed_at")),
+            "_until": F.lead("deployed_at").over(history),
+        }
+    )
+    return spans, (start.isNull() | (moment >= start)) & (end.isNull() | (moment < end))
+
+
 def _log_odds() -> Column:
     """The linear part of a version's score. A term that is null, NaN or infinite adds nothing."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.__main__ import available_jobs
-from scoredesk.operators.matching import request_outcomes
+from scoredesk.operators.matching import judge_replies, request_outcomes
 from scoredesk.plans import joins, workspace
 from scoredesk.plans.percentiles import exact_percentiles
 from scoredesk.plans.ranking import flag_first_salted, top_rows
@@ -94,6 +94,34 @@ def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
     assert "Partial" in plan_of(top_rows(skewed, ["key"], ["id"], 3), capsys)
 
 
+def test_an_id_below_the_hot_threshold_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    for key, value in {
+        "spark.sql.shuffle.partitions": "23",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }.items():
+        session.conf.set(key, value)
+    replies = session.range(0, 24_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 'busy', string(id)) AS request_id",
+        "timestamp_micros(0) AS submitted_at",
+        "timestamp_micros(id) AS replied_at",
+    )
+    requests = replies.limit(0).selectExpr("*", "0 AS timeout_ms", "true AS admitted")
+    judged = judge_replies(requests, replies).withColumn("task", F.spark_partition_id()).toPandas()
+    loads = judged[judged.request_id == "busy"].task.value_counts()
+    assert loads.sum() == 8_000 < joins.HOT_MIN_ROWS and loads.max() <= 2_000
+
+
+def test_a_lookup_table_of_long_texts_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 1_000)
+    texts = spark.range(5).select(F.repeat(F.lit("x"), 300).alias("text"))
+    assert joins.can_broadcast(texts.limit(2)) and not joins.can_broadcast(texts)
+
+
 def test_outcomes_shuffle_each_log_once_and_read_no_features(spark, sample_dir, capsys):
     plan = plan_of(JOBS["request_outcomes"](spark, sample_dir), capsys)
     assert len(re.findall(r"Arguments: hashpartitioning\(request_id", plan)) == 2

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+from itertools import count
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoredesk.functions.clock import whole
 from scoredesk.functions.numeric import is_probability
-from scoredesk.models import pooling
 from scoredesk.models.labels import labelled_requests
+from scoredesk.models.pooling import pool_blocks
 from scoredesk.operators.matching import first_replies
-from scoredesk.plans.running import with_range_bucket
+from scoredesk.plans import running
+from scoredesk.plans.joins import lookup_join
+from scoredesk.plans.shipping import ship_package
 from scoredesk.plans.workspace import materialize
 
-# The pooling step travels with the tasks, so the executors don't need the package installed.
-cloudpickle.register_pickle_by_value(pooling)
-
-_RATED_BLOCK = "model_name string, bucket bigint, score double, calibrated double"
+_POOL = "model_name string, bucket bigint, score double, n bigint, positives bigint, chunk double"
 
 
 def score_recalibration(requests: DataFrame, replies: DataFrame, feedback: DataFrame) -> DataFrame:
@@ -34,21 +36,61 @@ def score_recalibration(requests: DataFrame, replies: DataFrame, feedback: DataF
 def isotonic_rates(counts: DataFrame) -> DataFrame:
     """Add ``calibrated``: the least-squares non-decreasing fit of ``positives / n`` on ``score``.
 
-    Scores that get pooled within a bucket are also pooled in the whole, so buckets are pooled in
-    parallel first. That leaves a few blocks of each, and only those meet in a task per model.
+    Scores that get pooled within a range are also pooled in the whole. So bounded ranges are
+    pooled in parallel, and again across their borders until no rate falls at any. Only one row
+    per range ever meets the others of its model.
     """
-    points = materialize(with_range_bucket(counts, ["model_name"], "score"), "score-counts")
-    rated_blocks = (
-        points.groupBy("model_name", "bucket")
-        .applyInPandas(pooling.pool_blocks, points.schema)
-        .groupBy("model_name")
-        .applyInPandas(pooling.rate_blocks, _RATED_BLOCK)
+    ship_package(counts.sparkSession)
+    points = materialize(running.with_range_bucket(counts, ["model_name"], "score"), "score-counts")
+    pools = _pool(points.withColumn("group", F.col("bucket")))
+    for attempt in count():
+        chunks = materialize(_regroup(pools, shifted=attempt % 2 == 1), "chunks")
+        if chunks.where("falls").isEmpty():
+            break
+        pools = _pool(lookup_join(pools, chunks.drop("falls"), ["model_name", "chunk"]))
+
+    # Rates never fall, so the highest one so far is that of the pool that a score lies in.
+    rate = (F.col("positives") / F.col("n")).alias("calibrated")
+    starts = pools.select("model_name", "bucket", "score", rate)
+    marks = points.unionByName(starts, allowMissingColumns=True)
+    earlier = Window.partitionBy("model_name").orderBy("bucket")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        marks.groupBy("model_name", "bucket")
+        .agg(F.max("calibrated").alias("calibrated"))
+        .withColumn("calibrated", F.max("calibrated").over(earlier))
     )
-    # Rates never fall, so the highest one so far is that of the block that a score lies in.
     in_bucket = Window.partitionBy("model_name", "bucket").orderBy("score")
     return (
-        points.unionByName(rated_blocks, allowMissingColumns=True)
+        marks.unionByName(carried, allowMissingColumns=True)
         .withColumn("calibrated", F.max("calibrated").over(in_bucket))
         .where(F.col("n").isNotNull())
         .select("model_name", "score", "n", "positives", "calibrated")
     )
+
+
+def _pool(blocks: DataFrame) -> DataFrame:
+    chunk_size = 2**running.BUCKET_BITS
+
+    def pool(group: pd.DataFrame) -> pd.DataFrame:
+        return pool_blocks(group, chunk_size)
+
+    return materialize(blocks.groupBy("model_name", "group").applyInPandas(pool, _POOL), "pools")
+
+
+def _regroup(pools: DataFrame, shifted: bool) -> DataFrame:
+    """Per chunk, whether the rate ``falls`` at its start, and the ``group`` to pool it in next.
+
+    A group takes the chunks that start within a stretch of twice the chunk size. Two neighbours
+    that the stretches part are together when those are ``shifted`` by half their length.
+    """
+    chunk_size, rate = 2**running.BUCKET_BITS, F.col("positives") / F.col("n")
+    chunks = pools.groupBy("model_name", "chunk").agg(
+        F.min(rate).alias("lowest"), F.max(rate).alias("highest"), F.count("*").alias("pools")
+    )
+    in_order = Window.partitionBy("model_name").orderBy("chunk")
+    start = F.sum("pools").over(in_order) - F.col("pools") + chunk_size * shifted
+    falls = F.lag("highest").over(in_order) > F.col("lowest")
+    return chunks.select(
+        "model_name", "chunk", whole(start, 2 * chunk_size).alias("group"), falls.alias("falls")
+    )

@@ -1,6 +1,6 @@
-"""Pooling adjacent violators. This runs on the executors and imports nothing from the package.
+"""Pooling adjacent violators within one group of blocks.
 
-Both steps take blocks of one model: a first ``score``, ``n`` requests and their ``positives``.
+A block is a run of a model's scores: its first ``score``, ``n`` requests and their ``positives``.
 """
 
 from __future__ import annotations
@@ -9,19 +9,16 @@ import numpy as np
 import pandas as pd
 
 
-def pool_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbouring blocks until their rates of positives rise strictly."""
-    blocks = blocks.sort_values("score")
-    starts, n, positives = _pools(blocks)
-    return blocks.iloc[starts].assign(n=n, positives=positives)
-
+def pool_blocks(blocks: pd.DataFrame, chunk_size: int) -> pd.DataFrame:
+    """Merge neighbours until their rates of positives rise strictly.
 
-def rate_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Give every block the ``calibrated`` rate of the pool that it ends up in."""
+    The pools are dealt into chunks of ``chunk_size``, each named in ``chunk`` by its first score.
+    """
     blocks = blocks.sort_values("score")
     starts, n, positives = _pools(blocks)
-    rates = np.repeat(positives / n, np.diff(starts, append=len(blocks)))
-    return blocks[["model_name", "bucket", "score"]].assign(calibrated=rates)
+    pools = blocks.iloc[starts].assign(n=n, positives=positives)
+    chunk_starts = np.arange(len(pools)) // chunk_size * chunk_size
+    return pools.assign(chunk=pools["score"].to_numpy()[chunk_starts]).drop(columns="group")
 
 
 def _pools(blocks: pd.DataFrame) -> np.ndarray:

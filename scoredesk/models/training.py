@@ -3,25 +3,24 @@
 The learned models read a request as a bag of tokens: the words of its text, one token for each
 category, and one for the bin of each number. The bins are logarithmic, so they suit any scale
 and let a linear model follow a curve. A missing or unseen value is just a token like any other,
-or none, so no input can make a score null or NaN.
+or none, so no input can make a score null or NaN. Tokens are hashed to their weights, so there is
+no vocabulary to gather or cut: every token counts, however rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from scoredesk.plans.workspace import materialize
 
-# A token must occur in this many training rows to get a weight.
-MIN_TOKEN_ROWS = 10
-# The normal equations need one pass over the data, and Spark solves them up to this size.
-NORMAL_SOLVER_MAX_FEATURES = 4096
+# The weights that tokens are hashed to. More of them mean fewer tokens that share one.
+HASH_BUCKETS = 2**18
 
 
 def word_tokens(column: str) -> str:
@@ -48,28 +47,32 @@ TEXT_TOKENS = (word_tokens("foo"),)
 PROFILE_TOKENS = (bin_token("amount"), bin_token("tenure_days"), category_token("channel"))
 
 
-def fit_classifier(examples: DataFrame, tokens: Sequence[str]) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, tokens: Sequence[str], buckets: int = HASH_BUCKETS
+) -> PipelineModel:
     """Fit a logistic model of the 0/1 column ``label``. Without examples every score is 0.5."""
 
     def learner(rows: int) -> Estimator:
-        # The penalty shrinks as evidence grows; its L1 part silences the many irrelevant words.
-        penalty = 0.8 / rows**0.5
+        # A fixed prior, which weighs less as evidence grows. Its L1 part silences irrelevant words.
         return LogisticRegression(
-            family="binomial", regParam=penalty, elasticNetParam=0.6, maxIter=20, tol=1e-3
+            family="binomial",
+            regParam=4 / rows,
+            elasticNetParam=0.5,
+            standardization=False,
+            maxIter=20,
+            tol=1e-3,
         )
 
-    return _fit_on_tokens(examples, tokens, learner, vocabulary=2**18, fallback="0.5D")
+    return _fit_on_tokens(examples, tokens, learner, buckets, fallback="0.5D")
 
 
-def fit_regressor(examples: DataFrame, tokens: Sequence[str], target: str) -> PipelineModel:
+def fit_regressor(
+    examples: DataFrame, tokens: Sequence[str], target: str, buckets: int = HASH_BUCKETS
+) -> PipelineModel:
     """Fit a ridge regression of ``target``. Without examples it predicts 0."""
-    return _fit_on_tokens(
-        examples.withColumnRenamed(target, "label"),
-        tokens,
-        lambda rows: LinearRegression(solver="normal", regParam=0.01),
-        vocabulary=NORMAL_SOLVER_MAX_FEATURES,
-        fallback="0D",
-    )
+    learner = LinearRegression(solver="l-bfgs", regParam=0.01, maxIter=30, tol=1e-4)
+    labelled = examples.withColumnRenamed(target, "label")
+    return _fit_on_tokens(labelled, tokens, lambda rows: learner, buckets, fallback="0D")
 
 
 def fit_length_regression(
@@ -94,25 +97,17 @@ def _fit_on_tokens(
     examples: DataFrame,
     tokens: Sequence[str],
     learner: Callable[[int], Estimator],
-    vocabulary: int,
+    buckets: int,
     fallback: str,
 ) -> PipelineModel:
-    # The token that every row has keeps the vocabulary from being empty.
-    bag = ", ".join(["array('*')", *tokens])
+    bag = ", ".join(tokens)
     tokenize = SQLTransformer(statement=f"SELECT *, concat({bag}) AS tokens FROM __THIS__")
     bags = materialize(tokenize.transform(examples).select("tokens", "label"), "examples")
     rows = bags.count()
     if not rows:
         return _constant_model(fallback)
-    vectorize = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        vocabSize=vocabulary,
-        minDF=min(MIN_TOKEN_ROWS, rows),
-    )
-    fitted = Pipeline(stages=[vectorize, learner(rows)]).fit(bags)
-    return PipelineModel([tokenize, *fitted.stages])
+    vectorize = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
+    return PipelineModel([tokenize, vectorize, learner(rows).fit(vectorize.transform(bags))])
 
 
 def _constant_model(value: str) -> PipelineModel:

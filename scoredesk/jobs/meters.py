@@ -100,10 +100,11 @@ def stream_timeout_alerts(
 ) -> DataFrame:
     """Alert when a quarter of a busy model's requests in five minutes time out or are refused.
 
-    A window needs ten requests to raise an alert. Returns the alerts that still stand; the table
-    ``notices`` also has those that later rows disproved.
+    A window needs ten requests to raise an alert. Returns the alerts that stand once the input has
+    ended. The table ``notices`` has those given on the way, as deadlines passed, and withdrawn.
     """
     folder = output_dir or new_folder(spark, "alerts")
     job = AlertStream(spark, folder, retention=retention)
     requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
-    return job.run(requests, stream_table(spark, data_dir, "replies", REPLY_COLUMNS)).alerts()
+    job.run(requests, stream_table(spark, data_dir, "replies", REPLY_COLUMNS))
+    return job.final_alerts()

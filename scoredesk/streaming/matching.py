@@ -8,21 +8,36 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import instant
+from scoredesk.functions import lifecycle
+from scoredesk.functions.clock import duration_us, elapsed_us, instant, slot_start
 from scoredesk.functions.lifecycle import OK, PENDING, REJECTED, TIMEOUT
-from scoredesk.operators.matching import settle
+from scoredesk.operators.matching import judge_replies, settle
 from scoredesk.plans.workspace import cached
 from scoredesk.streaming.runner import StreamJob
-from scoredesk.streaming.state import LIFECYCLE_COLUMNS, REPLY_COLUMNS, fold_by_id, track_requests
+from scoredesk.streaming.state import (
+    EARLIEST_REPLY,
+    LIFECYCLE_COLUMNS,
+    REPLY_COLUMNS,
+    Fact,
+    Tracker,
+    both_logs,
+    fold_by_id,
+    in_generations,
+    request_fact,
+)
+
+_FIRST_DELIVERY = Fact("delivery", ("replied_at", "submitted_at", "result"))
+_COPIES_PER_ROW = 10_000
 
 
 class FirstReplyStream(StreamJob):
     """Passes on the first reply to arrive for each id, once, and drops all the later ones.
 
-    Within a batch, rows arrive in the order of ``logged_at``, ``replied_at`` and ``result``.
+    Within a batch, rows arrive in the order of ``logged_at``, ``replied_at`` and ``result``. Use
+    ``run_in_arrival_order`` to make the batches follow that order too.
     """
 
-    COLUMNS = (*REPLY_COLUMNS, "logged_at")
+    COLUMNS = ("request_id", "replied_at", "result", "logged_at")
 
     def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
         super().__init__(spark, folder, retention)
@@ -36,7 +51,12 @@ class FirstReplyStream(StreamJob):
 
     def _changes(self, replies: DataFrame) -> DataFrame:
         first = F.min(F.struct("logged_at", "replied_at", "result")).alias("first")
-        kept = fold_by_id(replies, [first], self.retention).where("is_new")
+        rows = in_generations(replies, F.col("logged_at"), F.lit([0, 1]), self.retention)
+        kept = fold_by_id(rows, [first], ["generation"]).where("is_new")
+        if self.retention is not None:
+            # In the generation after its own, a reply only bars the way for redeliveries.
+            own = slot_start("first.logged_at", duration_us(self.retention))
+            kept = kept.where(F.col("generation") == own)
         return kept.select("request_id", "first.*")
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -47,12 +67,12 @@ class OutcomeStream(StreamJob):
     """Keeps the outcome of every request current while both logs stream in.
 
     A late row can overturn an outcome, so outcomes are upserted. An unanswered request is stored
-    as a timeout right away, with its deadline, and reads as pending until that has passed. So
-    timeouts need no timers, and they also show while the streams are idle.
+    with its deadline, and reads as pending until that has passed. So timeouts need no timers, and
+    they also show while the streams are idle.
 
     Args:
         statuses: The outcomes to keep; a job that wants only some writes less.
-        keep_unmatched: Whether to keep the side table of :meth:`unmatched`.
+        keep_unmatched: Whether to keep the side table of :meth:`unmatched`. It needs all statuses.
     """
 
     REQUEST_COLUMNS = ("request_id", *LIFECYCLE_COLUMNS, "caller_id")
@@ -65,36 +85,69 @@ class OutcomeStream(StreamJob):
         keep_unmatched: bool = False,
         retention: str | None = None,
     ):
+        if keep_unmatched and not {OK, TIMEOUT, PENDING} <= set(statuses):
+            raise ValueError("the side table needs the outcomes of all admitted requests")
         super().__init__(spark, folder, retention)
         self._wanted = F.col("status").isin(*statuses)
         self._keep_unmatched = keep_unmatched
+        facts = [request_fact("caller_id"), EARLIEST_REPLY, *[_FIRST_DELIVERY] * keep_unmatched]
+        self._tracker = Tracker(*facts, revisions=keep_unmatched)
         self._outcomes = self._table(
             "outcomes",
-            """request_id string, caller_id bigint, timeout_ms int, deadline timestamp,
-            status string, result double, latency_us bigint""",
+            """request_id string, caller_id bigint, submitted_at timestamp, timeout_ms int,
+            admitted boolean, replied_at timestamp, deadline timestamp, status string,
+            result double, latency_us bigint""",
+            key=["request_id"],
         )
         self._unmatched = self._table(
             "unmatched",
-            """request_id string, first_replied_at timestamp, first_result double,
-            reason string, unmatched bigint""",
+            """request_id string, replied_at timestamp, submitted_at timestamp, result double,
+            copies bigint""",
         )
 
     def outcomes(self, now: datetime | str | None = None) -> DataFrame:
-        """The outcomes so far. Without ``now``, all deadlines have passed."""
+        """The outcomes so far. Without ``now`` the input has ended, and all deadlines with it."""
         outcomes = self._outcomes.latest(["request_id"])
         if now is not None:
-            not_due = (F.col("status") == TIMEOUT) & (F.col("deadline") > instant(now))
-            status = F.when(not_due, PENDING).otherwise(F.col("status"))
-            outcomes = outcomes.withColumn("status", status)
+            outcomes = outcomes.withColumn("status", lifecycle.status(instant(now)))
         return outcomes.where(self._wanted)
 
+    def live_outcomes(self) -> DataFrame:
+        """The outcomes as of the newest stored reply, so that a lagging log times nobody out."""
+        newest = self._outcomes.rows().select(F.max("replied_at")).scalar()
+        outcomes = self._outcomes.latest(["request_id"])
+        return outcomes.withColumn("status", lifecycle.status(newest)).where(self._wanted)
+
     def unmatched(self) -> DataFrame:
-        """The replies that found no waiting request: per id, their number and the first reason."""
-        return self._unmatched.latest(["request_id"]).where(F.col("unmatched") > 0)
+        """Each reply that found no waiting request, with its ``reason`` as things stand now."""
+        outcomes = self._outcomes.latest(["request_id"])
+        # The reply that did answer a request takes part, so that the others are judged against it.
+        answers = outcomes.where(F.col("status") == OK).select("request_id", "replied_at")
+        strays = self._unmatched_deliveries().unionByName(answers, allowMissingColumns=True)
+        judged = judge_replies(outcomes, strays).where(F.col("reason").isNotNull())
+        elapsed = elapsed_us("submitted_at", "replied_at").alias("elapsed_us")
+        return judged.select("request_id", "replied_at", "reason", elapsed, "result")
+
+    def _unmatched_deliveries(self) -> DataFrame:
+        """The side table with one row per delivery. Many copies are unpacked in several tasks."""
+        copies = F.col("copies")
+        runs = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_ROW))
+        run_length = F.least(copies - F.col("run"), F.lit(_COPIES_PER_ROW)).cast("int")
+        return (
+            _net(self._unmatched.rows())
+            .withColumn("run", F.explode(runs))
+            .repartition(*REPLY_COLUMNS, "run")
+            .withColumn("run", F.explode(F.array_repeat("run", run_length)))
+            .select(*REPLY_COLUMNS)
+        )
 
     def _changes(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
-        tracked = track_requests(requests, replies, ["caller_id"], self.retention)
-        return settle(tracked.withColumn("first_result", F.col("result")))
+        rows = both_logs(requests.select(*self.REQUEST_COLUMNS), replies, self.retention)
+        tracked = self._tracker.follow(rows)
+        if not self._keep_unmatched:
+            return tracked
+        arrived = replies.select("request_id", F.struct(*_FIRST_DELIVERY.columns).alias("arrived"))
+        return tracked.unionByName(arrived, allowMissingColumns=True)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         if not self._keep_unmatched:
@@ -105,23 +158,32 @@ class OutcomeStream(StreamJob):
             self._write_unmatched(changes, batch_id)
 
     def _write_outcomes(self, changes: DataFrame, batch_id: int) -> None:
+        outcomes = settle(changes.select("request_id", "is_new", "request.*", "reply.*"))
         # An id seen before may have a row to overrule, so it is written whatever its status.
         due = F.col("admitted").isNotNull() & (self._wanted | ~F.col("is_new"))
-        self._outcomes.write(changes.where(due), batch_id)
+        self._outcomes.write(outcomes.where(due), batch_id)
 
     def _write_unmatched(self, changes: DataFrame, batch_id: int) -> None:
-        answered = F.col("status") == OK
-        reason = (
-            F.when(~F.col("admitted").eqNullSafe(True), "unknown")
-            .when(answered, "duplicate")
-            .when(F.col("replied_at") < F.col("submitted_at"), "early")
-            .otherwise("late")
-        )
-        rows = changes.where(F.col("deliveries") > 0).withColumns(
-            {
-                "first_replied_at": F.col("replied_at"),
-                "reason": reason,
-                "unmatched": F.col("deliveries") - answered.cast("int"),
-            }
+        """Add the batch's replies, less those that match now, plus those that no longer do.
+
+        A reply that answers its request in the same batch cancels out and is never written. One
+        that came before its request is written, and later taken back with -1 ``copies``.
+        """
+
+        def matching(facts: DataFrame, copies: int) -> DataFrame:
+            flat = facts.select("request_id", "delivery", "request.*", "reply.*")
+            answered = flat.where(lifecycle.is_answered())
+            return answered.select("request_id", "delivery.*", F.lit(copies).alias("copies"))
+
+        arrived = changes.where(F.col("arrived").isNotNull())
+        entries = (
+            arrived.select("request_id", "arrived.*", F.lit(1).alias("copies"))
+            .union(matching(changes, -1))
+            .union(matching(self._tracker.before(changes, self.folder, batch_id), 1))
         )
-        self._unmatched.write(rows.where((F.col("unmatched") > 0) | ~F.col("is_new")), batch_id)
+        self._unmatched.write(_net(entries), batch_id)
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    summed = entries.groupBy(*REPLY_COLUMNS).agg(F.sum("copies").alias("copies"))
+    return summed.where(F.col("copies") != 0)

@@ -85,6 +85,7 @@ class LatencyStream(StreamJob):
         self._timers = self._table(
             "timers",
             "window_start timestamp, n bigint, total_us bigint, mean_us double, max_us bigint",
+            key=["window_start"],
         )
 
     def timers(self) -> DataFrame:

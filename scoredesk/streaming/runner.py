@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scoredesk.operators.scoring import reader_count
-from scoredesk.sources.outputs import BatchTable
+from scoredesk.plans.workspace import is_local
+from scoredesk.sources.outputs import BatchTable, last_versions
 
 # State is kept per request id, far more than a heap holds. The session's own settings win.
 _STATE_DEFAULTS = {
@@ -37,9 +39,8 @@ class StreamConfig:
 
     Attributes:
         name: The query's name in progress reports and in ``spark.streams``.
-        parallelism: The partitions that hold its state and write its output. With None, one for
-            each core, or as many as the session sets for shuffles if that is more. A stream that
-            resumes keeps the number it first started with.
+        parallelism: The partitions that hold its state and write its output. With None, see
+            :func:`batch_partitions`. A stream that resumes keeps the number it first started with.
         trigger_interval: The time between batches, such as ``"10 seconds"``. With None the
             stream works off the input that is there and ends.
         options: Session options that apply to this stream only. Those that Spark fixes at
@@ -76,15 +77,16 @@ class StreamJob(ABC):
 
     Args:
         retention: How long after its event time a row may still arrive, such as ``"7 days"``.
-            Older state is dropped, and so are rows that come later than that. With None, the
-            default, nothing is ever dropped. A folder that began with None must stay with it,
-            and one that began with a retention must keep one.
+            Older state is dropped, and so may rows be that come later than that; the progress
+            reports count those as ``numRowsDroppedByWatermark``. With None, the default, nothing
+            is ever dropped. A folder must keep the retention that it began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.retention = retention
+        self._tables: list[BatchTable] = []
 
     def start(self, *streams: DataFrame, config: StreamConfig | None = None) -> StreamingQuery:
         """Start following the input streams in the background."""
@@ -103,8 +105,24 @@ class StreamJob(ABC):
         self.start(*streams, config=config).awaitTermination()
         return self
 
-    def _table(self, name: str, schema: str | StructType) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+    def compact(self) -> None:
+        """Merge the batches of the job's tables to keep reading cheap, also while it runs."""
+        for table in self._tables:
+            table.compact()
+
+    def _table(
+        self,
+        name: str,
+        schema: str | StructType,
+        key: Sequence[str] = (),
+        squash: Callable[[DataFrame], DataFrame] | None = None,
+        self_compacting: bool = False,
+    ) -> BatchTable:
+        """A table of the job. With a ``key`` it holds upserts, and compaction keeps the last."""
+        squash = partial(last_versions, key=key) if key else squash
+        table = BatchTable(self.spark, f"{self.folder}/{name}", schema, squash, self_compacting)
+        self._tables.append(table)
+        return table
 
     @abstractmethod
     def _changes(self, *streams: DataFrame) -> DataFrame:
@@ -115,10 +133,21 @@ class StreamJob(ABC):
         """Write one batch. After a failure this is called again with the same rows."""
 
 
+def batch_partitions(spark: SparkSession, parallelism: int | None = None) -> int:
+    """``parallelism``, or else one partition per core and at least as many as a shuffle has.
+
+    A cluster may start with two cores and grow to thousands, while state keeps its partitions for
+    good. Only a local session, whose cores are all there are, ignores Spark's default for shuffles.
+    """
+    cores = reader_count(spark, parallelism)
+    if parallelism is not None:
+        return cores
+    shuffles = spark.conf.get(_PARTITIONS, None) if is_local(spark) else spark.conf.get(_PARTITIONS)
+    return max(cores, int(shuffles or 0))
+
+
 def _stream_options(spark: SparkSession, config: StreamConfig) -> dict[str, str]:
-    partitions = reader_count(spark, config.parallelism)
-    if config.parallelism is None:
-        partitions = max(partitions, int(spark.conf.get(_PARTITIONS, None) or 0))
+    partitions = batch_partitions(spark, config.parallelism)
     state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
     return {**state, _PARTITIONS: str(partitions), **config.options}
 

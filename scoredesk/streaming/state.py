@@ -8,40 +8,36 @@ reaches its state as one row per input task, and the state of an id has a fixed
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoredesk.operators.matching import earliest_reply
+from scoredesk.functions.clock import duration_us, slot_start
+from scoredesk.sources.outputs import BatchTable, last_versions
 
 LIFECYCLE_COLUMNS = ("submitted_at", "timeout_ms", "admitted")
 REPLY_COLUMNS = ("request_id", "submitted_at", "replied_at", "result")
 
+_ENTRY = ["request_id", "generation"]
 
-def fold_by_id(
-    rows: DataFrame, aggregates: Sequence[Column], retention: str | None, fixed: Sequence[str] = ()
-) -> DataFrame:
-    """Keep ``aggregates`` per request id, and emit an id in every batch that brings a row of it.
+
+def fold_by_id(rows: DataFrame, aggregates: Sequence[Column], key: Sequence[str] = ()) -> DataFrame:
+    """Keep ``aggregates`` per request id and ``key``, and emit each in every batch that touches it.
 
     Adds ``first_seen_us``, the time of the first batch that held the id, and ``is_new``, true in
     that batch only. A batch's time is logged, so both come out the same when it is replayed.
-
-    The ``fixed`` columns must be the same on all the rows of an id. So must ``submitted_at`` if
-    there is a ``retention``, which counts from it.
     """
-    key = ["request_id", *fixed]
-    if retention is not None:
-        rows = rows.withColumn("_since", F.col("submitted_at")).withWatermark("_since", retention)
-        key.append("_since")
     return (
         rows.withColumn("_batch_us", F.unix_micros(F.current_timestamp()))
-        .groupBy(*key)
+        .groupBy("request_id", *key)
         .agg(
             *aggregates,
             F.min("_batch_us").alias("first_seen_us"),
             (F.min("_batch_us") == F.max("_batch_us")).alias("is_new"),
         )
-        .drop("_since")
     )
 
 
@@ -49,30 +45,126 @@ def first_arrivals(requests: DataFrame, retention: str | None = None) -> DataFra
     """Each request once, in the batch that first brings it, however late its copies come."""
     # Texts go in the key: with only fixed-width values, Spark aggregates by hash and not by sort.
     others = [(name, kind) for name, kind in requests.dtypes if name != "request_id"]
-    texts = [name for name, kind in others if kind == "string"]
+    key = [name for name, kind in others if kind == "string"]
     values = [F.first(name).alias(name) for name, kind in others if kind != "string"]
-    return fold_by_id(requests, values, retention, texts).where("is_new").select(requests.columns)
+    rows = requests
+    if retention is not None:
+        rows = rows.withColumn("_since", F.col("submitted_at")).withWatermark("_since", retention)
+        key.append("_since")
+    return fold_by_id(rows, values, key).where("is_new").select(requests.columns)
+
 
+def in_one_generation(rows: DataFrame) -> DataFrame:
+    """Add a ``generation`` that never expires."""
+    return rows.withColumn("generation", F.timestamp_micros(F.lit(0)))
 
-def track_requests(
-    requests: DataFrame,
-    replies: DataFrame,
-    keep: Sequence[str] = (),
-    retention: str | None = None,
-) -> DataFrame:
-    """Each id with its request, its earliest reply and its number of ``deliveries`` so far.
 
-    Either stream may run ahead: the columns of the side that hasn't arrived are null.
+def in_generations(rows: DataFrame, at: Column, steps: Column, retention: str | None) -> DataFrame:
+    """Add ``generation``, a key column through which state expires if there is a retention.
+
+    Spark expires state only by a time in its key, and the rows of an id have no time in common
+    that can be trusted. So time is cut into spans as long as the retention, and a row joins the
+    spans that lie ``steps`` (-1 to 1) from that of its own time ``at``.
     """
-    columns = [*LIFECYCLE_COLUMNS, *keep]
-    rows = requests.select("request_id", *columns).unionByName(
-        replies.select(*REPLY_COLUMNS), allowMissingColumns=True
-    )
+    if retention is None:
+        return in_one_generation(rows)
+    span_us = duration_us(retention)
+    own = F.unix_micros(slot_start(at, span_us))
+    spans = F.transform(steps, lambda step: F.timestamp_micros(own + step.cast("long") * span_us))
+    spread = rows.withColumn("generation", F.explode(spans))
+    return spread.withWatermark("generation", f"{3 * span_us // 1000} milliseconds")
+
+
+def both_logs(requests: DataFrame, replies: DataFrame, retention: str | None) -> DataFrame:
+    """The rows of both streams. A reply meets its request if it is within the retention of it."""
+    rows = requests.unionByName(replies.select(*REPLY_COLUMNS), allowMissingColumns=True)
     is_request = F.col("admitted").isNotNull()
-    aggregates = [
-        *[F.max(F.when(is_request, F.col(column))).alias(column) for column in columns],
-        F.min("replied_at").alias("replied_at"),
-        earliest_reply()["result"].alias("result"),
-        F.count("replied_at").alias("deliveries"),
-    ]
-    return fold_by_id(rows, aggregates, retention)
+    at = F.when(is_request, F.col("submitted_at")).otherwise(F.col("replied_at"))
+    steps = F.when(is_request, F.lit([0])).otherwise(F.lit([-1, 0, 1]))
+    return in_generations(rows, at, steps, retention)
+
+
+@dataclass(frozen=True)
+class Fact:
+    """A struct of ``columns`` from the rows of an id on which the first of them is not null.
+
+    Of several, the lowest stands, or the ``highest``. A ``constant`` one is the same on all.
+    """
+
+    name: str
+    columns: Sequence[str]
+    highest: bool = False
+    constant: bool = False
+
+    def aggregates(self, revisions: bool) -> list[Column]:
+        """The value that stands; for revisions, also when it came and what the first batch gave."""
+        best, direction = (F.max, -1) if self.highest else (F.min, 1)
+        value = F.struct(*self.columns).alias("value")
+        age = (F.col("_batch_us") * direction).alias("age")
+        present = F.col(self.columns[0]).isNotNull()
+        now = F.max("_batch_us") * direction
+        standing = best(F.when(present, F.struct(value, age)))
+        aggregates = [standing["value"].alias(self.name)]
+        if revisions:
+            opening = standing if self.constant else best(F.when(present, F.struct(age, value)))
+            aggregates += [
+                standing["age"].eqNullSafe(now).alias(f"{self.name}_changed"),
+                F.when(opening["age"] != now, opening["value"]).alias(f"{self.name}_opening"),
+            ]
+        return aggregates
+
+
+def request_fact(*extra: str) -> Fact:
+    """The request's life-cycle columns, and others of it."""
+    return Fact("request", ("admitted", "submitted_at", "timeout_ms", *extra), constant=True)
+
+
+EARLIEST_REPLY = Fact("reply", ("replied_at", "result"))
+
+
+class Tracker:
+    """Keeps a few facts per id, and can tell what they were before the current batch.
+
+    A fact that a batch leaves alone, or gives for the first time, needs no history for that. One
+    that it overrules was what its first batch gave, unless it has been overruled before. So only
+    those rare events are stored, and only a batch that has one reads them.
+    """
+
+    def __init__(self, *facts: Fact, revisions: bool = True):
+        self._facts = facts
+        self._revisions = revisions
+
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """Fold rows that have a ``generation``. Either log may run ahead; absent facts are null."""
+        aggregates = [part for fact in self._facts for part in fact.aggregates(self._revisions)]
+        return fold_by_id(rows, aggregates, ["generation"])
+
+    def before(self, changes: DataFrame, folder: str, batch_id: int) -> DataFrame:
+        """The facts that the ids of a batch of :meth:`follow` had before it."""
+        names = [fact.name for fact in self._facts]
+        known = changes.where(~F.col("is_new"))
+        last = self._last_overruled(known, folder, batch_id) if batch_id else None
+        if last is not None:
+            known = known.join(last.select(*_ENTRY, F.struct(*names).alias("last")), _ENTRY, "left")
+
+        def earlier(name: str) -> Column:
+            opening = F.col(f"{name}_opening")
+            replaced = opening if last is None else F.coalesce(f"last.{name}", opening)
+            return F.when(F.col(f"{name}_changed"), replaced).otherwise(F.col(name)).alias(name)
+
+        return known.select("request_id", *map(earlier, names))
+
+    def _last_overruled(self, known: DataFrame, folder: str, batch_id: int) -> DataFrame | None:
+        """Record the ids with a fact that is overruled now, and fetch their previous records."""
+        names = [fact.name for fact in self._facts]
+        overruled = (F.col(f"{n}_changed") & F.col(f"{n}_opening").isNotNull() for n in names)
+        rows = known.where(reduce(or_, overruled)).select(*_ENTRY, "first_seen_us", *names)
+        table = BatchTable(
+            rows.sparkSession, f"{folder}/overruled", rows.schema, self_compacting=True
+        )
+        rows = table.write(rows, batch_id)
+        oldest_us = rows.agg(F.min("first_seen_us")).first()[0]
+        if oldest_us is None:
+            return None
+        history = table.read(before=batch_id).where(F.col("first_seen_us") >= oldest_us)
+        return last_versions(history.join(rows, _ENTRY, "left_semi"), _ENTRY)

@@ -2,6 +2,7 @@
 
 Spark can't aggregate the updates of a streaming aggregation. These jobs do it by bookkeeping:
 each batch adds what the changed requests now contribute and takes back what they did before.
+Both come from the stream's state, so a batch's work follows its own size and not the history's.
 """
 
 from __future__ import annotations
@@ -12,69 +13,72 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
-from scoredesk.functions.clock import HOUR, MINUTE, slot_start
+from scoredesk.functions.clock import HOUR, MINUTE, SECOND, slot_start
 from scoredesk.functions.lifecycle import REJECTED, TIMEOUT
 from scoredesk.functions.numeric import is_probability
-from scoredesk.models.labels import latest_verdict
-from scoredesk.operators.matching import earliest_reply
+from scoredesk.plans.workspace import cached
 from scoredesk.reports.meters import gauge_steps
-from scoredesk.sources.outputs import last_versions
 from scoredesk.streaming.runner import StreamJob
-from scoredesk.streaming.state import LIFECYCLE_COLUMNS, fold_by_id, track_requests
+from scoredesk.streaming.state import (
+    EARLIEST_REPLY,
+    LIFECYCLE_COLUMNS,
+    Fact,
+    Tracker,
+    both_logs,
+    in_one_generation,
+    request_fact,
+)
 
-_LIFECYCLE = "submitted_at timestamp, timeout_ms int, admitted boolean, replied_at timestamp"
+_NO_TIME = -(2**63)
 
 
 class RevisableTotals(StreamJob):
-    """Sums ``MEASURES`` by ``KEYS`` over the latest ``FACTS`` of every request id."""
+    """Sums ``MEASURES`` by ``KEYS`` over the current ``FACTS`` of every request id."""
 
-    FACTS: str
+    FACTS: tuple[Fact, ...]
     KEYS: dict[str, str]
     MEASURES: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
         super().__init__(spark, folder, retention)
-        self._facts = self._table(
-            "facts", f"request_id string, first_seen_us bigint, is_new boolean, {self.FACTS}"
-        )
+        self._tracker = Tracker(*self.FACTS)
         columns = self.KEYS | dict.fromkeys(self.MEASURES, "bigint")
-        self._layout = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        self._deltas = self._table("deltas", self._layout)
+        layout = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        self._deltas = self._table("deltas", layout, squash=self._squash, self_compacting=True)
 
     @abstractmethod
     def _contributions(self, facts: DataFrame) -> DataFrame:
-        """Rows of keys and measures: what the given facts add to the totals."""
+        """Rows of keys and measures: what ids with the given columns of facts add to the totals."""
 
     def _totals(self) -> DataFrame:
         return self._sum(self._deltas.read())
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        facts = self._facts.write(changes, batch_id)
-        entries = self._contributions(facts)
-        replaced = self._replaced(facts, batch_id) if batch_id else None
-        if replaced is not None:
-            negated = {name: -F.col(name) for name in self.MEASURES}
-            entries = entries.unionByName(self._contributions(replaced).withColumns(negated))
-        self._deltas.write(self._sum(entries), batch_id)
-
-    def _replaced(self, facts: DataFrame, batch_id: int) -> DataFrame | None:
-        """The earlier facts that a batch supersedes. Files older than its oldest id are skipped."""
-        revised = facts.where(~F.col("is_new"))
-        oldest_us = revised.agg(F.min("first_seen_us")).first()[0]
-        if oldest_us is None:
-            return None
-        history = self._facts.read(before=batch_id).where(F.col("first_seen_us") >= oldest_us)
-        return last_versions(history.join(revised, "request_id", "left_semi"), ["request_id"])
-
-    def _sum(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self.KEYS).agg(*[F.sum(name).alias(name) for name in self.MEASURES])
+        with cached(changes):
+            self._book(changes, batch_id)
+
+    def _book(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        columns = [f"{fact.name}.*" for fact in self.FACTS]
+        before = self._tracker.before(changes, self.folder, batch_id)
+        negated = {name: -F.col(name) for name in self.MEASURES}
+        taken_back = self._contributions(before.select(columns)).withColumns(negated)
+        entries = self._contributions(changes.select(columns)).unionByName(taken_back)
+        return self._deltas.write(self._sum(entries), batch_id)
+
+    def _sum(self, entries: DataFrame, *extra: Column) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.MEASURES]
+        moved = F.greatest(*map(F.abs, self.MEASURES)) > 0
+        return entries.groupBy(*self.KEYS).agg(*sums, *extra).where(moved)
+
+    def _squash(self, deltas: DataFrame) -> DataFrame:
+        return self._sum(deltas, F.max("batch_id").alias("batch_id")).orderBy(*self.KEYS)
 
 
 class BacklogStream(RevisableTotals):
     """Each process's ``queued`` and ``in_flight`` gauges, minute by minute."""
 
     REQUEST_COLUMNS = ("request_id", *LIFECYCLE_COLUMNS, "run_id", "dequeued_at")
-    FACTS = f"{_LIFECYCLE}, run_id bigint, dequeued_at timestamp"
+    FACTS = (request_fact("run_id", "dequeued_at"), EARLIEST_REPLY)
     KEYS = {"run_id": "bigint", "minute_start": "timestamp"}
     MEASURES = ("queued", "in_flight", "steps")
 
@@ -82,15 +86,14 @@ class BacklogStream(RevisableTotals):
         """The levels at the end of every minute in which one of them moves."""
         so_far = Window.partitionBy("run_id").orderBy("minute_start")
         levels = [F.sum(name).over(so_far).alias(name) for name in ("queued", "in_flight")]
-        return self._totals().where(F.col("steps") > 0).select(*self.KEYS, *levels)
+        return self._totals().select(*self.KEYS, *levels)
 
     def _changes(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
-        admitted = requests.where("admitted")
-        tracked = track_requests(admitted, replies, ["run_id", "dequeued_at"], self.retention)
-        return tracked.where("admitted").drop("result", "deliveries")
+        admitted = requests.where("admitted").select(*self.REQUEST_COLUMNS)
+        return self._tracker.follow(both_logs(admitted, replies, self.retention))
 
     def _contributions(self, facts: DataFrame) -> DataFrame:
-        return gauge_steps(facts, "run_id").select(
+        return gauge_steps(facts.where("admitted"), "run_id").select(
             "run_id",
             slot_start("at", MINUTE).alias("minute_start"),
             "queued",
@@ -102,14 +105,17 @@ class BacklogStream(RevisableTotals):
 class AlertStream(RevisableTotals):
     """Alerts on the windows in which too many of a model's requests time out or are refused.
 
-    Each batch writes the alerts that it raises, updates or withdraws. A request counts as timed
-    out until its reply arrives, so an alert on a window that is still open is provisional.
+    Each batch writes the alerts that it raises, updates or withdraws. An unanswered request counts
+    as timed out once stream time has reached the second that ends its deadline. Stream time is
+    that of the newest reply, so a lagging reply log raises nothing. Should replies stop, it
+    follows the newest request at a distance of ``patience_us``.
     """
 
     REQUEST_COLUMNS = ("request_id", *LIFECYCLE_COLUMNS, "model_name")
-    FACTS = f"{_LIFECYCLE}, model_name string"
-    KEYS = {"model_name": "string", "window_start": "timestamp"}
+    FACTS = (request_fact("model_name"), EARLIEST_REPLY)
+    KEYS = {"window_us": "bigint", "model_name": "string", "due_us": "bigint"}
     MEASURES = ("requests", "timeouts", "rejected")
+    _WINDOW = ["window_us", "model_name"]
 
     def __init__(
         self,
@@ -118,65 +124,107 @@ class AlertStream(RevisableTotals):
         window_us: int = 5 * MINUTE,
         min_requests: int = 10,
         failed_percent: int = 25,
+        patience_us: int = 10 * MINUTE,
         retention: str | None = None,
     ):
         super().__init__(spark, folder, retention)
         self._window_us = window_us
         self._min_requests = min_requests
         self._failed_percent = failed_percent
-        self._notices = self._table("notices", f"{self._layout}, firing boolean")
+        self._patience_us = patience_us
+        self._clock = self._table("clock", "now_us bigint", self_compacting=True)
+        self._notices = self._table(
+            "notices",
+            """window_us bigint, model_name string, requests bigint, timeouts bigint,
+            rejected bigint, firing boolean""",
+        )
 
     def alerts(self) -> DataFrame:
-        """The alerts that stand."""
-        share = (F.col("timeouts") + F.col("rejected")) / F.col("requests")
-        standing = self._notices.latest(list(self.KEYS)).where("firing")
-        return standing.select(*self.KEYS, *self.MEASURES, share.alias("failed_share"))
+        """The alerts that stand at stream time."""
+        return self._as_alerts(self._notices.latest(self._WINDOW).where("firing"))
+
+    def final_alerts(self) -> DataFrame:
+        """The alerts that stand if the input ends here, so that every deadline has passed."""
+        sums = [F.sum(name).alias(name) for name in self.MEASURES]
+        windows = self._deltas.read().groupBy(*self._WINDOW).agg(*sums)
+        return self._as_alerts(windows.where(self._fires(*map(F.col, self.MEASURES))))
 
     def notices(self) -> DataFrame:
         """Every notice given, by ``batch_id``; ``firing`` is false where an alert was withdrawn."""
         return self._notices.read()
 
     def _changes(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
-        tracked = track_requests(requests, replies, ["model_name"], self.retention)
-        return tracked.where(F.col("admitted").isNotNull()).drop("result", "deliveries")
+        rows = both_logs(requests.select(*self.REQUEST_COLUMNS), replies, self.retention)
+        return self._tracker.follow(rows)
 
     def _contributions(self, facts: DataFrame) -> DataFrame:
         status = lifecycle.status()
-        return facts.select(
+        last_moment = F.timestamp_micros(F.unix_micros(lifecycle.deadline()) - 1)
+        due_us = F.unix_micros(slot_start(last_moment, SECOND)) + SECOND
+        return facts.where(F.col("admitted").isNotNull()).select(
+            F.unix_micros(slot_start("submitted_at", self._window_us)).alias("window_us"),
             "model_name",
-            slot_start("submitted_at", self._window_us).alias("window_start"),
+            F.when(status == TIMEOUT, due_us).alias("due_us"),
             F.lit(1).alias("requests"),
             (status == TIMEOUT).cast("int").alias("timeouts"),
             (status == REJECTED).cast("int").alias("rejected"),
         )
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        super()._apply(changes, batch_id)
-        earlier = F.col("batch_id") < batch_id
-        before = [F.sum(F.when(earlier, F.col(name))) for name in self.MEASURES]
-        now = [F.sum(name) for name in self.MEASURES]
-        history = self._deltas.read()
-        windows = history.groupBy(*self.KEYS).agg(
+        with cached(changes):
+            booked = self._book(changes, batch_id)
+            then_us, now_us = self._advance_clock(changes, batch_id)
+
+        def totals(included: Column, clock_us: int) -> list[Column]:
+            ripe = included & (F.col("due_us") <= clock_us)
+            counted = {"requests": included, "timeouts": ripe, "rejected": included}
+            return [F.sum(F.when(rule, F.col(name)).otherwise(0)) for name, rule in counted.items()]
+
+        before, now = totals(F.col("batch_id") < batch_id, then_us), totals(F.lit(True), now_us)
+        windows = self._affected(booked, then_us, now_us).groupBy(*self._WINDOW).agg(
             *[total.alias(name) for name, total in zip(self.MEASURES, now)],
             self._fires(*now).alias("firing"),
-            (F.bool_or(~earlier) & (self._fires(*now) | self._fires(*before))).alias("due"),
+            (self._fires(*now) | self._fires(*before)).alias("newsworthy"),
         )
-        self._notices.write(windows.where("due"), batch_id)
+        self._notices.write(windows.where("newsworthy"), batch_id)
+
+    def _advance_clock(self, changes: DataFrame, batch_id: int) -> tuple[int, int]:
+        """Stream time before and after a batch."""
+        previous = self._clock.read(batch_id - 1, batch_id).first() if batch_id else None
+        then_us = _NO_TIME if previous is None else previous.now_us
+        newest_reply = F.max(F.unix_micros("reply.replied_at"))
+        newest_request = F.max(F.unix_micros("request.submitted_at"))
+        now = F.greatest(newest_reply, newest_request - self._patience_us, F.lit(then_us))
+        return then_us, self._clock.write(changes.agg(now.alias("now_us")), batch_id).first().now_us
+
+    def _affected(self, booked: DataFrame, then_us: int, now_us: int) -> DataFrame:
+        """All deltas of the windows that a batch adds to, or in which a deadline passes with it."""
+        history = self._deltas.read()
+        ripened = history.where((F.col("due_us") > then_us) & (F.col("due_us") <= now_us))
+        windows = booked.select(self._WINDOW).union(ripened.select(self._WINDOW))
+        oldest_us = windows.agg(F.min("window_us")).first()[0]
+        recent = history.where(F.col("window_us") >= F.lit(oldest_us))
+        return recent.join(windows, self._WINDOW, "left_semi")
 
     def _fires(self, requests: Column, timeouts: Column, rejected: Column) -> Column:
         too_many = (timeouts + rejected) * 100 >= requests * self._failed_percent
         return (requests >= self._min_requests) & too_many
 
+    def _as_alerts(self, windows: DataFrame) -> DataFrame:
+        start = F.timestamp_micros("window_us").alias("window_start")
+        share = (F.col("timeouts") + F.col("rejected")) / F.col("requests")
+        return windows.select("model_name", start, *self.MEASURES, share.alias("failed_share"))
+
 
 class AccuracyStream(RevisableTotals):
     """Right and wrong replies per hour of delivery, as feedback arrives and gets corrected.
 
-    Feedback carries no submit time for a retention to count from, so this job takes none.
+    Feedback may come any time after its reply, so this job takes no retention.
     """
 
     REPLY_COLUMNS = ("request_id", "replied_at", "result")
     FEEDBACK_COLUMNS = ("request_id", "feedback_id", "labeled_at", "label")
-    FACTS = "replied_at timestamp, result double, label int"
+    FACTS = (EARLIEST_REPLY, Fact("verdict", ("labeled_at", "feedback_id", "label"), highest=True))
     KEYS = {"hour_start": "timestamp"}
     MEASURES = ("true_pos", "false_pos", "false_neg", "true_neg")
 
@@ -186,18 +234,13 @@ class AccuracyStream(RevisableTotals):
 
     def confusion(self) -> DataFrame:
         """The confusion counts of every hour that has a labelled reply."""
-        return self._totals().where(F.greatest(*self.MEASURES) > 0)
+        return self._totals()
 
     def _changes(self, replies: DataFrame, feedback: DataFrame) -> DataFrame:
         rows = replies.select(*self.REPLY_COLUMNS).unionByName(
             feedback.select(*self.FEEDBACK_COLUMNS), allowMissingColumns=True
         )
-        aggregates = [earliest_reply().alias("reply"), latest_verdict("label").alias("verdict")]
-        return (
-            fold_by_id(rows, aggregates, retention=None)
-            .where(F.col("reply").isNotNull() & F.col("verdict").isNotNull())
-            .select("request_id", "first_seen_us", "is_new", "reply.*", "verdict.label")
-        )
+        return self._tracker.follow(in_one_generation(rows))
 
     def _contributions(self, facts: DataFrame) -> DataFrame:
         flagged, bad = F.col("result") >= self._threshold, F.col("label") == 1

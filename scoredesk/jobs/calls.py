@@ -1,11 +1,11 @@
-"""Jobs at the entry point: checking, stamping and admitting calls, and serving them live."""
+"""Jobs at the entry point: checking, stamping and admitting calls."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import MINUTE, slot_start
+from scoredesk.functions.clock import MINUTE, SECOND, slot_start
 from scoredesk.functions.lifecycle import OK, REJECTED
 from scoredesk.operators.admission import QUEUE_CAPACITY, admit_first, cap_per_window
 from scoredesk.operators.intake import (
@@ -18,11 +18,10 @@ from scoredesk.operators.intake import (
 )
 from scoredesk.operators.scoring import score_admitted
 from scoredesk.plans.workspace import materialize, new_folder, store
-from scoredesk.sources.portions import time_portions
 from scoredesk.sources.schemas import ALL_FEATURES_JSON, TEXT_FEATURES_JSON, feature_schema
 from scoredesk.sources.tables import read_table, read_tables, stream_table
 from scoredesk.streaming.admission import AdmissionStream
-from scoredesk.streaming.service import ScoringService
+from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
 
 
 def call_intake_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,49 +105,16 @@ def stream_admission_cap(
     output_dir: str | None = None,
     capacity: int = QUEUE_CAPACITY,
     retention: str | None = None,
+    portion_rows: int = PORTION_ROWS,
+    hold_seconds: int = 0,
 ) -> DataFrame:
     """Decide each request as it arrives: ``capacity`` per process and minute of submission.
 
-    The files of a stored log are not in order of arrival, so a backlog is decided as one batch.
+    A backlog is worked off in order of ``logged_at``, about ``portion_rows`` at a time. On a log
+    that is still growing, the last ``hold_seconds`` of it wait for the next run.
     """
     folder = output_dir or new_folder(spark, "admission")
     job = AdmissionStream(spark, folder, capacity, retention=retention)
-    requests = stream_table(spark, data_dir, "requests", job.COLUMNS, batch_bytes=None)
-    return job.run(requests).decisions()
-
-
-def continuous_request_serving(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = 3
-) -> DataFrame:
-    """Play the logged calls against the always-running scorer, under wall-clock timeouts.
-
-    Returns each call's outcome and measured round trip, which shows the timeouts that the live
-    path can meet. It differs from run to run.
-    """
-    folder = output_dir or new_folder(spark, "serving")
-    return _play(ScoringService(spark, folder, capacity=None), spark, data_dir, waves)
-
-
-def live_queue_admission(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    waves: int = 3,
-    capacity: int = QUEUE_CAPACITY,
-) -> DataFrame:
-    """Play the logged calls against the running scorer with a bounded queue for each process.
-
-    A call is refused while ``capacity`` requests wait in its queue, and places come free as the
-    scorer drains it. Returns each call's outcome, which depends on how fast the scorer is.
-    """
-    folder = output_dir or new_folder(spark, "live-admission")
-    return _play(ScoringService(spark, folder, capacity=capacity), spark, data_dir, waves)
-
-
-def _play(service: ScoringService, spark: SparkSession, data_dir: str, waves: int) -> DataFrame:
-    """Submit the whole request log in ``waves``, oldest first, without waiting for replies."""
-    with service:
-        for wave in time_portions(read_table(spark, data_dir, "requests"), "submitted_at", waves):
-            service.submit(wave)
-        service.wait_until_idle()
-    return service.outcomes()
+    requests = stream_table(spark, data_dir, "requests", job.COLUMNS)
+    run_in_arrival_order(job, requests, portion_rows, hold_seconds * SECOND)
+    return job.decisions()

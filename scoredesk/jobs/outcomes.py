@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoredesk.functions.clock import SECOND
 from scoredesk.functions.lifecycle import OK, TIMEOUT
 from scoredesk.operators import matching, retries
 from scoredesk.operators.envelope import with_deadline, with_latency
@@ -13,6 +14,7 @@ from scoredesk.operators.ledger import OutcomeLedger
 from scoredesk.plans.workspace import new_folder, store
 from scoredesk.sources.tables import read_logs, read_table, require_values, stream_table
 from scoredesk.streaming.matching import FirstReplyStream, OutcomeStream
+from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
 from scoredesk.streaming.state import REPLY_COLUMNS
 
 
@@ -111,8 +113,9 @@ def outcome_incremental_merge(
 ) -> DataFrame:
     """Merge each day's newly logged rows into the outcomes table, correcting earlier outcomes.
 
-    Days that an earlier run finished in ``output_dir`` are skipped, and so are those after
-    ``until``. ``first_status`` shows what was believed at the end of the request's own day.
+    Days that an earlier run merged into ``output_dir`` are skipped unless they have gained rows,
+    and so are those after ``until``. ``first_status`` shows what was believed at the end of the
+    request's own day.
     """
     ledger = OutcomeLedger(spark, f"{output_dir or new_folder(spark, 'merge')}/outcomes")
     ledger.catch_up(*read_logs(spark, data_dir), until)
@@ -120,16 +123,23 @@ def outcome_incremental_merge(
 
 
 def stream_first_reply(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention: str | None = None,
+    portion_rows: int = PORTION_ROWS,
+    hold_seconds: int = 0,
 ) -> DataFrame:
     """Pass on the first reply to arrive for each id, and drop redeliveries however late they are.
 
-    The files of a stored log are not in order of arrival, so a backlog is taken as one batch.
+    A backlog is worked off in order of ``logged_at``, about ``portion_rows`` at a time. On a log
+    that is still growing, the last ``hold_seconds`` of it wait for the next run.
     """
     folder = output_dir or new_folder(spark, "first-reply")
     job = FirstReplyStream(spark, folder, retention=retention)
-    replies = stream_table(spark, data_dir, "replies", job.COLUMNS, batch_bytes=None)
-    return job.run(replies).replies()
+    replies = stream_table(spark, data_dir, "replies", job.COLUMNS)
+    run_in_arrival_order(job, replies, portion_rows, hold_seconds * SECOND)
+    return job.replies()
 
 
 def stream_request_outcomes(

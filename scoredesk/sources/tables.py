@@ -19,7 +19,7 @@ from scoredesk.sources.schemas import TABLES, TEXT_FEATURES_JSON, request_schema
 # A backlog is worked off in batches of this much input, so a restart repeats one at most.
 BATCH_BYTES = 256 * 2**30
 # By default Spark skips a new file that is dated a week before the newest it has seen.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,19 +47,16 @@ def stream_files(
     path: str,
     schema: str | StructType,
     file_format: str = "parquet",
-    batch_bytes: int | None = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
     **options: str,
 ) -> DataFrame:
-    """Follow a folder, or replay one file, as a stream.
-
-    With ``batch_bytes=None`` each batch takes all the files that have arrived.
-    """
+    """Follow a folder, or replay one file, as a stream."""
     if is_file(spark, path):
         # Spark's file stream refuses a single file but takes a pattern that matches only it.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    options.setdefault("maxFileAge", _ANY_AGE)
-    if batch_bytes is not None and "maxFilesPerTrigger" not in options:
+    options.setdefault("maxFileAge", ANY_AGE)
+    if "maxFilesPerTrigger" not in options:
         options["maxBytesPerTrigger"] = str(batch_bytes)
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
@@ -69,7 +66,7 @@ def stream_table(
     data_dir: str,
     name: str,
     columns: Sequence[str] | None = None,
-    batch_bytes: int | None = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Follow a table as a stream. Name the ``columns`` needed: file streams don't prune."""
     schema = StructType.fromDDL(TABLES[name])

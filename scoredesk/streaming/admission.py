@@ -19,8 +19,9 @@ class AdmissionStream(StreamJob):
     """Accepts the first ``capacity`` requests to arrive for each process and window of submission.
 
     Each decision is written once and stands. Within a batch, requests arrive in the order of
-    ``logged_at`` and id. The places taken are kept in a table rather than in state keyed by
-    window, which would send all of a flood to one task.
+    ``logged_at`` and id; ``run_in_arrival_order`` makes the batches follow that order too. The
+    places taken are kept in a table rather than in state keyed by window, which would send all of
+    a flood to one task.
     """
 
     COLUMNS = ("request_id", "run_id", "submitted_at", "logged_at")
@@ -40,7 +41,12 @@ class AdmissionStream(StreamJob):
             "decisions",
             "request_id string, run_id bigint, window_start timestamp, accepted boolean",
         )
-        self._places = self._table("places", "run_id bigint, window_us bigint, taken bigint")
+        self._places = self._table(
+            "places",
+            "run_id bigint, window_us bigint, taken bigint",
+            squash=lambda places: places.orderBy("window_us"),
+            self_compacting=True,
+        )
 
     def decisions(self) -> DataFrame:
         """The decisions made so far."""

@@ -62,6 +62,15 @@ def queue_depth_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.queue_depth_at_arrival(read_table(spark, data_dir, "requests"))
 
 
+def queue_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of arrivals each candidate queue capacity would have turned away.
+
+    Depths are the recorded ones, so a request that would have been refused still takes its place.
+    The rows with a null ``run_id`` cover the whole fleet.
+    """
+    return queues.queue_capacity_curve(read_table(spark, data_dir, "requests"))
+
+
 def peak_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most requests unresolved at once, per process and overall, to size reply state.
 

@@ -7,15 +7,18 @@ from then on is new to the model.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import instant
+from scoredesk.functions.clock import epoch_us, instant
 from scoredesk.models import calibration, drift, quality, refit, risk
+from scoredesk.models.centroids import fit_nearest_mean
 from scoredesk.models.labels import costed_requests, labelled_requests
 from scoredesk.models.serving import model_scorer
+from scoredesk.models.store import saved_model
 from scoredesk.models.training import (
     PROFILE_TOKENS,
     TEXT_TOKENS,
@@ -23,11 +26,12 @@ from scoredesk.models.training import (
     fit_length_regression,
     fit_regressor,
 )
+from scoredesk.operators.envelope import stamp_requests
 from scoredesk.operators.matching import distinct_requests
-from scoredesk.operators.scoring import reader_count, score_admitted
+from scoredesk.operators.scoring import score_admitted
 from scoredesk.plans.workspace import new_folder, store
-from scoredesk.sources.files import glob
-from scoredesk.sources.schemas import ALL_FEATURES_JSON
+from scoredesk.sources.files import total_bytes
+from scoredesk.sources.schemas import ALL_FEATURES_JSON, VECTOR_FEATURES_JSON
 from scoredesk.sources.tables import (
     read_table,
     read_tables,
@@ -35,10 +39,14 @@ from scoredesk.sources.tables import (
     stream_table,
     table_path,
 )
+from scoredesk.streaming.runner import batch_partitions
 from scoredesk.streaming.scoring import ScoringStream
+from scoredesk.streaming.serving import start_serving
 from scoredesk.streaming.totals import AccuracyStream
 
 TRAIN_UNTIL = "2025-03-08"
+# The size of the pieces that Spark cuts files into by default.
+_SPLIT_BYTES = 128 * 2**20
 
 
 def model_serving_stream_job(
@@ -47,19 +55,40 @@ def model_serving_stream_job(
     output_dir: str | None = None,
     model_path: str | None = None,
     train_until: datetime | str = TRAIN_UNTIL,
+    features: str = ALL_FEATURES_JSON,
 ) -> DataFrame:
     """Serve a saved model on the request stream: one score per admitted request.
 
-    Any saved pipeline over the request features will do. Without a ``model_path``, a classifier
-    of bad cases is first fitted on all the features and saved.
+    Any saved pipeline over the declared ``features`` will do; a null score stays null. Without a
+    ``model_path``, a classifier of bad cases is first fitted on the four usual features and saved.
     """
     folder = output_dir or new_folder(spark, "model-serving")
     model_path = model_path or _saved_classifier(spark, data_dir, folder, train_until)
-    requests = stream_requests(spark, table_path(data_dir, "requests"), ALL_FEATURES_JSON)
-    job = ScoringStream(spark, f"{folder}/scorer", model_scorer(model_path))
-    # A model costs far more per row than a shuffle, so even a batch of one file gets all cores.
-    job.run(requests.repartition(reader_count(spark, None)))
-    return job.replies().select("request_id", F.col("result").alias("score"))
+    path = table_path(data_dir, "requests")
+    requests = stream_requests(spark, path, features).where("admitted")
+    # A model costs far more per row than a shuffle, so input too small to split is dealt out.
+    if total_bytes(spark, path) < batch_partitions(spark) * _SPLIT_BYTES:
+        requests = requests.repartition(batch_partitions(spark))
+    start_serving(requests, f"{folder}/scorer", features, model_path).awaitTermination()
+    replies = ScoringStream(spark, f"{folder}/scorer").replies()
+    return replies.select("request_id", F.col("result").alias("score"))
+
+
+def declared_feature_serving_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve a model of a declared vector feature: reply with the class whose mean is nearest.
+
+    The means are fitted on the stored ``embeddings``, which are then served as a stream. The
+    result is null for a vector that is missing, not finite or of an unusual length.
+    """
+    folder = output_dir or new_folder(spark, "vector-serving")
+    fit = partial(fit_nearest_mean, read_table(spark, data_dir, "embeddings"), "embedding", "label")
+    model_path = saved_model(spark, folder, f"nearest mean of {data_dir}", fit)
+    calls = stream_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    requests = stamp_requests(calls, F.col("vec_id")).withColumn("admitted", F.lit(True))
+    start_serving(requests, f"{folder}/scorer", VECTOR_FEATURES_JSON, model_path).awaitTermination()
+    return ScoringStream(spark, f"{folder}/scorer").replies().select("request_id", "result")
 
 
 def saved_model_scoring(
@@ -233,13 +262,14 @@ def _save(model: PipelineModel, folder: str) -> str:
 def _saved_classifier(
     spark: SparkSession, data_dir: str, folder: str, train_until: datetime | str
 ) -> str:
-    """The path of the folder's model, which is fitted first unless an earlier run saved it."""
-    if not glob(spark, f"{folder}/model"):
+    """The path of the folder's model, which is fitted unless an earlier run saved the same one."""
+    tokens = TEXT_TOKENS + PROFILE_TOKENS
+
+    def fit() -> PipelineModel:
         requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
-        past, _ = _split(requests, train_until)
-        examples = labelled_requests(past, feedback)
-        _save(fit_classifier(examples, TEXT_TOKENS + PROFILE_TOKENS), folder)
-    return f"{folder}/model"
+        return fit_classifier(labelled_requests(_split(requests, train_until)[0], feedback), tokens)
+
+    return saved_model(spark, folder, repr((data_dir, epoch_us(train_until), tokens)), fit)
 
 
 def _score(model: PipelineModel, requests: DataFrame, name: str) -> DataFrame:

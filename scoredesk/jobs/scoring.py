@@ -9,28 +9,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import utc_day
 from scoredesk.operators.backfill import ScoreTable
-from scoredesk.operators.envelope import project_features, project_replies, stamp_requests
-from scoredesk.operators.matching import distinct_requests
+from scoredesk.operators.envelope import (
+    project_features,
+    project_replies,
+    stamp_requests,
+    with_latency,
+)
+from scoredesk.operators.matching import distinct_requests, with_first_reply
 from scoredesk.operators.replay import ReplyStore
 from scoredesk.operators.scoring import score_admitted, score_by_length, spread_over_readers
 from scoredesk.plans.workspace import new_folder
-from scoredesk.sources.files import qualified
-from scoredesk.sources.portions import halves
-from scoredesk.sources.schemas import ALL_FEATURES_JSON, TEXT_FEATURES_JSON, request_schema
+from scoredesk.sources.files import move, qualified
+from scoredesk.sources.portions import as_files, halves
+from scoredesk.sources.schemas import ALL_FEATURES_JSON, TABLES, TEXT_FEATURES_JSON, request_schema
 from scoredesk.sources.tables import (
     read_logs,
     read_table,
     read_tables,
+    stream_files,
     stream_requests,
     stream_table,
     table_path,
 )
+from scoredesk.streaming.archive import ReplyArchive
 from scoredesk.streaming.delivery import read_received, start_delivery
 from scoredesk.streaming.receivers import FolderReceiver
 from scoredesk.streaming.runner import StreamConfig
 from scoredesk.streaming.scoring import RolloverStream, ScoringStream, drain_to_files
+from scoredesk.streaming.serving import MeteredStream, start_serving
 
 
 def length_scoring_stream_job(
@@ -42,18 +51,58 @@ def length_scoring_stream_job(
     trigger_interval: str | None = None,
     options: Mapping[str, str] | None = None,
     retention: str | None = None,
+    features: str = TEXT_FEATURES_JSON,
 ) -> DataFrame:
     """Score the request stream by text length, and write one reply per admitted request.
 
     This is the main job. ``result`` is the text's length in code points, and 0 without a text.
     Copies of a request get no second reply, however late they come. With a ``trigger_interval``
-    it runs until it is stopped.
+    it runs until it is stopped; ``start_serving`` starts the same stream and returns at once.
     """
     config = StreamConfig(query_name, parallelism, trigger_interval, options or {})
-    requests = stream_requests(spark, table_path(data_dir, "requests"), TEXT_FEATURES_JSON)
+    requests = stream_requests(spark, table_path(data_dir, "requests"), features)
     folder = output_dir or new_folder(spark, "length-scoring")
-    job = ScoringStream(spark, folder, retention=retention)
-    return job.run(requests, config=config).replies()
+    start_serving(requests, folder, features, None, config, retention).awaitTermination()
+    return ScoringStream(spark, folder).replies()
+
+
+def metered_serving_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve the requests as new calls, then settle and meter them from the job's own two logs.
+
+    All times are measured in this run, so they show which timeouts micro-batches can meet. A reply
+    that came too late still shows its result.
+    """
+    job = MeteredStream(spark, output_dir or new_folder(spark, "metered"))
+    columns = ["request_id", "foo", "admitted", "timeout_ms"]
+    job.run(stream_table(spark, data_dir, "requests", columns)).settle()
+    return with_latency(with_first_reply(*job.logs())).select(
+        *("request_id", "admitted", "timeout_ms", "submitted_at", "replied_at", "result"),
+        "latency_us",
+        lifecycle.status().alias("status"),
+    )
+
+
+def reply_archive_compaction_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 10
+) -> DataFrame:
+    """Rehearse a long-running archive: stream the replies into daily files, compacting twice.
+
+    The log comes in at least ``batches`` batches, and the table is compacted half-way and at the
+    end. Returns the table, with the file that holds each row.
+    """
+    folder = output_dir or new_folder(spark, "archive")
+    archive, inbox = ReplyArchive(spark, f"{folder}/archive"), f"{folder}/inbox"
+    files = as_files(read_table(spark, data_dir, "replies"), f"{folder}/portions", batches)
+    per_batch = str(max(len(files) // batches, 1))
+    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+        for file in half:
+            move(spark, file, f"{inbox}/{file.rpartition('/')[2]}")
+        if half:
+            archive.run(stream_files(spark, inbox, TABLES["replies"], maxFilesPerTrigger=per_batch))
+            archive.compact()
+    return archive.table.read().withColumn("file_name", F.input_file_name())
 
 
 def scoring_restart_recovery(
@@ -80,7 +129,7 @@ def scoring_restart_recovery(
     late.select(request_schema().names).write.mode("append").parquet(inbox)
     job.run(stream_requests(spark, inbox), config=StreamConfig("scoring-after-restart"))
     start_no = F.when(F.col("batch_id") <= last_before_stop, 1).otherwise(2)
-    return job.table.read().withColumn("start_no", start_no).drop("batch_id")
+    return job.table.read().withColumn("start_no", start_no).drop("batch_id", "replied_at")
 
 
 def reply_callback_delivery(

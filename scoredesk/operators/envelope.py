@@ -60,6 +60,15 @@ def project_replies(
     return scored.select("request_id", result.alias("result"), "submitted_at", *keep)
 
 
+def stamp_delivery(replies: DataFrame) -> DataFrame:
+    """Add ``replied_at``: the executor's clock as each row passes, so apply it last before a sink.
+
+    Spark's own current time is that of a query's start, and would leave the scoring out.
+    """
+    clock = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return replies.withColumn("replied_at", F.timestamp_millis(clock.cast("long")))
+
+
 def with_latency(replies: DataFrame) -> DataFrame:
     """Add ``latency_us`` and ``latency_ms``, from the submit time that each reply echoes."""
     latency = elapsed_us("submitted_at", "replied_at")

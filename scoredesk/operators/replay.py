@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoredesk.operators.matching import distinct_requests
-from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
+from scoredesk.operators.scoring import Scorer, length_scorer, score_admitted
 from scoredesk.sources.outputs import BatchTable
 
 _ROW = "request_id string, result double, submitted_at timestamp, origin string"
@@ -26,7 +26,7 @@ class ReplyStore:
         logged = replies.groupBy("request_id").agg(earliest).select("request_id", "reply.*")
         self._table.write(logged.withColumn("origin", F.lit("logged")), 0)
 
-    def replay(self, requests: DataFrame, scorer: Scorer = score_by_length) -> None:
+    def replay(self, requests: DataFrame, scorer: Scorer = length_scorer) -> None:
         """Score the admitted requests that have no reply in the table, and add their replies."""
         admitted = distinct_requests(requests.where("admitted"))
         lost = admitted.join(self._table.read(), "request_id", "left_anti")

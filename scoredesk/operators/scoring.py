@@ -5,7 +5,7 @@ A scorer is any function that adds a numeric ``score`` column to a table or a st
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,20 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 
 def score_by_length(df: DataFrame, feature: str = "foo", output: str = "score") -> DataFrame:
-    """The default scorer: the number of Unicode code points in a text, null for null."""
+    """The number of Unicode code points in a text, null for null."""
     return df.withColumn(output, F.length(feature))
 
 
-def score_admitted(requests: DataFrame, scorer: Scorer = score_by_length) -> DataFrame:
-    """A reply for each admitted row. Expired requests are scored too; refused ones never are."""
-    return project_replies(scorer(requests.where("admitted")))
+def length_scorer(df: DataFrame) -> DataFrame:
+    """The default scorer: the length of ``foo``, and 0 where there is none."""
+    return score_by_length(df).withColumn("score", F.coalesce("score", F.lit(0)))
+
+
+def score_admitted(
+    requests: DataFrame, scorer: Scorer = length_scorer, keep: Sequence[str] = ()
+) -> DataFrame:
+    """A reply for each admitted row, expired or not. A row with a null score has a null result."""
+    return project_replies(scorer(requests.where("admitted")), null_as=None, keep=keep)
 
 
 def reader_count(spark: SparkSession, parallelism: int | None) -> int:

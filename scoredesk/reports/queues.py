@@ -7,6 +7,8 @@ then walks over one row per slot. What one task sees is bounded by the clock, no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,35 @@ from scoredesk.plans.workspace import materialize
 
 def queue_depth_at_arrival(requests: DataFrame) -> DataFrame:
     """How many earlier requests were still waiting in its process's queue as each one arrived."""
+    arrivals = requests.select("request_id", "run_id", "submitted_at")
+    measured = skew_join(arrivals, _depths(requests), ["run_id", "submitted_at"])
+    return distinct_requests(measured).select("request_id", "run_id", "depth")
+
+
+def queue_capacity_curve(
+    requests: DataFrame, capacities: Sequence[int] = (1, 3, 10, 30, 100, 300, 1000, 3000)
+) -> DataFrame:
+    """The arrivals that found each of ``capacities`` reached, per process and (null) overall."""
+    depth, arrived = F.col("depth"), F.col("arrived")
+    counts = [F.sum(F.when(depth >= size, arrived).otherwise(0)) for size in capacities]
+    # A fleet that never had a request still gets its rows.
+    idle = requests.sparkSession.range(1).select(F.lit(0).alias("arrived"))
+    curves = (
+        _depths(requests)
+        .withColumn("run_id", F.explode(F.array("run_id", F.lit(None))))
+        .unionByName(idle, allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(F.sum(arrived).alias("arrivals"), F.array(*counts).alias("found_full"))
+    )
+    points = F.arrays_zip(F.lit(list(capacities)).alias("capacity"), "found_full")
+    return curves.select("run_id", "arrivals", F.inline(points)).select(
+        *("run_id", "capacity", "arrivals", "found_full"),
+        F.try_divide("found_full", "arrivals").alias("full_share"),
+    )
+
+
+def _depths(requests: DataFrame) -> DataFrame:
+    """For each instant at which requests ``arrived`` at a process, the ``depth`` they found."""
     submitted_at, dequeued_at = F.col("submitted_at"), F.col("dequeued_at")
     waits = F.col("admitted") & (dequeued_at.isNull() | (dequeued_at > submitted_at))
     events = _events(
@@ -31,14 +62,12 @@ def queue_depth_at_arrival(requests: DataFrame) -> DataFrame:
     running = running_totals(
         events, ["run_id"], "at", slot_number("at", SECOND), ["arrived", "joined", "left"]
     )
-    depths = running.where(F.col("arrived") > 0).select(
+    return running.where(F.col("arrived") > 0).select(
         "run_id",
         F.col("at").alias("submitted_at"),
+        "arrived",
         (F.col("running_joined") - F.col("joined") - F.col("running_left")).alias("depth"),
     )
-    arrivals = requests.select("request_id", "run_id", "submitted_at")
-    measured = skew_join(arrivals, depths, ["run_id", "submitted_at"])
-    return distinct_requests(measured).select("request_id", "run_id", "depth")
 
 
 def peak_in_flight(requests: DataFrame, replies: DataFrame) -> DataFrame:

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoredesk.sources.files import glob
 
-def time_portions(log: DataFrame, time: str, count: int) -> list[DataFrame]:
-    """``count`` slices that cover equal spans of the ``time`` column, oldest first."""
-    micros = F.unix_micros(time)
-    first, last = log.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return []
-    bounds = [first + (last + 1 - first) * i // count for i in range(count + 1)]
-    edges = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
-    at = F.col(time)
-    return [log.where((at >= start) & (at < end)) for start, end in pairwise(edges)]
+
+def as_files(log: DataFrame, folder: str, count: int) -> list[str]:
+    """Store a log in ``count`` files or more, if it has that many rows, and list them."""
+    log.write.option("maxRecordsPerFile", max(log.count() // count, 1)).parquet(folder)
+    return glob(log.sparkSession, f"{folder}/part-*")
 
 
 def halves(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StringType, StructType
 
 # What a scorer reads unless it is told otherwise: one nullable text feature.
 TEXT_FEATURES_JSON = StructType().add("foo", StringType()).json()
@@ -18,6 +18,8 @@ ALL_FEATURES_JSON = (
     .json()
 )
 
+VECTOR_FEATURES_JSON = StructType().add("embedding", ArrayType(FloatType())).json()
+
 TABLES = {
     "requests": """
         request_id string, foo string, amount double, tenure_days int, channel string,
@@ -43,6 +45,7 @@ TABLES = {
         w_length double, w_amount double, w_tenure double,
         channel_weights array<struct<channel: string, weight: double>>""",
     "documents": "doc_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "labels": "doc_id bigint, quality int",
 }
 

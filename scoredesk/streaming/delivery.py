@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoredesk.operators.scoring import Scorer, reader_count, score_admitted, score_by_length
+from scoredesk.operators.scoring import Scorer, length_scorer, score_admitted
 from scoredesk.sources.files import glob
 from scoredesk.streaming import receivers
-from scoredesk.streaming.runner import StreamConfig, start_stream
+from scoredesk.streaming.runner import StreamConfig, batch_partitions, start_stream
 
 # The receivers travel with the tasks, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(receivers)
@@ -21,7 +21,7 @@ def start_delivery(
     receiver: receivers.Receiver,
     checkpoint: str,
     config: StreamConfig,
-    scorer: Scorer = score_by_length,
+    scorer: Scorer = length_scorer,
 ) -> StreamingQuery:
     """Score the admitted rows of a stream and hand each to ``receiver``, at least once.
 
@@ -33,7 +33,7 @@ def start_delivery(
         "result", "request_id", F.unix_micros("submitted_at").alias("submitted_us")
     )
     spark = requests.sparkSession
-    dealt = replies.repartition(reader_count(spark, config.parallelism))
+    dealt = replies.repartition(batch_partitions(spark, config.parallelism))
     writer = dealt.writeStream.foreach(receivers.ReceiverWriter(receiver))
     return start_stream(spark, writer, checkpoint, config)
 

@@ -20,8 +20,8 @@ class Receiver(Protocol):
     def open(self, partition_id: int, epoch_id: int) -> None:
         """Called before the rows of one partition of one batch."""
 
-    def receive(self, result: float, request_id: str, submitted_at: datetime) -> None:
-        """Called for each scored row."""
+    def receive(self, result: float | None, request_id: str, submitted_at: datetime) -> None:
+        """Called for each scored row. The result is None if the scorer gave no score."""
 
     def close(self, error: Exception | None) -> None:
         """Called after the rows, with the error that ended them early, if any."""
@@ -66,7 +66,7 @@ class FolderReceiver:
         self._label = f"{epoch_id}-{partition_id}"
         self._rows = []
 
-    def receive(self, result: float, request_id: str, submitted_at: datetime) -> None:
+    def receive(self, result: float | None, request_id: str, submitted_at: datetime) -> None:
         self._rows.append((result, request_id, submitted_at))
         if len(self._rows) >= self.ROWS_PER_FILE:
             self._flush()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoredesk.operators.scoring import Scorer, score_admitted, score_by_length
+from scoredesk.operators.envelope import stamp_delivery
+from scoredesk.operators.scoring import Scorer, length_scorer, score_admitted
 from scoredesk.operators.versions import model_inputs, score_with_versions
 from scoredesk.streaming.runner import StreamConfig, StreamJob, start_stream
 from scoredesk.streaming.state import first_arrivals
@@ -25,26 +26,31 @@ class ScoringStream(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        scorer: Scorer = score_by_length,
+        scorer: Scorer = length_scorer,
         retention: str | None = None,
     ):
         super().__init__(spark, folder, retention)
         self._scorer = scorer
         self.table = self._table(
-            "replies", "request_id string, result double, submitted_at timestamp"
+            "replies",
+            "request_id string, result double, submitted_at timestamp, replied_at timestamp",
         )
 
-    def replies(self) -> DataFrame:
-        """The replies written so far."""
+    def deliveries(self) -> DataFrame:
+        """The replies written so far with their ``replied_at``: a reply log for the other jobs."""
         return self.table.rows()
 
+    def replies(self) -> DataFrame:
+        """The replies written so far, with only the columns that every rerun agrees on."""
+        return self.deliveries().drop("replied_at")
+
     def _changes(self, requests: DataFrame) -> DataFrame:
         rejected = F.count_if(~F.col("admitted")).alias("rejected")
         counted = requests.observe("traffic", F.count("*").alias("rows"), rejected)
         return first_arrivals(score_admitted(counted, self._scorer), self.retention)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.write(changes, batch_id)
+        self.table.write(stamp_delivery(changes), batch_id)
 
 
 class RolloverStream(StreamJob):

@@ -87,6 +87,7 @@ LAYOUTS = {
     },
     "documents": {"doc_id": _LONG, "text": _TEXT},
     "labels": {"doc_id": _LONG, "quality": _INT},
+    "embeddings": {"vec_id": _LONG, "embedding": pa.list_(pa.float32()), "label": _INT},
 }
 
 TEXTS = [
@@ -150,6 +151,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_calls": _with_copies(rng, _calls(rng)),
         "runs": _runs(),
         "feature_schemas": _feature_schemas(),
+        "embeddings": _embeddings(),
         "model_versions": _versions(),
         "documents": [{"doc_id": i, "text": rng.choice(TEXTS)} for i in range(60)],
         "labels": [{"doc_id": i, "quality": rng.choice([0, 1, None])} for i in range(20, 80)],
@@ -259,6 +261,14 @@ def _calls(rng: random.Random) -> list[dict]:
     ]
 
 
+def _embeddings() -> list[dict]:
+    """Two classes with the means (0, 1) and (4, 1), a vector between them, and broken ones."""
+    vectors = [([0, 0], 7), ([0, 2], 7), ([4, 1], 3), ([2, 5], None), ([1, 1], None)]
+    broken = [None, [], [1], [1, None], [NAN, 1], [-INF, 1], [1, 1, 1]]
+    vectors += [(vector, 1) for vector in broken]
+    return [dict(zip(LAYOUTS["embeddings"], (n, *vector))) for n, vector in enumerate(vectors)]
+
+
 def _feature_schemas() -> list[dict]:
     layouts = {
         1: [("foo", "string", True)],

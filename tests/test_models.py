@@ -13,11 +13,13 @@ from pyspark.ml.feature import SQLTransformer
 
 from scoredesk.functions.clock import DAY
 from scoredesk.jobs import models
-from scoredesk.models import logistic
+from scoredesk.models import calibration, logistic
 from scoredesk.models.calibration import isotonic_rates
 from scoredesk.models.serving import model_scorer
+from scoredesk.models.store import saved_model
 from scoredesk.models.training import TEXT_TOKENS, fit_classifier
-from scoredesk.sources.schemas import TABLES
+from scoredesk.plans import running
+from scoredesk.sources.schemas import TABLES, TEXT_FEATURES_JSON
 from scoredesk.sources.tables import read_table, stream_requests, table_path
 from tests.compare import assert_same_rows, defined, frame, records, shared
 from tests.made_up import TEXTS, request, write_tables
@@ -145,14 +147,42 @@ def test_a_classifier_survives_seeing_one_label(spark, label):
     assert {row.score for row in model_scorer(model)(examples).collect()} == {label}
 
 
+def test_a_rare_word_counts_among_very_many(spark):
+    words = "concat_ws(' ', transform(sequence(1, 100), n -> concat('w', id, 'x', n)))"
+    examples = spark.range(3_000).selectExpr(
+        f"IF(id < 9, 'rare', {words}) AS foo", "int(id < 9 OR id % 4 = 0) AS label"
+    )
+    scorer = model_scorer(fit_classifier(examples, TEXT_TOKENS))
+    rows = frame(spark, "requests", [request("r", foo=text) for text in ("rare", "")])
+    rare, blank = [row.score for row in scorer(rows).collect()]
+    assert rare > blank + 0.1
+
+
+def test_only_a_whole_model_of_the_same_settings_is_reused(spark, tmp_path):
+    def model_for(settings: str) -> str:
+        model = PipelineModel([SQLTransformer(statement="SELECT * FROM __THIS__")])
+        return saved_model(spark, str(tmp_path), settings, lambda: model).rpartition("/")[2]
+
+    (tmp_path / "model" / "metadata").mkdir(parents=True)
+    assert [model_for(settings) for settings in "aba"] == ["model-2", "model-3", "model-2"]
+
+
+def test_a_declared_vector_gets_the_nearest_class_or_null(spark, odd_dir):
+    classes = [7.0, 7.0, 3.0, 3.0, 7.0] + [None] * 7
+    expected = [(str(vec_id), label) for vec_id, label in enumerate(classes)]
+    assert_same_rows(models.declared_feature_serving_job(spark, odd_dir), expected)
+
+
 def test_any_saved_model_is_served_if_the_stream_has_its_inputs(spark, odd_dir, tmp_path):
     path = str(tmp_path / "model")
     tenure = SQLTransformer(statement="SELECT *, tenure_days AS prediction FROM __THIS__")
     PipelineModel([tenure]).save(path)
-    expected = """
-        SELECT request_id, coalesce(tenure_days, 0)::DOUBLE AS score FROM outcomes WHERE admitted"""
+    expected = "SELECT request_id, tenure_days::DOUBLE AS score FROM outcomes WHERE admitted"
     served = models.model_serving_stream_job(spark, odd_dir, model_path=path)
     assert_same_rows(served, shared(odd_dir, expected))
+    assert not served.where("score IS NULL").isEmpty()
+    with pytest.raises(ValueError, match="can't score rows"):
+        models.model_serving_stream_job(spark, odd_dir, None, path, features=TEXT_FEATURES_JSON)
     with pytest.raises(ValueError, match="can't score rows"):
         model_scorer(path)(stream_requests(spark, table_path(odd_dir, "requests")))
 
@@ -258,6 +288,24 @@ def test_pooling_carries_across_ranges(spark, many_ranges):
     assert_same_rows(fitted, isotonic_by_formula(points))
 
 
+def test_rising_rates_never_meet_in_one_task(spark, large_scale_plans, monkeypatch):
+    sizes, pool = [], calibration._pool
+
+    def watch(blocks):
+        sizes.append(blocks.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return pool(blocks)
+
+    monkeypatch.setattr(calibration, "_pool", watch)
+    # Rates rise throughout, until a heavy last score pulls those before it down.
+    positives = np.r_[np.arange(299), 280_000]
+    n = np.r_[np.full(299, 300), 300_000]
+    points = pd.DataFrame({"model_name": "a", "score": n.cumsum() / 1e6, "n": n})
+    points["positives"] = positives
+    fitted = isotonic_rates(spark.createDataFrame(pa.table(points)))
+    assert_same_rows(fitted, isotonic_by_formula(points))
+    assert len(sizes) > 1 and max(sizes) <= 3 * 2**running.BUCKET_BITS
+
+
 @pytest.mark.parametrize("job", [models.live_score_quality, models.feature_drift])
 def test_ranks_carry_across_ranges(spark, odd_dir, many_ranges, job):
     assert_same_rows(job(spark, odd_dir), defined(odd_dir, job.__name__))

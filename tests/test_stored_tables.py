@@ -13,8 +13,9 @@ from scoredesk.functions.clock import epoch_us
 from scoredesk.jobs import latency, meters, outcomes, scoring, traffic
 from scoredesk.operators.ledger import OutcomeLedger
 from scoredesk.operators.replay import ReplyStore
-from scoredesk.sources.outputs import BatchTable
-from scoredesk.sources.tables import read_logs
+from scoredesk.sources import outputs
+from scoredesk.sources.outputs import BatchTable, DailyTable
+from scoredesk.sources.tables import read_logs, read_table
 from tests.compare import assert_same_rows, defined, records
 from tests.made_up import write_tables
 
@@ -39,6 +40,36 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert_same_rows(table.latest(["id"]), [(0, "new"), (1, "old")])
 
 
+def test_compaction_changes_no_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "LOOSE_BATCHES", 3)
+    table = BatchTable(spark, str(tmp_path), "id bigint", self_compacting=True)
+    for batch in range(14):
+        table.write(spark.range(batch, batch + 1), batch)
+        if batch == 7:
+            table.compact()
+    assert table.batch_ids() == [12, 13]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+    assert_same_rows(table.read(), [(batch, batch) for batch in range(14)])
+    assert_same_rows(table.read(5, 13), [(batch, batch) for batch in range(5, 13)])
+
+
+def test_the_ledger_takes_the_rest_of_a_day_and_rows_added_to_old_days(
+    spark, odd_tables, odd_dir, tmp_path
+):
+    def logged(name: str, rule) -> str:
+        logs = {log: list(filter(rule, odd_tables[log])) for log in ("requests", "replies")}
+        return write_tables(tmp_path / name, logs)
+
+    stages = [
+        logged("mid-day", lambda row: row["logged_at"] < epoch_us("2025-03-05T00:00:05")),
+        logged("gaps", lambda row: "foo" in row or row["logged_at"] > epoch_us("2025-03-05")),
+        odd_dir,
+    ]
+    for data_dir in stages:
+        merged = outcomes.outcome_incremental_merge(spark, data_dir, str(tmp_path / "output"))
+    assert_same_rows(merged, defined(odd_dir, "outcome_incremental_merge"))
+
+
 def test_the_ledger_resumes_and_ignores_a_repeated_portion(spark, odd_tables, odd_dir, tmp_path):
     output = tmp_path / "output"
     stop = date(2025, 3, 5)
@@ -87,16 +118,70 @@ def test_redoing_a_day_replaces_only_that_day(spark, odd_dir, tmp_path):
         return scoring.daily_score_backfill(spark, odd_dir, str(tmp_path), **settings)
 
     backfill()
-    before = files(tmp_path)
+    before = files(tmp_path / "scores")
     unchanged = backfill(days=["2025-03-05"])
     assert_same_rows(unchanged, defined(odd_dir, "daily_score_backfill"))
-    assert {path.parent.name for path in before ^ files(tmp_path)} == {"day=2025-03-05"}
+    assert {path.parent.name for path in before ^ files(tmp_path / "scores")} == {"day=2025-03-05"}
+    plain = spark.read.parquet(str(tmp_path / "scores")).select(unchanged.columns)
+    assert_same_rows(plain, unchanged.toArrow())
+    unchanged = spark.createDataFrame(unchanged.toArrow())
 
     rescored = backfill(days=["2025-03-05"], as_of="2025-03-04")
     assert rescored.count() == unchanged.count()
     assert records(rescored.exceptAll(unchanged).select("day").distinct()) == [(date(2025, 3, 5),)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (scoring.daily_score_backfill, "scores"),
+        (latency.approx_latency_percentiles, "latency_sketches"),
+        (traffic.approx_distinct_traffic, "traffic_sketches"),
+    ],
+)
+def test_a_redone_day_without_rows_is_empty(spark, odd_dir, empty_dir, tmp_path, job, table):
+    job(spark, odd_dir, str(tmp_path), ["2025-03-04", "2025-03-05"])
+    job(spark, empty_dir, str(tmp_path), ["2025-03-05"])
+    days = spark.read.parquet(str(tmp_path / table)).select("day").distinct()
+    assert records(days) == [(date(2025, 3, 4),)]
+    assert files(tmp_path / f"{table}.replaced")
+
+
+def test_the_archive_holds_every_reply_in_a_file_per_day(spark, odd_dir, tmp_path):
+    archived = scoring.reply_archive_compaction_job(spark, odd_dir, str(tmp_path))
+    replies = read_table(spark, odd_dir, "replies").toArrow()
+    assert_same_rows(archived.drop("day", "file_name"), replies)
+    days = archived.select("day", "file_name").distinct().toPandas()
+    assert days.day.is_unique and len(files(tmp_path / "archive" / "replies")) == len(days)
+    assert len(list(tmp_path.glob("archive/checkpoint/commits/[0-9]*"))) >= 10
+
+
+def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    path = tmp_path / "table"
+    table = DailyTable(spark, str(path), "id bigint, day date")
+
+    def append(batch: int, day: int) -> None:
+        rows = spark.range(batch, batch + 1).withColumn("day", F.lit(date(2025, 3, day)))
+        table.append(rows, batch)
+
+    def fail_moving_in(spark, source, destination, move=outputs.move):
+        if ".incoming" in source:
+            raise OSError("made-up outage")
+        move(spark, source, destination)
+
+    for batch, day in enumerate([4, 4, 5]):
+        append(batch, day)
+    untouched = files(path / "day=2025-03-05")
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="outage"):
+        outage.setattr(outputs, "move", fail_moving_in)
+        table.compact()
+    for batch in (3, 3):
+        append(batch, 4)
+    table.compact()
+    assert_same_rows(spark.read.parquet(str(path)).select("id"), [(0,), (1,), (2,), (3,)])
+    assert len(files(path)) == 2 and untouched < files(path)
+
+
 @pytest.mark.parametrize(
     "job", [latency.approx_latency_percentiles, traffic.approx_distinct_traffic]
 )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import time
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,17 +16,21 @@ from pyspark.sql import functions as F
 
 from scoredesk.__main__ import available_jobs
 from scoredesk.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
-from scoredesk.jobs import scoring
+from scoredesk.jobs import outcomes, scoring
 from scoredesk.operators.envelope import stamp_requests
+from scoredesk.operators.matching import request_outcomes
 from scoredesk.operators.scoring import score_admitted
+from scoredesk.reports.meters import latency_timers
+from scoredesk.sources.outputs import LOOSE_BATCHES
 from scoredesk.sources.tables import read_table, stream_requests, stream_table, table_path
 from scoredesk.streaming.delivery import read_received, start_delivery
-from scoredesk.streaming.matching import OutcomeStream
+from scoredesk.streaming.matching import FirstReplyStream, OutcomeStream
 from scoredesk.streaming.monitors import CounterStream
 from scoredesk.streaming.receivers import FolderReceiver
-from scoredesk.streaming.runner import StreamConfig, start_stream
+from scoredesk.streaming.runner import StreamConfig, batch_partitions, start_stream
 from scoredesk.streaming.scoring import RolloverStream, ScoringStream
-from scoredesk.streaming.totals import AlertStream
+from scoredesk.streaming.serving import MeteredStream, start_serving
+from scoredesk.streaming.totals import AccuracyStream, AlertStream
 from tests.compare import assert_same_rows, defined, records, shared
 from tests.made_up import START, reply, request, write_rows
 
@@ -108,6 +114,38 @@ def test_portions_in_arrival_order(spark, odd_tables, odd_dir, inbox, job, log,
     assert_same_rows(result, defined(odd_dir, job))
 
 
+@pytest.mark.parametrize(
+    ("job", "log"), [("stream_admission_cap", "requests"), ("stream_first_reply", "replies")]
+)
+def test_a_shuffled_backlog_in_bounded_batches(spark, odd_tables, odd_dir, inbox, job, log):
+    rows = random.Random(1).sample(odd_tables[log], len(odd_tables[log]))
+    for part in range(5):
+        inbox.deliver(**{log: rows[part::5]})
+    result = JOBS[job](spark, inbox.path, inbox.output, portion_rows=len(rows) // 5)
+    assert_same_rows(result, defined(odd_dir, job))
+    assert len(list(Path(inbox.output, "checkpoint", "commits").glob("[0-9]*"))) >= 3
+
+
+def test_the_newest_rows_wait_for_files_that_are_out_of_order(spark, inbox, monkeypatch):
+    def deliver(request_id: str, result: float, logged: int) -> None:
+        inbox.deliver(replies=[reply(request_id, 5, result=result, logged_at=START + logged)])
+
+    def passed_on(**settings):
+        kept = outcomes.stream_first_reply(spark, inbox.path, inbox.output, **settings)
+        return records(kept.select("request_id", "result"))
+
+    deliver("a", 2.0, 10 * SECOND)
+    assert passed_on(hold_seconds=60) == []
+    deliver("a", 1.0, 9 * SECOND)
+    deliver("b", 3.0, HOUR)
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(FirstReplyStream, "run", lambda *_: 1 / 0)
+        passed_on(hold_seconds=60)
+    assert passed_on(hold_seconds=60) == [("a", 1.0)]
+    deliver("straggler", 4.0, 0)
+    assert sorted(passed_on()) == [("a", 1.0), ("b", 3.0), ("straggler", 4.0)]
+
+
 def test_restart_rehearsal_loses_and_repeats_nothing(spark, odd_dir):
     replies = scoring.scoring_restart_recovery(spark, odd_dir)
     assert_same_rows(replies.drop("start_no"), defined(odd_dir, "length_scoring_stream_job"))
@@ -229,26 +267,59 @@ def test_outcomes_follow_the_clock_and_late_rows(spark, inbox, retention):
         return dict(job.outcomes(now).select("request_id", "status").collect())
 
     def unmatched():
-        return records(job.unmatched().select("request_id", "reason", "unmatched"))
+        return records(job.unmatched().select("request_id", "reason"))
 
     inbox.deliver(requests=[request("waits", timeout_ms=100)], replies=[reply("ahead", 5)])
     job.run(*inbox.streams(spark))
     assert statuses("2025-03-04T00:00:00.099") == {"waits": "pending"}
     assert statuses("2025-03-04T00:00:00.100") == {"waits": "timeout"}
-    assert unmatched() == [("ahead", "unknown", 1)]
+    assert unmatched() == [("ahead", "unknown")]
+    assert records(job.live_outcomes().select("status")) == [("pending",)]
 
     inbox.deliver(requests=[request("ahead")], replies=[reply("waits", 50 * MILLISECOND)] * 3)
     job.run(*inbox.streams(spark))
     assert statuses() == {"waits": "ok", "ahead": "ok"}
-    assert unmatched() == [("waits", "duplicate", 2)]
+    assert unmatched() == [("waits", "duplicate")] * 2
+
+
+def test_the_side_table_equals_the_batch_list(spark, odd_tables, odd_dir, inbox):
+    job = OutcomeStream(spark, inbox.output, keep_unmatched=True)
+    # Latest deliveries first, so that matches are overturned again and again.
+    replies = sorted(odd_tables["replies"], key=lambda row: -row["replied_at"])
+    size = len(replies) // 4 + 1
+    for part in range(4):
+        hot = [row for row in replies[part::4] if len(row["request_id"]) % 2]
+        cold = [row for row in replies[part * size :][:size] if not len(row["request_id"]) % 2]
+        inbox.deliver(requests=odd_tables["requests"][part::4], replies=hot + cold)
+        job.run(*inbox.streams(spark))
+    job.compact()
+    assert_same_rows(job.unmatched().drop("result"), defined(odd_dir, "unmatched_replies"))
+    settled = job.outcomes().select("request_id", "status", "result", "latency_us")
+    assert_same_rows(settled, defined(odd_dir, "stream_request_outcomes"))
+
+
+def test_a_wrong_echo_does_not_split_an_id_under_a_retention(spark, inbox):
+    inbox.deliver(
+        requests=[request("a", -1, timeout_ms=100)],
+        replies=[
+            reply("a", 5, submitted_at=START - 9 * DAY, logged_at=START - 1),
+            reply("a", 6, logged_at=START + 1),
+        ],
+    )
+    job = OutcomeStream(spark, inbox.output, retention="1 day").run(*inbox.streams(spark))
+    assert records(job.outcomes().select("status", "latency_us")) == [("ok", 6)]
+    firsts = outcomes.stream_first_reply(spark, inbox.path, retention="1 day")
+    assert records(firsts.select("replied_at")) == [(START + 5,)]
 
 
-def test_the_side_table_accounts_for_every_unmatched_reply(spark, odd_dir, tmp_path):
-    streams = [stream_table(spark, odd_dir, name) for name in ("requests", "replies")]
-    job = OutcomeStream(spark, str(tmp_path), keep_unmatched=True).run(*streams)
-    expected = """
-        SELECT request_id, count(*) AS unmatched FROM deliveries WHERE NOT matched GROUP BY ALL"""
-    assert_same_rows(job.unmatched().select("request_id", "unmatched"), shared(odd_dir, expected))
+def test_a_verdict_that_is_corrected_twice_is_taken_back_each_time(spark, inbox):
+    job = AccuracyStream(spark, inbox.output)
+    inbox.deliver(replies=[reply("a", 5, result=0.9)])
+    for number, label in enumerate([1, 0, 1, 0]):
+        verdict = {"feedback_id": number, "request_id": "a", "label": label, "labeled_at": START}
+        inbox.deliver(feedback=[verdict])
+        job.run(*(stream_table(spark, inbox.path, name) for name in ("replies", "feedback")))
+    assert records(job.confusion()) == [(START, 0, 1, 0, 0)]
 
 
 def test_late_requests_are_set_aside(spark, inbox):
@@ -258,15 +329,73 @@ def test_late_requests_are_set_aside(spark, inbox):
     assert records(job.late_requests().select("request_id")) == [("late",)]
 
 
-def test_an_alert_is_raised_and_then_withdrawn(spark, inbox):
-    job = AlertStream(spark, inbox.output)
+def test_an_alert_waits_for_the_deadlines_and_can_be_withdrawn(spark, inbox):
+    job, alert = AlertStream(spark, inbox.output), ("a", START, 10, 10, 0, 1.0)
     inbox.deliver(requests=[request(f"r{i}", timeout_ms=100) for i in range(10)])
-    assert records(job.run(*inbox.streams(spark)).alerts()) == [("a", START, 10, 10, 0, 1.0)]
+    assert job.run(*inbox.streams(spark)).alerts().isEmpty()
+    assert records(job.final_alerts()) == [alert]
+    inbox.deliver(replies=[reply("other", SECOND)])
+    assert records(job.run(*inbox.streams(spark)).alerts()) == [alert]
     inbox.deliver(replies=[reply(f"r{i}", 5) for i in range(8)])
     assert job.run(*inbox.streams(spark)).alerts().isEmpty()
     assert_same_rows(job.notices().select("timeouts", "firing"), [(10, True), (2, False)])
 
 
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, inbox, monkeypatch):
+    loads, affected = [], AlertStream._affected
+
+    def watch(job, *arguments):
+        rows = affected(job, *arguments)
+        loads.append((rows.count(), len({Path(file).parent for file in rows.inputFiles()})))
+        return rows
+
+    monkeypatch.setattr(AlertStream, "_affected", watch)
+    for batch in range(50):
+        inbox.deliver(requests=[request(f"r{batch}", batch * HOUR, timeout_ms=100)])
+    requests, replies = (
+        stream_table(spark, inbox.path, name, batch_bytes=1) for name in ("requests", "replies")
+    )
+    job = AlertStream(spark, inbox.output, min_requests=1)
+    job.run(requests, replies, config=StreamConfig("long", parallelism=1))
+    assert len(loads) >= 50 and job.alerts().count() == 49
+    assert all(rows <= 2 and folders <= LOOSE_BATCHES + 3 for rows, folders in loads)
+
+
+def test_state_partitions_on_a_cluster_do_not_follow_its_first_cores():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "200"})
+    assert (batch_partitions(cluster), batch_partitions(cluster, 5)) == (200, 5)
+
+
+def test_served_replies_feed_the_outcomes_and_timers(spark, inbox):
+    now = time.time_ns() // 1000 - START
+    timeouts = {"patient": 600_000, "hasty": 1}
+    inbox.deliver(requests=[request(key, now, timeout_ms=ms) for key, ms in timeouts.items()])
+    query = start_serving(inbox.streams(spark)[0], inbox.output, config=StreamConfig("served"))
+    assert query.name == "served"
+    query.awaitTermination()
+    deliveries = ScoringStream(spark, inbox.output).deliveries()
+    logs = read_table(spark, inbox.path, "requests"), deliveries
+    settled = request_outcomes(*logs).select("request_id", "status")
+    assert_same_rows(settled, [("patient", "ok"), ("hasty", "timeout")])
+    assert_same_rows(latency_timers(*logs).select("matched", "n"), [(True, 1), (False, 1)])
+
+
+def test_the_metered_job_settles_its_own_logs(spark, inbox):
+    timeouts = {"patient": 600_000, "forever": 0, "hasty": 1, "expired": -5}
+    calls = [request(key, timeout_ms=ms) for key, ms in timeouts.items()]
+    calls += [request("refused", admitted=False), request("blank", foo=None, timeout_ms=0)]
+    inbox.deliver(requests=calls * 2)
+    served = scoring.metered_serving_job(spark, inbox.path, inbox.output)
+    expected = [("patient", "ok", 10.0), ("forever", "ok", 10.0), ("blank", "ok", 0.0)]
+    expected += [("hasty", "timeout", 10.0), ("expired", "timeout", 10.0)]
+    expected += [("refused", "rejected", None)]
+    assert_same_rows(served.select("request_id", "status", "result"), expected)
+    assert served.where("latency_us > 0").count() == 5
+    _, meters = MeteredStream(spark, inbox.output).settle()
+    assert records(meters.select("requests", "rejected", "timeouts", "unmatched")) == [(6, 1, 2, 2)]
+
+
 def test_the_folder_receiver_holds_every_admitted_request(spark, odd_dir):
     expected = """
         SELECT request_id, coalesce(length(foo), 0)::DOUBLE AS result, submitted_at,

@@ -17,7 +17,7 @@ from scoredesk.operators.intake import (
     with_declared,
 )
 from scoredesk.operators.scoring import score_admitted
-from scoredesk.plans.workspace import materialize, new_folder, store
+from scoredesk.plans.workspace import materialize, new_folder, store, store_split
 from scoredesk.sources.schemas import ALL_FEATURES_JSON, TEXT_FEATURES_JSON, feature_schema
 from scoredesk.sources.tables import read_table, read_tables, stream_table
 from scoredesk.streaming.admission import AdmissionStream
@@ -27,20 +27,20 @@ from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
 def call_intake_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw JSON calls into a ``requests`` table, and put the bad ones in ``quarantine``.
 
+    The two tables are written in one pass and share a layout; only a bad call keeps its payload.
     Returns every call's verdict, with the stored features, id and time of the accepted ones.
     """
     folder = output_dir or new_folder(spark, "intake")
     calls, schemas = read_tables(spark, data_dir, "raw_calls", "feature_schemas")
     request = [*feature_schema(ALL_FEATURES_JSON).names, "request_id", "submitted_at", "timeout_ms"]
-    origin = ["call_id", "caller_id", "run_id"]
+    evidence = ["verdict", "schema_id", "payload", "received_at"]
     accepted = F.col("verdict") == ACCEPTED
-    validated = validate_calls(with_declared(distinct_calls(calls), schemas))
-    # Parsed once for both tables. Only a bad call needs to keep its payload.
-    evidence = F.when(~accepted, F.col("payload"))
-    checked = materialize(validated.withColumn("payload", evidence), "calls")
-    good = stamp_calls(checked.where(accepted)).select(*request, *origin)
-    bad = checked.where(~accepted).select(*calls.columns, "verdict")
-    requests, quarantine = store(good, f"{folder}/requests"), store(bad, f"{folder}/quarantine")
+    # Only a bad call keeps its payload, so the others are narrow by the time they are shuffled.
+    validated = validate_calls(with_declared(calls, schemas))
+    checked = distinct_calls(validated.withColumn("payload", F.when(~accepted, F.col("payload"))))
+    rows = stamp_calls(checked).select(*request, "call_id", "caller_id", "run_id", *evidence)
+    table = F.when(accepted, "requests").otherwise("quarantine")
+    requests, quarantine = store_split(rows, folder, table, ["requests", "quarantine"])
     return requests.select("call_id", F.lit(ACCEPTED).alias("verdict"), *request).unionByName(
         quarantine.select("call_id", "verdict"), allowMissingColumns=True
     )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from scoredesk.sources.files import glob, move
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -41,6 +43,18 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_split(df: DataFrame, folder: str, table: Column, names: Sequence[str]) -> list[DataFrame]:
+    """Write each row to the new table in ``folder`` that ``table`` names, all in one pass."""
+    spark, staged = df.sparkSession, f"{folder}/_split"
+    df.withColumn("table", table).write.mode("errorifexists").partitionBy("table").parquet(staged)
+    for name in names:
+        if written := glob(spark, f"{staged}/table={name}"):
+            move(spark, written[0], f"{folder}/{name}")
+        else:
+            store(df.limit(0), f"{folder}/{name}")
+    return [spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name in names]
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that outlives the loss of executors."""
     return store(df, new_folder(df.sparkSession, label))

@@ -17,6 +17,7 @@ from scoredesk.functions.clock import epoch_us, instant
 from scoredesk.models import calibration, drift, quality, refit, risk
 from scoredesk.models.centroids import fit_nearest_mean
 from scoredesk.models.labels import costed_requests, labelled_requests
+from scoredesk.models.promotion import Promotions
 from scoredesk.models.serving import model_scorer
 from scoredesk.models.store import saved_model
 from scoredesk.models.training import (
@@ -181,11 +182,24 @@ def linear_model_refit(
     """
     folder = output_dir or new_folder(spark, "refit")
     fitted = refit.refit_models(*read_tables(spark, data_dir, "requests", "feedback"))
-    versions = refit.as_versions(fitted, deployed_at or datetime.now(timezone.utc))
+    versions = refit.as_versions(fitted, instant(deployed_at or datetime.now(timezone.utc)))
     store(versions, table_path(folder, "model_versions"))
     return store(fitted, f"{folder}/fits")
 
 
+def nightly_model_promotion_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain each model every night, and promote the candidate only if it beats the champion.
+
+    Both are graded on the day's requests, with the feedback known by its end. Days that an earlier
+    run decided stand. ``Promotions.versions`` gives the winners in the layout that scorers read.
+    """
+    promotions = Promotions(spark, f"{output_dir or new_folder(spark, 'promotion')}/decisions")
+    promotions.catch_up(*read_tables(spark, data_dir, "requests", "feedback"))
+    return promotions.decisions()
+
+
 def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the logistic model's penalty by its loss on days that it was not fitted on.
 

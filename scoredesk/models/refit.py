@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import DAY, instant, slot_number
+from scoredesk.functions.clock import DAY, slot_number
 from scoredesk.functions.numeric import finite_or_zero, sigmoid
 from scoredesk.models.labels import labelled_requests
 from scoredesk.models.logistic import (
@@ -43,7 +42,7 @@ def refit_models(requests: DataFrame, feedback: DataFrame, penalty: float = 0.01
     if not sizes:
         numbers = [F.lit(0.0).alias(name) for name in (*COEFFICIENTS, "objective")]
         return examples.limit(0).select("model_name", F.lit(0).cast("bigint").alias("n"), *numbers)
-    fits = {size.model_name: _start([size.model_name], penalty, size.rate) for size in sizes}
+    fits = {size.model_name: start_fit([size.model_name], penalty, size.rate) for size in sizes}
     fit_all(examples, "model_name", list(fits.values()))
     return coefficient_table(
         spark,
@@ -54,9 +53,8 @@ def refit_models(requests: DataFrame, feedback: DataFrame, penalty: float = 0.01
     ).select("model_name", "n", *COEFFICIENTS, "objective")
 
 
-def as_versions(fitted: DataFrame, deployed_at: datetime | str) -> DataFrame:
+def as_versions(fitted: DataFrame, deployment: Column) -> DataFrame:
     """Refitted models in the layout of ``model_versions``, with ids drawn from name and time."""
-    deployment = instant(deployed_at)
     return fitted.select(
         F.shiftrightunsigned(F.xxhash64("model_name", deployment), 1).alias("version_id"),
         "model_name",
@@ -104,12 +102,18 @@ def cross_validate_penalty(
     )
 
 
+def clipped_loss() -> Column:
+    """The log loss of a row that has features, coefficients and a ``label``."""
+    p = F.least(F.greatest(sigmoid(log_odds()), F.lit(CLIP)), F.lit(1 - CLIP))
+    return -F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))
+
+
 def _held_out_losses(
     examples: DataFrame, log10_penalties: Sequence[int], training_rates: Sequence[float]
 ) -> DataFrame:
     folds = range(len(training_rates))
     fits = {
-        (exponent, fold): _start([f for f in folds if f != fold], 10.0**exponent, rate)
+        (exponent, fold): start_fit([f for f in folds if f != fold], 10.0**exponent, rate)
         for exponent in log10_penalties
         for fold, rate in enumerate(training_rates)
     }
@@ -120,13 +124,11 @@ def _held_out_losses(
         [(fold, fit.coefficients) for (_, fold), fit in fits.items()],
         log10_penalty=np.array([exponent for exponent, _ in fits], dtype=np.int32),
     )
-    p = F.least(F.greatest(sigmoid(log_odds()), F.lit(CLIP)), F.lit(1 - CLIP))
-    loss = -F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))
     # One model per penalty and fold, so the broadcast is as small as the arguments.
     return (
         examples.join(F.broadcast(models), "fold")
         .groupBy("log10_penalty")
-        .agg(F.count("*").alias("n"), F.avg(loss).alias("log_loss"))
+        .agg(F.count("*").alias("n"), F.avg(clipped_loss()).alias("log_loss"))
     )
 
 
@@ -137,7 +139,7 @@ def _examples(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     return materialize(examples, "examples")
 
 
-def _start(groups: Sequence, penalty: float, rate: float) -> Fit:
+def start_fit(groups: Sequence, penalty: float, rate: float) -> Fit:
     """A fit that starts from the best model without features."""
     coefficients = np.zeros(len(COEFFICIENTS))
     coefficients[0] = np.log(rate / (1 - rate))

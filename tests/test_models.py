@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,13 @@ import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import DAY
+from scoredesk.functions.clock import DAY, instant, utc_day
 from scoredesk.jobs import models
 from scoredesk.models import calibration, logistic
 from scoredesk.models.calibration import isotonic_rates
+from scoredesk.models.promotion import Promotions
 from scoredesk.models.serving import model_scorer
 from scoredesk.models.store import saved_model
 from scoredesk.models.training import TEXT_TOKENS, fit_classifier
@@ -254,6 +257,44 @@ def test_cross_validation_needs_both_labels_in_every_training_set(spark, tmp_pat
     assert_same_rows(result, [(exponent, 3, None, False) for exponent in range(-3, 1)])
 
 
+def test_nightly_promotion_matches_deciding_each_night_alone(spark, sample_dir, tmp_path):
+    nights = """
+        SELECT model_name, day, night, label, coalesce(length(foo), 0)::DOUBLE AS x1,
+            CASE WHEN isfinite(amount) THEN amount ELSE 0 END AS x2,
+            coalesce(tenure_days, 0)::DOUBLE AS x3
+        FROM unique_requests JOIN feedback USING (request_id)
+        JOIN (SELECT DISTINCT day AS night FROM unique_requests)
+            ON day <= night AND make_timestamp(epoch_us(labeled_at))::DATE <= night
+        QUALIFY row_number() OVER (
+            PARTITION BY request_id, night ORDER BY labeled_at DESC, feedback_id DESC) = 1"""
+    examples = shared(sample_dir, nights).to_pandas().query("label in (0, 1)")
+    expected, champions = [], {}
+    for (name, night), rows in examples.groupby(["model_name", "night"]):
+        x, y, test = rows[["x1", "x2", "x3"]].to_numpy(), rows.label.to_numpy(), rows.day == night
+        if test.any() and (~test).sum() >= 30 and 0 < y[~test].mean() < 1:
+            since, champion = champions.get(name, (None, None))
+            candidate = solve(x[~test], y[~test], 0.01)
+            own, rival = (
+                None if w is None else log_loss(predict(x, w).clip(1e-6, 1 - 1e-6), y)[test].mean()
+                for w in (candidate, champion)
+            )
+            if promoted := rival is None or own < rival:
+                champions[name] = (night, candidate)
+            expected.append((name, night, (~test).sum(), test.sum(), own, since, rival, promoted))
+
+    requests = read_table(spark, sample_dir, "requests")
+    early = requests.where(F.col("submitted_at") < instant("2025-03-07"))
+    promotions = Promotions(spark, str(tmp_path / "decisions"))
+    promotions.catch_up(early, read_table(spark, sample_dir, "feedback"))
+    for _ in range(2):
+        decided = models.nightly_model_promotion_job(spark, sample_dir, str(tmp_path))
+    for row, wanted in zip(sorted(records(decided)), expected, strict=True):
+        assert row == pytest.approx(wanted, abs=1e-5)
+    deployed = promotions.versions().select("model_name", utc_day("deployed_at"))
+    assert_same_rows(deployed, [(row[0], row[1] + timedelta(1)) for row in expected if row[-1]])
+    assert {row[-1] for row in expected} == {True, False}
+
+
 def isotonic_by_formula(points: pd.DataFrame) -> list[tuple]:
     """Each fitted rate is the largest, over starts, of the smallest mean up to any later end."""
     fitted = []

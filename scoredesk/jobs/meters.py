@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoredesk.functions.clock import SECOND
 from scoredesk.plans.workspace import new_folder, store
 from scoredesk.reports import meters
 from scoredesk.sources.tables import read_logs, stream_table
 from scoredesk.streaming.monitors import CounterStream, LatencyStream
+from scoredesk.streaming.notices import NoticeStream
+from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
 from scoredesk.streaming.state import REPLY_COLUMNS
 from scoredesk.streaming.totals import AlertStream, BacklogStream
 
@@ -108,3 +111,26 @@ def stream_timeout_alerts(
     requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
     job.run(requests, stream_table(spark, data_dir, "replies", REPLY_COLUMNS))
     return job.final_alerts()
+
+
+def alert_notices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portion_rows: int = PORTION_ROWS,
+    hold_seconds: int | None = None,
+) -> DataFrame:
+    """List the alerts raised and withdrawn by a check of the logs at every whole minute.
+
+    The rule is that of ``stream_timeout_alerts``, on the rows logged before each check. By default
+    the logs are complete. If they still grow, give the ``hold_seconds`` that their files can be out
+    of order; the checks in those last seconds, and the later ones, then wait for the next run.
+    """
+    job = NoticeStream(spark, output_dir or new_folder(spark, "notices"))
+    requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
+    replies = stream_table(spark, data_dir, "replies", job.REPLY_COLUMNS)
+    logs = requests.unionByName(replies, allowMissingColumns=True)
+    run_in_arrival_order(job, logs, portion_rows, (hold_seconds or 0) * SECOND)
+    if hold_seconds is None:
+        job.finish()
+    return job.notices()

@@ -8,6 +8,7 @@ Both come from the stream's state, so a batch's work follows its own size and no
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,6 +103,19 @@ class BacklogStream(RevisableTotals):
         )
 
 
+@dataclass(frozen=True)
+class AlertRule:
+    """A model's window alerts if it is busy and too many of its requests failed."""
+
+    window_us: int = 5 * MINUTE
+    min_requests: int = 10
+    failed_percent: int = 25
+
+    def fires(self, requests: Column, timeouts: Column, rejected: Column) -> Column:
+        too_many = (timeouts + rejected) * 100 >= requests * self.failed_percent
+        return (requests >= self.min_requests) & too_many
+
+
 class AlertStream(RevisableTotals):
     """Alerts on the windows in which too many of a model's requests time out or are refused.
 
@@ -121,16 +135,12 @@ class AlertStream(RevisableTotals):
         self,
         spark: SparkSession,
         folder: str,
-        window_us: int = 5 * MINUTE,
-        min_requests: int = 10,
-        failed_percent: int = 25,
+        rule: AlertRule = AlertRule(),
         patience_us: int = 10 * MINUTE,
         retention: str | None = None,
     ):
         super().__init__(spark, folder, retention)
-        self._window_us = window_us
-        self._min_requests = min_requests
-        self._failed_percent = failed_percent
+        self._rule = rule
         self._patience_us = patience_us
         self._clock = self._table("clock", "now_us bigint", self_compacting=True)
         self._notices = self._table(
@@ -147,7 +157,7 @@ class AlertStream(RevisableTotals):
         """The alerts that stand if the input ends here, so that every deadline has passed."""
         sums = [F.sum(name).alias(name) for name in self.MEASURES]
         windows = self._deltas.read().groupBy(*self._WINDOW).agg(*sums)
-        return self._as_alerts(windows.where(self._fires(*map(F.col, self.MEASURES))))
+        return self._as_alerts(windows.where(self._rule.fires(*map(F.col, self.MEASURES))))
 
     def notices(self) -> DataFrame:
         """Every notice given, by ``batch_id``; ``firing`` is false where an alert was withdrawn."""
@@ -162,7 +172,7 @@ class AlertStream(RevisableTotals):
         last_moment = F.timestamp_micros(F.unix_micros(lifecycle.deadline()) - 1)
         due_us = F.unix_micros(slot_start(last_moment, SECOND)) + SECOND
         return facts.where(F.col("admitted").isNotNull()).select(
-            F.unix_micros(slot_start("submitted_at", self._window_us)).alias("window_us"),
+            F.unix_micros(slot_start("submitted_at", self._rule.window_us)).alias("window_us"),
             "model_name",
             F.when(status == TIMEOUT, due_us).alias("due_us"),
             F.lit(1).alias("requests"),
@@ -183,8 +193,8 @@ class AlertStream(RevisableTotals):
         before, now = totals(F.col("batch_id") < batch_id, then_us), totals(F.lit(True), now_us)
         windows = self._affected(booked, then_us, now_us).groupBy(*self._WINDOW).agg(
             *[total.alias(name) for name, total in zip(self.MEASURES, now)],
-            self._fires(*now).alias("firing"),
-            (self._fires(*now) | self._fires(*before)).alias("newsworthy"),
+            self._rule.fires(*now).alias("firing"),
+            (self._rule.fires(*now) | self._rule.fires(*before)).alias("newsworthy"),
         )
         self._notices.write(windows.where("newsworthy"), batch_id)
 
@@ -206,10 +216,6 @@ class AlertStream(RevisableTotals):
         recent = history.where(F.col("window_us") >= F.lit(oldest_us))
         return recent.join(windows, self._WINDOW, "left_semi")
 
-    def _fires(self, requests: Column, timeouts: Column, rejected: Column) -> Column:
-        too_many = (timeouts + rejected) * 100 >= requests * self._failed_percent
-        return (requests >= self._min_requests) & too_many
-
     def _as_alerts(self, windows: DataFrame) -> DataFrame:
         start = F.timestamp_micros("window_us").alias("window_start")
         share = (F.col("timeouts") + F.col("rejected")) / F.col("requests")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoredesk.__main__ import available_jobs
 from scoredesk.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
-from scoredesk.jobs import outcomes, scoring
+from scoredesk.jobs import meters, outcomes, scoring
 from scoredesk.operators.envelope import stamp_requests
 from scoredesk.operators.matching import request_outcomes
 from scoredesk.operators.scoring import score_admitted
@@ -30,7 +30,7 @@ from scoredesk.streaming.receivers import FolderReceiver
 from scoredesk.streaming.runner import StreamConfig, batch_partitions, start_stream
 from scoredesk.streaming.scoring import RolloverStream, ScoringStream
 from scoredesk.streaming.serving import MeteredStream, start_serving
-from scoredesk.streaming.totals import AccuracyStream, AlertStream
+from scoredesk.streaming.totals import AccuracyStream, AlertRule, AlertStream
 from tests.compare import assert_same_rows, defined, records, shared
 from tests.made_up import START, reply, request, write_rows
 
@@ -126,6 +126,22 @@ def test_a_shuffled_backlog_in_bounded_batches(spark, odd_tables, odd_dir, inbox
     assert len(list(Path(inbox.output, "checkpoint", "commits").glob("[0-9]*"))) >= 3
 
 
+def test_notices_are_written_on_the_way_and_never_change(spark, odd_tables, odd_dir, inbox):
+    def deliver(early: bool) -> None:
+        for log in ("requests", "replies"):
+            rows = [row for row in odd_tables[log] if (row["logged_at"] < START + DAY) == early]
+            inbox.deliver(**{log: rows})
+
+    deliver(early=True)
+    so_far = records(meters.alert_notices(spark, inbox.path, inbox.output, 4_000, hold_seconds=0))
+    inbox.forget_last_commit()
+    deliver(early=False)
+    for _ in range(2):
+        notices = meters.alert_notices(spark, inbox.path, inbox.output, 4_000)
+    assert_same_rows(notices, defined(odd_dir, "alert_notices"))
+    assert so_far and set(so_far) < set(records(notices))
+
+
 def test_the_newest_rows_wait_for_files_that_are_out_of_order(spark, inbox, monkeypatch):
     def deliver(request_id: str, result: float, logged: int) -> None:
         inbox.deliver(replies=[reply(request_id, 5, result=result, logged_at=START + logged)])
@@ -355,7 +371,7 @@ def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, inbox, monkey
     requests, replies = (
         stream_table(spark, inbox.path, name, batch_bytes=1) for name in ("requests", "replies")
     )
-    job = AlertStream(spark, inbox.output, min_requests=1)
+    job = AlertStream(spark, inbox.output, AlertRule(min_requests=1))
     job.run(requests, replies, config=StreamConfig("long", parallelism=1))
     assert len(loads) >= 50 and job.alerts().count() == 49
     assert all(rows <= 2 and folders <= LOOSE_BATCHES + 3 for rows, folders in loads)

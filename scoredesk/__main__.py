@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,14 @@ from scoredesk.session import build_session
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every entry point, by name."""
+    return jobs_in(scoring, calls, outcomes, meters, latency, fleet, traffic, models)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
-        for module in (scoring, calls, outcomes, meters, latency, fleet, traffic, models)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -26,9 +32,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None
+) -> None:
     """Run the job that the arguments name, or list the jobs if they name none."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     parser = _parser()
     args = parser.parse_args(argv)
     if args.job is None:

@@ -100,7 +100,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The count is that of the ``tokenizers`` library with no tokens added, padded or cut. Only the
     submitting process reads ``tokenizer_file``. A null or empty text has 0 bytes and 0 tokens;
-    repeated rows are each counted, and other columns are ignored.
+    repeated rows are each counted, and other columns are ignored. A letter so new that only one
+    of ``regex`` and that library knows it may be cut differently.
     """
     table = docs.sparkSession.sparkContext.broadcast(MergeTable(tokenizer_file))
 

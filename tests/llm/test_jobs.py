@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
+from scoredesk.__main__ import jobs_in
 from scoredesk.llm import jobs
 from scoredesk.llm.sql import defined_jobs
 from tests.compare import assert_same_rows
 from tests.llm.corpus import defined, read
 
-JOBS = {
-    name: job
-    for name, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and not name.startswith("_")
-}
+JOBS = jobs_in(jobs)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])

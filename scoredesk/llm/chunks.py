@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from scoredesk.llm.rows import whole_text
 from scoredesk.plans.shipping import ship_package
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
+# Spark's default lets a batch of texts take 64 MB, once outside the heap and once in Python.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 * 2**20))
 
 ChunkFunction = Callable[[pa.Array, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
@@ -28,9 +30,13 @@ def map_chunks(
     """Call ``function(texts, other columns)`` on runs of rows and collect the batches it yields.
 
     ``texts`` holds whole texts as UTF-8 bytes, null as empty. A run ends with the text that takes
-    it past ``chunk_bytes``, so memory follows that size or the longest text.
+    it past ``chunk_bytes``, so memory follows that size or the longest text. A session that sets
+    no limit for Arrow batches is given one.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

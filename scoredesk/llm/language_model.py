@@ -151,8 +151,9 @@ def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
     def add_up(rows: pa.Table) -> pa.Table:
         keys = np.concatenate([_unpack_sorted(part) for part in rows["keys"].to_pylist()])
         counts = np.concatenate([_unpack(part) for part in rows["counts"].to_pylist()])
-        distinct, numbers = np.unique(keys, return_inverse=True)
-        totals = np.bincount(numbers, counts)
+        order = _stable_order(keys)
+        distinct, firsts = np.unique(keys[order], return_index=True)
+        totals = np.add.reduceat(counts[order], firsts)
         kept = totals >= min_count
         packed = {"keys": [_pack_sorted(distinct[kept])], "counts": [_pack(totals[kept])]}
         return pa.table({"bucket": rows["bucket"][:1], **packed})
@@ -206,22 +207,16 @@ def _score_block(
     keys, bounds, ends = _ngram_keys(block, order)
     parts = map(_unpack, matches.sort_by("bucket")["counts"].to_pylist())
     totals = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.float64)
-    numbers = np.unique(keys, return_inverse=True)[1]
     text, lengths = owners(bounds), np.diff(bounds)
+    found = _occurrence_counts(keys, totals, text[np.concatenate(ends)] if leave_out else None)
     context = (total_words - lengths[text] * leave_out).astype(np.float64)
-    penalty = math.log10(backoff)
 
     scores = -np.log10(context + 1)
-    for lasts, grams in zip(ends, np.split(numbers, bounds_of([len(e) for e in ends])[1:-1])):
+    for lasts, part in zip(ends, np.split(found, bounds_of([len(e) for e in ends])[1:-1])):
         counts = np.zeros(len(text))
-        counts[lasts] = totals[grams]
-        if leave_out:
-            _, pair, own = np.unique(
-                grams * len(lengths) + text[lasts], return_inverse=True, return_counts=True
-            )
-            counts[lasts] -= own[pair]
-        scores[lasts] += penalty
-        seen = (counts > 0) & (context > 0)
+        counts[lasts] = part
+        scores[lasts] += math.log10(backoff)
+        seen = np.flatnonzero((counts > 0) & (context > 0))
         scores[seen] = np.log10(counts[seen] / context[seen])
         context = np.roll(counts, 1)
     doc_ids = blocks["doc_ids"].combine_chunks().flatten()
@@ -229,6 +224,31 @@ def _score_block(
     return pa.table({"doc_id": doc_ids, "n_words": lengths, "log_score": sums})
 
 
+def _occurrence_counts(
+    keys: np.ndarray, totals: np.ndarray, texts: np.ndarray | None
+) -> np.ndarray:
+    """Each key's total, given those of the sorted distinct keys; less that of its own text."""
+    order = _stable_order(keys)
+    opens = np.diff(keys[order], prepend=np.uint64(2**KEY_BITS)) != 0
+    counts = totals[np.cumsum(opens) - 1]
+    if texts is not None:
+        firsts = np.flatnonzero(opens | (np.diff(texts[order], prepend=-1) != 0))
+        own = np.diff(firsts, append=len(keys))
+        counts -= np.repeat(own, own)
+    in_place = np.empty_like(counts)
+    in_place[order] = counts
+    return in_place
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort``, several times faster: a plain sort of leading bits and index does nearly all."""
+    index_bits = len(keys).bit_length()
+    leading = keys << (64 - KEY_BITS) >> index_bits << index_bits
+    tagged = np.sort(leading | np.arange(len(keys), dtype=np.uint64))
+    nearly = (tagged & (2**index_bits - 1)).view(np.int64)
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
 def _ngram_keys(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The keys of a block's n-grams, shortest first; its texts' bounds; where each order's end."""
     bounds = bounds_of(_unpack(block["lengths"]).astype(np.int64))

@@ -17,12 +17,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.llm.chunks import bounds_of, lists, map_texts, owners, positions, segment_sums
 from scoredesk.llm.crf import Chain, Features, fit_chain
-from scoredesk.llm.rows import row_key
+from scoredesk.llm.rows import draw, row_key
 from scoredesk.llm.words import ALPHANUMERIC, run_hashes, scramble, split_words
 from scoredesk.plans.joins import lookup_join
 from scoredesk.plans.workspace import materialize
@@ -108,23 +108,20 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
 
 def _sample_passages(labelled: DataFrame, limit: int) -> pa.Table:
     """``lang`` and ``text`` of the training passages, in an order that mixes the languages."""
-
-    def first_by(lot: Column, rows: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(lot))
-        return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
-
     has_letter = F.col("text").rlike(r"\p{L}")
     rows = labelled.where(F.col("lang").isNotNull() & has_letter).select(row_key(), "lang", "text")
-    chosen = first_by(F.xxhash64("row_key"), rows.select("row_key", "lang"))
-    chosen = materialize(chosen.distinct(), "language-sample")
-    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
+    keys = materialize(rows.drop("text"), "language-keys")
+    if keys.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    chosen = materialize(draw(keys, ["lang"], limit), "language-sample")
     passage = rf"(?:[^\p{{L}}]*+\p{{L}}\S*+){{1,{PASSAGE_WORDS}}}+"
     cut = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(rf"\G{passage}"), 0)
     passages = lookup_join(rows, chosen, ["row_key", "lang"]).select(
         "lang", F.explode(cut).alias("text")
     )
-    drawn = first_by(F.xxhash64("text"), passages).withColumn("lot", F.hash("text", "lang"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    drawn = passages.withColumn("place", place).where(F.col("place") <= limit)
+    drawn = drawn.withColumn("lot", F.hash("text", "lang"))
     return drawn.toArrow().sort_by([(name, "ascending") for name in ("lot", "lang", "text")])
 
 

@@ -1,8 +1,10 @@
-"""Telling rows apart, and applying verdicts to the rows they were made for."""
+"""Telling rows apart, drawing some to learn from, and applying verdicts to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.plans.joins import free_name, lookup_join
@@ -25,6 +27,22 @@ def seniority(*preferences: Column) -> Column:
     return F.struct(*ranks, F.col("row_key.doc_id").isNull().alias("no_id"), "row_key")
 
 
+def draw(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """The ``limit`` distinct rows of each group whose ``row_key`` hashes lowest.
+
+    ``rows`` is read twice, so it should be stored. A group's size tells which hashes can make the
+    cut, so only about twice ``limit`` of its rows meet in a task, however large it is.
+    """
+    lot, group = F.xxhash64("row_key"), F.struct(F.lit(0).alias("_all"), *by).alias("_group")
+    grouped = rows.select("*", group)
+    sizes = grouped.groupBy("_group").agg(F.approx_count_distinct(lot, 0.02).alias("_size"))
+    in_reach = (lot / 2.0**64 + 0.5) * F.col("_size") <= 2 * limit + 100
+    finalists = lookup_join(grouped, materialize(sizes, "sizes"), ["_group"]).where(in_reach)
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(lot, *rows.columns))
+    ranked = finalists.distinct().withColumn("_place", place)
+    return ranked.where(F.col("_place") <= limit).select(rows.columns)
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose verdict (``row_key``, ``kept``) lets them stay.
 

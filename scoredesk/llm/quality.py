@@ -22,13 +22,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from scoredesk.llm.linear import SparseLogistic, fit_logistic, sigmoid
 from scoredesk.llm.quality_views import VIEWS, document_views
-from scoredesk.llm.rows import keep_rows
+from scoredesk.llm.rows import draw, keep_rows
 from scoredesk.plans.joins import splittable_join
 from scoredesk.plans.workspace import materialize
 
 # What is learned, each with 1 for a document to keep: good writing, and the absence of abuse.
 TRAITS = ("quality", "civility")
 _COMBINED = "combined"
+_HEATS = 256
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,7 @@ def _labelled_sample(views: DataFrame, labels: DataFrame, limit: int) -> DataFra
     # Copies of a text fall on one side, so that the calibration rows are truly unseen.
     set_aside = F.pmod("row_key.text_hash", F.lit(4)) == 0
     lessons = (F.col(trait).alias(f"{trait}_{view}") for trait in TRAITS for view in VIEWS)
-    drawn = sample.orderBy(F.xxhash64("row_key"), "row_key").limit(limit)
+    drawn = draw(materialize(sample, "labelled"), [], limit)
     role = F.when(set_aside, "calibration").otherwise("label").alias("role")
     return materialize(drawn.select("row_key", role, *lessons), "seeds")
 
@@ -138,15 +139,16 @@ def _confident_examples(scores: DataFrame, settings: CoTraining) -> DataFrame:
         )
         for name, probability in lessons.items()
     )
-    surest_first = Window.partitionBy("lesson", "label").orderBy(
-        F.round("confidence", 9).desc(), F.xxhash64("row_key")
-    )
     chosen = (
         scores.select("row_key", F.inline(F.array(*offered)))
         .where(F.col("confidence") >= settings.confidence)
-        .withColumn("place", F.row_number().over(surest_first))
-        .where(F.col("place") <= settings.per_round)
+        .withColumn("heat", F.spark_partition_id() % _HEATS)
     )
+    # Each task sends only its leaders, and those meet in heats before the final.
+    surest_first = (F.round("confidence", 9).desc(), F.xxhash64("row_key"))
+    for contest in (["lesson", "label", "heat"], ["lesson", "label"]):
+        place = F.row_number().over(Window.partitionBy(*contest).orderBy(*surest_first))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= settings.per_round)
     lesson, label = F.col("lesson"), F.col("label")
     labels = (F.min(F.when(lesson == name, label)).alias(name) for name in lessons)
     offers = chosen.groupBy("row_key").agg(F.lit("pseudo-label").alias("role"), *labels)

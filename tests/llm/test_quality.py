@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoredesk.llm.quality import CoTraining, classify, co_train, drop_rejected
 from scoredesk.llm.quality_views import document_views
+from scoredesk.llm.rows import draw
 from scoredesk.llm.tables import read_corpus_table
 from scoredesk.plans.workspace import materialize
 from tests.compare import assert_same_rows
@@ -14,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
 
 
 def test_held_out_documents_are_judged_well(spark, sample_dir):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
+    larger = str(Path(sample_dir).with_name("sf0.1"))
     docs, labels = (read_corpus_table(spark, larger, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
     scores = classify(docs, labels.where(~held_out)).drop("row_key").toPandas()
@@ -56,6 +58,15 @@ def test_the_fit_is_bounded_and_repeatable(spark, sample_dir):
     assert first["quality"].blend == pytest.approx(second["quality"].blend)
 
 
+def test_a_draw_takes_the_lowest_hashes_of_each_group(spark):
+    group = F.when(F.col("id") % 100 > 0, "large").alias("group")
+    rows = spark.range(3_000).select(F.struct("id").alias("row_key"), group)
+    lots = rows.withColumn("lot", F.xxhash64("row_key")).toPandas().sort_values("lot")
+    expected = lots.groupby("group", dropna=False).head(40)
+    drawn = draw(rows.union(rows), ["group"], 40).select("row_key.id")
+    assert_same_rows(drawn, [(key["id"],) for key in expected.row_key])
+
+
 @pytest.mark.parametrize("labels", [[], [(3, None, None), (None, 0, 1)], [(3, 1, 0), (3, 1, 0)]])
 def test_without_bad_examples_only_wordless_texts_go(spark, labels):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]

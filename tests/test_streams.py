@@ -21,7 +21,7 @@ from scoredesk.operators.envelope import stamp_requests
 from scoredesk.operators.matching import request_outcomes
 from scoredesk.operators.scoring import score_admitted
 from scoredesk.reports.meters import latency_timers
-from scoredesk.sources.outputs import LOOSE_BATCHES
+from scoredesk.sources import outputs
 from scoredesk.sources.tables import read_table, stream_requests, stream_table, table_path
 from scoredesk.streaming.delivery import read_received, start_delivery
 from scoredesk.streaming.matching import FirstReplyStream, OutcomeStream
@@ -366,15 +366,16 @@ def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, inbox, monkey
         return rows
 
     monkeypatch.setattr(AlertStream, "_affected", watch)
-    for batch in range(50):
+    monkeypatch.setattr(outputs, "LOOSE_BATCHES", 3)
+    for batch in range(11):
         inbox.deliver(requests=[request(f"r{batch}", batch * HOUR, timeout_ms=100)])
     requests, replies = (
         stream_table(spark, inbox.path, name, batch_bytes=1) for name in ("requests", "replies")
     )
     job = AlertStream(spark, inbox.output, AlertRule(min_requests=1))
     job.run(requests, replies, config=StreamConfig("long", parallelism=1))
-    assert len(loads) >= 50 and job.alerts().count() == 49
-    assert all(rows <= 2 and folders <= LOOSE_BATCHES + 3 for rows, folders in loads)
+    assert len(loads) >= 11 and job.alerts().count() == 10
+    assert all(rows <= 2 and folders <= 3 + 2 for rows, folders in loads)
 
 
 def test_state_partitions_on_a_cluster_do_not_follow_its_first_cores():

@@ -49,6 +49,9 @@ class FirstReplyStream(StreamJob):
         """The replies kept so far."""
         return self._replies.rows()
 
+    def _event_time(self, stream: DataFrame) -> str:
+        return "logged_at"
+
     def _changes(self, replies: DataFrame) -> DataFrame:
         first = F.min(F.struct("logged_at", "replied_at", "result")).alias("first")
         rows = in_generations(replies, F.col("logged_at"), F.lit([0, 1]), self.retention)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from scoredesk.operators.scoring import reader_count
 from scoredesk.plans.workspace import is_local
 from scoredesk.sources.outputs import BatchTable, last_versions
+from scoredesk.streaming.overdue import OverdueRows
 
 # State is kept per request id, far more than a heap holds. The session's own settings win.
 _STATE_DEFAULTS = {
@@ -77,16 +78,17 @@ class StreamJob(ABC):
 
     Args:
         retention: How long after its event time a row may still arrive, such as ``"7 days"``.
-            Older state is dropped, and so may rows be that come later than that; the progress
-            reports count those as ``numRowsDroppedByWatermark``. With None, the default, nothing
-            is ever dropped. A folder must keep the retention that it began with.
+            Older state is dropped, and rows that come later than that are set aside in
+            :meth:`overdue`. With None, the default, every row counts however late it is. A folder
+            must keep the retention that it began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.retention = retention
-        self._tables: list[BatchTable] = []
+        self._overdue = OverdueRows(spark, self.folder, retention)
+        self._tables = [self._overdue.table]
 
     def start(self, *streams: DataFrame, config: StreamConfig | None = None) -> StreamingQuery:
         """Start following the input streams in the background."""
@@ -94,9 +96,13 @@ class StreamJob(ABC):
         def apply(batch: DataFrame, batch_id: int) -> None:
             # Spark can hand over a batch whose recorded sort order names a column it doesn't have,
             # and then fails to cache it. Any real projection on top clears that order.
-            self._apply(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            batch = batch.withColumn("batch_id", F.lit(batch_id))
+            with self._overdue.detached(batch, batch_id) as changes:
+                self._apply(changes, batch_id)
 
-        writer = self._changes(*streams).writeStream.outputMode("update").foreachBatch(apply)
+        inputs = [(stream, self._event_time(stream)) for stream in streams]
+        batches = self._overdue.attach(self._changes(*streams), inputs)
+        writer = batches.writeStream.outputMode("update").foreachBatch(apply)
         config = config or StreamConfig(f"{type(self).__name__} {self.folder}")
         return start_stream(self.spark, writer, f"{self.folder}/checkpoint", config)
 
@@ -105,6 +111,14 @@ class StreamJob(ABC):
         self.start(*streams, config=config).awaitTermination()
         return self
 
+    def overdue(self) -> DataFrame:
+        """The input rows that came too late for the retention: ``event_time``, ``row`` as JSON.
+
+        They include every row that was dropped. A watermark lags a little, so some of them may
+        have counted all the same; settle them by id, as the batch jobs do.
+        """
+        return self._overdue.table.rows()
+
     def compact(self) -> None:
         """Merge the batches of the job's tables to keep reading cheap, also while it runs."""
         for table in self._tables:
@@ -124,6 +138,10 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def _event_time(self, stream: DataFrame) -> str:
+        """The column of an input stream by which the retention is measured."""
+        return "replied_at" if "replied_at" in stream.columns else "submitted_at"
+
     @abstractmethod
     def _changes(self, *streams: DataFrame) -> DataFrame:
         """The streaming aggregation whose updated rows make up each batch."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scoredesk.__main__ import available_jobs
 from scoredesk.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND
-from scoredesk.jobs import meters, outcomes, scoring
+from scoredesk.jobs import calls, meters, outcomes, scoring, traffic
 from scoredesk.operators.envelope import stamp_requests
 from scoredesk.operators.matching import request_outcomes
 from scoredesk.operators.scoring import score_admitted
@@ -251,6 +251,41 @@ def test_a_retention_forgets_old_requests(spark, inbox):
         job.run(inbox.streams(spark)[0])
     assert_same_rows(job.replies().select("request_id"), [("old",), ("new",)])
     assert spark.read.format("statestore").load(f"{inbox.output}/checkpoint").count() == 1
+    assert overdue_ids(job) == ["stale"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        calls.stream_admission_cap,
+        meters.stream_latency_timers,
+        meters.stream_backlog_gauges,
+        meters.stream_timeout_alerts,
+        scoring.length_scoring_stream_job,
+        traffic.stream_caller_bursts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_an_ample_retention_changes_no_result(spark, odd_dir, job):
+    assert_same_rows(job(spark, odd_dir, retention="30 days"), defined(odd_dir, job.__name__))
+
+
+def overdue_ids(job) -> list[str]:
+    return sorted(json.loads(found.row)["request_id"] for found in job.overdue().collect())
+
+
+def test_rows_too_late_for_the_retention_are_set_aside_from_both_logs(spark, inbox):
+    job = OutcomeStream(spark, inbox.output, retention="1 day")
+    inbox.deliver(requests=[request("new", 9 * DAY)], replies=[reply("new", 9 * DAY + 5)])
+    assert job.run(*inbox.streams(spark)).overdue().isEmpty()
+    inbox.deliver(
+        requests=[request("recent", 8 * DAY + 6), request("stale")], replies=[reply("stray", 7)] * 2
+    )
+    job.run(*inbox.streams(spark))
+    assert_same_rows(job.outcomes().select("request_id"), [("new",), ("recent",)])
+    assert overdue_ids(job) == ["stale", "stray", "stray"]
+    restored = F.from_json("row", "replied_at timestamp")["replied_at"]
+    assert job.overdue().where(restored == F.col("event_time")).count() == 2
 
 
 def test_a_new_model_version_needs_no_restart(spark, inbox):

@@ -1,4 +1,4 @@
-"""Picking the leading rows of groups of any size."""
+"""Ranking tables, and picking the leading rows of groups, of any size."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoredesk.plans.joins import salt
+from scoredesk.plans.joins import free_name, lookup_join, salt
+from scoredesk.plans.workspace import materialize
 
 # The largest limit that Spark applies on the map side by default.
 _MAP_SIDE_LIMIT = 1_000
@@ -26,6 +27,23 @@ def top_rows(
     return df.withColumn("place", place).where(F.col("place") <= limit)
 
 
+def with_global_rank(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank``: 1, 2, 3 and so on in ``order``. ``df`` is sampled first, so store it.
+
+    Ranges of the order are sorted and numbered in parallel. Only one row per range meets the
+    others, to learn how many rows come before it.
+    """
+    part, number, shift = (free_name(name, df) for name in ("_range", "_number", "_shift"))
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stamps = {part: F.spark_partition_id(), number: F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(stamps), "ranges")
+    sizes = numbered.groupBy(part).agg(F.count("*").alias("rows"), F.max(number).alias("last"))
+    last_rank = F.sum("rows").over(Window.partitionBy(F.col(part) < 0).orderBy(part))
+    shifts = materialize(sizes.select(part, (last_rank - F.col("last")).alias(shift)), "shifts")
+    ranked = lookup_join(numbered, shifts, [part]).withColumn("rank", F.col(number) + F.col(shift))
+    return ranked.drop(part, number, shift)
+
+
 def flag_first(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_first``, true on exactly one lowest row of each group. For small groups."""
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

@@ -12,9 +12,12 @@ from scoredesk.llm import (
     exact_dedup,
     language_id,
     language_model,
+    line_dedup,
     mixing,
     pseudonyms,
     quality,
+    resampling,
+    search,
     simhash,
     token_counts,
     warc,
@@ -117,6 +120,25 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(docs, carry=["text_sha256"]).drop("row_key")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Find the ``k`` documents that match each benchmark item best, by BM25."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return search.search(_documents(spark, data_dir), benchmark, k)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str, percent: int = 25) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw ``percent`` of them by it."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return resampling.resample(_documents(spark, data_dir), benchmark, percent).drop("n_words")
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the lines that an earlier one has, and digest what is left."""
+    cleaned = line_dedup.drop_shared_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    digest = F.sha2(whole_text(), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

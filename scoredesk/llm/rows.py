@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoredesk.plans.joins import free_name, lookup_join
+from scoredesk.plans.joins import can_broadcast, free_name, lookup_join, splittable_join
 from scoredesk.plans.workspace import materialize
 
+# A Bloom filter has a 64-bit word for every four keys, up to this many, which bounds its broadcast.
+FILTER_WORDS = 2**22
+_BITS_PER_KEY = 4
+
 
 def row_key() -> Column:
     """A row's identity. It is never null, so it joins even where ``doc_id`` is."""
@@ -43,6 +48,30 @@ def draw(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     return ranked.where(F.col("_place") <= limit).select(rows.columns)
 
 
+def join_few(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A left, semi or anti join of wide rows to a stored table that names a minority of them.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent in its place. The
+    rows that this rules out never move, and only the suspects are shuffled and joined. So the
+    filter never decides a result; a full one merely spares fewer rows.
+    """
+    if can_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    word, bits = (free_name(name, rows, table) for name in ("_word", "_bits"))
+    place = F.pmod(F.xxhash64(key), F.lit(min(table.count() // 4 + 1, FILTER_WORDS)))
+    one = F.lit(1).cast("long")
+    shifts = (F.hash(key, F.lit(number)) for number in range(_BITS_PER_KEY))
+    flags = (F.call_function("shiftleft", one, shift) for shift in shifts)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), flags)
+    words = table.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(word, place).join(F.broadcast(words), word, "left")
+    suspect = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    joined = splittable_join(probed.where(suspect).drop(word, bits), table, [key], how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(probed.where(~suspect).drop(word, bits), allowMissingColumns=True)
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose verdict (``row_key``, ``kept``) lets them stay.
 

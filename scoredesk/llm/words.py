@@ -41,11 +41,14 @@ class Words:
         cuts = map(slice, self.starts[firsts].tolist(), (self.starts[ends] - 1).tolist())
         return map(self.data.__getitem__, cuts)
 
+    def array(self) -> pa.Array:
+        """All the words, each with its space."""
+        buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
+
     def encode(self) -> tuple[list[bytes], np.ndarray]:
         """The distinct words, each with its space, and every word's index among them."""
-        buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
-        encoded = words.dictionary_encode()
+        encoded = self.array().dictionary_encode()
         return encoded.dictionary.to_numpy(False).tolist(), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:

@@ -95,3 +95,9 @@ def prose(rng: random.Random, n_words: int, syllables: str = "ka lo mi ne su ta
     """Words of one to four syllables."""
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n_words))
+
+
+def huge_text() -> str:
+    """20 MB in 200,000 lines, a thousand of them distinct."""
+    rng = random.Random(0)
+    return "".join(f"{prose(rng, 30)[:99]:99}\n" for _ in range(1_000)) * 200

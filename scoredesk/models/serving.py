@@ -1,40 +1,122 @@
-"""Turning a fitted or saved Spark ML pipeline into a scorer."""
+"""Turning a fitted or saved Spark ML model into a scorer."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.errors import AnalysisException, IllegalArgumentException
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from scoredesk.operators.scoring import Scorer
+from scoredesk.plans.joins import free_name
+from scoredesk.plans.workspace import new_folder
+
+PREDICTION = "prediction"
+CONFIDENCE = "confidence"
+
 
+def model_scorer(model: Transformer | str, output: str | int | None = None) -> Scorer:
+    """A scorer for tables and streams, from any fitted model or the path of a saved one.
 
-def model_scorer(model: PipelineModel | str) -> Scorer:
-    """A scorer for tables and streams, from any pipeline model or the path of a saved one.
+    ``output`` chooses the score:
 
-    The score is the probability of label 1 for a classifier and the prediction otherwise. Input
-    that lacks a column the model reads is refused when the plan is built, before anything runs.
+    * ``"prediction"``: the predicted number or class. If the pipeline turns class indices back
+      into labels, and those are numbers, it is the label.
+    * ``"confidence"``: the probability of the likeliest class.
+    * A whole number: the probability of the class with that index.
+    * Any other text: the numeric column of that name.
+    * None: the probability of class 1 if there are two classes, and otherwise the prediction.
+
+    Input that lacks a column the model reads, and an output that the model doesn't give, are
+    refused when the plan is built, before anything runs. The input's own columns are left as they
+    are, also where the model has working columns of the same name.
     """
-    if isinstance(model, str):
-        model = PipelineModel.load(model)
+    stages = _servable_stages(model)
+    pipeline = PipelineModel(stages)
 
     def score(df: DataFrame) -> DataFrame:
+        df = df.drop("score")
+        original = free_name("_input", df)
+        clashing = _written_columns(stages)
         try:
-            scored = model.transform(df)
+            scored = pipeline.transform(df.withColumn(original, F.struct("*")).drop(*clashing))
         except (AnalysisException, IllegalArgumentException) as error:
             raise ValueError(f"the model can't score rows with the columns {df.columns}") from error
-        return scored.select(*df.columns, _output(model, scored).alias("score"))
+        return scored.select(f"{original}.*", _output(stages, scored, output).alias("score"))
 
     return score
 
 
-def _output(model: PipelineModel, scored: DataFrame) -> Column:
-    """The output of the last stage that predicts, under whatever name that stage gives it."""
-    for stage in reversed(model.stages):
-        if stage.hasParam("probabilityCol"):
-            return vector_to_array(scored[stage.getOrDefault("probabilityCol")])[1]
-        if stage.hasParam("predictionCol"):
-            return scored[stage.getOrDefault("predictionCol")]
-    return F.col("prediction")
+def _servable_stages(model: Transformer | str) -> list[Transformer]:
+    """The model's stages in order, none of them with a training summary.
+
+    A freshly fitted model holds its training rows, and through them the session. That would travel
+    with every task, and fails to once the session has observed a metric. Saving leaves it behind.
+    """
+    spark = SparkSession.active()
+    if isinstance(model, str):
+        return list(_flattened(DefaultParamsReader.loadParamsInstance(model, spark)))
+    stages = list(_flattened(model))
+    for number, stage in enumerate(stages):
+        if any(getattr(part, "hasSummary", False) for part in getattr(stage, "models", [stage])):
+            stage.save(path := new_folder(spark, "served-stage"))
+            stages[number] = stage.load(path)
+    return stages
+
+
+def _flattened(model: Transformer) -> Iterator[Transformer]:
+    if isinstance(model, PipelineModel):
+        for stage in model.stages:
+            yield from _flattened(stage)
+    elif isinstance(model, (CrossValidatorModel, TrainValidationSplitModel)):
+        yield from _flattened(model.bestModel)
+    else:
+        yield model
+
+
+def _column_name(stage: Transformer, parameter: str) -> str:
+    """The column that a stage's parameter names; empty if there is none."""
+    has_value = stage.hasParam(parameter) and stage.isDefined(parameter)
+    return stage.getOrDefault(parameter) if has_value else ""
+
+
+def _written_columns(stages: Sequence[Transformer]) -> set[str]:
+    parameters = ("outputCol", "predictionCol", "probabilityCol", "rawPredictionCol")
+    return {_column_name(stage, parameter) for stage in stages for parameter in parameters} - {""}
+
+
+def _output(stages: Sequence[Transformer], scored: DataFrame, output: str | int | None) -> Column:
+    """An output of the last stage that predicts, under whatever name that stage gives it."""
+    predictor = next((s for s in reversed(stages) if _column_name(s, "predictionCol")), None)
+    probabilities = _column_name(predictor, "probabilityCol") if predictor else ""
+    classes = getattr(predictor, "numClasses", 0) if probabilities else 0
+    if output is None:
+        output = 1 if classes == 2 else PREDICTION
+    if output == CONFIDENCE or isinstance(output, int):
+        if not classes or (output != CONFIDENCE and output not in range(classes)):
+            raise ValueError(f"the model has probabilities of {classes} classes, so no {output!r}")
+        values = vector_to_array(scored[probabilities])
+        return F.array_max(values) if output == CONFIDENCE else values[output]
+    if output == PREDICTION and predictor:
+        return _predicted_label(stages, scored, _column_name(predictor, "predictionCol"))
+    numeric = [f.name for f in scored.schema if isinstance(f.dataType, (NumericType, BooleanType))]
+    if output not in numeric:
+        raise ValueError(f"the model has no numeric output {output!r}, only {numeric}")
+    return scored[output]
+
+
+def _predicted_label(stages: Sequence[Transformer], scored: DataFrame, prediction: str) -> Column:
+    for stage in stages:
+        if isinstance(stage, IndexToString) and stage.getInputCol() == prediction:
+            labels = F.lit(stage.getLabels() if stage.isDefined("labels") else [""])
+            all_numbers = F.forall(labels, lambda label: label.try_cast("double").isNotNull())
+            label = scored[stage.getOutputCol()].try_cast("double")
+            return F.when(all_numbers, label).otherwise(scored[prediction])
+    return scored[prediction]

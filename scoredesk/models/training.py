@@ -66,6 +66,17 @@ def fit_classifier(
     return _fit_on_tokens(examples, tokens, learner, buckets, fallback="0.5D")
 
 
+def fit_multiclass(examples: DataFrame, tokens: Sequence[str], buckets: int) -> PipelineModel:
+    """Fit a softmax model of the classes 0, 1, 2... in ``label``. Without examples it predicts 0."""
+
+    def learner(rows: int) -> Estimator:
+        return LogisticRegression(
+            family="multinomial", regParam=1 / rows, standardization=False, maxIter=20, tol=1e-3
+        )
+
+    return _fit_on_tokens(examples, tokens, learner, buckets, fallback="0D")
+
+
 def fit_regressor(
     examples: DataFrame, tokens: Sequence[str], target: str, buckets: int = HASH_BUCKETS
 ) -> PipelineModel:

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from scoredesk.functions.clock import DAY, slot_number
+from scoredesk.functions.clock import DAY, epoch_us, slot_number
 from scoredesk.functions.numeric import finite_or_zero
 from scoredesk.models.labels import latest_verdict
 from scoredesk.models.logistic import COEFFICIENTS, FEATURES, coefficient_table, fit_all
 from scoredesk.models.refit import as_versions, clipped_loss, start_fit
 from scoredesk.operators.matching import distinct_requests
 from scoredesk.operators.versions import model_inputs
+from scoredesk.plans.joins import lookup_join
 from scoredesk.plans.workspace import materialize
 from scoredesk.sources.outputs import BatchTable
 
 PENALTY = 0.01
 MIN_TRAINING_ROWS = 30
+# The nights that share their scans. It bounds how often an example is repeated and graded.
+NIGHTS_PER_PASS = 7
+# Requests reach the log up to two days late, so the newest day and the two before it may yet grow.
+OPEN_NIGHTS = 3
 
 _DECISION = f"""
     model_name string, night int, n_train bigint, n_test bigint, candidate_loss double,
-    champion_night int, champion_loss double, promoted boolean,
+    champion_night int, champion_loss double, promoted boolean, final boolean,
     {", ".join(f"{name} double" for name in COEFFICIENTS)}"""
 
 
@@ -31,8 +40,8 @@ class Promotions:
     """Every night's decision with its candidate. The promoted ones are the versions to serve.
 
     A night is a UTC day, numbered from the epoch. Its candidate learns from earlier requests and
-    is tested on that day's, with the labels as they stood at its end. All nights that are due are
-    fitted together, and stored in one step.
+    is tested on that day's, with the labels as they stood at its end. Nights are decided a few at
+    a time, and only the champions are carried from one pass to the next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -53,10 +62,36 @@ class Promotions:
         day_end = F.timestamp_micros((F.col("night").cast("long") + 1) * DAY)
         return as_versions(self._table.rows().where("promoted"), day_end)
 
-    def catch_up(self, requests: DataFrame, feedback: DataFrame) -> None:
-        """Decide the nights after the last decided one."""
-        decided = max(self._table.batch_ids(), default=-1)
-        examples = _nightly_examples(requests, feedback, decided)
+    def catch_up(
+        self, requests: DataFrame, feedback: DataFrame, complete_until: datetime | str | None = None
+    ) -> None:
+        """Decide the nights that are not final yet.
+
+        Given the time up to which the logs are complete, it decides the days that have ended by
+        then, for good. Otherwise it decides all days, but the newest ``OPEN_NIGHTS`` only until the
+        next run decides them again on what has come since.
+        """
+        done = self._table.read().where("final").agg(F.max("night"), F.max("batch_id")).first()
+        decided, batch_id = (-1 if value is None else value for value in done)
+        spans = materialize(_label_spans(requests, feedback), "label-spans")
+        days = spans.where(F.col("day") > decided).select("day").distinct()
+        nights = sorted(day for (day,) in days.collect())
+        if complete_until is None:
+            open_from = max(nights, default=0) - OPEN_NIGHTS + 1
+        else:
+            open_from = epoch_us(complete_until) // DAY
+        passes = list(batched((night for night in nights if night < open_from), NIGHTS_PER_PASS))
+        if complete_until is None and nights:
+            passes.append([night for night in nights if night >= open_from])
+        # The first of these batches takes the place of the last run's open nights.
+        for number, run in enumerate(passes, start=batch_id + 1):
+            rows = [row | {"final": run[0] < open_from} for row in self._decide(spans, run, number)]
+            table = pa.Table.from_pylist(rows, to_arrow_schema(self._table.schema))
+            self._table.write(requests.sparkSession.createDataFrame(table), number)
+
+    def _decide(self, spans: DataFrame, nights: Sequence[int], batch_id: int) -> list[dict]:
+        """The decisions of some nights, against the champions of the batches before."""
+        examples = _nightly_examples(spans, nights)
         testing, label = F.col("day") == F.col("night"), F.col("label")
         contests = (
             examples.groupBy("model_name", "night", "contest")
@@ -70,55 +105,56 @@ class Promotions:
             .collect()
         )
         if not contests:
-            return
+            return []
         fits = [start_fit([contest.contest], PENALTY, contest.rate) for contest in contests]
         fit_all(examples.where(~testing), "contest", fits)
         reigning = F.max(F.struct("night", F.array(*COEFFICIENTS).alias("weights")))
-        stored = self._table.rows().where("promoted").groupBy("model_name").agg(reigning).collect()
+        promoted = self._table.read(before=batch_id).where("promoted")
+        stored = promoted.groupBy("model_name").agg(reigning).collect()
         entrants = {(name, last.night): np.array(last.weights) for name, last in stored}
         entrants |= {(c.model_name, c.night): fit.coefficients for c, fit in zip(contests, fits)}
         losses = _test_losses(examples.where(testing), entrants)
         champions = {name: last.night for name, last in stored}
-        rows = [
-            _decide(contest, champions, losses) | dict(zip(COEFFICIENTS, fit.coefficients))
+        return [
+            _contest(contest, champions, losses) | dict(zip(COEFFICIENTS, fit.coefficients))
             for contest, fit in zip(contests, fits)
         ]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(self._table.schema))
-        self._table.write(requests.sparkSession.createDataFrame(table), contests[-1].night)
 
 
-def _nightly_examples(requests: DataFrame, feedback: DataFrame, after: int) -> DataFrame:
-    """Each request once per night, after ``after``, at whose end it is submitted and labelled."""
+def _label_spans(requests: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Each request once per label that it has had, from the night ``since`` to before ``until``."""
     daily = feedback.groupBy("request_id", slot_number("labeled_at", DAY).alias("since")).agg(
         latest_verdict("label")["label"].alias("label")
     )
     corrected = F.lead("since").over(Window.partitionBy("request_id").orderBy("since"))
     labels = daily.withColumn("until", corrected).where(F.col("label").isin(0, 1))
     spans = distinct_requests(model_inputs(requests)).join(labels, "request_id")
-    spans = spans.select(
+    return spans.select(
         *("model_name", "label", "since", "until"),
         slot_number("submitted_at", DAY).alias("day"),
         *(finite_or_zero(F.col(name)).alias(name) for name in FEATURES),
     )
-    spans = materialize(spans, "label-spans")
-    first = F.greatest("day", "since", F.lit(after + 1))
-    last = F.least(F.col("until") - 1, F.lit(spans.agg(F.max("day")).first()[0]))
-    nights = spans.withColumn("night", F.explode(F.when(first <= last, F.sequence(first, last))))
-    return nights.withColumn("contest", F.concat_ws(" ", "night", "model_name"))
+
+
+def _nightly_examples(spans: DataFrame, nights: Sequence[int]) -> DataFrame:
+    """Each request once for each of the ``nights`` at whose end it is submitted and labelled."""
+    first, until = F.greatest("day", "since"), F.col("until")
+    covered = F.filter(F.lit(list(nights)), lambda n: (n >= first) & (until.isNull() | (n < until)))
+    examples = spans.withColumn("night", F.explode(covered))
+    return examples.withColumn("contest", F.concat_ws(" ", "night", "model_name"))
 
 
 def _test_losses(tests: DataFrame, entrants: dict[tuple[str, int], np.ndarray]) -> dict:
     """The mean loss by model, night of the test, and night of the entrant that took it."""
     rows = [(name, weights) for (name, _), weights in entrants.items()]
     nights = [night for _, night in entrants]
-    # One row per model and night that is being decided.
     table = coefficient_table(tests.sparkSession, "model_name", rows, fitted=nights)
-    graded = tests.join(F.broadcast(table), "model_name").where(F.col("fitted") <= F.col("night"))
+    graded = lookup_join(tests, table, ["model_name"]).where(F.col("fitted") <= F.col("night"))
     means = graded.groupBy("model_name", "night", "fitted").agg(F.avg(clipped_loss()))
     return {row[:3]: row[3] for row in means.collect()}
 
 
-def _decide(contest: Row, champions: dict[str, int], losses: dict) -> dict:
+def _contest(contest: Row, champions: dict[str, int], losses: dict) -> dict:
     """One decision. A winner takes the champion's place in ``champions``."""
     name, night = contest.model_name, contest.night
     champion = champions.get(name)

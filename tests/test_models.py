@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from scoredesk.models.store import saved_model
 from scoredesk.models.training import TEXT_TOKENS, fit_classifier
 from scoredesk.plans import running
 from scoredesk.sources.schemas import TABLES, TEXT_FEATURES_JSON
-from scoredesk.sources.tables import read_table, stream_requests, table_path
+from scoredesk.sources.tables import read_table, read_tables, stream_requests, table_path
 from tests.compare import assert_same_rows, defined, frame, records, shared
 from tests.made_up import TEXTS, request, write_tables
 
@@ -282,10 +282,13 @@ def test_nightly_promotion_matches_deciding_each_night_alone(spark, sample_dir,
                 champions[name] = (night, candidate)
             expected.append((name, night, (~test).sum(), test.sum(), own, since, rival, promoted))
 
-    requests = read_table(spark, sample_dir, "requests")
-    early = requests.where(F.col("submitted_at") < instant("2025-03-07"))
+    requests, feedback = read_tables(spark, sample_dir, "requests", "feedback")
+    noon = instant("2025-03-07T12:00")
+    early = requests.where(F.col("submitted_at") < noon)
     promotions = Promotions(spark, str(tmp_path / "decisions"))
-    promotions.catch_up(early, read_table(spark, sample_dir, "feedback"))
+    promotions.catch_up(early, feedback, complete_until="2025-03-06T12:00")
+    assert max(row.day for row in promotions.decisions().collect()) == date(2025, 3, 5)
+    promotions.catch_up(early, feedback.where(F.col("labeled_at") < noon))
     for _ in range(2):
         decided = models.nightly_model_promotion_job(spark, sample_dir, str(tmp_path))
     for row, wanted in zip(sorted(records(decided)), expected, strict=True):

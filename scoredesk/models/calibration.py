@@ -23,14 +23,18 @@ _POOL = "model_name string, bucket bigint, score double, n bigint, positives big
 
 def score_recalibration(requests: DataFrame, replies: DataFrame, feedback: DataFrame) -> DataFrame:
     """Per model and served score: its requests, its positives and the ``calibrated`` rate."""
-    counts = (
+    return isotonic_rates(labelled_scores(requests, replies, feedback))
+
+
+def labelled_scores(requests: DataFrame, replies: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Per model and served ``score`` from 0 to 1: its ``n`` labelled requests and ``positives``."""
+    return (
         labelled_requests(requests, feedback)
         .join(first_replies(replies), "request_id")
         .where(is_probability("result"))
         .groupBy("model_name", F.col("result").alias("score"))
         .agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
     )
-    return isotonic_rates(counts)
 
 
 def isotonic_rates(counts: DataFrame) -> DataFrame:

@@ -7,33 +7,34 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import DAY, is_on_days, slot_number
 from scoredesk.operators.matching import earliest_reply, settle
-from scoredesk.plans.joins import can_broadcast
+from scoredesk.sources.buckets import BucketedTable
 from scoredesk.sources.outputs import BatchTable
 
 _EPOCH_DAY = date(1970, 1, 1)
-_NO_REPLY = 2**63 - 1
 _REQUEST = ["submitted_at", "timeout_ms", "admitted"]
 _ROW = """
-    request_id string, submitted_at timestamp, timeout_ms int, admitted boolean,
-    replied_at timestamp, first_result double, first_status string, settled_us bigint"""
+    request_id string, status string, result double, first_status string,
+    submitted_at timestamp, timeout_ms int, admitted boolean, logged_on date,
+    replies array<struct<reply: struct<replied_at: timestamp, result: double>, logged_on: date>>"""
 
 
 class OutcomeLedger:
-    """Outcomes by request id, upserted one day of ``logged_at`` at a time.
+    """Outcomes in a table bucketed by request id, upserted one day of ``logged_at`` at a time.
 
-    A portion writes a new version of each id that it touches: its request, its earliest reply and
-    when that settled it. Reading folds an id's versions into one outcome. Replies whose request is
-    not logged yet are stored the same way, and wait there.
+    An id's row has its outcome and what that rests on: the request, and the earliest reply of each
+    day. Two rows of an id fold into one in any order. So a day is merged from its own log rows
+    alone, and reading needs no shuffle. Replies whose request is not logged yet wait in such a row.
 
     The table ``<path>.portions`` records how many log rows each day had when it was merged. A day
-    that has gained rows since, as today's does, is merged again, and so are the days after it.
+    that has gained rows since, as today's does, is merged again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, _ROW)
-        self._merged = BatchTable(spark, f"{self._table.path}.portions", "rows long, so_far long")
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self._table = BucketedTable(spark, path, _ROW, _fold, buckets)
+        self._merged = BatchTable(spark, f"{self._table.path}.portions", "rows long")
 
     def finished_days(self) -> list[date]:
         """The days that have been merged."""
@@ -47,90 +48,56 @@ class OutcomeLedger:
         Days that have expired from the logs, wholly or in part, stay as they were merged.
         """
         last_day = date.max if until is None else date.fromisoformat(str(until))
-        logged = _portions(requests, replies)
-        merged = {row.batch_id: row for row in self._merged.read().collect()}
-        so_far = 0
-        for batch_id in sorted({*logged, *merged}):
-            day, record = _EPOCH_DAY + timedelta(days=batch_id), merged.get(batch_id)
-            rows, oldest_reply_us = logged.get(batch_id, (0, None))
-            if day > last_day:
-                break
-            recorded_rows = record.rows if record else 0
-            so_far += max(rows, recorded_rows)
-            if rows >= recorded_rows and not (record and record.so_far == so_far):
-                self.merge_day(day, requests, replies, oldest_reply_us)
-                progress = requests.sparkSession.sql("VALUES (?, ?)", [rows, so_far])
-                self._merged.write(progress.toDF("rows", "so_far"), batch_id)
-
-    def merge_day(
-        self, day: date, requests: DataFrame, replies: DataFrame, oldest_reply_us: int | None = None
-    ) -> None:
-        """Upsert the rows logged on ``day``. Merging the same rows again changes nothing.
-
-        No reply can change an outcome that was settled before it was delivered. So given the time
-        of the day's oldest reply, the merge scans only the recent and open rows, not all history.
-        Of those, only the rows of the day's own ids are folded.
-        """
-        batch_id = (day - _EPOCH_DAY).days
-        stored = self._table.read(before=batch_id)
-        if oldest_reply_us is not None:
-            settled_us = F.col("settled_us")
-            stored = stored.where(settled_us.isNull() | (settled_us >= oldest_reply_us))
-        in_day = is_on_days("logged_at", [day])
-        arrived = (
-            requests.where(in_day)
-            .select("request_id", *_REQUEST)
-            .unionByName(
-                replies.where(in_day).select("request_id", "replied_at", "result"),
-                allowMissingColumns=True,
+        times = requests.select("logged_at").union(replies.select("logged_at"))
+        merged = {row.batch_id: row.rows for row in self._merged.read().collect()}
+        for number, rows in sorted(times.groupBy(slot_number("logged_at", DAY)).count().collect()):
+            day = _EPOCH_DAY + timedelta(days=number)
+            if day <= last_day and rows > merged.get(number, 0):
+                self.merge_day(day, requests, replies)
+                self._merged.write(requests.sparkSession.sql("SELECT ? AS rows", [rows]), number)
+
+    def merge_day(self, day: date, requests: DataFrame, replies: DataFrame) -> None:
+        """Upsert the rows logged on ``day``. Merging the same rows again changes nothing."""
+        in_day, logged_on = is_on_days("logged_at", [day]), F.lit(day).alias("logged_on")
+        answers = replies.where(in_day).select("request_id", "replied_at", "result")
+        calls = requests.where(in_day).select("request_id", *_REQUEST)
+        reply = F.array(F.struct(earliest_reply().alias("reply"), logged_on))
+        facts = (
+            calls.unionByName(answers, allowMissingColumns=True)
+            .groupBy("request_id")
+            .agg(
+                *(F.max(column).alias(column) for column in _REQUEST),
+                F.when(F.count("admitted") > 0, logged_on).alias("logged_on"),
+                F.filter(reply, lambda entry: entry.reply.isNotNull()).alias("replies"),
             )
         )
-        known = _of_ids(_as_facts(stored), arrived.select("request_id"))
-        touched = _fold(known.unionByName(arrived, allowMissingColumns=True))
-        status = F.when(_has_request(), F.col("status"))
-        versions = settle(touched.withColumn("first_result", F.col("result"))).withColumns(
-            {
-                "first_status": F.coalesce("first_status", status),
-                "settled_us": F.unix_micros("resolved_at"),
-            }
-        )
-        self._table.write(versions, batch_id)
+        self._table.upsert(_judged(facts))
 
     def outcomes(self) -> DataFrame:
         """Each request's ``status`` and ``result`` now, and its status after its own portion."""
-        known = _fold(_as_facts(self._table.read())).where(_has_request())
-        return settle(known).select("request_id", "status", "result", "first_status")
+        known = self._table.read().where(F.col("status").isNotNull())
+        return known.select("request_id", "status", "result", "first_status")
 
 
-def _portions(requests: DataFrame, replies: DataFrame) -> dict[int, tuple[int, int]]:
-    """By day number, the rows logged and the time of their oldest reply, if they have one."""
-    logged = requests.select("logged_at").unionByName(
-        replies.select("logged_at", "replied_at"), allowMissingColumns=True
+def _fold(rows: DataFrame) -> DataFrame:
+    """All that is known of each id. Folding in a fact that is already known changes nothing."""
+    facts = rows.groupBy("request_id").agg(
+        *(F.max(column).alias(column) for column in (*_REQUEST, "logged_on")),
+        F.array_distinct(F.flatten(F.collect_list("replies"))).alias("replies"),
     )
-    oldest_us = F.coalesce(F.min(F.unix_micros("replied_at")), F.lit(_NO_REPLY))
-    days = logged.groupBy(slot_number("logged_at", DAY)).agg(F.count("*"), oldest_us)
-    return {day: (rows, oldest) for day, rows, oldest in days.collect()}
-
+    return _judged(facts)
 
-def _of_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows of some ids. If those fit a broadcast, no other row is shuffled."""
-    return stored.join(F.broadcast(ids) if can_broadcast(ids) else ids, "request_id", "left_semi")
 
+def _judged(facts: DataFrame) -> DataFrame:
+    """Add the outcome by all replies, and the status by those logged up to the request's day."""
 
-def _has_request() -> Column:
-    return F.col("admitted").isNotNull()
+    def earliest(replies: Column) -> dict[str, Column]:
+        reply = F.array_min(replies["reply"])
+        return {"replied_at": reply["replied_at"], "result": reply["result"]}
 
-
-def _as_facts(versions: DataFrame) -> DataFrame:
-    return versions.select(
-        "request_id", *_REQUEST, "replied_at", F.col("first_result").alias("result"), "first_status"
-    )
-
-
-def _fold(facts: DataFrame) -> DataFrame:
-    """All that is known of each id. Folding in a fact that is already known changes nothing."""
-    return facts.groupBy("request_id").agg(
-        *[F.max(column).alias(column) for column in (*_REQUEST, "first_status")],
-        F.min("replied_at").alias("replied_at"),
-        earliest_reply()["result"].alias("result"),
-    )
+    has_request = F.col("admitted").isNotNull()
+    by_own_day = F.filter("replies", lambda entry: entry.logged_on <= F.col("logged_on"))
+    at_first = facts.withColumns(earliest(by_own_day))
+    at_first = at_first.withColumn("first_status", F.when(has_request, lifecycle.status()))
+    settled = settle(at_first.withColumns(earliest(F.col("replies"))))
+    return settled.withColumn("status", F.when(has_request, F.col("status")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from scoredesk.sources.files import glob, move
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -20,6 +21,17 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """For state and buckets: one partition per core, and at least as many as a shuffle has.
+
+    A cluster may start with two cores and grow to thousands, while those keep their partitions.
+    Only a local session, whose cores are all there are, ignores Spark's default for shuffles.
+    """
+    unset = [None] if is_local(spark) else []
+    shuffles = spark.conf.get(SHUFFLE_PARTITIONS, *unset)
+    return max(spark.sparkContext.defaultParallelism, int(shuffles or 0))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may go without one; it gets a temporary folder."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

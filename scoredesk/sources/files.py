@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,18 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files in a folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.getContentSummary(target).getFileCount()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a path that is not in use, on the same file system."""
     file_system, target = _locate(spark, destination)
@@ -47,6 +61,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file under a hidden name first, so that no reader sees half of it."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    move(spark, draft, path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, target = _locate(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

@@ -20,6 +20,7 @@ LOOSE_BATCHES = 16
 ROWS_PER_FILE = 1_000_000
 
 _MARKER = "/_SUCCESS"
+_APPENDED = "appended-"
 
 
 class _Table:
@@ -88,8 +89,10 @@ class BatchTable(_Table):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of ``rows`` as a batch, and return a scan of that batch."""
-        if self._self_compacting and batch_id and batch_id % LOOSE_BATCHES == 0:
-            self._merge_recent(batch_id)
+        if self._self_compacting and batch_id >= LOOSE_BATCHES:
+            previous = max((n for n in self.batch_ids() if n < batch_id), default=batch_id)
+            if previous // LOOSE_BATCHES < batch_id // LOOSE_BATCHES:
+                self._merge_recent(batch_id)
         folder = self._write_attempt(rows, f"{self.path}/batch_id={batch_id}", self.schema)
         return self.spark.read.schema(self.schema).parquet(folder)
 
@@ -185,18 +188,26 @@ class DailyTable(_Table):
         if not self._finished_attempts(parent):
             self._write_attempt(rows.hint("rebalance", "day"), parent, self.schema, ["day"])
         for file in glob(self.spark, f"{self._finished_attempts(parent)[0]}/day=*/part-*"):
-            move(self.spark, file, "/".join([self.path, *file.split("/")[-2:]]))
+            *_, day, name = file.split("/")
+            move(self.spark, file, f"{self.path}/{day}/{_APPENDED}{name}")
 
     def compact(self) -> None:
-        """Rewrite the days that have more than a file per ``ROWS_PER_FILE`` rows, and no others."""
+        """Rewrite the days that have more than a file per ``ROWS_PER_FILE`` rows, and no others.
+
+        Only the days that were appended to since they were last written are looked into.
+        """
         self._finish_swaps()
-        files = self.read().groupBy("day", F.col("_metadata.file_path")).count()
+        appended = glob(self.spark, f"{self.path}/day=*/{_APPENDED}*")
+        if not appended:
+            return
+        grown = self._scan({file.rpartition("/")[0] for file in appended}, self.schema)
+        files = grown.groupBy("day", F.col("_metadata.file_path")).count()
         needed = F.ceil(F.sum("count") / ROWS_PER_FILE).alias("needed")
         sizes = files.groupBy("day").agg(F.count("*").alias("files"), needed)
         if scattered := dict(sizes.where("files > needed").select("day", "needed").collect()):
             file_count = F.create_map(*(F.lit(part) for pair in scattered.items() for part in pair))
             lot = F.xxhash64(F.spark_partition_id(), *self.schema.names)
-            rows = self.read().where(F.col("day").isin(*scattered))
+            rows = grown.where(F.col("day").isin(*scattered))
             rows = rows.withColumn("_file", F.pmod(lot, file_count[F.col("day")]))
             self.write(rows.repartition(sum(scattered.values()), "day", "_file"))
 

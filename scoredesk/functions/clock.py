@@ -30,6 +30,16 @@ def epoch_us(moment: datetime | str) -> int:
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
+def from_epoch_us(micros: int) -> datetime:
+    """The UTC datetime so many microseconds after the epoch."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
+def seconds_to_us(seconds: float | None) -> int | None:
+    """A setting in seconds as microseconds; None stays None."""
+    return None if seconds is None else round(seconds * SECOND)
+
+
 def duration_us(text: str) -> int:
     """The microseconds in a duration such as ``7 days``."""
     units = {"second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
@@ -49,6 +59,11 @@ def elapsed_us(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def shifted(time: Column | str, by_us: Column | int) -> Column:
+    """``time`` plus so many microseconds."""
+    return F.timestamp_micros(F.unix_micros(time) + by_us)
+
+
 def whole(value: Column, unit: int) -> Column:
     """How many whole ``unit``s fit in an integer, cut toward zero."""
     return F.call_function("div", value, F.lit(unit))

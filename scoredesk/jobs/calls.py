@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import MINUTE, SECOND, slot_start
+from scoredesk.functions.clock import MINUTE, seconds_to_us, slot_start
 from scoredesk.functions.lifecycle import OK, REJECTED
 from scoredesk.operators.admission import QUEUE_CAPACITY, admit_first, cap_per_window
 from scoredesk.operators.intake import (
@@ -21,7 +21,8 @@ from scoredesk.plans.workspace import materialize, new_folder, store, store_spli
 from scoredesk.sources.schemas import ALL_FEATURES_JSON, TEXT_FEATURES_JSON, feature_schema
 from scoredesk.sources.tables import read_table, read_tables, stream_table
 from scoredesk.streaming.admission import AdmissionStream
-from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
+from scoredesk.streaming.clock import end_of_log
+from scoredesk.streaming.runner import StreamConfig
 
 
 def call_intake_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,16 +106,17 @@ def stream_admission_cap(
     output_dir: str | None = None,
     capacity: int = QUEUE_CAPACITY,
     retention: str | None = None,
-    portion_rows: int = PORTION_ROWS,
-    hold_seconds: int = 0,
+    hold_seconds: float | None = None,
+    trigger_interval: str | None = None,
 ) -> DataFrame:
     """Decide each request as it arrives: ``capacity`` per process and minute of submission.
 
-    A backlog is worked off in order of ``logged_at``, about ``portion_rows`` at a time. On a log
-    that is still growing, the last ``hold_seconds`` of it wait for the next run.
+    Requests are decided in order of ``logged_at``, and no decision is revoked.
+    ``AdmissionStream.start`` starts the same query and hands it back.
     """
-    folder = output_dir or new_folder(spark, "admission")
-    job = AdmissionStream(spark, folder, capacity, retention=retention)
+    folder, hold_us = output_dir or new_folder(spark, "admission"), seconds_to_us(hold_seconds)
+    job = AdmissionStream(spark, folder, capacity, retention=retention, hold_us=hold_us)
+    until = end_of_log(read_table(spark, data_dir, "requests")) if hold_us is None else None
     requests = stream_table(spark, data_dir, "requests", job.COLUMNS)
-    run_in_arrival_order(job, requests, portion_rows, hold_seconds * SECOND)
-    return job.decisions()
+    config = StreamConfig(f"admission {folder}", trigger_interval=trigger_interval)
+    return job.run(requests, config=config, until=until).decisions()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoredesk.functions.clock import SECOND
+from scoredesk.functions.clock import seconds_to_us
 from scoredesk.plans.workspace import new_folder, store
 from scoredesk.reports import meters
-from scoredesk.sources.tables import read_logs, stream_table
+from scoredesk.sources.tables import read_logs, stream_logs, stream_table
+from scoredesk.streaming.meters import MeterStream
 from scoredesk.streaming.monitors import CounterStream, LatencyStream
 from scoredesk.streaming.notices import NoticeStream
-from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
+from scoredesk.streaming.runner import StreamConfig
 from scoredesk.streaming.state import REPLY_COLUMNS
 from scoredesk.streaming.totals import AlertStream, BacklogStream
 
@@ -58,6 +59,24 @@ def run_meter_report(
     return store(report, f"{output_dir or new_folder(spark, 'meters')}/run_meters")
 
 
+def live_meter_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retention: str | None = None,
+    trigger_interval: str | None = None,
+) -> DataFrame:
+    """Store all eight meters with every batch of the live logs, and list them minute by minute.
+
+    A reading meters all that was logged before ``read_at``. With a ``trigger_interval`` the job runs
+    until it is stopped; ``MeterStream.start`` starts the same query and hands it back.
+    """
+    job = MeterStream(spark, output_dir or new_folder(spark, "live-meters"), retention)
+    logs = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)
+    config = StreamConfig(f"meters {job.folder}", trigger_interval=trigger_interval)
+    return job.run(*logs, config=config).readings()
+
+
 def stream_request_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
@@ -117,20 +136,18 @@ def alert_notices(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    portion_rows: int = PORTION_ROWS,
-    hold_seconds: int | None = None,
+    retention: str | None = None,
+    hold_seconds: float | None = None,
+    trigger_interval: str | None = None,
 ) -> DataFrame:
     """List the alerts raised and withdrawn by a check of the logs at every whole minute.
 
-    The rule is that of ``stream_timeout_alerts``, on the rows logged before each check. By default
-    the logs are complete. If they still grow, give the ``hold_seconds`` that their files can be out
-    of order; the checks in those last seconds, and the later ones, then wait for the next run.
+    The rule is that of ``stream_timeout_alerts``, on the rows logged before each check. Without
+    ``hold_seconds`` the checks go on past the last deadline, and later rows are refused.
+    ``NoticeStream.start`` starts the same query and hands it back.
     """
-    job = NoticeStream(spark, output_dir or new_folder(spark, "notices"))
-    requests = stream_table(spark, data_dir, "requests", job.REQUEST_COLUMNS)
-    replies = stream_table(spark, data_dir, "replies", job.REPLY_COLUMNS)
-    logs = requests.unionByName(replies, allowMissingColumns=True)
-    run_in_arrival_order(job, logs, portion_rows, (hold_seconds or 0) * SECOND)
-    if hold_seconds is None:
-        job.finish()
-    return job.notices()
+    folder, hold_us = output_dir or new_folder(spark, "notices"), seconds_to_us(hold_seconds)
+    job = NoticeStream(spark, folder, hold_us=hold_us, retention=retention)
+    logs = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)
+    config = StreamConfig(f"notices {folder}", trigger_interval=trigger_interval)
+    return job.run(*logs, config=config).notices()

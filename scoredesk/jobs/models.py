@@ -6,7 +6,8 @@ from then on is new to the model.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -14,23 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import epoch_us, instant
-from scoredesk.models import calibration, drift, quality, refit, risk
+from scoredesk.models import calibration, drift, quality, refit, risk, thresholds
 from scoredesk.models.centroids import fit_nearest_mean
+from scoredesk.models.explanation import explain_scores
 from scoredesk.models.labels import costed_requests, labelled_requests
 from scoredesk.models.promotion import Promotions
-from scoredesk.models.serving import model_scorer
+from scoredesk.models.serving import PREDICTION, model_scorer
 from scoredesk.models.store import saved_model
 from scoredesk.models.training import (
     PROFILE_TOKENS,
     TEXT_TOKENS,
     fit_classifier,
     fit_length_regression,
+    fit_multiclass,
     fit_regressor,
 )
 from scoredesk.operators.envelope import stamp_requests
 from scoredesk.operators.matching import distinct_requests
-from scoredesk.operators.scoring import score_admitted
-from scoredesk.plans.workspace import new_folder, store
+from scoredesk.operators.profiles import CallerProfiles, submission_days
+from scoredesk.operators.scoring import Scorer, score_admitted
+from scoredesk.operators.versions import score_with_versions
+from scoredesk.plans.joins import lookup_join
+from scoredesk.plans.workspace import materialize, new_folder, store
 from scoredesk.sources.files import total_bytes
 from scoredesk.sources.schemas import ALL_FEATURES_JSON, VECTOR_FEATURES_JSON
 from scoredesk.sources.tables import (
@@ -40,14 +46,23 @@ from scoredesk.sources.tables import (
     stream_table,
     table_path,
 )
+from scoredesk.streaming.profiles import ProfileLookupStream
 from scoredesk.streaming.runner import batch_partitions
 from scoredesk.streaming.scoring import ScoringStream
 from scoredesk.streaming.serving import start_serving
 from scoredesk.streaming.totals import AccuracyStream
 
 TRAIN_UNTIL = "2025-03-08"
+_FEATURES = {
+    "foo": ["foo"],
+    "amount": ["amount"],
+    "tenure": ["tenure_days"],
+    "channel": ["channel"],
+}
 # The size of the pieces that Spark cuts files into by default.
 _SPLIT_BYTES = 128 * 2**20
+# Bins and channels are a few hundred tokens, so far fewer weights keep them apart than for words.
+_PROFILE_BUCKETS = 2**14
 
 
 def model_serving_stream_job(
@@ -57,11 +72,13 @@ def model_serving_stream_job(
     model_path: str | None = None,
     train_until: datetime | str = TRAIN_UNTIL,
     features: str = ALL_FEATURES_JSON,
+    output: str | int | None = None,
 ) -> DataFrame:
     """Serve a saved model on the request stream: one score per admitted request.
 
-    Any saved pipeline over the declared ``features`` will do; a null score stays null. Without a
+    Any saved model over the declared ``features`` will do; a null score stays null. Without a
     ``model_path``, a classifier of bad cases is first fitted on the four usual features and saved.
+    ``output`` is "prediction", "confidence", a class's index or a column; see ``model_scorer``.
     """
     folder = output_dir or new_folder(spark, "model-serving")
     model_path = model_path or _saved_classifier(spark, data_dir, folder, train_until)
@@ -70,11 +87,39 @@ def model_serving_stream_job(
     # A model costs far more per row than a shuffle, so input too small to split is dealt out.
     if total_bytes(spark, path) < batch_partitions(spark) * _SPLIT_BYTES:
         requests = requests.repartition(batch_partitions(spark))
-    start_serving(requests, f"{folder}/scorer", features, model_path).awaitTermination()
+    query = start_serving(requests, f"{folder}/scorer", features, model_path, output=output)
+    query.awaitTermination()
     replies = ScoringStream(spark, f"{folder}/scorer").replies()
     return replies.select("request_id", F.col("result").alias("score"))
 
 
+def cost_tier_serving_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tiers: int = 3,
+    train_until: datetime | str = TRAIN_UNTIL,
+) -> DataFrame:
+    """Serve a model that replies with a class: the tier of handling cost to route a request to.
+
+    The tiers, numbered from 0 for the cheapest, hold about equal shares of the training cases.
+    """
+    folder = output_dir or new_folder(spark, "tier-serving")
+
+    def fit() -> PipelineModel:
+        requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
+        cases = costed_requests(_split(requests, train_until)[0], feedback)
+        cases = cases.select("amount", "tenure_days", "channel", "handling_cost")
+        cases = materialize(cases, "costed-cases")
+        limits = cases.approxQuantile("handling_cost", [n / tiers for n in range(1, tiers)], 1e-4)
+        tier = sum(((F.col("handling_cost") > limit).cast("int") for limit in limits), F.lit(0))
+        return fit_multiclass(cases.withColumn("label", tier), PROFILE_TOKENS, _PROFILE_BUCKETS)
+
+    path = saved_model(spark, folder, repr((data_dir, epoch_us(train_until), tiers)), fit)
+    served = model_serving_stream_job(spark, data_dir, folder, path, output=PREDICTION)
+    return served.select("request_id", F.col("score").cast("int").alias("tier"))
+
+
 def declared_feature_serving_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,12 +143,56 @@ def saved_model_scoring(
     output_dir: str | None = None,
     model_path: str | None = None,
     train_until: datetime | str = TRAIN_UNTIL,
+    output: str | int | None = None,
 ) -> DataFrame:
     """Score the stored requests in batch with a saved model, to the same replies as the stream."""
     folder = output_dir or new_folder(spark, "model-scoring")
-    scorer = model_scorer(model_path or _saved_classifier(spark, data_dir, folder, train_until))
+    model_path = model_path or _saved_classifier(spark, data_dir, folder, train_until)
     admitted = read_table(spark, data_dir, "requests").where("admitted")
-    return score_admitted(distinct_requests(admitted), scorer)
+    return score_admitted(distinct_requests(admitted), model_scorer(model_path, output))
+
+
+def caller_profile_lookup_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
+) -> DataFrame:
+    """Store daily profiles of each caller's history, and attach the one in force to live requests.
+
+    A profile counts the calls and the labels that were known when its day began. A day that the
+    stream reaches before it is stored is built on the spot, from the logs as they are then.
+    """
+    folder = output_dir or new_folder(spark, "profiles")
+    profiles = CallerProfiles(spark, f"{folder}/profiles")
+
+    def supply(days: set[date]) -> None:
+        profiles.add_days(*read_tables(spark, data_dir, "requests", "feedback"), days)
+
+    if not profiles.days():
+        supply(submission_days(read_table(spark, data_dir, "requests").where("admitted")))
+    job = ProfileLookupStream(spark, folder, profiles, supply, retention)
+    return job.run(stream_table(spark, data_dir, "requests", job.COLUMNS)).requests()
+
+
+def score_explanation_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scorer: Scorer | str | None = None,
+    features: Sequence[str] | Mapping[str, Sequence[str]] = _FEATURES,
+) -> DataFrame:
+    """Explain each admitted request's score by how much each feature raised or lowered it.
+
+    The parts are exact Shapley values against a request with no features, and are stored as the
+    table ``explanations``. ``scorer`` is any scorer or the path of a saved model. By default it is
+    the stored version in force at submission, whose ``version_id`` is shown too.
+    """
+    keep = ["version_id"] if scorer is None else []
+    if scorer is None:
+        scorer = partial(_score_by_version, read_table(spark, data_dir, "model_versions"))
+    elif isinstance(scorer, str):
+        scorer = model_scorer(scorer)
+    admitted = read_table(spark, data_dir, "requests").where("admitted")
+    explained = explain_scores(admitted, scorer, features, keep)
+    return store(explained, f"{output_dir or new_folder(spark, 'explained')}/explanations")
 
 
 def text_model_scoring(
@@ -188,15 +277,20 @@ def linear_model_refit(
 
 
 def nightly_model_promotion_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    complete_until: datetime | str | None = None,
 ) -> DataFrame:
     """Retrain each model every night, and promote the candidate only if it beats the champion.
 
-    Both are graded on the day's requests, with the feedback known by its end. Days that an earlier
-    run decided stand. ``Promotions.versions`` gives the winners in the layout that scorers read.
+    Both are graded on the day's requests, with the feedback known by its end. With the time up to
+    which the logs are ``complete_until``, only the days that have ended by then are decided. Without
+    it all are, and the next run decides the newest three again, as they may still gain rows.
+    ``Promotions.versions`` gives the winners in the layout that scorers read.
     """
     promotions = Promotions(spark, f"{output_dir or new_folder(spark, 'promotion')}/decisions")
-    promotions.catch_up(*read_tables(spark, data_dir, "requests", "feedback"))
+    promotions.catch_up(*read_tables(spark, data_dir, "requests", "feedback"), complete_until)
     return promotions.decisions()
 
 
@@ -217,6 +311,24 @@ def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.score_recalibration(*tables)
 
 
+def decision_threshold_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show each model's precision and recall at every served score, and choose its threshold.
+
+    A threshold flags the labelled requests that score at least as much. The one with the best F1
+    is ``chosen``, and stored in the table ``thresholds`` for callers to read.
+    """
+    tables = read_tables(spark, data_dir, "requests", "replies", "feedback")
+    counts = materialize(calibration.labelled_scores(*tables), "labelled-scores")
+    curve = materialize(thresholds.threshold_curve(counts), "curve")
+    folder = output_dir or new_folder(spark, "thresholds")
+    best = store(thresholds.best_thresholds(curve), f"{folder}/thresholds")
+    choice = best.select("model_name", F.col("threshold").alias("chosen"))
+    marked = lookup_join(curve, choice, ["model_name"])
+    return marked.withColumn("chosen", F.col("chosen") == F.col("threshold"))
+
+
 def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each stored version's scores with what was really served, before switching to it.
 
@@ -286,6 +398,11 @@ def _saved_classifier(
     return saved_model(spark, folder, repr((data_dir, epoch_us(train_until), tokens)), fit)
 
 
+def _score_by_version(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    measured = requests.withColumn("foo_length", F.length("foo")).drop("foo")
+    return score_with_versions(measured, versions)
+
+
 def _score(model: PipelineModel, requests: DataFrame, name: str) -> DataFrame:
     scored = model_scorer(model)(distinct_requests(requests))
     return scored.select("request_id", F.col("score").alias(name))

@@ -6,15 +6,27 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoredesk.functions.clock import SECOND
+from scoredesk.functions.clock import seconds_to_us
 from scoredesk.functions.lifecycle import OK, TIMEOUT
 from scoredesk.operators import matching, retries
 from scoredesk.operators.envelope import with_deadline, with_latency
 from scoredesk.operators.ledger import OutcomeLedger
 from scoredesk.plans.workspace import new_folder, store
-from scoredesk.sources.tables import read_logs, read_table, require_values, stream_table
+from scoredesk.sources.files import qualified
+from scoredesk.sources.tables import (
+    read_logs,
+    read_table,
+    require_values,
+    stream_logs,
+    stream_table,
+)
+from scoredesk.streaming.clock import end_of_log
+from scoredesk.streaming.completions import COMPLETION, CompletionStream
+from scoredesk.streaming.correlation import FinalMatchStream
+from scoredesk.streaming.delivery import read_epochs
 from scoredesk.streaming.matching import FirstReplyStream, OutcomeStream
-from scoredesk.streaming.ordering import PORTION_ROWS, run_in_arrival_order
+from scoredesk.streaming.receivers import EpochFolder
+from scoredesk.streaming.runner import StreamConfig
 from scoredesk.streaming.state import REPLY_COLUMNS
 
 
@@ -127,19 +139,20 @@ def stream_first_reply(
     data_dir: str,
     output_dir: str | None = None,
     retention: str | None = None,
-    portion_rows: int = PORTION_ROWS,
-    hold_seconds: int = 0,
+    hold_seconds: float | None = None,
+    trigger_interval: str | None = None,
 ) -> DataFrame:
     """Pass on the first reply to arrive for each id, and drop redeliveries however late they are.
 
-    A backlog is worked off in order of ``logged_at``, about ``portion_rows`` at a time. On a log
-    that is still growing, the last ``hold_seconds`` of it wait for the next run.
+    Replies arrive in order of ``logged_at``, and each kept one is written once.
+    ``FirstReplyStream.start`` starts the same query and hands it back.
     """
-    folder = output_dir or new_folder(spark, "first-reply")
-    job = FirstReplyStream(spark, folder, retention=retention)
+    folder, hold_us = output_dir or new_folder(spark, "first-reply"), seconds_to_us(hold_seconds)
+    job = FirstReplyStream(spark, folder, retention, hold_us)
+    until = end_of_log(read_table(spark, data_dir, "replies")) if hold_us is None else None
     replies = stream_table(spark, data_dir, "replies", job.COLUMNS)
-    run_in_arrival_order(job, replies, portion_rows, hold_seconds * SECOND)
-    return job.replies()
+    config = StreamConfig(f"first-reply {folder}", trigger_interval=trigger_interval)
+    return job.run(replies, config=config, until=until).replies()
 
 
 def stream_request_outcomes(
@@ -180,7 +193,71 @@ def stream_timed_out_requests(
     return _follow(job, data_dir).select("request_id", "caller_id", "timeout_ms", "deadline")
 
 
+def stream_final_matches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_wait_seconds: float = 3600,
+    hold_seconds: float | None = None,
+    trigger_interval: str | None = None,
+) -> DataFrame:
+    """Join both logs within a longest wait, and append each answer once it is final.
+
+    No match is ever withdrawn, and the state holds only recent traffic. The price is that a reply
+    later than ``max_wait_seconds`` answers nobody.
+    """
+    folder = output_dir or new_folder(spark, "final-matches")
+    job = FinalMatchStream(spark, folder, *map(seconds_to_us, (max_wait_seconds, hold_seconds)))
+    logs = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)
+    config = StreamConfig(f"final-matches {folder}", trigger_interval=trigger_interval)
+    return job.run(*logs, config=config).matches()
+
+
+def caller_completion_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    allowance_seconds: float = 600,
+    hold_seconds: float | None = None,
+    trigger_interval: str | None = None,
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Tell each caller once how the call ended: with its result, a timeout or a refusal.
+
+    A timeout is sent ``allowance_seconds`` after the deadline, as a reply may take that long to be
+    logged. The receiver here files what it is handed, and the result is what it holds.
+    ``start_completions`` starts the same query for any receiver, and hands it back.
+    """
+    folder = output_dir or new_folder(spark, "completions")
+    received = qualified(spark, f"{folder}/received")
+    times_us = map(seconds_to_us, (allowance_seconds, hold_seconds))
+    job = CompletionStream(spark, folder, EpochFolder(received), *times_us)
+    logs = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)
+    job.run(*logs, config=StreamConfig(f"completions {folder}", parallelism, trigger_interval))
+    return read_epochs(spark, received, COMPLETION)
+
+
+def timeout_notice_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    allowance_seconds: float = 600,
+    hold_seconds: float | None = None,
+    trigger_interval: str | None = None,
+) -> DataFrame:
+    """Write each timeout once, as the clock passes its deadline and the allowance for log delay.
+
+    Unlike those of ``stream_timed_out_requests``, these are never withdrawn, so a retry or a refund
+    can be based on them.
+    """
+    folder = output_dir or new_folder(spark, "timeout-notices")
+    times_us = map(seconds_to_us, (allowance_seconds, hold_seconds))
+    job = CompletionStream(spark, folder, None, *times_us, statuses=[TIMEOUT])
+    requests, replies = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)
+    config = StreamConfig(f"timeouts {folder}", trigger_interval=trigger_interval)
+    job.run(requests.where("admitted AND timeout_ms != 0"), replies, config=config)
+    return job.completions().drop("status", "result").withColumnRenamed("completed_at", "noticed_at")
+
+
 def _follow(job: OutcomeStream, data_dir: str) -> DataFrame:
-    requests = stream_table(job.spark, data_dir, "requests", job.REQUEST_COLUMNS)
-    replies = stream_table(job.spark, data_dir, "replies", REPLY_COLUMNS)
-    return job.run(requests, replies).outcomes()
+    return job.run(*stream_logs(job.spark, data_dir, job.REQUEST_COLUMNS, REPLY_COLUMNS)).outcomes()

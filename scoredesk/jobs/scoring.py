@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import utc_day
 from scoredesk.operators.backfill import ScoreTable
-from scoredesk.operators.envelope import (
-    project_features,
-    project_replies,
-    stamp_requests,
-    with_latency,
-)
+from scoredesk.operators.envelope import project_replies, stamp_requests, with_latency
+from scoredesk.operators.features import project_features, screen_features
 from scoredesk.operators.matching import distinct_requests, with_first_reply
 from scoredesk.operators.replay import ReplyStore
 from scoredesk.operators.scoring import score_admitted, score_by_length, spread_over_readers
+from scoredesk.plans.joins import lookup_join
 from scoredesk.plans.workspace import new_folder
 from scoredesk.sources.files import move, qualified
 from scoredesk.sources.portions import as_files, halves
-from scoredesk.sources.schemas import ALL_FEATURES_JSON, TABLES, TEXT_FEATURES_JSON, request_schema
+from scoredesk.sources.schemas import (
+    ALL_FEATURES_JSON,
+    PROCESS_FEATURES_JSON,
+    TABLES,
+    TEXT_FEATURES_JSON,
+    request_schema,
+)
 from scoredesk.sources.tables import (
     read_logs,
     read_table,
@@ -35,8 +38,9 @@ from scoredesk.sources.tables import (
     table_path,
 )
 from scoredesk.streaming.archive import ReplyArchive
-from scoredesk.streaming.delivery import read_received, start_delivery
-from scoredesk.streaming.receivers import FolderReceiver
+from scoredesk.streaming.delivery import read_epochs, read_received, start_delivery
+from scoredesk.streaming.progress import ProgressLog
+from scoredesk.streaming.receivers import EpochFolder, FolderReceiver
 from scoredesk.streaming.runner import StreamConfig
 from scoredesk.streaming.scoring import RolloverStream, ScoringStream, drain_to_files
 from scoredesk.streaming.serving import MeteredStream, start_serving
@@ -57,7 +61,8 @@ def length_scoring_stream_job(
 
     This is the main job. ``result`` is the text's length in code points, and 0 without a text.
     Copies of a request get no second reply, however late they come. With a ``trigger_interval``
-    it runs until it is stopped; ``start_serving`` starts the same stream and returns at once.
+    it runs until it is stopped; ``start_serving`` starts the same stream and returns at once. A
+    later run on the same ``output_dir`` may give another ``parallelism`` or ``retention``.
     """
     config = StreamConfig(query_name, parallelism, trigger_interval, options or {})
     requests = stream_requests(spark, table_path(data_dir, "requests"), features)
@@ -84,6 +89,24 @@ def metered_serving_job(
     )
 
 
+def serving_progress_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger_interval: str | None = None,
+) -> DataFrame:
+    """Run the scorer with a listener that stores each batch's traffic, duration and state.
+
+    The history covers all runs on ``output_dir``, and shows whether the scorer keeps up.
+    """
+    folder = output_dir or new_folder(spark, "serving-progress")
+    name = f"scoring {folder}"
+    with ProgressLog(spark, f"{folder}/progress", name) as log:
+        length_scoring_stream_job(spark, data_dir, folder, name, None, trigger_interval)
+    traffic = (F.col("observed")[f"traffic.{count}"].alias(count) for count in ("rows", "rejected"))
+    return log.read().select("batch_id", "started_at", "duration_ms", *traffic, "state_updates")
+
+
 def reply_archive_compaction_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 10
 ) -> DataFrame:
@@ -148,6 +171,20 @@ def reply_callback_delivery(
     return read_received(spark, received)
 
 
+def reply_epoch_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand the replies to a receiver in whole batches, exactly once, and return what it holds.
+
+    A batch shows only when all its tasks have succeeded, so a failed one leaves nothing visible.
+    """
+    folder = output_dir or new_folder(spark, "epochs")
+    received = qualified(spark, f"{folder}/received")
+    requests = stream_requests(spark, table_path(data_dir, "requests"))
+    start_serving(requests, folder, receiver=EpochFolder(received)).awaitTermination()
+    return read_epochs(spark, received)
+
+
 def stream_model_rollover(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention: str | None = None
 ) -> DataFrame:
@@ -251,6 +288,21 @@ def feature_projection(
     return project_features(requests, features, keep=["request_id"])
 
 
+def feature_screening(
+    spark: SparkSession, data_dir: str, features: str = PROCESS_FEATURES_JSON
+) -> DataFrame:
+    """Try a declaration on the logged requests, and name the ``fault`` of each that breaks it.
+
+    Besides its own columns, a request offers the nested feature ``process``: its row of ``runs``.
+    This shows what a scorer with that declaration would set aside, before it is deployed.
+    """
+    requests, runs = read_tables(spark, data_dir, "requests", "runs")
+    processes = runs.select("run_id", F.struct("*").alias("process"))
+    offered = lookup_join(distinct_requests(requests), processes, ["run_id"], "left", requests)
+    screened = screen_features(offered, features, keep=["request_id"])
+    return screened.select("request_id", *screened.drop("request_id").columns)
+
+
 def string_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each request's text in Unicode code points; null where it has none."""
     measured = score_by_length(read_table(spark, data_dir, "requests"), output="foo_length")

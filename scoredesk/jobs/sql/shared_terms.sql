@@ -37,6 +37,22 @@ deliveries AS (
         coalesce(o.status = 'ok', false) AND delivery_no = 1 AS matched
     FROM replies p LEFT JOIN outcomes o USING (request_id)
 ),
+completions AS (
+    SELECT c.request_id, c.caller_id, c.timeout_ms, p.result,
+        CASE WHEN NOT admitted THEN 'rejected' WHEN p.request_id IS NULL THEN 'timeout' ELSE 'ok' END
+            AS status,
+        greatest(c.logged_at, coalesce(p.logged_at, make_timestamptz(deadline_us + 600000000)))
+            AS completed_at
+    FROM unique_requests c
+    LEFT JOIN (
+        SELECT r.*
+        FROM replies r JOIN unique_requests USING (request_id)
+        WHERE admitted AND epoch_us(replied_at) >= submitted_us AND (timeout_ms = 0
+            OR epoch_us(replied_at) < deadline_us AND epoch_us(r.logged_at) < deadline_us + 600000000)
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY r.logged_at, replied_at, result) = 1
+    ) p ON p.request_id = c.request_id
+    WHERE status <> 'timeout' OR c.timeout_ms <> 0
+),
 gauge_steps AS (
     SELECT run_id, 'queue' AS gauge, submitted_us AS at_us, 1 AS step FROM outcomes WHERE admitted
     UNION ALL

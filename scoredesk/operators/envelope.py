@@ -6,22 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import MILLISECOND, elapsed_us, whole
-from scoredesk.sources.schemas import TEXT_FEATURES_JSON, feature_schema
-
-
-def project_features(
-    df: DataFrame, features: str | StructType = TEXT_FEATURES_JSON, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The declared features, in their order and with their types, followed by ``keep``."""
-    schema = feature_schema(features)
-    missing = [name for name in schema.names if name not in df.columns]
-    if missing:
-        raise ValueError(f"declared features are missing from the input: {', '.join(missing)}")
-    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema], *keep)
 
 
 def stamp_requests(

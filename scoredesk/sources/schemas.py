@@ -18,6 +18,22 @@ ALL_FEATURES_JSON = (
     .json()
 )
 
+# A stricter declaration, with the settings of the scoring process as a nested feature.
+PROCESS_FEATURES_JSON = (
+    StructType()
+    .add("foo", StringType())
+    .add("amount", DoubleType(), nullable=False)
+    .add("tenure_days", "short")
+    .add(
+        "process",
+        StructType()
+        .add("options", ArrayType(StructType().add("value", "string").add("name", "string", False)))
+        .add("cores", "long"),
+        nullable=False,
+    )
+    .json()
+)
+
 VECTOR_FEATURES_JSON = StructType().add("embedding", ArrayType(FloatType())).json()
 
 TABLES = {

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoredesk.sources.files import is_file
+from scoredesk.sources.files import is_file, make_folder
 from scoredesk.sources.schemas import TABLES, TEXT_FEATURES_JSON, request_schema
 
 # A backlog is worked off in batches of this much input, so a restart repeats one at most.
@@ -61,6 +61,12 @@ def stream_files(
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
+def stream_folder(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Follow a folder of a job's own, which may not exist yet. A batch takes all that is there."""
+    make_folder(spark, path)
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(path)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +81,14 @@ def stream_table(
     return stream_files(spark, table_path(data_dir, name), schema, batch_bytes=batch_bytes)
 
 
+def stream_logs(
+    spark: SparkSession, data_dir: str, request_columns: Sequence[str], reply_columns: Sequence[str]
+) -> list[DataFrame]:
+    """Follow the requests and the replies."""
+    wanted = {"requests": request_columns, "replies": reply_columns}
+    return [stream_table(spark, data_dir, log, columns) for log, columns in wanted.items()]
+
+
 def stream_requests(
     spark: SparkSession, path: str, features: str | StructType = TEXT_FEATURES_JSON, **options: str
 ) -> DataFrame:

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from scoredesk.functions.clock import MINUTE, slot_start
 from scoredesk.operators.admission import QUEUE_CAPACITY, admit_first
 from scoredesk.plans.workspace import cached
-from scoredesk.streaming.runner import StreamJob
+from scoredesk.streaming.ordering import OrderedJob
 from scoredesk.streaming.state import first_arrivals
 
 _WINDOW = ["run_id", "window_start"]
 _ARRIVAL = ["logged_at", "request_id"]
 
 
-class AdmissionStream(StreamJob):
+class AdmissionStream(OrderedJob):
     """Accepts the first ``capacity`` requests to arrive for each process and window of submission.
 
-    Each decision is written once and stands. Within a batch, requests arrive in the order of
-    ``logged_at`` and id; ``run_in_arrival_order`` makes the batches follow that order too. The
-    places taken are kept in a table rather than in state keyed by window, which would send all of
-    a flood to one task.
+    Requests arrive in the order of ``logged_at`` and id. Each is decided once the clock has passed
+    it, and that decision stands. The places taken are kept in a table rather than in state keyed by
+    window, which would send all of a flood to one task.
     """
 
     COLUMNS = ("request_id", "run_id", "submitted_at", "logged_at")
@@ -33,8 +32,9 @@ class AdmissionStream(StreamJob):
         capacity: int = QUEUE_CAPACITY,
         window_us: int = MINUTE,
         retention: str | None = None,
+        hold_us: int | None = None,
     ):
-        super().__init__(spark, folder, retention)
+        super().__init__(spark, folder, retention, hold_us)
         self._capacity = capacity
         self._window_us = window_us
         self._decisions = self._table(
@@ -53,12 +53,16 @@ class AdmissionStream(StreamJob):
         return self._decisions.rows()
 
     def _changes(self, requests: DataFrame) -> DataFrame:
-        arrivals = first_arrivals(requests.select(*self.COLUMNS), self.retention)
+        ordered = self._in_order(requests.select(*self.COLUMNS))
+        arrivals = first_arrivals(ordered, self.retention, "logged_at")
         return arrivals.withColumn("window_start", slot_start("submitted_at", self._window_us))
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
-            taken = self._taken(changes, batch_id) if batch_id else None
+            oldest_us = changes.agg(F.min(F.unix_micros("window_start"))).first()[0]
+            if oldest_us is None:
+                return
+            taken = self._taken(oldest_us, batch_id)
             decided = admit_first(changes, _WINDOW, _ARRIVAL, self._capacity, taken)
             written = self._decisions.write(decided, batch_id)
         places = (
@@ -68,12 +72,11 @@ class AdmissionStream(StreamJob):
         )
         self._places.write(places, batch_id)
 
-    def _taken(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    def _taken(self, oldest_us: int, batch_id: int) -> DataFrame:
         """The places that earlier batches gave away, in the windows that this one can touch."""
-        oldest_us = arrivals.agg(F.min(F.unix_micros("window_start"))).first()[0]
         return (
             self._places.read(before=batch_id)
-            .where(F.col("window_us") >= F.lit(oldest_us))
+            .where(F.col("window_us") >= oldest_us)
             .groupBy("run_id", F.timestamp_micros("window_us").alias("window_start"))
             .agg(F.sum("taken").alias("taken"))
         )

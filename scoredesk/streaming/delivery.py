@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from scoredesk.sources.files import glob
 from scoredesk.streaming import receivers
 from scoredesk.streaming.runner import StreamConfig, batch_partitions, start_stream
 
+REPLY = "request_id string, result double, submitted_at timestamp"
+
 # The receivers travel with the tasks, so the executors don't need the package installed.
 cloudpickle.register_pickle_by_value(receivers)
 
@@ -40,9 +44,9 @@ def start_delivery(
 
 def read_received(spark: SparkSession, folder: str) -> DataFrame:
     """What a ``FolderReceiver`` holds: one row per request, with its number of ``deliveries``."""
-    reader = spark.read.schema("request_id string, result double, submitted_at timestamp")
     return (
-        reader.parquet(*glob(spark, folder))
+        spark.read.schema(REPLY)
+        .parquet(*glob(spark, folder))
         .groupBy("request_id")
         .agg(
             F.min("result").alias("result"),
@@ -50,3 +54,40 @@ def read_received(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("deliveries"),
         )
     )
+
+
+def start_epoch_delivery(
+    requests: DataFrame,
+    receiver: receivers.EpochReceiver,
+    checkpoint: str,
+    config: StreamConfig,
+    scorer: Scorer = length_scorer,
+) -> StreamingQuery:
+    """Score the admitted rows of a stream and hand each to ``receiver``, exactly once.
+
+    The tasks stage their replies as Arrow batches. Spark commits the epoch once all of them have
+    succeeded, and aborts it otherwise. The stream keeps no state, so a copy of a request is a row
+    like any other; a ``ScoringStream`` with a receiver sends one reply per id.
+    """
+    spark = requests.sparkSession
+    writer = score_admitted(requests, scorer).writeStream.format(register_receiver(spark, receiver))
+    return start_stream(spark, writer, checkpoint, config)
+
+
+def register_receiver(spark: SparkSession, receiver: receivers.EpochReceiver) -> str:
+    """Make a receiver known to the session, and return the format that writes to it."""
+    name = f"receiver_{uuid.uuid4().hex}"
+    # Spark looks formats up in the thread's active session, which a new thread doesn't have.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(receivers.as_data_source(receiver, name))
+    return name
+
+
+def deliver_epoch(rows: DataFrame, receiver_format: str, epoch: int) -> None:
+    """Hand a batch to a registered receiver, whole or not at all."""
+    rows.write.format(receiver_format).mode("append").save(epoch=epoch)
+
+
+def read_epochs(spark: SparkSession, folder: str, schema: str = REPLY) -> DataFrame:
+    """The rows of all the epochs that an ``EpochFolder`` has committed."""
+    return spark.read.schema(schema).parquet(*glob(spark, f"{folder}/epoch=*"))

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
-from scoredesk.functions.clock import duration_us, elapsed_us, instant, slot_start
+from scoredesk.functions.clock import elapsed_us, instant
 from scoredesk.functions.lifecycle import OK, PENDING, REJECTED, TIMEOUT
 from scoredesk.operators.matching import judge_replies, settle
 from scoredesk.plans.workspace import cached
+from scoredesk.sources.buckets import BucketedTable
+from scoredesk.sources.outputs import last_versions
+from scoredesk.streaming.ordering import OrderedJob
 from scoredesk.streaming.runner import StreamJob
 from scoredesk.streaming.state import (
     EARLIEST_REPLY,
@@ -23,6 +27,7 @@ from scoredesk.streaming.state import (
     both_logs,
     fold_by_id,
     in_generations,
+    own_generation,
     request_fact,
 )
 
@@ -30,17 +35,23 @@ _FIRST_DELIVERY = Fact("delivery", ("replied_at", "submitted_at", "result"))
 _COPIES_PER_ROW = 10_000
 
 
-class FirstReplyStream(StreamJob):
+class FirstReplyStream(OrderedJob):
     """Passes on the first reply to arrive for each id, once, and drops all the later ones.
 
-    Within a batch, rows arrive in the order of ``logged_at``, ``replied_at`` and ``result``. Use
-    ``run_in_arrival_order`` to make the batches follow that order too.
+    Rows arrive in the order of ``logged_at``, ``replied_at`` and ``result``. A reply is passed on
+    when the clock has passed it, as none can come before it from then on.
     """
 
     COLUMNS = ("request_id", "replied_at", "result", "logged_at")
 
-    def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
-        super().__init__(spark, folder, retention)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        retention: str | None = None,
+        hold_us: int | None = None,
+    ):
+        super().__init__(spark, folder, retention, hold_us)
         self._replies = self._table(
             "replies", "request_id string, result double, replied_at timestamp, logged_at timestamp"
         )
@@ -49,16 +60,14 @@ class FirstReplyStream(StreamJob):
         """The replies kept so far."""
         return self._replies.rows()
 
-    def _event_time(self, stream: DataFrame) -> str:
-        return "logged_at"
-
     def _changes(self, replies: DataFrame) -> DataFrame:
         first = F.min(F.struct("logged_at", "replied_at", "result")).alias("first")
-        rows = in_generations(replies, F.col("logged_at"), F.lit([0, 1]), self.retention)
+        ordered = self._in_order(replies.select(*self.COLUMNS))
+        rows = in_generations(ordered, F.col("logged_at"), F.lit([0, 1]), self.retention)
         kept = fold_by_id(rows, [first], ["generation"]).where("is_new")
         if self.retention is not None:
             # In the generation after its own, a reply only bars the way for redeliveries.
-            own = slot_start("first.logged_at", duration_us(self.retention))
+            own = own_generation(F.col("first.logged_at"), self.retention)
             kept = kept.where(F.col("generation") == own)
         return kept.select("request_id", "first.*")
 
@@ -69,13 +78,14 @@ class FirstReplyStream(StreamJob):
 class OutcomeStream(StreamJob):
     """Keeps the outcome of every request current while both logs stream in.
 
-    A late row can overturn an outcome, so outcomes are upserted. An unanswered request is stored
-    with its deadline, and reads as pending until that has passed. So timeouts need no timers, and
-    they also show while the streams are idle.
+    A late row can overturn an outcome, so outcomes are upserted, into a table bucketed by id that
+    is read with no shuffle. An unanswered request is stored with its deadline, and reads as pending
+    until that has passed. For endings that are sent once and never revised, see ``CompletionStream``.
 
     Args:
         statuses: The outcomes to keep; a job that wants only some writes less.
         keep_unmatched: Whether to keep the side table of :meth:`unmatched`. It needs all statuses.
+        buckets: The buckets of the outcomes table.
     """
 
     REQUEST_COLUMNS = ("request_id", *LIFECYCLE_COLUMNS, "caller_id")
@@ -87,6 +97,7 @@ class OutcomeStream(StreamJob):
         statuses: Sequence[str] = (OK, TIMEOUT, REJECTED, PENDING),
         keep_unmatched: bool = False,
         retention: str | None = None,
+        buckets: int | None = None,
     ):
         if keep_unmatched and not {OK, TIMEOUT, PENDING} <= set(statuses):
             raise ValueError("the side table needs the outcomes of all admitted requests")
@@ -95,12 +106,14 @@ class OutcomeStream(StreamJob):
         self._keep_unmatched = keep_unmatched
         facts = [request_fact("caller_id"), EARLIEST_REPLY, *[_FIRST_DELIVERY] * keep_unmatched]
         self._tracker = Tracker(*facts, revisions=keep_unmatched)
-        self._outcomes = self._table(
-            "outcomes",
+        self._outcomes = BucketedTable(
+            spark,
+            f"{self.folder}/outcomes",
             """request_id string, caller_id bigint, submitted_at timestamp, timeout_ms int,
             admitted boolean, replied_at timestamp, deadline timestamp, status string,
-            result double, latency_us bigint""",
-            key=["request_id"],
+            result double, latency_us bigint, batch_id bigint""",
+            partial(last_versions, key=["request_id"]),
+            buckets,
         )
         self._unmatched = self._table(
             "unmatched",
@@ -110,20 +123,20 @@ class OutcomeStream(StreamJob):
 
     def outcomes(self, now: datetime | str | None = None) -> DataFrame:
         """The outcomes so far. Without ``now`` the input has ended, and all deadlines with it."""
-        outcomes = self._outcomes.latest(["request_id"])
+        outcomes = self._outcomes.read().drop("batch_id")
         if now is not None:
             outcomes = outcomes.withColumn("status", lifecycle.status(instant(now)))
         return outcomes.where(self._wanted)
 
     def live_outcomes(self) -> DataFrame:
         """The outcomes as of the newest stored reply, so that a lagging log times nobody out."""
-        newest = self._outcomes.rows().select(F.max("replied_at")).scalar()
-        outcomes = self._outcomes.latest(["request_id"])
+        outcomes = self._outcomes.read().drop("batch_id")
+        newest = outcomes.select(F.max("replied_at")).scalar()
         return outcomes.withColumn("status", lifecycle.status(newest)).where(self._wanted)
 
     def unmatched(self) -> DataFrame:
         """Each reply that found no waiting request, with its ``reason`` as things stand now."""
-        outcomes = self._outcomes.latest(["request_id"])
+        outcomes = self._outcomes.read()
         # The reply that did answer a request takes part, so that the others are judged against it.
         answers = outcomes.where(F.col("status") == OK).select("request_id", "replied_at")
         strays = self._unmatched_deliveries().unionByName(answers, allowMissingColumns=True)
@@ -164,7 +177,7 @@ class OutcomeStream(StreamJob):
         outcomes = settle(changes.select("request_id", "is_new", "request.*", "reply.*"))
         # An id seen before may have a row to overrule, so it is written whatever its status.
         due = F.col("admitted").isNotNull() & (self._wanted | ~F.col("is_new"))
-        self._outcomes.write(outcomes.where(due), batch_id)
+        self._outcomes.upsert(outcomes.where(due).withColumn("batch_id", F.lit(batch_id)))
 
     def _write_unmatched(self, changes: DataFrame, batch_id: int) -> None:
         """Add the batch's replies, less those that match now, plus those that no longer do.

@@ -1,27 +1,20 @@
 """The alerts that an operator is sent, minute by minute, while the logs arrive.
 
-A check at each whole minute judges the rows logged before it. Every row is turned into the steps
-that it causes in its window's counts, each dated by the check that first sees it. Notices are the
-checks at which the running counts cross the limit, so they don't depend on the batches.
+The steps of :mod:`scoredesk.streaming.timeline` give each window's counts at every check, whatever
+order the rows come in. Notices are the checks at which those counts cross the limit. So no row has
+to wait; only the notices do, until the clock shows that their check is final.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import MINUTE, slot_number, slot_start
-from scoredesk.plans.joins import splittable_join
 from scoredesk.plans.workspace import cached
+from scoredesk.streaming.clock import AFTER_THE_END, END_US, Clocked, LogClock
 from scoredesk.streaming.runner import StreamJob
-from scoredesk.streaming.state import (
-    EARLIEST_REPLY,
-    LIFECYCLE_COLUMNS,
-    Tracker,
-    in_one_generation,
-    request_fact,
-)
+from scoredesk.streaming.timeline import Timeline
 from scoredesk.streaming.totals import AlertRule
 
 _WINDOW = ["window_us", "model_name"]
@@ -29,20 +22,28 @@ _COUNTS = ["requests", "timeouts", "rejected"]
 _NO_CHECK = -(2**62)
 
 
-class NoticeStream(StreamJob):
+class NoticeStream(Clocked, StreamJob):
     """Appends a notice whenever a check finds that a window has begun or ceased to alert.
 
-    Its input is both logs as one stream, fed by ``run_in_arrival_order``. A check is made once a
-    later row has come. A row that turns up after its check counts from the next one.
+    A check is made once the clock has reached it; ``hold_us`` is how far the files of the two logs
+    can be out of order. A row that turns up after its check counts from the next one.
     """
 
-    REQUEST_COLUMNS = ("request_id", *LIFECYCLE_COLUMNS, "model_name", "logged_at")
-    REPLY_COLUMNS = ("request_id", "replied_at", "result", "logged_at")
-
-    def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = AlertRule()):
-        super().__init__(spark, folder)
+    REQUEST_COLUMNS = (*Timeline.REQUEST_COLUMNS, "model_name")
+    REPLY_COLUMNS = Timeline.REPLY_COLUMNS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: AlertRule = AlertRule(),
+        hold_us: int | None = None,
+        retention: str | None = None,
+    ):
+        super().__init__(spark, folder, retention)
+        self.clock = LogClock(spark, self.folder, hold_us)
         self._rule = rule
-        self._tracker = Tracker(request_fact("model_name", "check"), EARLIEST_REPLY)
+        self._timeline = Timeline(spark, self.folder, ["model_name"])
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self._steps = self._table(
             "steps",
@@ -50,8 +51,7 @@ class NoticeStream(StreamJob):
             squash=lambda steps: steps.orderBy("window_us"),
             self_compacting=True,
         )
-        # Both are numbered by release: two per batch, the second for an input that ends with it.
-        self._checked = self._table("checked", "check bigint")
+        self._checked = self._table("checked", "check bigint", self_compacting=True)
         self._notices = self._table(
             "notices",
             f"""model_name string, window_start timestamp, notice_no int, kind string,
@@ -62,90 +62,47 @@ class NoticeStream(StreamJob):
         """All notices so far. They are never changed."""
         return self._notices.rows()
 
-    def finish(self) -> None:
-        """The input has ended: make the remaining checks, up to the last deadline."""
-        last = max(self._checked.batch_ids(), default=1)
-        if last % 2 == 0:
-            self._release(last + 1, self._steps.read().agg(F.max("check")).first()[0])
+    def _event_time(self, stream: DataFrame) -> str:
+        return "logged_at"
 
-    def _changes(self, logs: DataFrame) -> DataFrame:
-        rows = logs.withColumn("check", _check_after("logged_at"))
-        arrived = rows.select("request_id", F.struct("replied_at", "check").alias("arrived"))
-        tracked = self._tracker.follow(in_one_generation(rows))
-        return tracked.unionByName(arrived, allowMissingColumns=True)
+    def _changes(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
+        followed = self._timeline.follow(requests, replies, self.retention)
+        timed = followed.withColumn("clock", self.clock.shown_by("logged_at"))
+        return timed.unionByName(self.clock.marks(), allowMissingColumns=True)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        checked = {row.batch_id: row.check for row in self._checked.read(batch_id - 1).collect()}
+        since = checked.get(batch_id - 1, _NO_CHECK)
+        # A batch that is done again gets at least as far as before, even under another hold.
+        at_least = F.lit(checked.get(batch_id, since))
         with cached(changes):
-            open_from = F.lit(self._last_check(2 * batch_id) + 1)
-            steps = self._steps_of(changes, batch_id)
-            steps = steps.withColumn("check", F.greatest("check", open_from))
-            self._steps.write(_by_check(steps), batch_id)
-            still_filling = changes.agg(F.max("arrived.check")).first()[0]
-        self._release(2 * batch_id, None if still_filling is None else still_filling - 1)
-
-    def _steps_of(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The steps that a batch's rows add.
-
-        A request times out at its deadline. The first reply from before that takes the timeout
-        back, and the first from before its submission, which spoils the answer, books it again.
-        """
-        earlier = self._tracker.before(changes, self.folder, batch_id)
-        requests = (
-            changes.where(F.col("request").isNotNull())
-            .select("request_id", F.col("request_changed").alias("is_new"), "request.*")
-            .join(earlier.select("request_id", "reply.replied_at"), "request_id", "left")
-            .withColumnRenamed("replied_at", "known_reply")
-            .withColumn("deadline", lifecycle.deadline())
-        )
-        submitted_at = F.col("submitted_at")
-        limits = {"answer": F.greatest("deadline", submitted_at), "spoiler": submitted_at}
-        replies = changes.where(F.col("arrived.replied_at").isNotNull()).select(
-            "request_id", "arrived.replied_at", F.col("arrived.check").alias("seen")
-        )
-        firsts = (
-            F.min(F.when(F.col("replied_at") < limit, F.col("seen"))).alias(name)
-            for name, limit in limits.items()
-        )
-        news = splittable_join(replies, requests, ["request_id"]).groupBy("request_id").agg(*firsts)
-
-        is_new, due = F.col("is_new"), F.greatest("check", _check_after("deadline"))
-
-        def step(check: Column, *counts: Column | int) -> Column:
-            named = (F.lit(count).cast("int").alias(name) for name, count in zip(_COUNTS, counts))
-            return F.struct(check.alias("check"), *named)
-
-        def timeout_step(check: Column, change: int) -> Column:
-            counts = F.col("deadline").isNotNull() & check.isNotNull()
-            return step(F.when(counts, F.greatest(check, due)), 0, change, 0)
-
-        def first_seen(name: str) -> Column:
-            seen_before = F.col("known_reply") < limits[name]
-            return F.when(seen_before, F.when(is_new, due)).otherwise(F.col(name))
-
-        steps = F.array(
-            step(F.when(is_new, F.col("check")), 1, 0, ~F.col("admitted")),
-            timeout_step(F.when(is_new, due), 1),
-            timeout_step(first_seen("answer"), -1),
-            timeout_step(first_seen("spoiler"), 1),
-        )
-        window_us = F.unix_micros(slot_start("submitted_at", self._rule.window_us))
-        return (
-            requests.join(news, "request_id", "left")
-            .select(window_us.alias("window_us"), "model_name", F.inline(steps))
-            .where(F.col("check").isNotNull())
-        )
-
-    def _release(self, number: int, until: int | None) -> None:
-        """Make the checks up to ``until``, on the windows that have a step in them."""
-        since = self._last_check(number)
-        until = since if until is None else max(since, until)
-        history = self._steps.read().where(F.col("check") <= until)
+            reached = F.greatest(F.max(slot_number("clock", MINUTE)), at_least)
+            rows, until = changes.agg(F.count("request_id"), reached).first()
+            if rows and since * MINUTE >= END_US:
+                raise ValueError(AFTER_THE_END)
+            if rows:
+                self._book(self._timeline.steps(changes, batch_id), since + 1, batch_id)
+        self._checked.write(self.spark.sql("SELECT ? AS check", [until]), batch_id)
+        if until > since:
+            self._notices.write(self._notices_between(since, until, batch_id), batch_id)
+
+    def _book(self, steps: DataFrame, open_from: int, batch_id: int) -> None:
+        dated = {
+            "window_us": F.unix_micros(slot_start("submitted_at", self._rule.window_us)),
+            "check": F.greatest("check", F.lit(open_from)),
+        }
+        relevant = steps.where("requests != 0 OR timeouts != 0")
+        self._steps.write(_by_check(relevant.withColumns(dated)), batch_id)
+
+    def _notices_between(self, since: int, until: int, batch_id: int) -> DataFrame:
+        """Make the checks after ``since`` up to ``until``, on the windows with a step in them."""
+        history = self._steps.read(before=batch_id + 1).where(F.col("check") <= until)
         windows = history.where(F.col("check") > since).select(_WINDOW)
         oldest_us = windows.agg(F.min("window_us")).first()[0]
         recent = history.where(F.col("window_us") >= F.lit(oldest_us))
         in_order = Window.partitionBy(*_WINDOW).orderBy("check")
         alerting = F.col("alerting")
-        notices = (
+        return (
             _by_check(recent.join(windows, _WINDOW, "left_semi"))
             .withColumns({name: F.sum(name).over(in_order) for name in _COUNTS})
             .withColumn("alerting", self._rule.fires(*map(F.col, _COUNTS)))
@@ -157,19 +114,6 @@ class NoticeStream(StreamJob):
             .withColumn("window_start", F.timestamp_micros("window_us"))
             .withColumn("checked_at", F.timestamp_micros(F.col("check") * MINUTE))
         )
-        self._notices.write(notices, number)
-        self._checked.write(self.spark.range(1).select(F.lit(until).alias("check")), number)
-
-    def _last_check(self, release: int) -> int:
-        """The last check that the releases before this one have made."""
-        if not release:
-            return _NO_CHECK
-        return self._checked.read(release - 2, release).agg(F.max("check")).first()[0]
-
-
-def _check_after(time: str) -> Column:
-    """The number of the first whole minute that is strictly later."""
-    return slot_number(time, MINUTE) + 1
 
 
 def _by_check(steps: DataFrame) -> DataFrame:

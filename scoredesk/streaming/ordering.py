@@ -1,89 +1,127 @@
-"""Feeding a log to a job in order of arrival, however its files are cut and listed.
+"""A reorder buffer in stream state, released by the watermark.
 
-Some jobs decide at a row's arrival and never take that back. A log's files are only roughly in
-order, so the rows are first spooled as they come. They are then handed over in ranges of
-``logged_at``, each a batch of bounded size, with the progress saved after each.
+Some jobs decide at a row's arrival and never take that back, but a log's files are only roughly in
+order. So rows wait in state until the clock has passed them, and each batch gives the job the next
+range of ``logged_at``. A row can also be made to wait for a later time, which makes it a timer.
+
+Rows wait in parcels, as the scan cut them, each with a state timeout at its earliest row. So the
+buffer costs a step per parcel and not per row, and no id or flood can crowd one task.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from scoredesk.sources.outputs import BatchTable
-from scoredesk.sources.tables import ANY_AGE
-from scoredesk.streaming.runner import StreamConfig, StreamJob, start_stream
-
-PORTION_ROWS = 1_000_000_000
-
-
-class _Mark(NamedTuple):
-    """Covers the rows spooled in batches up to ``spooled`` and logged up to ``until_us``."""
+from scoredesk.functions.clock import MILLISECOND
+from scoredesk.plans.shipping import ship_package
+from scoredesk.streaming.clock import AFTER_THE_END, END_US, FURTHEST_WATERMARK, Clocked, LogClock
+from scoredesk.streaming.runner import StreamJob
 
-    spooled: int
-    until_us: int
+PARCELS = "label string, parcel binary"
+_BYTES_PER_BLANK = 4096
 
-    def covers(self) -> Column:
-        return (F.col("batch_id") <= self.spooled) & (F.col("logged_us") <= self.until_us)
 
+class OrderedJob(Clocked, StreamJob):
+    """A job that sees its rows in order of ``logged_at``, however the files are cut and listed.
 
-_START = _Mark(-1, -(2**63))
+    A row that turns up behind the clock is not dropped: it goes with the next batch.
 
-
-def run_in_arrival_order(
-    job: StreamJob, log: DataFrame, portion_rows: int = PORTION_ROWS, hold_us: int = 0
-) -> None:
-    """Work the stream ``log`` off through ``job``, which must ignore a row that it has had before.
-
-    On a log that is still growing, set ``hold_us`` to how far its files can be out of order. The
-    rows logged within that of the newest then wait for a later run. A row that turns up behind
-    what is already handed over is not dropped: it goes with the next portion.
+    Args:
+        hold_us: How far the files can be out of order; see :class:`LogClock`. The buffer holds the
+            rows of that span.
     """
-    spark = job.spark
-    numbered = log.withColumn("logged_us", F.unix_micros("logged_at"))
-    spool = BatchTable(spark, f"{job.folder}/spool/rows", numbered.schema)
-    marks = BatchTable(spark, f"{job.folder}/portions", "spooled long, until_us long, fed boolean")
-    inbox = f"{job.folder}/inbox"
-
-    def store(rows: DataFrame, batch_id: int) -> None:
-        spool.write(rows.sortWithinPartitions("logged_us"), batch_id)
-
-    def record(number: int, mark: _Mark, fed: bool) -> None:
-        marks.write(spark.sql("VALUES (?, ?, ?)", [*mark, fed]).toDF(*marks.schema.names), number)
-
-    def feed(number: int, previous: _Mark, mark: _Mark) -> None:
-        portion = spool.read().where(mark.covers() & ~previous.covers())
-        portion.select(log.columns).write.mode("append").parquet(inbox)
-        # The inbox holds one unread portion, which makes one batch.
-        job.run(spark.readStream.schema(log.schema).option("maxFileAge", ANY_AGE).parquet(inbox))
-        record(number, mark, fed=True)
-
-    writer = numbered.writeStream.foreachBatch(store)
-    config = StreamConfig(f"spool {job.folder}")
-    start_stream(spark, writer, f"{job.folder}/spool/checkpoint", config).awaitTermination()
-
-    count = max(marks.batch_ids(), default=-1) + 1
-    recent = marks.read(since=count - 2).orderBy("batch_id").collect() if count else []
-    *_, previous, last = _START, _START, *(_Mark(row.spooled, row.until_us) for row in recent)
-    if recent and not recent[-1].fed:
-        feed(count - 1, previous, last)
-    for number, mark in enumerate(_plan(spool, last, portion_rows, hold_us), start=count):
-        record(number, mark, fed=False)
-        feed(number, last, mark)
-        last = mark
-
-
-def _plan(spool: BatchTable, last: _Mark, portion_rows: int, hold_us: int) -> list[_Mark]:
-    """Cut the waiting rows into portions of about equal size. Rows of one instant stay together."""
-    waiting = spool.read().where(~last.covers())
-    rows, newest_us = waiting.agg(F.count("*"), F.max("logged_us")).first()
-    if not rows:
-        return []
-    cuts, portions = [newest_us], -(-rows // portion_rows)
-    if portions > 1:
-        shares = [number / portions for number in range(1, portions)]
-        cuts += waiting.agg(F.percentile_approx("logged_us", shares)).first()[0]
-    ends = {max(min(cut, newest_us - hold_us), last.until_us) for cut in cuts}
-    return [_Mark(max(spool.batch_ids()), end) for end in sorted(ends)]
+
+    OPTIONS = FURTHEST_WATERMARK | {
+        # Spark fears that state behind a timeout drops the released rows as late. Here that state
+        # has no watermark, or one that lies a whole retention back.
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"
+    }
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        retention: str | None = None,
+        hold_us: int | None = None,
+    ):
+        super().__init__(spark, folder, retention)
+        self.clock = LogClock(spark, self.folder, hold_us)
+
+    def _timed_inputs(self, streams: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
+        return [*((stream, "logged_at") for stream in streams), (self.clock.marks(), "clock")]
+
+    def _in_order(
+        self, rows: DataFrame, due: Column | None = None, waiting: DataFrame | None = None
+    ) -> DataFrame:
+        """Each row in the first batch whose clock is past ``due``, by default its ``logged_at``.
+
+        ``waiting`` is a stream of ``PARCELS`` taken over from the state of another query.
+        """
+        ship_package(self.spark)
+        due_ms = F.unix_millis("logged_at" if due is None else due)
+        timed = rows.withColumns({"_due_ms": due_ms, "_clock": self.clock.shown_by("logged_at")})
+        inputs = timed.mapInArrow(_wrap, f"{PARCELS}, clock timestamp")
+        inputs = inputs.unionByName(self.clock.marks(), allowMissingColumns=True)
+        if waiting is not None:
+            inputs = inputs.unionByName(waiting, allowMissingColumns=True)
+        # Parcels carry no event time of their own, so the watermark never drops one.
+        parcels = inputs.withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
+        released = parcels.groupBy("label").applyInPandasWithState(
+            _release, "parcel binary", "parcel binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
+        return released.dropna().mapInArrow(_unwrap, rows.schema)
+
+
+def _wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with each batch's parcel, and one with how far it moves the clock, if it does."""
+    for number, batch in enumerate(batches):
+        parcel = _packed(batch.drop_columns("_clock"))
+        label = f"{TaskContext.get().partitionId()}-{number}-{zlib.crc32(parcel)}"
+        clock = pa.array([None, pc.max(batch["_clock"])], batch["_clock"].type)
+        rows = pa.record_batch({"label": [label, None], "parcel": [parcel, None], "clock": clock})
+        yield rows if clock[1].is_valid else rows[:1]
+
+
+def _release(
+    _: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Give out a parcel's rows that are due, and keep the rest until the next of them is."""
+    now_ms = state.getCurrentWatermarkMs()
+    parcels = [parcel for frame in arrived for parcel in frame["parcel"].dropna()]
+    if parcels and now_ms * MILLISECOND >= END_US:
+        raise ValueError(AFTER_THE_END)
+    parcels += state.getOption or []
+    rows = pa.concat_tables(pa.ipc.open_stream(parcel).read_all() for parcel in parcels)
+    is_due = pc.less(rows["_due_ms"], now_ms)
+    if len(waiting := rows.filter(pc.invert(is_due))):
+        state.update((_packed(waiting),))
+        state.setTimeoutTimestamp(max(pc.min(waiting["_due_ms"]).as_py(), 1))
+    else:
+        state.remove()
+    due = rows.filter(is_due).drop_columns("_due_ms")
+    # Spark hands results and state back by row count alone. Blank rows make that a bound on bytes.
+    blanks = [None] * (sum(map(len, parcels)) // _BYTES_PER_BLANK)
+    yield pd.DataFrame({"parcel": [_packed(due) if len(due) else None, *blanks]})
+
+
+def _unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            yield from pa.ipc.open_stream(parcel.as_buffer())
+
+
+def _packed(rows: pa.RecordBatch | pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import duration_us
@@ -21,18 +21,43 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 
 class OverdueRows:
-    """The side table of a job's input rows that were a whole retention or more behind the rest."""
+    """The side table of a job's input rows that were a whole retention or more behind the rest.
 
-    def __init__(self, spark: SparkSession, folder: str, retention: str | None):
+    Rows up to ``forgotten_us`` are overdue in any case, as an earlier retention dropped their ids.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        retention: str | None,
+        forgotten_us: int | None = None,
+    ):
         self._retention = retention
+        self._forgotten_us = forgotten_us
+        self._has_limit = retention is not None or forgotten_us is not None
         self.table = BatchTable(spark, f"{folder}/overdue", "event_time timestamp, row string")
         self._frontier = BatchTable(
             spark, f"{folder}/frontier", "newest_us bigint", self_compacting=True
         )
 
+    def horizon_us(self, before: int | None = None) -> int | None:
+        """The event time up to which rows are overdue after the batches ``before`` one, if any."""
+        limits = [] if self._forgotten_us is None else [self._forgotten_us]
+        if self._retention is not None:
+            newest_us = self._frontier.read(before=before).agg(F.max("newest_us")).first()[0]
+            limits += [] if newest_us is None else [newest_us - duration_us(self._retention)]
+        return max(limits, default=None)
+
+    def is_forgotten(self, event_time: str) -> Column:
+        """True on the rows that the job can no longer tell from copies, and has to leave out."""
+        if self._forgotten_us is None:
+            return F.lit(False)
+        return F.unix_micros(event_time) <= self._forgotten_us
+
     def attach(self, changes: DataFrame, inputs: Sequence[tuple[DataFrame, str]]) -> DataFrame:
         """Add the rows of the input streams, each named with its event time, to ``changes``."""
-        if self._retention is None:
+        if not self._has_limit:
             return changes
         for number, (stream, event_time) in enumerate(inputs):
             arrivals = stream.where(F.col(event_time).isNotNull()).select(
@@ -45,13 +70,12 @@ class OverdueRows:
     @contextmanager
     def detached(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Store the overdue rows of a batch of :meth:`attach`, and give back its ``changes``."""
-        if self._retention is None:
+        if not self._has_limit:
             yield batch
             return
         inputs = [name for name in batch.columns if name.startswith("_input_")]
         event_us = F.col("_event_us")
-        newest_us = self._frontier.read(before=batch_id).agg(F.max("newest_us")).first()[0]
-        overdue = event_us <= F.lit(newest_us) - duration_us(self._retention)
+        overdue = event_us <= F.lit(self.horizon_us(batch_id))
         row = F.coalesce(*(F.to_json(name, _JSON_OPTIONS) for name in inputs))
         # Of the rows that are on time, only the event time is held.
         with cached(batch.withColumn("_row", F.when(overdue, row)).drop(*inputs)) as rows:

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
-from typing import Protocol
+from itertools import chain
+from typing import Any, Protocol
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceStreamArrowWriter,
+    WriterCommitMessage,
+)
+from pyspark.sql.types import StructType
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -58,7 +67,7 @@ class FolderReceiver:
     )
 
     def __init__(self, uri: str):
-        self._uri = re.sub(r"^s3[an]:", "s3:", uri)
+        self._uri = uri
         self._label = ""
         self._rows: list[tuple] = []
 
@@ -77,10 +86,120 @@ class FolderReceiver:
 
     def _flush(self) -> None:
         """Write under a hidden name first, so that readers never see half a file."""
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(self._uri)
+        file_system, folder = _open(self._uri)
         file_system.create_dir(folder)
         name = f"part-{self._label}-{uuid.uuid4().hex}.parquet"
         table = pa.table(list(zip(*self._rows)), schema=self.COLUMNS)
         pq.write_table(table, f"{folder}/.{name}", filesystem=file_system)
         file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
         self._rows = []
+
+
+class EpochReceiver(Protocol):
+    """Takes each batch of a stream whole or not at all.
+
+    Every call is made on a copy of the receiver, so only the receipts pass from one to the next.
+    """
+
+    def stage(self, rows: Iterator[pa.RecordBatch]) -> Any:
+        """Called in each task. Hold the rows where nobody sees them yet, and return a receipt."""
+
+    def commit(self, epoch: int, receipts: Sequence[Any]) -> None:
+        """Show the rows of these receipts, one per task, all at once.
+
+        After a crash it may be called again for an epoch that it has shown, and must then do nothing.
+        """
+
+    def abort(self, epoch: int, receipts: Sequence[Any]) -> None:
+        """The epoch has failed and will be staged anew. The rows of these receipts never count."""
+
+
+class EpochFolder:
+    """Shows each epoch as the Parquet folder ``epoch=<n>`` below a URI, by one rename.
+
+    So the file system must rename folders in one step. Rows of failed tasks and epochs stay in
+    ``_staged``, which readers skip and the folder's owner may expire.
+    """
+
+    def __init__(self, uri: str):
+        self._uri = uri
+
+    def stage(self, rows: Iterator[pa.RecordBatch]) -> str | None:
+        if (first := next(rows, None)) is None:
+            return None
+        file_system, folder = _open(self._uri)
+        file_system.create_dir(f"{folder}/_staged")
+        name = f"part-{uuid.uuid4().hex}.parquet"
+        with pq.ParquetWriter(f"{folder}/_staged/{name}", first.schema, file_system) as writer:
+            for batch in chain([first], rows):
+                writer.write_batch(batch)
+        return name
+
+    def commit(self, epoch: int, receipts: Sequence[str | None]) -> None:
+        file_system, folder = _open(self._uri)
+        shown, gathered = f"{folder}/epoch={epoch}", f"{folder}/_staged/{uuid.uuid4().hex}"
+        is_shown = file_system.get_file_info(shown).type != pyarrow.fs.FileType.NotFound
+        if is_shown or not any(receipts):
+            return
+        file_system.create_dir(gathered)
+        for name in filter(None, receipts):
+            file_system.move(f"{folder}/_staged/{name}", f"{gathered}/{name}")
+        file_system.move(gathered, shown)
+
+    def abort(self, epoch: int, receipts: Sequence[str | None]) -> None:
+        """Nothing of the epoch is visible, so there is nothing to take back."""
+
+
+def as_data_source(receiver: EpochReceiver, format_name: str) -> type[DataSource]:
+    """A receiver as a format for ``writeStream``, and for ``write`` with the option ``epoch``."""
+
+    class ReceiverSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return format_name
+
+        def streamWriter(self, schema: StructType, overwrite: bool) -> _StreamWriter:
+            return _StreamWriter(receiver)
+
+        def writer(self, schema: StructType, overwrite: bool) -> _EpochWriter:
+            return _EpochWriter(receiver, int(self.options["epoch"]))
+
+    return ReceiverSource
+
+
+class _StreamWriter(DataSourceStreamArrowWriter):
+    def __init__(self, receiver: EpochReceiver):
+        self._receiver = receiver
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        rows = iter(iterator)
+        message = WriterCommitMessage()
+        message.receipt = self._receiver.stage(rows)
+        if next(rows, None) is not None:
+            raise RuntimeError("the receiver has not staged all its rows")
+        return message
+
+    def commit(self, messages: list[WriterCommitMessage], batchId: int) -> None:
+        self._receiver.commit(batchId, [message.receipt for message in messages])
+
+    def abort(self, messages: list[WriterCommitMessage | None], batchId: int) -> None:
+        self._receiver.abort(batchId, [message.receipt for message in messages if message])
+
+
+class _EpochWriter(DataSourceArrowWriter):
+    def __init__(self, receiver: EpochReceiver, epoch: int):
+        self._stream = _StreamWriter(receiver)
+        self._epoch = epoch
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        return self._stream.write(iterator)
+
+    def commit(self, messages: list[WriterCommitMessage]) -> None:
+        self._stream.commit(messages, self._epoch)
+
+    def abort(self, messages: list[WriterCommitMessage | None]) -> None:
+        self._stream.abort(messages, self._epoch)
+
+
+def _open(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

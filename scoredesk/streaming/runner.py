@@ -6,7 +6,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scoredesk.operators.scoring import reader_count
-from scoredesk.plans.workspace import is_local
+from scoredesk.plans.workspace import SHUFFLE_PARTITIONS, lasting_partitions
 from scoredesk.sources.outputs import BatchTable, last_versions
 from scoredesk.streaming.overdue import OverdueRows
 
@@ -29,8 +29,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 _starting = threading.Lock()
 
 
@@ -41,7 +39,8 @@ class StreamConfig:
     Attributes:
         name: The query's name in progress reports and in ``spark.streams``.
         parallelism: The partitions that hold its state and write its output. With None, see
-            :func:`batch_partitions`. A stream that resumes keeps the number it first started with.
+            :func:`batch_partitions`. A stream that resumes keeps the number it first started with,
+            unless it is a ``MovableJob`` and is given another.
         trigger_interval: The time between batches, such as ``"10 seconds"``. With None the
             stream works off the input that is there and ends.
         options: Session options that apply to this stream only. Those that Spark fixes at
@@ -80,9 +79,12 @@ class StreamJob(ABC):
         retention: How long after its event time a row may still arrive, such as ``"7 days"``.
             Older state is dropped, and rows that come later than that are set aside in
             :meth:`overdue`. With None, the default, every row counts however late it is. A folder
-            must keep the retention that it began with.
+            must keep the retention that it began with, unless the job is a ``MovableJob``.
     """
 
+    # Session options that the job's plan needs.
+    OPTIONS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str, retention: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -92,19 +94,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, config: StreamConfig | None = None) -> StreamingQuery:
         """Start following the input streams in the background."""
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            # Spark can hand over a batch whose recorded sort order names a column it doesn't have,
-            # and then fails to cache it. Any real projection on top clears that order.
-            batch = batch.withColumn("batch_id", F.lit(batch_id))
-            with self._overdue.detached(batch, batch_id) as changes:
-                self._apply(changes, batch_id)
-
-        inputs = [(stream, self._event_time(stream)) for stream in streams]
-        batches = self._overdue.attach(self._changes(*streams), inputs)
-        writer = batches.writeStream.outputMode("update").foreachBatch(apply)
-        config = config or StreamConfig(f"{type(self).__name__} {self.folder}")
-        return start_stream(self.spark, writer, f"{self.folder}/checkpoint", config)
+        return self._launch(streams, self._configured(config), f"{self.folder}/checkpoint", 0)
 
     def run(self, *streams: DataFrame, config: StreamConfig | None = None) -> Self:
         """Start the job and wait for its end; by default, until the input is worked off."""
@@ -124,6 +114,27 @@ class StreamJob(ABC):
         for table in self._tables:
             table.compact()
 
+    def _configured(self, config: StreamConfig | None) -> StreamConfig:
+        config = config or StreamConfig(f"{type(self).__name__} {self.folder}")
+        return replace(config, options={**self.OPTIONS, **config.options})
+
+    def _batches(self, streams: Sequence[DataFrame]) -> DataFrame:
+        return self._overdue.attach(self._changes(*streams), self._timed_inputs(streams))
+
+    def _launch(
+        self, streams: Sequence[DataFrame], config: StreamConfig, checkpoint: str, first_batch: int
+    ) -> StreamingQuery:
+        def apply(batch: DataFrame, number: int) -> None:
+            batch_id = first_batch + number
+            # Spark can hand over a batch whose recorded sort order names a column it doesn't have,
+            # and then fails to cache it. Any real projection on top clears that order.
+            batch = batch.withColumn("batch_id", F.lit(batch_id))
+            with self._overdue.detached(batch, batch_id) as changes:
+                self._apply(changes, batch_id)
+
+        writer = self._batches(streams).writeStream.outputMode("update").foreachBatch(apply)
+        return start_stream(self.spark, writer, checkpoint, config)
+
     def _table(
         self,
         name: str,
@@ -138,6 +149,9 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def _timed_inputs(self, streams: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
+        return [(stream, self._event_time(stream)) for stream in streams]
+
     def _event_time(self, stream: DataFrame) -> str:
         """The column of an input stream by which the retention is measured."""
         return "replied_at" if "replied_at" in stream.columns else "submitted_at"
@@ -152,22 +166,14 @@ class StreamJob(ABC):
 
 
 def batch_partitions(spark: SparkSession, parallelism: int | None = None) -> int:
-    """``parallelism``, or else one partition per core and at least as many as a shuffle has.
-
-    A cluster may start with two cores and grow to thousands, while state keeps its partitions for
-    good. Only a local session, whose cores are all there are, ignores Spark's default for shuffles.
-    """
-    cores = reader_count(spark, parallelism)
-    if parallelism is not None:
-        return cores
-    shuffles = spark.conf.get(_PARTITIONS, None) if is_local(spark) else spark.conf.get(_PARTITIONS)
-    return max(cores, int(shuffles or 0))
+    """``parallelism``, which must be above 0, or else :func:`lasting_partitions`."""
+    return lasting_partitions(spark) if parallelism is None else reader_count(spark, parallelism)
 
 
 def _stream_options(spark: SparkSession, config: StreamConfig) -> dict[str, str]:
     partitions = batch_partitions(spark, config.parallelism)
     state = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    return {**state, _PARTITIONS: str(partitions), **config.options}
+    return {**state, SHUFFLE_PARTITIONS: str(partitions), **config.options}
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from scoredesk.operators.envelope import stamp_delivery
 from scoredesk.operators.scoring import Scorer, length_scorer, score_admitted
 from scoredesk.operators.versions import model_inputs, score_with_versions
+from scoredesk.streaming.delivery import deliver_epoch, register_receiver
+from scoredesk.streaming.handover import MovableJob
+from scoredesk.streaming.receivers import EpochReceiver
 from scoredesk.streaming.runner import StreamConfig, StreamJob, start_stream
 from scoredesk.streaming.state import first_arrivals
 
 
-class ScoringStream(StreamJob):
+class ScoringStream(MovableJob):
     """Writes exactly one reply for each admitted request, across copies and restarts.
 
     Rows are scored where they are read, so only ids and scores are shuffled and remembered. Each
-    progress report counts the batch's ``rows`` and ``rejected`` under the observation ``traffic``.
+    progress report counts the batch's ``rows`` and ``rejected`` under the observation ``traffic``,
+    which a ``ProgressLog`` stores. A restart may change the parallelism and the retention.
+
+    Args:
+        receiver: Takes each batch of replies, whole or not at all, in place of the job's own table.
     """
 
     def __init__(
@@ -28,8 +35,10 @@ class ScoringStream(StreamJob):
         folder: str,
         scorer: Scorer = length_scorer,
         retention: str | None = None,
+        receiver: EpochReceiver | None = None,
     ):
         super().__init__(spark, folder, retention)
+        self._sink = None if receiver is None else register_receiver(spark, receiver)
         self._scorer = scorer
         self.table = self._table(
             "replies",
@@ -47,10 +56,23 @@ class ScoringStream(StreamJob):
     def _changes(self, requests: DataFrame) -> DataFrame:
         rejected = F.count_if(~F.col("admitted")).alias("rejected")
         counted = requests.observe("traffic", F.count("*").alias("rows"), rejected)
-        return first_arrivals(score_admitted(counted, self._scorer), self.retention)
+        fresh = counted.where(~self._overdue.is_forgotten("submitted_at"))
+        layout, key = "request_id string, submitted_at timestamp", ["request_id", "submitted_at"]
+        answered = self._inherited("answered", layout, key)
+        replies = score_admitted(fresh, self._scorer)
+        return first_arrivals(replies, self.retention, inherited=answered)
+
+    def _memories(self, state: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        entries = state["stateStoreSave"].drop("_expiry")
+        (time,) = (name for name, kind in entries.dtypes if kind == "timestamp")
+        return {"answered": entries.select("request_id", F.col(time).alias("submitted_at"))}
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.write(stamp_delivery(changes), batch_id)
+        replies = stamp_delivery(changes).select(self.table.schema.names)
+        if self._sink is None:
+            self.table.write(replies, batch_id)
+        else:
+            deliver_epoch(replies, self._sink, batch_id)
 
 
 class RolloverStream(StreamJob):

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scoredesk.models.serving import model_scorer
-from scoredesk.operators.envelope import project_features, stamp_delivery
+from scoredesk.operators.envelope import stamp_delivery
+from scoredesk.operators.features import can_have_faults, screen_features
 from scoredesk.operators.matching import OUTCOME_COLUMNS, request_outcomes
 from scoredesk.operators.scoring import Scorer, length_scorer, score_admitted
 from scoredesk.plans.workspace import cached
 from scoredesk.reports.meters import run_meters
 from scoredesk.sources.outputs import BatchTable
 from scoredesk.sources.schemas import TEXT_FEATURES_JSON
+from scoredesk.streaming.receivers import EpochReceiver
 from scoredesk.streaming.runner import StreamConfig, StreamJob
 from scoredesk.streaming.scoring import ScoringStream
 from scoredesk.streaming.state import first_arrivals
@@ -27,16 +29,61 @@ def start_serving(
     model_path: str | None = None,
     config: StreamConfig | None = None,
     retention: str | None = None,
+    output: str | int | None = None,
+    receiver: EpochReceiver | None = None,
 ) -> StreamingQuery:
     """Score a stream of requests on their declared ``features``, with any saved model.
 
-    Without a ``model_path`` the score is the length of ``foo``. A model that reads an undeclared
-    column is refused before anything starts. ``ScoringStream(spark, folder)`` reads the replies.
+    Without a ``model_path`` the score is the length of ``foo``; for ``output``, see
+    :func:`model_scorer`. A model that reads an undeclared column is refused before anything starts.
+    ``ServingStream(spark, folder)`` reads the replies, and the requests that broke the declaration.
     """
-    scorer = length_scorer if model_path is None else model_scorer(model_path)
-    laid_out = project_features(requests, features, ["request_id", "submitted_at", "admitted"])
-    job = ScoringStream(requests.sparkSession, folder, scorer, retention)
-    return job.start(laid_out, config=config)
+    scorer = length_scorer if model_path is None else model_scorer(model_path, output)
+    job = ServingStream(requests.sparkSession, folder, features, scorer, retention, receiver)
+    return job.start(requests, config=config)
+
+
+class ServingStream(ScoringStream):
+    """Scores requests on their declared features, and sets aside those that break the declaration.
+
+    Such a request gets no reply and never reaches the scorer, so it can't stop the stream.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        features: str | StructType = TEXT_FEATURES_JSON,
+        scorer: Scorer = length_scorer,
+        retention: str | None = None,
+        receiver: EpochReceiver | None = None,
+    ):
+        super().__init__(spark, folder, scorer, retention, receiver)
+        self._features = features
+        self._faulty = self._table(
+            "faulty", "request_id string, submitted_at timestamp, fault string"
+        )
+
+    def faulty(self) -> DataFrame:
+        """The admitted requests that were not scored, each with the ``fault`` in its features."""
+        return self._faulty.rows().distinct()
+
+    def _changes(self, requests: DataFrame) -> DataFrame:
+        envelope = ["request_id", "submitted_at", "admitted"]
+        screened = screen_features(requests, self._features, envelope)
+        replies = super()._changes(screened.where("fault IS NULL OR NOT admitted").drop("fault"))
+        if not can_have_faults(requests, self._features):
+            return replies
+        faulty = screened.where("fault IS NOT NULL AND admitted").select(self._faulty.schema.names)
+        return replies.unionByName(faulty, allowMissingColumns=True)
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        if "fault" not in changes.columns:
+            super()._apply(changes, batch_id)
+            return
+        with cached(changes):
+            super()._apply(changes.where("fault IS NULL"), batch_id)
+            self._faulty.write(changes.where("fault IS NOT NULL").distinct(), batch_id)
 
 
 class MeteredStream(StreamJob):
@@ -45,6 +92,16 @@ class MeteredStream(StreamJob):
     A call is submitted when its batch starts, and replied to when its scored row is written.
     """
 
+    _METERS = (
+        "requests",
+        "rejected",
+        "timeouts",
+        "matched",
+        "matched_us",
+        "unmatched",
+        "unmatched_us",
+    )
+
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer = length_scorer):
         super().__init__(spark, folder)
         self._scorer = scorer
@@ -56,6 +113,13 @@ class MeteredStream(StreamJob):
             "replies",
             "request_id string, result double, submitted_at timestamp, replied_at timestamp",
         )
+        layout = ", ".join(f"{name} bigint" for name in self._METERS)
+        self._meters = self._table("batch_meters", layout, self_compacting=True)
+
+    def live_meters(self) -> DataFrame:
+        """The four counters and two timers so far, from the row that each batch stores."""
+        totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._METERS)
+        return self._meters.rows().agg(*totals)
 
     def logs(self) -> tuple[DataFrame, DataFrame]:
         """The stamped requests, refused ones included, and the replies so far."""
@@ -65,9 +129,8 @@ class MeteredStream(StreamJob):
         """Write and return the ``outcomes`` and the ``meters`` of the logs as they are now."""
         requests, replies = self.logs()
         outcomes = request_outcomes(requests, replies).select(OUTCOME_COLUMNS)
-        one_run = {"run_id": F.lit(0), "dequeued_at": F.col("submitted_at")}
-        meters = run_meters(requests.withColumns(one_run), replies.withColumns(one_run))
-        return self._snapshot("outcomes", outcomes), self._snapshot("meters", meters.drop("run_id"))
+        meters = _as_one_run(requests, replies)
+        return self._snapshot("outcomes", outcomes), self._snapshot("meters", meters)
 
     def _snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         return BatchTable(self.spark, f"{self.folder}/{name}", rows.schema).write(rows, 0)
@@ -80,5 +143,13 @@ class MeteredStream(StreamJob):
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
-            self._requests.write(changes, batch_id)
-            self._replies.write(stamp_delivery(changes.where("admitted")), batch_id)
+            requests = self._requests.write(changes, batch_id)
+            replies = self._replies.write(stamp_delivery(changes.where("admitted")), batch_id)
+        # A call and its reply share a batch, so the meters of the batches add up.
+        self._meters.write(_as_one_run(requests, replies), batch_id)
+
+
+def _as_one_run(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The meters of logs that name no process."""
+    one_run = {"run_id": F.lit(0), "dequeued_at": F.col("submitted_at")}
+    return run_meters(requests.withColumns(one_run), replies.withColumns(one_run)).drop("run_id")

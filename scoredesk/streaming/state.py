@@ -15,43 +15,61 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import duration_us, slot_start
+from scoredesk.functions.clock import duration_us, shifted, slot_start
 from scoredesk.sources.outputs import BatchTable, last_versions
 
 LIFECYCLE_COLUMNS = ("submitted_at", "timeout_ms", "admitted")
 REPLY_COLUMNS = ("request_id", "submitted_at", "replied_at", "result")
+# What a row of state belongs to.
+ENTRY = ["request_id", "generation"]
 
-_ENTRY = ["request_id", "generation"]
 
+def batch_time() -> Column:
+    """The microsecond at which the batch began. It is logged, so a replayed batch has the same."""
+    return F.unix_micros(F.current_timestamp())
 
-def fold_by_id(rows: DataFrame, aggregates: Sequence[Column], key: Sequence[str] = ()) -> DataFrame:
+
+def fold_by_id(
+    rows: DataFrame,
+    aggregates: Sequence[Column],
+    key: Sequence[str] = (),
+    inherited: DataFrame | None = None,
+) -> DataFrame:
     """Keep ``aggregates`` per request id and ``key``, and emit each in every batch that touches it.
 
     Adds ``first_seen_us``, the time of the first batch that held the id, and ``is_new``, true in
-    that batch only. A batch's time is logged, so both come out the same when it is replayed.
+    that batch only. The ids of ``inherited`` rows were first seen before any batch.
     """
-    return (
-        rows.withColumn("_batch_us", F.unix_micros(F.current_timestamp()))
-        .groupBy("request_id", *key)
-        .agg(
-            *aggregates,
-            F.min("_batch_us").alias("first_seen_us"),
-            (F.min("_batch_us") == F.max("_batch_us")).alias("is_new"),
-        )
+    rows = rows.withColumn("_batch_us", batch_time())
+    if inherited is not None:
+        rows = rows.unionByName(inherited.withColumn("_batch_us", F.lit(0)), True)
+    first, last = F.min("_batch_us"), F.max("_batch_us")
+    return rows.groupBy("request_id", *key).agg(
+        *aggregates, first.alias("first_seen_us"), ((first == last) & (first > 0)).alias("is_new")
     )
 
 
-def first_arrivals(requests: DataFrame, retention: str | None = None) -> DataFrame:
-    """Each request once, in the batch that first brings it, however late its copies come."""
+def first_arrivals(
+    requests: DataFrame,
+    retention: str | None = None,
+    event_time: str = "submitted_at",
+    inherited: DataFrame | None = None,
+) -> DataFrame:
+    """Each request once, in the batch that first brings it, however late its copies come.
+
+    ``inherited`` is a stream of the ids, with their event time, that another query has passed on.
+    """
     # Texts go in the key: with only fixed-width values, Spark aggregates by hash and not by sort.
     others = [(name, kind) for name, kind in requests.dtypes if name != "request_id"]
     key = [name for name, kind in others if kind == "string"]
     values = [F.first(name).alias(name) for name, kind in others if kind != "string"]
     rows = requests
     if retention is not None:
-        rows = rows.withColumn("_since", F.col("submitted_at")).withWatermark("_since", retention)
-        key.append("_since")
-    return fold_by_id(rows, values, key).where("is_new").select(requests.columns)
+        expiry = shifted(event_time, duration_us(retention))
+        rows = rows.withColumn("_expiry", expiry).withWatermark("_expiry", retention)
+        inherited = None if inherited is None else inherited.withColumn("_expiry", expiry)
+        key.append("_expiry")
+    return fold_by_id(rows, values, key, inherited).where("is_new").select(requests.columns)
 
 
 def in_one_generation(rows: DataFrame) -> DataFrame:
@@ -69,19 +87,33 @@ def in_generations(rows: DataFrame, at: Column, steps: Column, retention: str |
     if retention is None:
         return in_one_generation(rows)
     span_us = duration_us(retention)
-    own = F.unix_micros(slot_start(at, span_us))
-    spans = F.transform(steps, lambda step: F.timestamp_micros(own + step.cast("long") * span_us))
+    own = own_generation(at, retention)
+    spans = F.transform(steps, lambda step: shifted(own, step.cast("long") * span_us))
     spread = rows.withColumn("generation", F.explode(spans))
     return spread.withWatermark("generation", f"{3 * span_us // 1000} milliseconds")
 
 
+def own_generation(at: Column, retention: str) -> Column:
+    """The span that holds ``at``, named by the time a whole retention after its end."""
+    span_us = duration_us(retention)
+    return shifted(slot_start(at, span_us), 2 * span_us)
+
+
+def near_own_request(rows: DataFrame, retention: str | None, at: Column | None = None) -> DataFrame:
+    """Add generations in which a reply meets a request within the retention of it.
+
+    The rows with an ``admitted`` are requests. Time is ``at``, by default ``logged_at``.
+    """
+    steps = F.when(F.col("admitted").isNotNull(), F.lit([0])).otherwise(F.lit([-1, 0, 1]))
+    return in_generations(rows, F.col("logged_at") if at is None else at, steps, retention)
+
+
 def both_logs(requests: DataFrame, replies: DataFrame, retention: str | None) -> DataFrame:
     """The rows of both streams. A reply meets its request if it is within the retention of it."""
     rows = requests.unionByName(replies.select(*REPLY_COLUMNS), allowMissingColumns=True)
     is_request = F.col("admitted").isNotNull()
     at = F.when(is_request, F.col("submitted_at")).otherwise(F.col("replied_at"))
-    steps = F.when(is_request, F.lit([0])).otherwise(F.lit([-1, 0, 1]))
-    return in_generations(rows, at, steps, retention)
+    return near_own_request(rows, retention, at)
 
 
 @dataclass(frozen=True)
@@ -145,7 +177,7 @@ class Tracker:
         known = changes.where(~F.col("is_new"))
         last = self._last_overruled(known, folder, batch_id) if batch_id else None
         if last is not None:
-            known = known.join(last.select(*_ENTRY, F.struct(*names).alias("last")), _ENTRY, "left")
+            known = known.join(last.select(*ENTRY, F.struct(*names).alias("last")), ENTRY, "left")
 
         def earlier(name: str) -> Column:
             opening = F.col(f"{name}_opening")
@@ -158,7 +190,7 @@ class Tracker:
         """Record the ids with a fact that is overruled now, and fetch their previous records."""
         names = [fact.name for fact in self._facts]
         overruled = (F.col(f"{n}_changed") & F.col(f"{n}_opening").isNotNull() for n in names)
-        rows = known.where(reduce(or_, overruled)).select(*_ENTRY, "first_seen_us", *names)
+        rows = known.where(reduce(or_, overruled)).select(*ENTRY, "first_seen_us", *names)
         table = BatchTable(
             rows.sparkSession, f"{folder}/overruled", rows.schema, self_compacting=True
         )
@@ -167,4 +199,4 @@ class Tracker:
         if oldest_us is None:
             return None
         history = table.read(before=batch_id).where(F.col("first_seen_us") >= oldest_us)
-        return last_versions(history.join(rows, _ENTRY, "left_semi"), _ENTRY)
+        return last_versions(history.join(rows, ENTRY, "left_semi"), ENTRY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -56,7 +57,9 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | Iterable
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    """Names and types, but for time zones and the name that a list gives its elements."""
+    kinds = (re.sub(r"list<\w+: ", "list<", str(field.type)) for field in table.schema)
+    return [(name, kind.partition("[")[0]) for name, kind in zip(table.schema.names, kinds)]
 
 
 def _order(row: tuple) -> tuple:

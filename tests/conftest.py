@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from scoredesk.plans import joins, running
 from scoredesk.session import build_session
 from tests import made_up
+from tests.inbox import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +54,11 @@ def empty_dir(odd_tables, tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables, []))
 
 
+@pytest.fixture
+def inbox(tmp_path) -> Inbox:
+    return Inbox(tmp_path)
+
+
 @pytest.fixture
 def large_scale_plans(monkeypatch) -> None:
     """Lower the thresholds until small tables take the plans meant for huge, skewed ones."""

@@ -14,7 +14,8 @@ from scoredesk.functions.text import name_uuid
 from scoredesk.jobs import outcomes, scoring
 from scoredesk.operators import matching
 from scoredesk.operators.admission import admit_first, cap_per_window
-from scoredesk.operators.envelope import project_features, project_replies, stamp_requests
+from scoredesk.operators.envelope import project_replies, stamp_requests
+from scoredesk.operators.features import project_features
 from scoredesk.operators.retries import retry_chains
 from scoredesk.operators.scoring import score_by_length, spread_over_readers
 from scoredesk.reports.meters import run_meters

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,14 +11,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from scoredesk.functions.clock import epoch_us
-from scoredesk.jobs import latency, meters, outcomes, scoring, traffic
+from scoredesk.jobs import latency, meters, models, outcomes, scoring, traffic
 from scoredesk.operators.ledger import OutcomeLedger
+from scoredesk.operators.profiles import CallerProfiles, submission_days
 from scoredesk.operators.replay import ReplyStore
 from scoredesk.sources import outputs
-from scoredesk.sources.outputs import BatchTable, DailyTable
-from scoredesk.sources.tables import read_logs, read_table
+from scoredesk.sources.buckets import BucketedTable
+from scoredesk.sources.outputs import BatchTable, DailyTable, last_versions
+from scoredesk.sources.tables import read_logs, read_table, read_tables
+from scoredesk.streaming.clock import catch_up
+from scoredesk.streaming.matching import OutcomeStream
+from scoredesk.streaming.profiles import ProfileLookupStream
 from tests.compare import assert_same_rows, defined, records
-from tests.made_up import write_tables
+from tests.inbox import LIVE, running
+from tests.made_up import reply, request, write_tables
 
 
 def files(folder: Path) -> set[Path]:
@@ -53,6 +60,64 @@ def test_compaction_changes_no_read(spark, tmp_path, monkeypatch):
     assert_same_rows(table.read(5, 13), [(batch, batch) for batch in range(5, 13)])
 
 
+def test_a_bucketed_table_folds_its_history_away_by_itself(spark, tmp_path):
+    layout, fold = "request_id string, batch_id bigint", partial(last_versions, key=["request_id"])
+    table = BucketedTable(spark, str(tmp_path), layout, fold, buckets=2)
+    assert table.read().isEmpty()
+    for batch in [*range(9), 8]:
+        table.upsert(spark.range(batch, 20).toDF("request_id").withColumn("batch_id", F.lit(batch)))
+    assert len(list(tmp_path.glob("edition-*"))) > 1 and len(table.read().inputFiles()) <= 2 * 8
+
+    for known in spark.catalog.listTables(pattern="scoredesk_*"):
+        spark.sql(f"DROP TABLE {known.name}")
+    widened = BucketedTable(spark, str(tmp_path), layout, fold, buckets=3)
+    widened.compact()
+    assert len(widened.read().inputFiles()) == 3
+    assert_same_rows(widened.read(), [(str(key), min(key, 8)) for key in range(20)])
+
+
+def test_stored_outcomes_are_read_and_joined_without_a_shuffle(spark, inbox, tmp_path, capsys):
+    job = OutcomeStream(spark, inbox.output)
+    for portion in ({"requests": [request("a"), request("b")]}, {"replies": [reply("a", 5)]}):
+        inbox.deliver(**portion)
+        job.run(*inbox.streams(spark))
+        merged = outcomes.outcome_incremental_merge(spark, inbox.path, str(tmp_path / "ledger"))
+    both = job.outcomes().select("request_id", "latency_us").join(merged.hint("merge"), "request_id")
+    both.explain()
+    merged.where("request_id = 'a'").explain()
+    plans = capsys.readouterr().out
+    assert "Exchange" not in plans and "SelectedBucketsCount: 1 out of 4" in plans
+    assert_same_rows(both.select("latency_us", "status"), [(5, "ok"), (None, "pending")])
+
+
+def test_profiles_grow_day_by_day_under_a_running_lookup(spark, odd_tables, odd_dir, inbox, tmp_path):
+    requests, feedback = read_tables(spark, odd_dir, "requests", "feedback")
+    days = sorted(submission_days(requests))
+    profiles = CallerProfiles(spark, str(tmp_path / "profiles"))
+    with pytest.raises(LookupError, match=str(days[0])):
+        profiles.attach(requests)
+    job = ProfileLookupStream(spark, inbox.output, profiles)
+    with running(job.start(inbox.streams(spark)[0], config=LIVE)) as query:
+        for count in (3, 5, len(days)):
+            before = files(tmp_path / "profiles")
+            profiles.add_days(requests, feedback, days[:count])
+            assert before < files(tmp_path / "profiles")
+            end = epoch_us(f"{days[count - 1]}T23:59:59.999999")
+            inbox.deliver(requests=[r for r in odd_tables["requests"] if r["submitted_at"] <= end])
+            catch_up(query)
+    expected = defined(odd_dir, "caller_profile_lookup_job")
+    assert_same_rows(job.requests(), expected)
+    in_batch = profiles.attach(requests.where("admitted")).select(expected.column_names)
+    assert_same_rows(in_batch.distinct(), expected)
+
+
+def test_the_chosen_thresholds_are_stored(spark, odd_dir, tmp_path, many_ranges):
+    curve = models.decision_threshold_curve(spark, odd_dir, str(tmp_path))
+    assert_same_rows(curve, defined(odd_dir, "decision_threshold_curve"))
+    stored = spark.read.parquet(str(tmp_path / "thresholds"))
+    assert_same_rows(stored, curve.where("chosen").select(stored.columns).toArrow())
+
+
 def test_the_ledger_takes_the_rest_of_a_day_and_rows_added_to_old_days(
     spark, odd_tables, odd_dir, tmp_path
 ):

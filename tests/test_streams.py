@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import random
 import time
 from functools import partial
 from pathlib import Path
@@ -24,7 +23,7 @@ from scoredesk.reports.meters import latency_timers
 from scoredesk.sources import outputs
 from scoredesk.sources.tables import read_table, stream_requests, stream_table, table_path
 from scoredesk.streaming.delivery import read_received, start_delivery
-from scoredesk.streaming.matching import FirstReplyStream, OutcomeStream
+from scoredesk.streaming.matching import OutcomeStream
 from scoredesk.streaming.monitors import CounterStream
 from scoredesk.streaming.receivers import FolderReceiver
 from scoredesk.streaming.runner import StreamConfig, batch_partitions, start_stream
@@ -32,13 +31,15 @@ from scoredesk.streaming.scoring import RolloverStream, ScoringStream
 from scoredesk.streaming.serving import MeteredStream, start_serving
 from scoredesk.streaming.totals import AccuracyStream, AlertRule, AlertStream
 from tests.compare import assert_same_rows, defined, records, shared
-from tests.made_up import START, reply, request, write_rows
+from tests.inbox import LOGS
+from tests.made_up import START, reply, request
 
 JOBS = available_jobs()
-LOGS = ("requests", "replies", "feedback")
 
 ANY_ORDER = [
     "length_scoring_stream_job",
+    "live_meter_job",
+    "reply_epoch_delivery",
     "reply_sink",
     "stream_backlog_gauges",
     "stream_caller_bursts",
@@ -53,36 +54,6 @@ ANY_ORDER = [
 ]
 
 
-class Inbox:
-    """A data folder that fills up portion by portion."""
-
-    def __init__(self, folder: Path):
-        self.path = str(folder / "data")
-        self.output = str(folder / "output")
-        self._portions = 0
-        self.deliver(**dict.fromkeys(LOGS, []))
-
-    def deliver(self, **tables: list[dict]) -> None:
-        self._portions += 1
-        for name, rows in tables.items():
-            write_rows(Path(table_path(self.path, name), f"{self._portions}.parquet"), name, rows)
-
-    def streams(self, spark) -> list:
-        return [stream_table(spark, self.path, name) for name in ("requests", "replies")]
-
-    def forget_last_commit(self) -> None:
-        """Leave the checkpoint as a crash would between writing a batch and recording it."""
-        commits = Path(self.output, "checkpoint", "commits")
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for path in [commits / str(last), commits / f".{last}.crc"]:
-            path.unlink(missing_ok=True)
-
-
-@pytest.fixture
-def inbox(tmp_path) -> Inbox:
-    return Inbox(tmp_path)
-
-
 @pytest.mark.parametrize("job", ANY_ORDER)
 def test_shuffled_portions_with_restarts_and_a_crash(spark, odd_tables, odd_dir, inbox, job):
     inbox.deliver(model_versions=odd_tables["model_versions"])
@@ -96,72 +67,6 @@ def test_shuffled_portions_with_restarts_and_a_crash(spark, odd_tables, odd_dir,
     assert_same_rows(result, defined(odd_dir, job))
 
 
-@pytest.mark.parametrize(
-    ("job", "log", "order"),
-    [
-        ("stream_admission_cap", "requests", ["logged_at", "request_id"]),
-        ("stream_first_reply", "replies", ["logged_at", "replied_at", "result"]),
-    ],
-)
-def test_portions_in_arrival_order(spark, odd_tables, odd_dir, inbox, job, log, order):
-    # As text, these values sort as they do in Spark, with NaN last.
-    rows = sorted(odd_tables[log], key=lambda row: [str(row[column]) for column in order])
-    third = len(rows) // 3
-    for portion in (rows[:third], rows[third - 50 : 2 * third], rows[2 * third :] + rows[:50]):
-        inbox.deliver(**{log: portion})
-        result = JOBS[job](spark, inbox.path, inbox.output)
-        inbox.forget_last_commit()
-    assert_same_rows(result, defined(odd_dir, job))
-
-
-@pytest.mark.parametrize(
-    ("job", "log"), [("stream_admission_cap", "requests"), ("stream_first_reply", "replies")]
-)
-def test_a_shuffled_backlog_in_bounded_batches(spark, odd_tables, odd_dir, inbox, job, log):
-    rows = random.Random(1).sample(odd_tables[log], len(odd_tables[log]))
-    for part in range(5):
-        inbox.deliver(**{log: rows[part::5]})
-    result = JOBS[job](spark, inbox.path, inbox.output, portion_rows=len(rows) // 5)
-    assert_same_rows(result, defined(odd_dir, job))
-    assert len(list(Path(inbox.output, "checkpoint", "commits").glob("[0-9]*"))) >= 3
-
-
-def test_notices_are_written_on_the_way_and_never_change(spark, odd_tables, odd_dir, inbox):
-    def deliver(early: bool) -> None:
-        for log in ("requests", "replies"):
-            rows = [row for row in odd_tables[log] if (row["logged_at"] < START + DAY) == early]
-            inbox.deliver(**{log: rows})
-
-    deliver(early=True)
-    so_far = records(meters.alert_notices(spark, inbox.path, inbox.output, 4_000, hold_seconds=0))
-    inbox.forget_last_commit()
-    deliver(early=False)
-    for _ in range(2):
-        notices = meters.alert_notices(spark, inbox.path, inbox.output, 4_000)
-    assert_same_rows(notices, defined(odd_dir, "alert_notices"))
-    assert so_far and set(so_far) < set(records(notices))
-
-
-def test_the_newest_rows_wait_for_files_that_are_out_of_order(spark, inbox, monkeypatch):
-    def deliver(request_id: str, result: float, logged: int) -> None:
-        inbox.deliver(replies=[reply(request_id, 5, result=result, logged_at=START + logged)])
-
-    def passed_on(**settings):
-        kept = outcomes.stream_first_reply(spark, inbox.path, inbox.output, **settings)
-        return records(kept.select("request_id", "result"))
-
-    deliver("a", 2.0, 10 * SECOND)
-    assert passed_on(hold_seconds=60) == []
-    deliver("a", 1.0, 9 * SECOND)
-    deliver("b", 3.0, HOUR)
-    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
-        crash.setattr(FirstReplyStream, "run", lambda *_: 1 / 0)
-        passed_on(hold_seconds=60)
-    assert passed_on(hold_seconds=60) == [("a", 1.0)]
-    deliver("straggler", 4.0, 0)
-    assert sorted(passed_on()) == [("a", 1.0), ("b", 3.0), ("straggler", 4.0)]
-
-
 def test_restart_rehearsal_loses_and_repeats_nothing(spark, odd_dir):
     replies = scoring.scoring_restart_recovery(spark, odd_dir)
     assert_same_rows(replies.drop("start_no"), defined(odd_dir, "length_scoring_stream_job"))
@@ -258,6 +163,7 @@ def test_a_retention_forgets_old_requests(spark, inbox):
     "job",
     [
         calls.stream_admission_cap,
+        meters.live_meter_job,
         meters.stream_latency_timers,
         meters.stream_backlog_gauges,
         meters.stream_timeout_alerts,

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_FEATURES = 128
-# A feature must be tied to the label by a chi-square of this much, which chance rarely reaches.
-_MIN_CHI_SQUARE, _MIN_SUPPORT = 20.0, 3
+# A feature must explain what the model still misses by a chi-square of this much, which chance
+# rarely reaches.
+_MIN_CHI_SQUARE, _MIN_SUPPORT = 12.0, 2
+_FIRST_INTAKE = 128
 _RIDGE = 0.1
 
 
@@ -46,7 +47,7 @@ def fit_logistic(
 
 @dataclass(frozen=True)
 class SparseLogistic:
-    """A logistic model over the few features that tell the classes apart best."""
+    """A logistic model over every feature that helps to tell the classes apart, however many."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -54,20 +55,37 @@ class SparseLogistic:
 
     @classmethod
     def fit(cls, rows: pa.Array, labels: np.ndarray) -> SparseLogistic:
-        """Fit to a list column of distinct feature ids. With no rows, every logit is 0."""
-        features = _telling_features(rows, labels)
-        inputs = np.zeros((len(labels), len(features)))
-        inputs[_occurrences(rows, features)] = 1
-        weights = fit_logistic(inputs, labels, np.zeros(len(features) + 1), _RIDGE)
-        return cls(features, weights[1:], weights[0])
+        """Fit to a list column of distinct feature ids. With no rows, every logit is 0.
+
+        Features are taken in, in doubling numbers and the most telling first, until none is left
+        that explains the model's errors. So those that only repeat others never get a weight.
+        """
+        encoded = rows.flatten().dictionary_encode()
+        features, holders = encoded.dictionary.to_numpy(), pc.list_parent_indices(rows).to_numpy()
+        whole = _Design(holders, encoded.indices.to_numpy().astype(int), len(rows), len(features))
+        eligible = np.bincount(whole.columns, minlength=len(features)) >= _MIN_SUPPORT
+        chosen, weights, intake = np.empty(0, int), np.zeros(1), _FIRST_INTAKE
+        while True:
+            design = whole.restricted(chosen)
+            weights = design.solve(labels, weights)
+            strength = whole.chi_squares(labels, sigmoid(design.logits(weights))) * eligible
+            telling = np.flatnonzero(strength >= _MIN_CHI_SQUARE)
+            if not len(telling):
+                return cls(features[chosen], weights[1:], weights[0])
+            new = telling[np.lexsort((features[telling], -strength[telling]))[:intake]]
+            eligible[new] = False
+            chosen, weights = np.append(chosen, new), np.append(weights, np.zeros(len(new)))
+            intake *= 2
 
     def logits(self, rows: pa.Array) -> np.ndarray:
         row, feature = _occurrences(rows, self.features)
         return self.intercept + np.bincount(row, self.weights[feature], len(rows))
 
-    def calibrated(self, rows: pa.Array, labels: np.ndarray) -> SparseLogistic:
-        """The model rescaled to rows it has not seen (Platt's method); unchanged by none."""
-        shift, scale = fit_logistic(self.logits(rows), labels, np.array([0, 1]), ridge=1)
+    def calibration(self, rows: pa.Array, labels: np.ndarray) -> np.ndarray:
+        """The shift and scale that suit rows it has not seen (Platt's method); 0 and 1 for none."""
+        return fit_logistic(self.logits(rows), labels, np.array([0, 1]), ridge=1)
+
+    def rescaled(self, shift: float, scale: float) -> SparseLogistic:
         return SparseLogistic(self.features, scale * self.weights, scale * self.intercept + shift)
 
 
@@ -78,14 +96,64 @@ def _occurrences(rows: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.n
     return pc.list_parent_indices(rows).filter(present).to_numpy(), places.drop_null().to_numpy()
 
 
-def _telling_features(rows: pa.Array, labels: np.ndarray) -> np.ndarray:
-    encoded = rows.flatten().dictionary_encode()
-    features, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    total, rate = len(labels), labels.mean() if len(labels) else 0
-    support = np.bincount(numbers, minlength=len(features))
-    positives = np.bincount(numbers, labels[pc.list_parent_indices(rows).to_numpy()], len(features))
-    variance = rate * (1 - rate) * support * (total - support) / max(total, 1)
-    chi_square = (positives - rate * support) ** 2 / np.maximum(variance, 1e-9)
-    eligible = np.flatnonzero((chi_square >= _MIN_CHI_SQUARE) & (support >= _MIN_SUPPORT))
-    ranked = np.lexsort((features[eligible], -chi_square[eligible]))
-    return features[eligible[ranked[:MAX_FEATURES]]]
+@dataclass(frozen=True)
+class _Design:
+    """A matrix of 0s and 1s, as the places of its 1s. Weights start with one for the intercept."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    n_rows: int
+    n_columns: int
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return weights[0] + np.bincount(self.rows, weights[1:][self.columns], self.n_rows)
+
+    def totals(self, by_row: np.ndarray) -> np.ndarray:
+        """The sum of a value over all rows, and over the rows of each column."""
+        return np.append(by_row.sum(), np.bincount(self.columns, by_row[self.rows], self.n_columns))
+
+    def restricted(self, columns: np.ndarray) -> _Design:
+        renumbered = np.full(self.n_columns, -1)
+        renumbered[columns] = np.arange(len(columns))
+        kept = np.flatnonzero(renumbered[self.columns] >= 0)
+        return _Design(self.rows[kept], renumbered[self.columns[kept]], self.n_rows, len(columns))
+
+    def chi_squares(self, labels: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+        """The score test of adding each column to the model that gave these probabilities."""
+        slopes, spreads = self.totals(labels - predicted), self.totals(predicted * (1 - predicted))
+        beyond_intercept = spreads[1:] * (1 - spreads[1:] / (spreads[0] + _RIDGE))
+        return slopes[1:] ** 2 / (beyond_intercept + _RIDGE)
+
+    def solve(self, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The ridge-penalised fit by Newton's method, at a cost that follows the number of 1s."""
+
+        def loss(weights: np.ndarray) -> float:
+            logits, penalty = self.logits(weights), _RIDGE / 2 * weights @ weights
+            return np.sum(np.logaddexp(0, logits) - labels * logits) + penalty
+
+        for _ in range(50):
+            predicted = sigmoid(self.logits(weights))
+            slope = self.totals(predicted - labels) + _RIDGE * weights
+            step = self._newton_step(predicted * (1 - predicted), slope)
+            if slope @ step < 1e-3:
+                break
+            current = loss(weights)
+            while loss(weights - step) > current:
+                step /= 2
+            weights = weights - step
+        return weights
+
+    def _newton_step(self, spread: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """Divide the slope by the curvature, without forming that, by conjugate gradients."""
+        scale = self.totals(spread) + _RIDGE
+        step, left, direction = np.zeros(len(slope)), slope, slope / scale
+        size = first_size = left @ direction
+        for _ in range(len(slope)):
+            if size <= 1e-3 * first_size:
+                break
+            bent = self.totals(spread * self.logits(direction)) + _RIDGE * direction
+            length = size / (direction @ bent)
+            step, left = step + length * direction, left - length * bent
+            size, last_size = left @ (left / scale), size
+            direction = left / scale + size / last_size * direction
+        return step

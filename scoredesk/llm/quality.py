@@ -11,7 +11,7 @@ Only the fits run in one process, on a number of rows that the parameters bound.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ class CoTraining:
     """The settings, which also bound the rows that are collected for fitting."""
 
     max_labelled: int = 8_000
-    """Labelled documents to use, drawn by hash. One in four is set aside for calibration."""
+    """Labelled documents to use, drawn by hash. One in four is set aside until the last fit."""
     rounds: int = 3
     per_round: int = 100
     """Examples that a view may hand over in one round, per trait and class."""
@@ -49,6 +49,7 @@ class Judge:
     """The classifiers of one trait."""
 
     views: dict[str, SparseLogistic]
+    calibrations: dict[str, np.ndarray]
     blend: np.ndarray
     taught: dict[str, int]
     """How many pseudo-labelled examples each view has had from the other."""
@@ -78,7 +79,7 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> dict[
         examples = pa.concat_tables([examples, taught], promote_options="permissive")
         used = used.union(offers.select("row_key"))
         judges = _fit_judges(examples)
-    return judges
+    return {trait: _refit(judge, examples, trait) for trait, judge in judges.items()}
 
 
 def classify(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
@@ -125,7 +126,10 @@ def _labelled_sample(views: DataFrame, labels: DataFrame, limit: int) -> DataFra
 
 
 def _confident_examples(scores: DataFrame, settings: CoTraining) -> DataFrame:
-    """Each view's surest verdicts of either class, as lessons for the other view."""
+    """Each view's surest verdicts of either class, as lessons for the other view.
+
+    Of equally sure ones, those whose ``row_key`` hashes lowest are taken.
+    """
     lessons = {
         f"{trait}_{pupil}": F.col(f"{trait}_{teacher}")
         for trait in TRAITS
@@ -165,24 +169,35 @@ def _fit_judges(examples: pa.Table) -> dict[str, Judge]:
     return {trait: _fit_judge(examples, trait) for trait in TRAITS}
 
 
-def _fit_judge(examples: pa.Table, trait: str) -> Judge:
-    def lessons(view: str, *roles: str) -> tuple[pa.Array, np.ndarray]:
-        label = f"{trait}_{view}"
-        wanted = pc.field("role").isin(roles) & pc.field(label).is_valid()
-        rows = examples.select(["role", view, label]).filter(wanted)
-        return rows[view].combine_chunks(), rows[label].to_numpy().astype(float)
+def _lessons(examples: pa.Table, trait: str, view: str, *roles: str) -> tuple[pa.Array, np.ndarray]:
+    label = f"{trait}_{view}"
+    wanted = pc.field("role").isin(roles) & pc.field(label).is_valid()
+    rows = examples.select(["role", view, label]).filter(wanted)
+    return rows[view].combine_chunks(), rows[label].to_numpy().astype(float)
+
 
-    models, logits, taught = {}, [], {}
+def _fit_judge(examples: pa.Table, trait: str) -> Judge:
+    models, calibrations, logits, taught = {}, {}, [], {}
     for view in VIEWS:
-        unseen, truth = lessons(view, "calibration")
-        fitted = SparseLogistic.fit(*lessons(view, "label", "pseudo-label"))
-        models[view] = fitted.calibrated(unseen, truth)
+        unseen, truth = _lessons(examples, trait, view, "calibration")
+        fitted = SparseLogistic.fit(*_lessons(examples, trait, view, "label", "pseudo-label"))
+        calibrations[view] = fitted.calibration(unseen, truth)
+        models[view] = fitted.rescaled(*calibrations[view])
         logits.append(models[view].logits(unseen))
-        taught[view] = len(lessons(view, "pseudo-label")[1])
+        taught[view] = len(_lessons(examples, trait, view, "pseudo-label")[1])
     # If the views were independent, their logits would add up, less the prior counted twice.
     prior = np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1))
     blend = fit_logistic(np.stack(logits, axis=1), truth, np.array([-prior, 1, 1]), ridge=1)
-    return Judge(models, blend, taught)
+    return Judge(models, calibrations, blend, taught)
+
+
+def _refit(judge: Judge, examples: pa.Table, trait: str) -> Judge:
+    """Keep the calibration, but learn from its rows too: a rare word may occur only there."""
+    models = {}
+    for view in VIEWS:
+        lessons = _lessons(examples, trait, view, "label", "pseudo-label", "calibration")
+        models[view] = SparseLogistic.fit(*lessons).rescaled(*judge.calibrations[view])
+    return replace(judge, views=models)
 
 
 def _scored(views: DataFrame, judges: dict[str, Judge]) -> DataFrame:

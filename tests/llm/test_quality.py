@@ -29,6 +29,18 @@ def test_held_out_documents_are_judged_well(spark, sample_dir):
         assert ((rows[column] - rows.quality_label) ** 2).mean() <= 0.02
 
 
+def test_hundreds_of_abusive_words_are_all_learned(spark):
+    """Made-up abuse: every fourth document has one of 300 invented insults."""
+    rng = random.Random(7)
+    insults = [f"insult{rng.randrange(300)}" if n % 4 == 0 else "" for n in range(10_000)]
+    rows = [(n, f"{prose(rng, 40)} {word}", "aa", "web") for n, word in enumerate(insults)]
+    labels = [(n, 1, int(bool(word))) for n, word in enumerate(insults[:8_000])]
+    scores = classify(frame(spark, "documents", rows), frame(spark, "labels", labels))
+    unlabelled = scores.where("doc_id >= 8000").select("doc_id", "kept").toPandas()
+    kept = unlabelled.groupby(unlabelled.doc_id % 4 == 0).kept.mean()
+    assert kept[True] <= 0.05 and kept[False] >= 0.99
+
+
 def test_the_views_teach_each_other_what_no_label_shows(spark):
     """Made-up spam. Its second catchword and second source occur only in unlabelled rows."""
     rng = random.Random(6)

@@ -1,7 +1,7 @@
 """Exact duplicates by progressive refinement, with Spark's own functions only.
 
 Texts are grouped by length, the groups with company by a hash of their beginning, and only the
-texts that still have company are read again and hashed whole. No text is ever shuffled.
+texts that still have company are read again and hashed whole. No other text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -11,14 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoredesk.llm.rows import keep_rows, row_key, seniority, whole_text
+from scoredesk.llm.rows import join_few, keep_rows, row_key, seniority, whole_text
 from scoredesk.plans.joins import lookup_join
 from scoredesk.plans.workspace import materialize
 
 PREFIX_LENGTH = 64
-# The second scan is told which ids to hash as a set of at most this many hash slots, which bounds
-# its broadcast. A text that merely shares a slot is hashed needlessly and found to be alone.
-ID_SLOTS = 2**21
 
 
 def without_white_space(text: Column) -> Column:
@@ -36,7 +33,6 @@ def find_exact_copies(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     sized = docs.select(
         row_key(),
-        F.length(whole_text()).alias("code_points"),
         without_white_space(whole_text()).alias("content"),
         F.struct(F.lit(True).alias("_present"), *carry).alias("carried"),
     )
@@ -50,25 +46,20 @@ def find_exact_copies(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     same_length = _with_company(outlines, ["length"])
     same_prefix = _with_company(same_length, ["length", "prefix"], source=outlines)
 
-    slot = F.pmod(F.xxhash64("row_key.doc_id"), F.lit(ID_SLOTS)).alias("slot")
-    slots = F.broadcast(materialize(same_prefix.select(slot).distinct(), "slots"))
-    alone = outlines.select("*", slot).join(slots, "slot", "left_anti")
-    suspects = sized.select("*", slot).join(slots, "slot", "left_semi")
-    digests = materialize(
-        suspects.select(
-            "row_key", "code_points", "carried", F.unhex(F.sha2("content", 256)).alias("digest")
-        ),
-        "digests",
-    )
+    survivors = materialize(same_prefix.select("row_key").distinct(), "survivors")
+    read_again = join_few(docs.select(row_key(), whole_text()), survivors, "row_key", "left_semi")
+    digest = F.unhex(F.sha2(without_white_space(F.col("text")), 256)).alias("digest")
+    hashed = read_again.select("row_key", F.length("text").alias("code_points"), digest)
+    digests = materialize(hashed, "digests")
     groups = digests.groupBy("digest").agg(
         F.min(seniority(-F.col("code_points")))["row_key"].alias("keeper"),
         F.count("*").alias("group_size"),
     )
     groups = materialize(groups.where(F.col("group_size") > 1), "copy-groups")
-    grouped = lookup_join(digests, groups, ["digest"], "left")
+    members = lookup_join(digests, groups, ["digest"]).select("row_key", "keeper", "group_size")
 
     keeper = F.coalesce("keeper", "row_key")
-    return grouped.unionByName(alone, allowMissingColumns=True).select(
+    return join_few(outlines, materialize(members.distinct(), "copies"), "row_key", "left").select(
         "row_key.doc_id",
         keeper["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

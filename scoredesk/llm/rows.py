@@ -42,7 +42,11 @@ def draw(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     grouped = rows.select("*", group)
     sizes = grouped.groupBy("_group").agg(F.approx_count_distinct(lot, 0.02).alias("_size"))
     in_reach = (lot / 2.0**64 + 0.5) * F.col("_size") <= 2 * limit + 100
-    finalists = lookup_join(grouped, materialize(sizes, "sizes"), ["_group"]).where(in_reach)
+    if by:
+        sized = lookup_join(grouped, materialize(sizes, "sizes"), ["_group"])
+    else:
+        sized = grouped.withColumn("_size", F.lit(sum(row[1] for row in sizes.collect())))
+    finalists = sized.where(in_reach)
     place = F.row_number().over(Window.partitionBy("_group").orderBy(lot, *rows.columns))
     ranked = finalists.distinct().withColumn("_place", place)
     return ranked.where(F.col("_place") <= limit).select(rows.columns)
@@ -75,8 +79,8 @@ def join_few(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame
 def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose verdict (``row_key``, ``kept``) lets them stay.
 
-    With ``once``, one of several rows with the same id and text stays. The texts are shuffled
-    only if the keys of the dropped rows are too many to broadcast.
+    With ``once``, one of several rows with the same id and text stays. No text is shuffled but
+    those that :func:`join_few` suspects of being dropped.
     """
     key = free_name("row_key", docs)
     tally = verdicts.groupBy(F.col("row_key").alias(key)).agg(
@@ -84,9 +88,9 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataF
     )
     special = materialize(tally.where(~F.col("kept") | (F.lit(once) & (F.col("rows") > 1))), "drop")
     keyed = docs.withColumn(key, row_key())
-    staying = lookup_join(keyed, special.select(key), [key], "left_anti")
+    staying = join_few(keyed, special.select(key), key, "left_anti")
     repeated = special.where("kept").select(key)
     if once and not repeated.isEmpty():
-        singles = lookup_join(keyed, repeated, [key], "left_semi").dropDuplicates([key])
+        singles = join_few(keyed, repeated, key, "left_semi").dropDuplicates([key])
         staying = staying.union(singles)
     return staying.drop(key)

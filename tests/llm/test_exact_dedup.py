@@ -8,25 +8,32 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, frame, with_clashing_columns
 
 
-@pytest.mark.parametrize("slots", [1, exact_dedup.ID_SLOTS])
-def test_each_refinement_tells_texts_apart(spark, monkeypatch, slots):
-    monkeypatch.setattr(exact_dedup, "ID_SLOTS", slots)
+@pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
+def test_each_refinement_tells_texts_apart(request, spark, plans):
+    request.getfixturevalue(plans)
     start = "s" * 100
     texts = ["alone", f"a{start}", f"{start}a", f"{start}b", f" {start} b", f"\t{start}b\n"]
     found = find_exact_copies(documents(spark, texts)).select("doc_id", "keep_id", "group_size")
     assert_same_rows(found, [(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 4, 3), (4, 4, 3), (5, 4, 3)])
 
 
-def test_only_texts_with_company_are_hashed_whole(spark, monkeypatch):
-    stored = {}
+@pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])
+def test_only_texts_with_company_are_hashed_whole(request, spark, monkeypatch, capsys, plans):
+    request.getfixturevalue(plans)
+    monkeypatch.setattr("scoredesk.llm.rows.FILTER_WORDS", 1)
+    stored, steps = {}, {}
 
     def watch(rows, label, store=exact_dedup.materialize):
-        stored[label] = store(rows, label)
+        rows.explain()
+        stored[label], steps[label] = store(rows, label), capsys.readouterr().out
         return stored[label]
 
     monkeypatch.setattr(exact_dedup, "materialize", watch)
     find_exact_copies(documents(spark, ["other length", "abc", "xyz", "x y z"]))
     assert_same_rows(stored["digests"].select("row_key.doc_id"), [(2,), (3,)])
+    above_join, _, below_join = steps["digests"].partition("LeftSemi")
+    assert "regexp_replace" in above_join and "regexp_replace" not in below_join
+    assert not any(word in "".join(steps.values()) for word in ("Python", "Pandas", "Arrow"))
 
 
 @pytest.mark.parametrize("plans", ["spark", "large_scale_plans"])

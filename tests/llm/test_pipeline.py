@@ -2,7 +2,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from scoredesk.llm import rows as row_helpers
 from scoredesk.llm.tables import read_corpus_table
 from scoredesk.plans.workspace import materialize
 from tests.llm.corpus import prose, with_clashing_columns, write_folder
@@ -46,6 +49,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert set(mixed.doc_id) < expected and mixed["copy"].max() > 0
 
 
+def test_a_large_filter_stage_shuffles_only_the_suspects(spark, large_scale_plans, monkeypatch):
+    shuffled, join = [], row_helpers.splittable_join
+
+    def watch(rows, *arguments):
+        shuffled.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(row_helpers, "splittable_join", watch)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    verdicts = docs.select(row_helpers.row_key(), (F.col("doc_id") % 10 > 0).alias("kept"))
+    kept = row_helpers.keep_rows(docs, verdicts).toPandas().doc_id
+    assert sorted(kept) == [n for n in range(20_000) if n % 10]
+    assert 2_000 <= sum(shuffled) < 2_200
+
+
 def test_an_odd_corpus_goes_through(spark, odd_corpus):
     mixed = corpus_pipeline.run(spark, odd_corpus)
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy", "shuffle_key"]

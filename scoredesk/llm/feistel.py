@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+_WALK_STEPS = 200
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -17,6 +18,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def walk(
+    start: Column, step: Callable[[Column], Column], fits: Callable[[Column], Column]
+) -> Column:
+    """Apply the permutation ``step`` until the value ``fits``, which permutes the values that do.
+
+    If a quarter of all values fit, the steps run out less than once in 10**24 walks.
+    """
+
+    def at(value: Column, done: Column) -> Column:
+        return F.struct(value.alias("value"), done.alias("done"))
+
+    def onward(state: Column, _: Column) -> Column:
+        moved = let(step(state.value), lambda new: at(new, fits(new)))
+        return F.when(state.done, state).otherwise(moved)
+
+    first = at(start, F.lit(False))
+    return F.aggregate(F.array_repeat(F.lit(0), _WALK_STEPS), first, onward).value
+
+
 @dataclass(frozen=True)
 class Feistel:
     """A Feistel network whose round function is SHA-256 under a key.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,11 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data in every document by pseudonyms of the same format.
 
     The key is the session's ``spark.scoredesk.pseudonym.secret``. Set it for real data: without
-    it a key is used that anyone can read here.
+    it a key is used that anyone can read here, with a warning.
     """
     key = spark.conf.get(PSEUDONYM_SECRET, _PUBLIC_KEY)
+    if key == _PUBLIC_KEY:
+        warnings.warn(f"{PSEUDONYM_SECRET} is unset, so anyone can undo this", stacklevel=2)
     rewritten = pseudonyms.pseudonymize(_documents(spark, data_dir), key)
     return rewritten.select("doc_id", "text", F.size("pii_kinds").alias("n_replaced"), "pii_kinds")
 

@@ -8,13 +8,13 @@ different values never share one. That takes no table of values, and so no shuff
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoredesk.llm.feistel import Feistel, let
+from scoredesk.llm.feistel import Feistel, let, walk
 from scoredesk.plans.joins import free_name
 
 # A character is replaced by one of its own alphabet. Upper and lower case line up, so that the
@@ -27,8 +27,32 @@ _ALPHABETS = (
     _ACCENTED,
     _ACCENTED.upper(),
 )
-# Dates from 1900 to 2099 are permuted among themselves. They are exactly 17 times 4297 days.
+# Any other is replaced by one of its Unicode category, from its block of 128 code points.
+_CATEGORIES = ("Ll", "Lu", "Lt", "Lm", "Lo", "Mn", "Mc", "Me", "Nd", "Nl", "No")
+# Dates from 1900 to 2099, exactly 17 times 4297 days, are permuted among themselves, and so are
+# those of each equally long span before and after.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+# The countries whose IBANs have each length, from the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _WORD = r"[\p{L}\p{N}]"
 
 
@@ -42,12 +66,24 @@ class Format:
     preceded_by: str = ""
 
 
-def _characters(text: Column, permute: Feistel, alphabets: Sequence[Column] = ()) -> Column:
+def _block_alphabet(character: Column) -> Column:
+    """The alphabet of a letter, mark or digit that is in none of the fixed ones; else null."""
+    first = F.ascii(character).bitwiseAND(-128)
+    points = F.transform(F.sequence(first, first + 127), lambda point: F.lpad(F.hex(point), 8, "0"))
+    block = F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
+    classes = F.lit([rf"[\p{{{name}}}&&[^{_ACCENTED}{_ACCENTED.upper()}]]" for name in _CATEGORIES])
+    own = F.get(F.filter(classes, lambda pattern: F.regexp_like(character, pattern)), 0)
+    return F.when(first > 0, F.array_join(F.regexp_extract_all(block, own, 0), ""))
+
+
+def _characters(text: Column, permute: Feistel, any_script: bool = False) -> Column:
     """Permute the letters and digits of ``text`` jointly; separators stay and have no effect."""
-    alphabets = F.array(*(alphabets or map(F.lit, _ALPHABETS)))
+    alphabets = F.lit(list(_ALPHABETS))
 
     def describe(character: Column) -> Column:
         alphabet = F.get(F.filter(alphabets, lambda letters: letters.contains(character)), 0)
+        if any_script:
+            alphabet = F.coalesce(alphabet, _block_alphabet(character))
         return F.struct(character.alias("character"), alphabet.alias("alphabet"))
 
     def rewrite(parts: Column) -> Column:
@@ -88,6 +124,48 @@ def _card(value: Column, permute: Feistel) -> Column:
     return F.when(_luhn_digit(body) == F.right(value, F.lit(1)), renewed)
 
 
+def _grouped_cards(value: Column, permute: Feistel) -> Column:
+    """In a row of groups of four digits, replace from the left every four that make a card.
+
+    A pseudonym must not complete a card that starts up to three groups before it, or restoring it
+    would find that one first.
+    """
+
+    def window(text: Column, group: Column) -> Column:
+        return F.substr(text, group * 5 + 1, F.lit(19))
+
+    def is_card(number: Column) -> Column:
+        return _luhn_digit(F.left(number, F.lit(18))) == F.right(number, F.lit(1))
+
+    def at(text: Column, free: Column) -> Column:
+        return F.struct(text.alias("text"), free.alias("free"))
+
+    def visit(state: Column, group: Column) -> Column:
+        def renew(text: Column) -> Column:
+            return F.overlay(text, _card(window(text, group), permute), group * 5 + 1)
+
+        def comes_first(text: Column) -> Column:
+            starts = F.sequence(F.greatest(state.free, group - 3), group)
+            return F.forall(starts, lambda start: (start == group) | ~is_card(window(text, start)))
+
+        found = (group >= state.free) & is_card(window(state.text, group))
+        return F.when(found, at(walk(state.text, renew, comes_first), group + 4)).otherwise(state)
+
+    groups = F.sequence(F.lit(0), ((F.length(value) - 19) / 5).cast("int"))
+    return F.aggregate(groups, at(value, F.lit(0)), visit).text
+
+
+def _iban_pattern() -> str:
+    """A known country's IBAN ends at its length, so that a number after it is not taken in."""
+    forms = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        fours, rest = divmod(length - 4, 4)
+        spaced = rf"(?: [A-Z\d]{{4}}){{{fours}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+        forms.append(rf"(?:{countries.replace(' ', '|')})\d\d{spaced}")
+    forms.append(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)")
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(forms)})"
+
+
 def _iban_digits(country: Column, account: Column) -> Column:
     """The two ISO 7064 check digits of an account in a country."""
 
@@ -116,13 +194,15 @@ def _phone(value: Column, permute: Feistel) -> Column:
 def _email(value: Column, permute: Feistel) -> Column:
     """The top-level domain stays."""
     ending = F.regexp_extract(value, r"\.[^.]+$", 0)
-    return F.concat(_characters(F.left(value, F.length(value) - F.length(ending)), permute), ending)
+    names = F.left(value, F.length(value) - F.length(ending))
+    return F.concat(_characters(names, permute, any_script=True), ending)
 
 
 def _secret(value: Column, permute: Feistel) -> Column:
-    lower = "0123456789abcdef"
-    new = _characters(F.lower(value), permute, [F.lit(lower)])
-    return F.when(value.rlike("[A-F]"), F.upper(new)).otherwise(new)
+    digits = F.transform(F.split(value, ""), lambda digit: F.conv(digit, 16, 10).cast("int"))
+    moved = permute(digits, F.array_repeat(F.lit(16), F.length(value)))
+    new = F.array_join(F.transform(moved, lambda digit: F.hex(digit)), "")
+    return let(new, lambda upper: F.when(value.rlike("[A-F]"), upper).otherwise(F.lower(upper)))
 
 
 def _ipv4(value: Column, permute: Feistel) -> Column:
@@ -144,47 +224,63 @@ def _social_security_number(value: Column, permute: Feistel) -> Column:
     return F.when(valid, let(permute(ranks, F.array(*map(F.lit, (898, 99, 9999)))), written))
 
 
-def _date_format(pattern: str, to_iso: str, from_iso: str) -> Format:
-    """A way to write dates. A day has the same pseudonym in all of them."""
+def _date_format(pattern: str, to_iso: str, from_iso: str, lowest_day: int = 1) -> Format:
+    """A way to write dates. A day has the same pseudonym in all of them, if that can be written so.
+
+    A form that is only recognised from the ``lowest_day`` of a month on gets the next one that can.
+    """
     high, low = _DAY_RADICES
 
     def pseudonym(value: Column, permute: Feistel) -> Column:
-        first = F.lit(_FIRST_DAY).cast("date")
-        day = F.datediff(F.regexp_replace(value, pattern, to_iso).try_cast("date"), first)
-        new = let(
-            permute(F.array(F.floor(day / low), day % low), F.array(F.lit(high), F.lit(low))),
-            lambda pair: F.date_add(first, (pair[0] * low + pair[1]).cast("int")).cast("string"),
-        )
-        written = F.regexp_replace(new, r"(\d+)-(\d+)-(\d+)", from_iso)
-        return F.when(day.between(0, high * low - 1), written)
+        def step(date: Column) -> Column:
+            day = F.pmod(F.datediff(date, F.lit(_FIRST_DAY).cast("date")), F.lit(high * low))
+            moved = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]))
+            shift = let(moved, lambda pair: pair[0] * low + pair[1]) - day
+            return F.date_add(date, shift.cast("int"))
+
+        def can_be_written(date: Column) -> Column:
+            return F.year(date).between(1, 9999) & (F.day(date) >= lowest_day)
+
+        date = F.regexp_replace(value, pattern, to_iso).try_cast("date")
+        new = walk(date, step, can_be_written).cast("string")
+        return F.when(can_be_written(date), F.regexp_replace(new, r"(\d+)-(\d+)-(\d+)", from_iso))
 
     return Format("date", pattern, pseudonym)
 
 
+def _groups(separator: str) -> str:
+    """Three more groups of four digits, and all further ones that begin no other value."""
+    others = "[-./]" if separator == " " else "[./]"
+    return rf"(?:{separator}\d{{4}}){{3}}(?:{separator}\d{{4}}(?!{_WORD}|@|{others}\d| \d{{6}} ))*+"
+
+
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 # Where candidates overlap, the one that starts first wins, then the one listed first.
 FORMATS = (
     Format(
         "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        r"[\p{L}\p{N}][\p{L}\p{N}\p{M}._%+-]{0,63}+"
+        r"@(?:[\p{L}\p{N}\p{M}-]{1,63}+\.){1,126}\p{L}[\p{L}\p{M}]{1,62}",
         _email,
     ),
     Format(
         "secret",
-        r"[0-9a-fA-F]{32,128}",
+        r"[0-9a-fA-F]{32,}+",
         _secret,
         preceded_by=r"""(?<=(?i:token|secret|key|password)["']?\s?[=:]\s?["']?)""",
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
+    Format("iban", _iban_pattern(), _iban),
+    Format("card", r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    Format("card", rf"\d{{4}}(?:{_groups(' ')}|{_groups('-')})", _grouped_cards),
     Format("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ipv4),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _date_format(r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3", "$1-$2-$3"),
     _date_format(r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1", "$3.$2.$1"),
+    _date_format(r"(1[3-9]|[23]\d)/(\d\d)/(\d{4})", "$3-$2-$1", "$3/$2/$1", lowest_day=13),
     _date_format(r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2", "$2/$3/$1"),
     Format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+[1-9]\d{0,2}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4}",
         _phone,
     ),
@@ -196,8 +292,9 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
 
     It covers e-mail addresses, hexadecimal secrets after a word such as ``token =``, IBANs and
     card numbers with right check digits, IPv4 addresses, social security and phone numbers, and
-    real dates (2024-12-31, 31.12.2024, 12/31/2024). Look-alikes that fail their check stay as
-    they are, and so do letters outside Latin-1. ``inverse`` restores the original values.
+    real dates (2024-12-31, 31.12.2024, 12/31/2024, 31/12/2024) of any year. Addresses may be in any
+    script. Look-alikes that fail their check stay as they are, and only values that really change
+    are listed; several cards in one row of digits are listed once. ``inverse`` restores the values.
 
     Whoever can read the query's plan can undo the pseudonyms, as it holds hashes of ``key``.
     A null text stays null and has no kinds. Rows and other columns are unchanged.
@@ -205,7 +302,7 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
     alternatives = "|".join(f"{form.preceded_by}(?:{form.pattern})" for form in FORMATS)
-    pattern = rf"(?<!{_WORD})(?:{alternatives})(?!{_WORD})"
+    pattern = rf"(?<!{_WORD})(?:{alternatives})(?:(?!{_WORD})|(?<=-\d\d)(?=T\d\d))"
     docs = docs.drop("pii_kinds")
     found = free_name("_found", docs)
 
@@ -222,7 +319,7 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
 
     text, values = F.col("text"), F.col(found)
     candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))
-    replaced = F.filter(values, lambda value: value.new.isNotNull())
+    replaced = F.filter(values, lambda value: value.new != value.old)
     rebuilt = F.array_join(F.zip_with(F.split(text, pattern, -1), values, followed), "")
     return (
         docs.withColumn(found, F.transform(candidates, judge))

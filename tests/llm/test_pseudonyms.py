@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "1234 4111 1111 1111 1111": "card",
+    "BE68 5390 0754 7034 2024": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "192.0.2.17": "ipv4",
@@ -26,15 +30,25 @@ VALID = {
     "899-99-9999": "ssn",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "555 123 4567": "phone",
     "+44 20 7946 0958": "phone",
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "25/12/2024": "date",
+    "2024-12-31T10:00:00Z": "date",
+    "0001-01-01": "date",
+    "1899-12-31": "date",
+    "9999-12-31": "date",
     "1900-01-01": "date",
     "2099-12-31": "date",
     "ren\xe9.doe7@mail.example.org": "email",
     "REN\xc9.DOE7@MAIL.EXAMPLE.ORG": "email",
     'token = "0123456789abcdef0123456789abcdef"': "secret",
+    f'token = "{"0123456789abcdef" * 20}"': "secret",
+    "иван.петров@почта.рф": "email",
+    "田中@例え.jp": "email",
+    "stra\xdfe.\xff\xe9@example.de": "email",
 }
 LOOK_ALIKES = [
     "4111111111111112",
@@ -45,7 +59,6 @@ LOOK_ALIKES = [
     "666-45-6789",
     "123-00-6789",
     "2023-02-29",
-    "1899-12-31",
     "version 3.0 costs 1,250.00",
     "@handle",
     "checksum 0123456789abcdef0123456789abcdef",
@@ -81,12 +94,13 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(pseudonyms, value
     if kind == "ipv4":
         assert [int(octet) < 256 for octet in new.split(".")] == [True] * 4
     elif kind == "secret":
-        assert re.fullmatch(r'token = "[0-9a-f]{32}"', new)
+        assert re.fullmatch(r'token = "[0-9a-f]+"', new) and len(new) == len(value)
     else:
         assert shape(new) == shape(value)
     if kind == "card":
-        assert passes_luhn(new)
+        assert passes_luhn(new.removeprefix("1234 "))
     if kind == "iban":
+        new = new.removesuffix(" 2024")
         assert int("".join(str(int(c, 36)) for c in new[4:].replace(" ", "") + new[:4])) % 97 == 1
 
 
@@ -103,6 +117,35 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert pseudonyms[email].upper() == pseudonyms[email.upper()]
 
 
+def permuted_by_hand(kind: str, symbols: list[int], radices: list[int]) -> list[int]:
+    def digest(*parts: object) -> str:
+        return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+    for number in range(10):
+        seed = digest(digest(kind, KEY), number, len(symbols), *symbols[1 - number % 2 :: 2])
+        for at in range(number % 2, len(symbols), 2):
+            symbols[at] = (symbols[at] + int(digest(seed, at)[:14], 16)) % radices[at]
+    return symbols
+
+
+def test_a_feistel_network_in_plain_python_gives_the_same(pseudonyms):
+    octets = permuted_by_hand("ipv4", [192, 0, 2, 17], [256] * 4)
+    assert pseudonyms["192.0.2.17"] == ".".join(map(str, octets))
+    digits = permuted_by_hand("card", [4] + [1] * 14, [10] * 15)
+    assert pseudonyms["4111111111111111"][:15] == "".join(map(str, digits))
+    high, low = permuted_by_hand("date", [0, 0], [17, 4297])
+    assert pseudonyms["1900-01-01"] == str(date(1900, 1, 1) + timedelta(high * 4297 + low))
+
+
+def test_cards_among_other_groups_of_digits_are_restored(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.randrange(10_000):04}" for _ in range(30)) for _ in range(30)]
+    hidden = [text for text, _ in rewritten(spark, texts)]
+    assert sum(map(str.__ne__, texts, hidden)) > 20
+    restored = pseudonymize(documents(spark, hidden), KEY, inverse=True)
+    assert_same_rows(restored.select("doc_id", "text"), enumerate(texts))
+
+
 def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
     others = rewritten(spark, VALID, "another made-up key")
     assert not {text for text, _ in others} & set(pseudonyms.values())

@@ -6,7 +6,9 @@ for all sequences together, so their Python cost follows the longest, not the to
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 
@@ -24,6 +26,34 @@ class Features:
     vocabulary_size: int
 
 
+# Gives the features of some words, which it gets by their numbers.
+Describer = Callable[[np.ndarray], Features]
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Labelled sequences of word numbers."""
+
+    words: np.ndarray
+    labels: np.ndarray
+    bounds: np.ndarray
+
+    def transitions(self, n_labels: int) -> np.ndarray:
+        """How often each label follows each."""
+        later = np.flatnonzero(positions(self.bounds) > 0)
+        pairs = self.labels[later - 1] * n_labels + self.labels[later]
+        return np.bincount(pairs, minlength=n_labels**2).reshape(n_labels, n_labels)
+
+    def batches(self, size: int) -> list[Sequences]:
+        """Runs of whole sequences, of about ``size`` words each; one at least."""
+        cuts = [0, *(np.flatnonzero(np.diff(self.bounds[:-1] // size)) + 1), len(self.bounds) - 1]
+        runs = (self.bounds[first : last + 1] for first, last in zip(cuts, cuts[1:]))
+        return [
+            Sequences(self.words[run[0] : run[-1]], self.labels[run[0] : run[-1]], run - run[0])
+            for run in runs
+        ]
+
+
 @dataclass(frozen=True)
 class Chain:
     """The weights of each label for each feature, and for each label before it."""
@@ -80,28 +110,28 @@ def forward_backward(
     return (marginals / (marginals @ ones))[slots], pairs
 
 
-def fit_chain(
-    features: Features,
-    words: np.ndarray,
-    bounds: np.ndarray,
-    labels: np.ndarray,
-    shape: tuple[int, int],
-) -> Chain:
-    """Maximise the ridge-penalised likelihood of ``labels`` by AdaGrad, for (labels, features)."""
+def fit_chain(batches: Sequence[Sequences], describe: Describer, shape: tuple[int, int]) -> Chain:
+    """Maximise the ridge-penalised likelihood by AdaGrad, for a ``shape`` of (labels, features).
+
+    A step sees one batch, so memory follows the size of a batch and not that of all the sequences.
+    """
     n_labels, n_features = shape
-    truth = np.eye(n_labels)[labels]
-    later = np.flatnonzero(positions(bounds) > 0)
-    observed = truth[later - 1].T @ truth[later]
-    shares = (observed + 1) / (observed + 1).sum(axis=1, keepdims=True)
-    chain = Chain(np.zeros(shape), np.log(shares))
-    squares = (np.full(shape, 1.0), np.full(observed.shape, 1.0))
-    for _ in range(_STEPS):
-        marginals, expected = chain.posteriors(features, words, bounds)
-        misses = (truth - marginals).T
-        by_word = (np.bincount(words, miss, features.vocabulary_size) for miss in misses)
-        by_feature = [np.bincount(features.numbers, m[features.words], n_features) for m in by_word]
-        slopes = (np.stack(by_feature) - _RIDGE * chain.weights, observed - expected)
-        for values, slope, square in zip((chain.weights, chain.transitions), slopes, squares):
-            square += slope**2
-            values += _STEP_SIZE * slope / np.sqrt(square)
-    return Chain(chain.weights.astype(np.float32), chain.transitions)
+    seen = 1 + sum(batch.transitions(n_labels) for batch in batches)
+    chain = Chain(np.zeros(shape, np.float32), np.log(seen / seen.sum(axis=1, keepdims=True)))
+    squares = Chain(np.ones_like(chain.weights), np.ones_like(chain.transitions))
+    for batch in islice(cycle(batches), max(_STEPS, len(batches))):
+        vocabulary, words = np.unique(batch.words, return_inverse=True)
+        features = describe(vocabulary)
+        marginals, expected = chain.posteriors(features, words, batch.bounds)
+        for label, (weights, square) in enumerate(zip(chain.weights, squares.weights)):
+            misses = (batch.labels == label) - marginals[:, label]
+            by_word = np.bincount(words, misses, len(vocabulary))
+            slope = np.bincount(features.numbers, by_word[features.words], n_features)
+            _ascend(weights, slope - _RIDGE / len(batches) * weights, square)
+        _ascend(chain.transitions, batch.transitions(n_labels) - expected, squares.transitions)
+    return chain
+
+
+def _ascend(values: np.ndarray, slope: np.ndarray, squares: np.ndarray) -> None:
+    squares += slope**2
+    values += _STEP_SIZE * slope / np.sqrt(squares)

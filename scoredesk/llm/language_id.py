@@ -2,7 +2,7 @@
 
 A linear-chain conditional random field scores each word by its affixes, its character n-grams and
 the lexicons it is in, and learns how readily the language changes from one word to the next.
-Forward-backward gives each word's probabilities, and their mean is the document's.
+Forward-backward gives each word's probabilities, and their mean by letters is the document's.
 
 Labels exist per document only, so the field is trained on passages of different documents that
 are spliced into code-switched sequences.
@@ -10,18 +10,18 @@ are spliced into code-switched sequences.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoredesk.llm.chunks import bounds_of, lists, map_texts, owners, positions, segment_sums
-from scoredesk.llm.crf import Chain, Features, fit_chain
+from scoredesk.llm.crf import Chain, Features, Sequences, fit_chain
 from scoredesk.llm.rows import draw, row_key
 from scoredesk.llm.words import ALPHANUMERIC, run_hashes, scramble, split_words
 from scoredesk.plans.joins import lookup_join
@@ -30,10 +30,14 @@ from scoredesk.plans.workspace import materialize
 UNDETERMINED = "und"
 PASSAGES_PER_LANGUAGE = 1_000
 PASSAGE_WORDS = 32
-MAX_LANGUAGES = 256
-LEXICON_WORDS = 500
 _SPLICED = 4
-_HASHED_FEATURES = 2**17
+# With very many languages each gets fewer hashed features, which bounds the model's broadcast.
+_HASHED_FEATURES, _MAX_WEIGHTS = 2**17, 2**24
+_CELLS_PER_BATCH = 2**22
+# What ends a word outside ASCII. Scripts that use no spaces are cut into words of a few characters.
+_WIDE_SEPARATOR = r"[^\x00-\x7F\P{Z}]|[^\x00-\x7F\P{P}]|[^\x00-\x7F\P{S}]"
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+_UNSPACED_WORD = "|".join(rf"\p{{{script}}}{{1,4}}" for script in _UNSPACED_SCRIPTS)
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _CELLS_PER_CHUNK = 16 * 2**20
 _RESULT = (
@@ -42,12 +46,22 @@ _RESULT = (
 )
 
 
+@dataclass(frozen=True)
+class Lexicons:
+    """Which languages have which words, as sorted word hashes with a language's number each."""
+
+    hashes: np.ndarray
+    labels: np.ndarray
+    first_feature: int
+    """The number of the first language's lexicon feature. The hashed features come before it."""
+
+
 @dataclass(frozen=True)
 class LanguageTagger:
     """A trained field. Its size is set by the number of languages, not by the corpus."""
 
     languages: list[str]
-    lexicons: list[np.ndarray]
+    lexicons: Lexicons
     chain: Chain
 
     def tag(self, texts: pa.Array) -> list[pa.Array]:
@@ -55,7 +69,9 @@ class LanguageTagger:
         vocabulary, words, bounds = _lettered_words(texts)
         marginals, _ = self.chain.posteriors(_features(vocabulary, self.lexicons), words, bounds)
         lengths, labels = np.diff(bounds), marginals.argmax(axis=1)
-        shares = segment_sums(marginals, bounds, np.float64) / np.maximum(lengths, 1)[:, None]
+        letters = (np.diff(_letters(vocabulary)[1]) - 1).astype(np.float32)[words, None]
+        totals = np.maximum(segment_sums(letters, bounds, np.float64), 1)
+        shares = segment_sums(marginals * letters, bounds, np.float64) / totals
         names = pa.array([*self.languages, UNDETERMINED])
         best = np.where(lengths > 0, shares.argmax(axis=1), len(self.languages))
 
@@ -77,28 +93,41 @@ def fit_tagger(
     The fit sees at most ``passages_per_language`` passages of ``PASSAGE_WORDS`` words of each
     language, drawn by hash from as many documents, so a rare language weighs as much as a common
     one. Rows with a null ``lang`` or no letter teach nothing; if no row does, every text is
-    ``und``, with score 0. More than ``MAX_LANGUAGES`` languages are an error.
+    ``und``, with score 0. A language's lexicon has every word of its passages.
     """
     passages = _sample_passages(labelled, passages_per_language)
     languages = sorted(set(passages["lang"].to_pylist())) or [UNDETERMINED]
     vocabulary, words, bounds = _lettered_words(passages["text"].combine_chunks().cast(pa.binary()))
-    by_passage = np.array([languages.index(name) for name in passages["lang"].to_pylist()], int)
+    by_passage = pc.index_in(passages["lang"], pa.array(languages)).to_numpy().astype(int)
     labels = by_passage[owners(bounds)]
-    hashes = _word_hashes(*_letters(vocabulary))[words]
-    lexicons = [_frequent(hashes[labels == label]) for label in range(len(languages))]
-    spliced = np.append(bounds[:-1:_SPLICED], bounds[-1])
-    shape = (len(languages), _HASHED_FEATURES + len(languages))
-    chain = fit_chain(_features(vocabulary, lexicons), words, spliced, labels, shape)
-    return LanguageTagger(languages, lexicons, chain)
+    entries, counts = np.unique(words * len(languages) + labels, return_counts=True)
+    hashes = _word_hashes(*_letters(vocabulary))[entries // len(languages)]
+    n_hashed = min(_HASHED_FEATURES, _MAX_WEIGHTS // len(languages))
+
+    def lexicons(min_count: int) -> Lexicons:
+        kept = np.flatnonzero(counts >= min_count)
+        kept = kept[np.argsort(hashes[kept], kind="stable")]
+        return Lexicons(hashes[kept], entries[kept] % len(languages), n_hashed)
+
+    # In training, a word is in a lexicon only if it would be without the occurrence at hand.
+    repeated = lexicons(min_count=2)
+    spliced = Sequences(words, labels, np.append(bounds[:-1:_SPLICED], bounds[-1]))
+    chain = fit_chain(
+        spliced.batches(_CELLS_PER_BATCH // len(languages) + 1),
+        lambda numbers: _features([vocabulary[number] for number in numbers], repeated),
+        (len(languages), n_hashed + len(languages)),
+    )
+    return LanguageTagger(languages, lexicons(min_count=1), chain)
 
 
 def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, ``score``, ``n_words`` and ``spans``, with no shuffle.
 
-    ``score`` is the expected share of the words that are in ``lang_pred``; of languages that tie,
+    ``score`` is the expected share of the letters that are in ``lang_pred``; of languages that tie,
     the first by name wins. ``spans`` lists the runs of words in one language by first word, from
     0, and length. Words without a letter are skipped, so a text that is null or has no letter is
-    ``und``, with score 0 and no spans. Only the text decides; other columns are ignored.
+    ``und``, with score 0 and no spans. Only the text decides, so repeated rows agree; other
+    columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     chunk_bytes = _CELLS_PER_CHUNK // max(len(tagger.languages), 4)
@@ -111,10 +140,8 @@ def _sample_passages(labelled: DataFrame, limit: int) -> pa.Table:
     has_letter = F.col("text").rlike(r"\p{L}")
     rows = labelled.where(F.col("lang").isNotNull() & has_letter).select(row_key(), "lang", "text")
     keys = materialize(rows.drop("text"), "language-keys")
-    if keys.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     chosen = materialize(draw(keys, ["lang"], limit), "language-sample")
-    passage = rf"(?:[^\p{{L}}]*+\p{{L}}\S*+){{1,{PASSAGE_WORDS}}}+"
+    passage = rf"(?:[^\p{{L}}]*+\p{{L}}\S{{0,31}}+){{1,{PASSAGE_WORDS}}}+"
     cut = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(rf"\G{passage}"), 0)
     passages = lookup_join(rows, chosen, ["row_key", "lang"]).select(
         "lang", F.explode(cut).alias("text")
@@ -127,7 +154,9 @@ def _sample_passages(labelled: DataFrame, limit: int) -> pa.Table:
 
 def _lettered_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words that have a letter, the texts as indices into them, and their bounds."""
-    words = split_words(texts, ALPHANUMERIC)
+    cuts = f"({_UNSPACED_WORD})|{_WIDE_SEPARATOR}"
+    spaced = pc.replace_substring_regex(texts.view(pa.string()), cuts, r" \1 ")
+    words = split_words(spaced.view(pa.binary()), ALPHANUMERIC)
     vocabulary, indices = words.encode()
     letters, word_bounds = _letters(vocabulary)
     is_letter = np.strings.isalpha(letters.view("U1"))
@@ -148,13 +177,7 @@ def _word_hashes(letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return segment_sums(scramble(placed), bounds)
 
 
-def _frequent(hashes: np.ndarray) -> np.ndarray:
-    """A language's lexicon: its most frequent words that occur three times or more."""
-    common = Counter(hashes.tolist()).most_common(LEXICON_WORDS)
-    return np.array([word for word, count in common if count >= 3], np.uint64)
-
-
-def _features(vocabulary: Sequence[bytes], lexicons: Sequence[np.ndarray]) -> Features:
+def _features(vocabulary: Sequence[bytes], lexicons: Lexicons) -> Features:
     """Hashed character n-grams, prefixes and suffixes, and one feature per lexicon."""
     letters, bounds = _letters(vocabulary)
     word, within, lengths = owners(bounds), positions(bounds), np.diff(bounds) - 1
@@ -170,9 +193,11 @@ def _features(vocabulary: Sequence[bytes], lexicons: Sequence[np.ndarray]) -> Fe
         prefixes, suffixes = bounds[long_enough] + width - 1, bounds[long_enough + 1] - 2
         holders += [long_enough, long_enough]
         hashes += [scramble(ending_here[prefixes] + 1), scramble(ending_here[suffixes] + 2)]
-    numbers = [(part & (_HASHED_FEATURES - 1)).view(np.int64) for part in hashes]
+    numbers = [(part % lexicons.first_feature).view(np.int64) for part in hashes]
     whole = _word_hashes(letters, bounds)
-    for label, lexicon in enumerate(lexicons):
-        holders.append(np.flatnonzero(np.isin(whole, lexicon)))
-        numbers.append(np.full(len(holders[-1]), _HASHED_FEATURES + label))
+    firsts = np.searchsorted(lexicons.hashes, whole)
+    listings = bounds_of(np.searchsorted(lexicons.hashes, whole, side="right") - firsts)
+    holders.append(owners(listings))
+    labels = lexicons.labels[firsts[holders[-1]] + positions(listings)]
+    numbers.append(lexicons.first_feature + labels)
     return Features(np.concatenate(holders), np.concatenate(numbers), len(vocabulary))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
@@ -66,7 +67,38 @@ def test_a_switch_is_found_and_context_settles_shared_words(spark, tagger):
     text = f"{first} na {first} lomi, 42 wyrob {second} na ob"
     [row] = identify_languages(documents(spark, [text]), tagger).collect()
     assert [tuple(span) for span in row.spans] == [(0, 30, "aa"), (30, 17, "bb")]
-    assert (row.lang_pred, row.score) == ("aa", pytest.approx(30 / 47, abs=0.02))
+    letters = [sum(map(str.isalpha, part)) for part in text.split("42")]
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(letters[0] / sum(letters), abs=0.02))
+
+
+def test_a_script_without_spaces_outweighs_a_few_latin_words(spark):
+    """The Chinese is random characters."""
+    rng = random.Random(3)
+
+    def chinese(length: int) -> str:
+        return "".join(rng.choices([*map(chr, range(0x4E00, 0x4F00)), *"，。" * 5], k=length))
+
+    rows = [*labelled_rows(), *((100 + n, chinese(300), "zh") for n in range(20))]
+    docs = documents(spark, [f"kalo mina {chinese(1_000)}suka{chinese(1_000)}"] * 2)
+    found = identify_languages(docs, fit_tagger(frame(spark, "documents", rows)))
+    [(language, score)] = records(found.select("lang_pred", "score").distinct())
+    assert language == "zh" and score > 0.95
+
+
+def test_hundreds_of_languages_are_fitted_in_bounded_memory(spark):
+    rng = random.Random(4)
+    syllables = [c + v for c in "bdfgklmnprstvz" for v in "aeiou"]
+    languages = {f"l{number}": " ".join(rng.sample(syllables, 4)) for number in range(260)}
+    rows = [(n, prose(rng, 96, own), name) for n, (name, own) in enumerate(languages.items())]
+    unseen = documents(spark, [prose(rng, 40, own) for own in languages.values()])
+    tracemalloc.start()
+    try:
+        tagger = fit_tagger(frame(spark, "documents", rows))
+        assert tracemalloc.get_traced_memory()[1] < 400 * 2**20
+    finally:
+        tracemalloc.stop()
+    right = identify_languages(unseen, tagger).where("lang_pred = concat('l', doc_id)")
+    assert right.count() >= 0.95 * len(languages)
 
 
 def test_texts_without_letters_and_very_long_ones(spark, tagger):

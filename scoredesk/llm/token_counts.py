@@ -8,21 +8,26 @@ takes O(n log n) for a piece of n bytes, so even a huge unbroken word is cheap.
 from __future__ import annotations
 
 import json
+import re
+import sys
 from collections.abc import Sequence
+from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from scoredesk.llm.chunks import map_texts
 
 # How byte-level tokenizers cut a text into the pieces that merges never cross.
-_PIECE = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"""
+_PIECE = regex.compile(_PIECES.format(L=r"\p{L}", N=r"\p{N}"))
 # Each Python worker remembers the counts of at most this many pieces, of at most this length.
 _MEMO_ENTRIES, _MEMO_LENGTH = 1_000_000, 48
 _GONE = -1
@@ -43,11 +48,16 @@ class MergeTable:
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self.special = regex.compile("|".join(map(regex.escape, reversed(added))) or "(?!)")
         self._memo = _Memo(self)
+        too_new = _letters_too_new()
+        self._too_new = re.compile(f"[{too_new}]")
+        classes = {name: rf"[\p{{{name}}}--[{too_new}]]" for name in "LN"}
+        self._older_piece = regex.compile(_PIECES.format(**classes), regex.VERSION1)
 
     def count(self, text: str) -> int:
         """The tokens of a text. A special token's string counts as one."""
         parts = self.special.split(text)
-        pieces = (map(self._memo.__getitem__, _PIECE.findall(part)) for part in parts)
+        piece = _PIECE if text.isascii() or not self._too_new.search(text) else self._older_piece
+        pieces = (map(self._memo.__getitem__, piece.findall(part)) for part in parts)
         return len(parts) - 1 + sum(map(sum, pieces))
 
     def count_piece(self, piece: bytes) -> int:
@@ -100,8 +110,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The count is that of the ``tokenizers`` library with no tokens added, padded or cut. Only the
     submitting process reads ``tokenizer_file``. A null or empty text has 0 bytes and 0 tokens;
-    repeated rows are each counted, and other columns are ignored. A letter so new that only one
-    of ``regex`` and that library knows it may be cut differently.
+    repeated rows are each counted, and other columns are ignored.
     """
     table = docs.sparkSession.sparkContext.broadcast(MergeTable(tokenizer_file))
 
@@ -112,6 +121,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), measure, "n_bytes long, n_tokens long")
 
 
+@cache
+def _letters_too_new() -> str:
+    """The ranges of letters and numbers that the Unicode version of ``tokenizers`` lacks.
+
+    A control character is always among them, so that they make a valid class.
+    """
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    left = Split(Regex(r"[\p{L}\p{N}]+"), "removed").pre_tokenize_str(known)
+    points = [0, *(ord(character) for run, _ in left for character in run)]
+    runs = [list(run) for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0])]
+    return "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
+
+
 def _byte_alphabet() -> list[str]:
     """The letter for each byte: itself if it is visible in Latin-1, else the next from U+0100."""
     spare = map(chr, range(256, 512))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,14 @@ def test_any_text_matches_the_library(text):
     assert TABLE.count(text) == expected(text)[1]
 
 
+def test_letters_and_numbers_are_the_librarys_in_every_plane():
+    used, sparse = range(0x34000), range(0x34000, 0x110000, 101)
+    points = [point for point in (*used, *sparse) if not 0xD800 <= point <= 0xDFFF]
+    for block in batched(points, 1024):
+        text = "".join(f"{chr(point)}'s" for point in block)
+        assert TABLE.count(text) == expected(text)[1], hex(block[0])
+
+
 def test_the_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(token_counts, "_MEMO_ENTRIES", 10)
     table, text = MergeTable(TOKENIZER), ODD_TEXTS[-1]

@@ -80,7 +80,7 @@ class _Shard:
 
 
 def drop_shared_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """``docs`` with shared lines cut from ``text``, and with ``n_lines`` (before) and ``n_dropped``.
+    """``docs`` with shared lines cut from ``text``, plus ``n_lines`` (before) and ``n_dropped``.
 
     Texts are split at LF. A shared line stays, as often as it occurs, only under the smallest
     ``doc_id`` that has it; a null id comes last. The lines that stay are joined by LF, unchanged.

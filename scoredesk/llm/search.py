@@ -86,7 +86,7 @@ def search(
     ``queries`` has ``item_id`` and ``text``. Terms are runs of ASCII letters, digits and non-ASCII
     characters, with A-Z lower-cased; one that a query repeats counts each time. Scores are about a
     billion times the usual BM25 without its factor k1 + 1. Only scores above 0 are listed, and
-    equal ones go by ascending ``doc_id``, null last. ``shard_postings`` only bounds a task's memory.
+    equal ones go by ascending ``doc_id``, null last. ``shard_postings`` bounds a task's memory.
 
     A null or empty text has no terms: such a query finds nothing, and such a document is neither
     found nor counted. A repeated document counts, and is ranked, once per row. Identical queries

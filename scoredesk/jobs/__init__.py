@@ -6,8 +6,8 @@ job works off the input that is there and returns its result. Run again on the s
 ``output_dir``, it takes up only what has arrived since. Its ``retention``, such as ``"7 days"``,
 bounds its state; see :class:`scoredesk.streaming.runner.StreamJob`.
 
-A job that takes ``hold_seconds`` decides by the clock of its logs, and for good. By default the logs
-are complete, and their files may be in any order. For logs that still grow, or a backlog that should
-be decided as it is read, give the seconds that the files can be out of order; the rows of those last
-seconds then wait. With a ``trigger_interval`` such a job runs until it is stopped.
+A job that takes ``hold_seconds`` decides by the clock of its logs, and for good. By default the
+logs are complete, and their files may be in any order. For logs that still grow, or a backlog that
+should be decided as it is read, give the seconds that the files can be out of order; the rows of
+those last seconds then wait. With a ``trigger_interval`` such a job runs until it is stopped.
 """

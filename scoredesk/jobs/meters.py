@@ -68,8 +68,8 @@ def live_meter_job(
 ) -> DataFrame:
     """Store all eight meters with every batch of the live logs, and list them minute by minute.
 
-    A reading meters all that was logged before ``read_at``. With a ``trigger_interval`` the job runs
-    until it is stopped; ``MeterStream.start`` starts the same query and hands it back.
+    A reading meters all that was logged before ``read_at``. With a ``trigger_interval`` the job
+    runs until it is stopped; ``MeterStream.start`` starts the same query and hands it back.
     """
     job = MeterStream(spark, output_dir or new_folder(spark, "live-meters"), retention)
     logs = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)

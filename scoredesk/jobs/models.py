@@ -285,8 +285,8 @@ def nightly_model_promotion_job(
     """Retrain each model every night, and promote the candidate only if it beats the champion.
 
     Both are graded on the day's requests, with the feedback known by its end. With the time up to
-    which the logs are ``complete_until``, only the days that have ended by then are decided. Without
-    it all are, and the next run decides the newest three again, as they may still gain rows.
+    which the logs are ``complete_until``, only the days that have ended by then are decided.
+    Without it all are, and the next run decides the newest three again, as they may yet gain rows.
     ``Promotions.versions`` gives the winners in the layout that scorers read.
     """
     promotions = Promotions(spark, f"{output_dir or new_folder(spark, 'promotion')}/decisions")

@@ -256,7 +256,8 @@ def timeout_notice_job(
     requests, replies = stream_logs(spark, data_dir, job.REQUEST_COLUMNS, job.REPLY_COLUMNS)
     config = StreamConfig(f"timeouts {folder}", trigger_interval=trigger_interval)
     job.run(requests.where("admitted AND timeout_ms != 0"), replies, config=config)
-    return job.completions().drop("status", "result").withColumnRenamed("completed_at", "noticed_at")
+    notices = job.completions().withColumnRenamed("completed_at", "noticed_at")
+    return notices.drop("status", "result")
 
 
 def _follow(job: OutcomeStream, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def explain_scores(
     features: Sequence[str] | Mapping[str, Sequence[str]],
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Per request id: ``keep``, ``score``, ``base_score`` and a ``from_<feature>`` for each feature.
+    """Per request id: ``keep``, ``score``, ``base_score`` and each ``from_<feature>``.
 
     ``features`` lists columns, or names groups of columns that are explained together. The base
     score is that with all of them null, and the parts add up to the score less the base score. A

@@ -67,7 +67,7 @@ def fit_classifier(
 
 
 def fit_multiclass(examples: DataFrame, tokens: Sequence[str], buckets: int) -> PipelineModel:
-    """Fit a softmax model of the classes 0, 1, 2... in ``label``. Without examples it predicts 0."""
+    """Fit a softmax model of the classes from 0 in ``label``. Without examples it predicts 0."""
 
     def learner(rows: int) -> Estimator:
         return LogisticRegression(

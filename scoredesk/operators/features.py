@@ -47,7 +47,7 @@ def screen_features(
 def project_features(
     df: DataFrame, features: str | StructType = TEXT_FEATURES_JSON, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The declared features, followed by ``keep``. A row with a fault fails the job that reads it."""
+    """The declared features, followed by ``keep``. A faulty row fails the job that reads it."""
     names = [*feature_schema(features).names, *keep]
     screened = screen_features(df, features, keep).toDF(*names, "_fault")
     refusal = F.raise_error(F.concat(F.lit("a row breaks the declaration: "), F.col("_fault")))
@@ -120,8 +120,8 @@ def _map_layout(given: MapType, declared: MapType, path: str) -> _Layout:
     if given.keyType != declared.keyType:
         raise ValueError(f"the keys of {path} must come as {declared.keyType.simpleString()}")
     entry = _layout(given.valueType, declared.valueType, declared.valueContainsNull, f"{path}[]")
-    checks = [lambda entries: _first_fault(F.map_values(entries), entry)] if entry.checks else []
-    return _Layout(lambda entries: F.transform_values(entries, lambda _, v: entry.convert(v)), checks)
+    checks = [lambda pairs: _first_fault(F.map_values(pairs), entry)] if entry.checks else []
+    return _Layout(lambda pairs: F.transform_values(pairs, lambda _, v: entry.convert(v)), checks)
 
 
 def _first_fault(values: Column, layout: _Layout) -> Column:

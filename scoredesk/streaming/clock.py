@@ -87,7 +87,7 @@ class Clocked:
             self.start(*streams, config=config).awaitTermination()
             return self
         if config.trigger_interval is not None:
-            raise ValueError("to follow logs that grow, say how far their files can be out of order")
+            raise ValueError("logs that grow need a hold: how far their files can be out of order")
         query = self.start(*streams, config=replace(config, trigger_interval="0 seconds"))
         try:
             query.processAllAvailable()

@@ -2,7 +2,7 @@
 
 Requests, replies and an alarm for each cutoff pass through the reorder buffer, so they come in the
 order of the clock. They are then folded into a row of fixed size per id: the call, its first reply,
-its alarm, and the batch in which each was seen. A call ends in the batch that first shows an ending.
+its alarm, and the batch in which each was seen. A call ends in the first batch to show an ending.
 
 Only an id that is redelivered, and not answered by its first reply, needs more than that row. Its
 further deliveries go to a side table, which is joined in a way that splits a much-repeated id.

@@ -66,7 +66,8 @@ class FinalMatchStream(Clocked):
 
     def _matches(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
         hold_us = _ENDLESS_HOLD_US if self.clock.hold_us is None else self.clock.hold_us
-        hold, wait = (f"{-(-us // MILLISECOND)} milliseconds" for us in (hold_us, self._max_wait_us))
+        hold = f"{-(-hold_us // MILLISECOND)} milliseconds"
+        wait = f"{self._max_wait_us // MILLISECOND} milliseconds"
         # Both sides are aggregated first, so a much-repeated id reaches the join once per slot.
         admitted = requests.where("admitted").withWatermark("submitted_at", hold)
         calls = admitted.groupBy(*_CALL).count()

@@ -80,7 +80,7 @@ class OutcomeStream(StreamJob):
 
     A late row can overturn an outcome, so outcomes are upserted, into a table bucketed by id that
     is read with no shuffle. An unanswered request is stored with its deadline, and reads as pending
-    until that has passed. For endings that are sent once and never revised, see ``CompletionStream``.
+    until that has passed. For endings that are never revised, see ``CompletionStream``.
 
     Args:
         statuses: The outcomes to keep; a job that wants only some writes less.

@@ -107,7 +107,7 @@ class EpochReceiver(Protocol):
     def commit(self, epoch: int, receipts: Sequence[Any]) -> None:
         """Show the rows of these receipts, one per task, all at once.
 
-        After a crash it may be called again for an epoch that it has shown, and must then do nothing.
+        After a crash it may get an epoch again that it has shown, and must then do nothing.
         """
 
     def abort(self, epoch: int, receipts: Sequence[Any]) -> None:

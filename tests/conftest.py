@@ -26,6 +26,13 @@ def spark(tmp_path_factory) -> SparkSession:
         # Hundreds of tiny queries spend their time on planning; these settings shorten it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # Let all streams share compiled code and Python workers, and write fewer checkpoint files.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("scoredesk-tests", "local[4]", options)
     session.sparkContext.setLogLevel("ERROR")

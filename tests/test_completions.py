@@ -19,7 +19,7 @@ from tests.made_up import START, reply, request
 
 
 def flaky_folder(tmp_path) -> EpochFolder:
-    """A receiver that fails on the id "b" while the file ``outage`` exists, and notes each abort."""
+    """A receiver that fails on the id "b" while the file ``outage`` exists, and notes aborts."""
 
     class Flaky(EpochFolder):
         def stage(self, rows):
@@ -130,7 +130,8 @@ def test_an_epoch_of_replies_is_visible_whole_and_once(spark, inbox, tmp_path):
 
     def deliver() -> None:
         requests, config = inbox.streams(spark)[0], StreamConfig("epochs")
-        start_epoch_delivery(requests, receiver, f"{inbox.output}/checkpoint", config).awaitTermination()
+        query = start_epoch_delivery(requests, receiver, f"{inbox.output}/checkpoint", config)
+        query.awaitTermination()
 
     inbox.deliver(requests=[request("a"), request("refused", admitted=False)])
     inbox.deliver(requests=[request("b")])
@@ -149,7 +150,7 @@ def test_final_matches_are_appended_and_their_state_is_dropped(spark, inbox):
         catch_up(query)
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
-    delays = {"at_the_limit": [HOUR], "too_slow": [HOUR + 1], "spoilt": [-1, 5], "hot": range(9, 999)}
+    delays = {"limit": [HOUR], "too_slow": [HOUR + 1], "spoilt": [-1, 5], "hot": range(9, 999)}
     inbox.deliver(
         requests=[request(key) for key in delays] * 2,
         replies=[reply(key, at) for key, times in delays.items() for at in times],
@@ -162,4 +163,4 @@ def test_final_matches_are_appended_and_their_state_is_dropped(spark, inbox):
         inbox.deliver(requests=[request("next", 2 * DAY)])
         assert state_rows() == 1
     matches = job.matches().select("request_id", "latency_us")
-    assert_same_rows(matches, [("at_the_limit", HOUR), ("hot", 9)])
+    assert_same_rows(matches, [("limit", HOUR), ("hot", 9)])

@@ -17,7 +17,7 @@ def remembered(spark, job: ScoringStream):
     return spark.read.format("statestore").load(f"{job.folder}/{job.era().checkpoint}")
 
 
-def test_state_moves_to_other_partitions_and_no_row_is_read_again(spark, odd_tables, odd_dir, inbox):
+def test_state_is_repartitioned_and_no_row_is_read_again(spark, odd_tables, odd_dir, inbox):
     job, requests = ScoringStream(spark, inbox.output), odd_tables["requests"]
 
     def serve(parallelism: int | None) -> int:

@@ -32,11 +32,11 @@ def test_the_stored_counters_survive_a_restart_and_equal_the_batch_counts(spark,
 
 
 def test_a_reading_knows_only_the_replies_logged_before_it(spark, inbox):
-    """Each reply is logged a minute after the last but was delivered before it, the third too early."""
-    deliveries = [reply("a", at, logged_at=START + n * MINUTE) for n, at in enumerate([9, 5, -1], 1)]
+    """Each reply is logged after the last but was delivered before it, the third too early."""
+    replies = [reply("a", at, logged_at=START + n * MINUTE) for n, at in enumerate([9, 5, -1], 1)]
     inbox.deliver(requests=[request("a", timeout_ms=1)])
     for number in (1, 2, 0):
-        inbox.deliver(replies=[deliveries[number]])
+        inbox.deliver(replies=[replies[number]])
     job = MeterStream(spark, inbox.output).run(*inbox.streams(spark, batch_bytes=1))
     readings = job.readings().orderBy("read_at").select("timeouts", "matched_us", "unmatched_us")
     assert records(readings) == [(1, 0, 0), (0, 9, 0), (0, 5, 9), (1, 0, 13)]

@@ -62,7 +62,7 @@ def test_serving_leaves_the_callers_model_its_summary(spark):
     assert model.stages[-1].hasSummary
 
 
-def test_a_three_class_model_replies_with_its_class_in_batch_and_stream(spark, inbox, three_classes):
+def test_one_of_three_classes_is_the_reply_in_batch_and_stream(spark, inbox, three_classes):
     inbox.deliver(requests=CALLS)
     expected = [(str(amount), label) for amount, label in CLASSES.items()]
     in_batch = models.saved_model_scoring(spark, inbox.path, model_path=three_classes)

@@ -82,7 +82,8 @@ def test_stored_outcomes_are_read_and_joined_without_a_shuffle(spark, inbox, tmp
         inbox.deliver(**portion)
         job.run(*inbox.streams(spark))
         merged = outcomes.outcome_incremental_merge(spark, inbox.path, str(tmp_path / "ledger"))
-    both = job.outcomes().select("request_id", "latency_us").join(merged.hint("merge"), "request_id")
+    latencies = job.outcomes().select("request_id", "latency_us")
+    both = latencies.join(merged.hint("merge"), "request_id")
     both.explain()
     merged.where("request_id = 'a'").explain()
     plans = capsys.readouterr().out
@@ -90,7 +91,7 @@ def test_stored_outcomes_are_read_and_joined_without_a_shuffle(spark, inbox, tmp
     assert_same_rows(both.select("latency_us", "status"), [(5, "ok"), (None, "pending")])
 
 
-def test_profiles_grow_day_by_day_under_a_running_lookup(spark, odd_tables, odd_dir, inbox, tmp_path):
+def test_profiles_grow_under_a_running_lookup(spark, odd_tables, odd_dir, inbox, tmp_path):
     requests, feedback = read_tables(spark, odd_dir, "requests", "feedback")
     days = sorted(submission_days(requests))
     profiles = CallerProfiles(spark, str(tmp_path / "profiles"))

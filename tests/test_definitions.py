@@ -16,6 +16,7 @@ JOBS = available_jobs()
 # The jobs whose plan changes when a key is hot or a lookup table is too large to broadcast.
 SIZE_AWARE = [
     "admission_cap",
+    "caller_profile_lookup_job",
     "caller_service_levels",
     "commit_pause_effect",
     "daily_score_backfill",
@@ -28,6 +29,7 @@ SIZE_AWARE = [
     "restart_losses",
     "retry_chains",
     "run_setting_comparison",
+    "score_explanation_job",
     "stream_admission_cap",
     "stream_model_rollover",
     "unmatched_replies",
@@ -74,7 +76,11 @@ class TestEmptyLogs:
         if job in defined_jobs():
             assert_same_rows(results[job].result(), defined(empty_dir, job))
         else:
-            fixed_rows = {"approx_distinct_traffic": 1, "penalty_cross_validation": 4}
+            fixed_rows = {
+                "approx_distinct_traffic": 1,
+                "penalty_cross_validation": 4,
+                "serving_progress_job": 1,
+            }
             assert results[job].result().num_rows == fixed_rows.get(job, 0)
 
 

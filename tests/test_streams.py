@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -31,7 +32,7 @@ from scoredesk.streaming.scoring import RolloverStream, ScoringStream
 from scoredesk.streaming.serving import MeteredStream, start_serving
 from scoredesk.streaming.totals import AccuracyStream, AlertRule, AlertStream
 from tests.compare import assert_same_rows, defined, records, shared
-from tests.inbox import LOGS
+from tests.inbox import LOGS, Inbox
 from tests.made_up import START, reply, request
 
 JOBS = available_jobs()
@@ -54,17 +55,30 @@ ANY_ORDER = [
 ]
 
 
+@pytest.fixture(scope="module")
+def fed_in_portions(request, spark, odd_tables, tmp_path_factory) -> dict[str, Future]:
+    """The results of the selected jobs. They mostly wait, so several run at a time."""
+
+    def feed(job: str, inbox: Inbox):
+        inbox.deliver(model_versions=odd_tables["model_versions"])
+        # Each log comes in thirds, and in some steps one runs ahead while the others are silent.
+        steps = [dict.fromkeys(LOGS, 0), {"replies": 1}, {"requests": 1, "feedback": 1}]
+        for step in [*steps, dict.fromkeys(LOGS, 2)]:
+            inbox.deliver(**{name: odd_tables[name][third::3] for name, third in step.items()})
+            result = JOBS[job](spark, inbox.path, inbox.output)
+            if step is steps[-1]:
+                inbox.forget_last_commit()
+        return result.toArrow()
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {j: pool.submit(feed, j, Inbox(tmp_path_factory.mktemp(j))) for j in selected}
+
+
 @pytest.mark.parametrize("job", ANY_ORDER)
-def test_shuffled_portions_with_restarts_and_a_crash(spark, odd_tables, odd_dir, inbox, job):
-    inbox.deliver(model_versions=odd_tables["model_versions"])
-    # Each log comes in thirds, and in some steps one log runs ahead while the others are silent.
-    steps = [dict.fromkeys(LOGS, 0), {"replies": 1}, {"requests": 1, "feedback": 1}]
-    for step in [*steps, dict.fromkeys(LOGS, 2)]:
-        inbox.deliver(**{name: odd_tables[name][third::3] for name, third in step.items()})
-        result = JOBS[job](spark, inbox.path, inbox.output)
-        if step is steps[-1]:
-            inbox.forget_last_commit()
-    assert_same_rows(result, defined(odd_dir, job))
+def test_shuffled_portions_with_restarts_and_a_crash(fed_in_portions, odd_dir, job):
+    assert_same_rows(fed_in_portions[job].result(), defined(odd_dir, job))
 
 
 def test_restart_rehearsal_loses_and_repeats_nothing(spark, odd_dir):

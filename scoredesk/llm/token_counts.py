@@ -49,7 +49,7 @@ class MergeTable:
         self.special = regex.compile("|".join(map(regex.escape, reversed(added))) or "(?!)")
         self._memo = _Memo(self)
         too_new = _letters_too_new()
-        self._too_new = re.compile(f"[{too_new}]")
+        self._too_new = re.compile(rf"[^\x00-\x7F](?<=[{too_new}])")
         classes = {name: rf"[\p{{{name}}}--[{too_new}]]" for name in "LN"}
         self._older_piece = regex.compile(_PIECES.format(**classes), regex.VERSION1)
 

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import MINUTE, duration_us, shifted
 from scoredesk.functions.lifecycle import OK, REJECTED, TIMEOUT
-from scoredesk.plans.joins import splittable_join
-from scoredesk.plans.workspace import cached
+from scoredesk.plans.joins import lookup_join
+from scoredesk.plans.workspace import cached, materialize
 from scoredesk.streaming.delivery import deliver_epoch, register_receiver
 from scoredesk.streaming.handover import MovableJob
 from scoredesk.streaming.ordering import PARCELS, OrderedJob
@@ -168,7 +168,7 @@ class CompletionStream(MovableJob, OrderedJob):
                 return
             answer = F.when(_fits(F.col("reply")), F.col("reply"))
             if contested:
-                ids = ids.join(self._later_answers(changes, batch_id), ENTRY, "left")
+                ids = lookup_join(ids, self._later_answers(changes, batch_id), ENTRY, "left")
                 answer = F.coalesce(answer, "other")
             ended = _endings(ids.withColumn("answer", answer))
             self._deliver(ended.where(F.col("status").isin(self._statuses)), batch_id)
@@ -177,10 +177,11 @@ class CompletionStream(MovableJob, OrderedJob):
         """The first fitting redelivery, from this batch or an earlier one, of each contested id."""
         is_id, unknown, other = F.col("delivery").isNull(), F.col("call").isNull(), F.col("other")
         contested = changes.where(is_id & _is_contested()).select(*ENTRY, "call", "reply.seen")
+        contested = materialize(contested, "contested")
         deliveries = changes.where(~is_id).select(*ENTRY, F.col("reply").alias("other"))
         # Until its call is known, a delivery at any instant may turn out to be the answer.
         worth_keeping = (
-            splittable_join(deliveries, contested, ENTRY)
+            lookup_join(deliveries, contested, ENTRY)
             .where(unknown | _fits(other))
             .groupBy(*ENTRY, F.when(unknown, other.replied_at))
             .agg(F.min(other).alias("other"))
@@ -189,8 +190,8 @@ class CompletionStream(MovableJob, OrderedJob):
         known = contested.where(~unknown)
         oldest = known.agg(F.min("seen")).first()[0]
         stored = self._redeliveries.read(before=batch_id + 1).where(other.seen >= F.lit(oldest))
-        fitting = splittable_join(stored, known, ENTRY).where(_fits(other))
-        return fitting.groupBy(*ENTRY).agg(F.min(other).alias("other"))
+        fitting = lookup_join(stored, known, ENTRY).where(_fits(other))
+        return materialize(fitting.groupBy(*ENTRY).agg(F.min(other).alias("other")), "answers")
 
     def _deliver(self, completions: DataFrame, batch_id: int) -> None:
         if self._sink is None:

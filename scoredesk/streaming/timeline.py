@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
 from scoredesk.functions.clock import MINUTE, elapsed_us, slot_number
-from scoredesk.plans.joins import splittable_join
+from scoredesk.plans.joins import lookup_join
+from scoredesk.plans.workspace import materialize
 from scoredesk.sources.outputs import BatchTable
 from scoredesk.streaming.state import ENTRY, LIFECYCLE_COLUMNS, batch_time, near_own_request
 
@@ -100,9 +101,10 @@ class Timeline:
         count, oldest = contested.agg(F.count("*"), since).first()
         if not count:
             return openings
+        contested = materialize(contested, "contested")
         arrived = changes.where("check IS NOT NULL").select("request_id", "check", "delivery")
         rivals = (
-            splittable_join(arrived, contested, ["request_id"])
+            lookup_join(arrived, contested, ["request_id"])
             .where(_beats(F.col("check"), F.col("delivery"), F.col("opening")))
             .groupBy(*ENTRY, F.col("now").alias("seen"), "check")
             .agg(F.min("delivery").alias("delivery"))

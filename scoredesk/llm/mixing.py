@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from scoredesk.llm.rows import whole_text
 from scoredesk.plans.joins import free_name, lookup_join
 from scoredesk.plans.shipping import ship_package
-from scoredesk.plans.workspace import materialize
+from scoredesk.plans.workspace import lasting_partitions, materialize
 
 Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
+# A task multiplies a row about this often at most. Higher rates are reached in several steps.
+COPIES_PER_STEP = 32
 # Beyond this many standard deviations lies less probability than a 53-bit draw can tell apart.
 _SPREAD = 10
 
@@ -59,20 +61,25 @@ def mix_sources(docs: DataFrame, weights: Weights, scale: float = 1.0, seed: int
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("copy", "shuffle_key")
-    key, rate, draw = (free_name(name, docs) for name in ("_source", "_rate", "_draw"))
+    key, rate, draw, count = (free_name(n, docs) for n in ("_source", "_rate", "_draw", "_count"))
     rates = repetition_rates(docs, weights, scale).where(F.col("rate") > 0)
+    top_rate = rates.agg(F.max("rate")).first()[0] or 0
     rates = rates.select(F.struct("source").alias(key), F.col("rate").alias(rate))
     drawn = docs.withColumns(
         {key: F.struct("source"), draw: F.xxhash64(F.lit(seed), "doc_id", "text")}
     )
-    uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
-    count = F.pandas_udf(_poisson_counts, "long")(rate, uniform)
-    numbers = F.when(count > 0, F.sequence(F.lit(0), count - 1))
+    rated = lookup_join(drawn, rates, [key])
+    poisson = F.pandas_udf(_poisson_counts, "long")(rate, F.shiftrightunsigned(draw, 11) / 2.0**53)
+
+    def copies(chosen: Column, highest_rate: float) -> DataFrame:
+        return _replicate(rated.where(chosen).withColumn(count, poisson), count, draw, highest_rate)
+
+    mixed = copies(F.col(rate) <= COPIES_PER_STEP, COPIES_PER_STEP)
+    if top_rate > COPIES_PER_STEP:
+        mixed = mixed.union(copies(F.col(rate) > COPIES_PER_STEP, top_rate))
     return (
-        lookup_join(drawn, rates, [key])
-        .withColumn("copy", F.explode(numbers))
-        .withColumn("shuffle_key", F.xxhash64(draw, "copy"))
-        .drop(key, rate, draw)
+        mixed.withColumn("shuffle_key", F.xxhash64(draw, "copy"))
+        .drop(key, rate, draw, count)
         .hint("rebalance", "shuffle_key")
         .sortWithinPartitions("shuffle_key")
     )
@@ -90,6 +97,25 @@ def poisson_quantiles(mean: float, uniforms: np.ndarray) -> np.ndarray:
     return counts[np.searchsorted(cumulative / cumulative[-1], uniforms, side="right")]
 
 
+def _replicate(rows: DataFrame, count: str, draw: str, highest_rate: float) -> DataFrame:
+    """Each row ``count`` times, numbered in ``copy``.
+
+    A row stands for a range of copies. Each step cuts the ranges into shorter ones and deals those
+    out, so the whole cluster shares the copies of a document that fills a third of the mix.
+    """
+    strides = [1]
+    while strides[-1] * COPIES_PER_STEP < highest_rate:
+        strides.append(strides[-1] * COPIES_PER_STEP)
+    first, end = F.lit(0), F.col(count)
+    for stride in reversed(strides):
+        starts = F.when(end > first, F.sequence(first, end - 1, F.lit(stride).cast("long")))
+        rows = rows.withColumn("copy", F.explode(starts))
+        first, end = F.col("copy"), F.least(F.col("copy") + stride, count)
+        if stride > 1:
+            rows = rows.repartition(lasting_partitions(rows.sparkSession), draw, "copy")
+    return rows
+
+
 def _poisson_counts(means: pd.Series, uniforms: pd.Series) -> pd.Series:
     counts = np.zeros(len(means), np.int64)
     for mean, rows in means.groupby(means).indices.items():

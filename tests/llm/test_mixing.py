@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from scoredesk.llm import jobs, mixing
 from scoredesk.llm.mixing import mix_sources, poisson_quantiles, repetition_rates, tempered
 from tests.compare import assert_same_rows, records
-from tests.llm.corpus import ODD_TEXTS, frame, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, read, with_clashing_columns
 
 
 @pytest.fixture
@@ -64,3 +67,47 @@ def test_odd_rows_and_extra_columns_pass_through(spark):
     assert mixed.columns == [*docs.columns, "copy", "shuffle_key"]
     assert_same_rows(mixed.where("copy = 0").select("doc_id", "text"), rows)
     assert mix_sources(docs, {}).isEmpty()
+
+
+def chained_hash(*fields: bytes | None) -> int:
+    """XXH64 over several columns as Spark takes it: each seeds the next, and nulls are skipped."""
+    value = 42
+    for field in fields:
+        value = value if field is None else xxhash.xxh64_intdigest(field, value)
+    return value
+
+
+def brute_force_mix(docs: list[dict]) -> list[tuple]:
+    """``doc_id``, ``copy`` and ``shuffle_key`` for shares that follow the root of the size."""
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc["source"]] += max(len(doc["text"] or ""), 1)
+    per_root = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    rows = []
+    for doc in docs:
+        text = None if doc["text"] is None else doc["text"].encode()
+        draw = chained_hash(bytes(4), doc["doc_id"].to_bytes(8, "little", signed=True), text)
+        rate, left, copy = per_root / math.sqrt(sizes[doc["source"]]), (draw >> 11) / 2**53, 0
+        while (left := left - math.exp(copy * math.log(rate) - rate - math.lgamma(copy + 1))) >= 0:
+            key = chained_hash(draw.to_bytes(8, "little"), copy.to_bytes(8, "little"))
+            rows.append((doc["doc_id"], copy, key - (key >> 63 << 64)))
+            copy += 1
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["odd_corpus", "sample_dir"])
+def test_the_job_equals_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    mixed = jobs.source_mix(spark, data_dir).select("doc_id", "copy", "shuffle_key")
+    assert_same_rows(mixed, brute_force_mix(read(data_dir, "documents").to_pylist()))
+
+
+def test_a_tiny_source_is_copied_in_steps_to_the_same_mix(spark, lopsided, monkeypatch, capsys):
+    docs = lopsided.union(spark.createDataFrame([(-1, "ten chars.", "tiny")], lopsided.schema))
+    in_steps = mix_sources(docs, {"big": 2, "tiny": 1})
+    in_steps.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
+    monkeypatch.setattr(mixing, "COPIES_PER_STEP", 10**9)
+    at_once = mix_sources(docs, {"big": 2, "tiny": 1}).toArrow()
+    assert at_once["source"].to_pylist().count("tiny") == pytest.approx(20_000 / 3, rel=0.05)
+    assert_same_rows(in_steps, at_once)

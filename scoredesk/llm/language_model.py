@@ -1,12 +1,10 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007), relationally.
 
-The texts are exploded into n-grams, a count table is aggregated from them and partitioned by
-hash, the n-grams are joined to it, and the log scores are summed per document. No task ever holds
-the model, so it can be as large as the corpus makes it.
+The texts are exploded into a row per document and distinct n-gram. Spark aggregates those into a
+count table, joins them to it by hash partitions, and sums the log scores per document. No task ever
+holds the model, so it can be as large as the corpus makes it.
 
-A shuffled row per n-gram would be many times the size of the text. So the relations travel in
-packed columns: documents in *blocks* of a few megabytes, and n-grams in one row per block and hash
-*bucket*. A block lists each n-gram once, with its count, so no frequent word can crowd a bucket.
+:mod:`scoredesk.llm.packed_ngrams` scores a corpus against itself with far smaller shuffles.
 """
 
 from __future__ import annotations
@@ -17,44 +15,40 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from scoredesk.llm.chunks import bounds_of, lists, map_chunks, owners, positions, segment_sums
-from scoredesk.llm.words import BETWEEN_SPACES, hash_words, run_hashes, split_words
+from scoredesk.llm.chunks import map_chunks, map_texts, owners, positions
+from scoredesk.llm.rows import row_key
+from scoredesk.llm.words import BETWEEN_SPACES, run_hashes, split_words
+from scoredesk.plans.joins import splittable_join
+from scoredesk.plans.workspace import materialize
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_BYTES = 8 * 2**20
-# There is a bucket for every so many bytes of the corpus, which bounds a task's share of counts.
-BUCKET_BYTES = 4 * 2**20
-# An n-gram is known by a hash of this many bits. Among a trillion distinct n-grams, one lookup in
-# 70,000 then meets another n-gram's count.
-KEY_BITS = 56
-
-_GRAMS = "bucket long, block long, keys binary, counts binary"
-_COUNTS = "bucket long, keys binary, counts binary"
-_MATCHES = "block long, bucket long, counts binary"
+_ROWS_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A count table, one row per hash bucket, with what is needed to look n-grams up in it."""
+    """A table of ``gram`` and ``count``, with what is needed to look n-grams up in it."""
 
     counts: DataFrame
     order: int
-    buckets: int
     total_words: int
+    exact: bool
+    """Whether ``gram`` is the words themselves, joined by spaces, or else their 64-bit hash."""
+
 
+def count_ngrams(corpus: DataFrame, order: int = ORDER, exact: bool = False) -> NgramModel:
+    """Count every n-gram of up to ``order`` words. Store ``counts`` to use the model often.
 
-def count_ngrams(corpus: DataFrame, order: int = ORDER) -> NgramModel:
-    """Count every n-gram of up to ``order`` words. Store ``counts`` to use the model often."""
-    total_words, buckets, tasks = _measure(corpus)
-    grams = _exploded(_blocks(corpus, tasks), order, buckets, tasks)
-    return NgramModel(_count_table(grams, min_count=1), order, buckets, total_words)
+    Among a trillion hashed n-grams, one lookup in 18 million meets another's count. With ``exact``
+    none does, for larger shuffles.
+    """
+    counts = _count_table(_exploded(corpus, order, exact))
+    return NgramModel(counts, order, _total_words(_lengths(corpus)), exact)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataFrame:
@@ -65,214 +59,112 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF
     An unseen word backs off once more, to one over the model's words plus one. A null, empty or
     blank text has 0 words, log score 0 and a null perplexity. Other columns are ignored.
     """
-    _, _, tasks = _measure(docs)
-    blocks = _blocks(docs, tasks)
-    grams = _exploded(blocks, model.order, model.buckets, tasks)
-    return _scores(blocks, grams, model, backoff, leave_out=False)
+    seen = splittable_join(_exploded(docs, model.order, model.exact), model.counts, ["gram"])
+    lengths = _lengths(docs).withColumn("model_words", F.lit(model.total_words))
+    return _scores(lengths, seen, model.order, backoff)
 
 
 def score_against_the_rest(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
+    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, exact: bool = False
 ) -> DataFrame:
     """Score each row as :func:`score_documents` does, under the counts of all other rows.
 
     A text that counted towards its own model would never back off, and junk that repeats itself
     would score best. A repeated row is another row, and does count.
     """
-    total_words, buckets, tasks = _measure(docs)
-    blocks = _blocks(docs, tasks)
-    grams = _exploded(blocks, order, buckets, tasks)
+    grams = _exploded(docs, order, exact)
     # What occurs once occurs in no other row, so the table loses nothing by leaving it out.
-    model = NgramModel(_count_table(grams, min_count=2), order, buckets, total_words)
-    return _scores(blocks, grams, model, backoff, leave_out=True)
+    counts = _count_table(grams).where(F.col("count") > 1)
+    elsewhere = F.col("count") - F.size("places")
+    seen = splittable_join(grams, counts, ["gram"]).where(elsewhere > 0)
+    lengths = materialize(_lengths(docs), "word-counts")
+    lengths = lengths.withColumn("model_words", _total_words(lengths) - F.col("n_words"))
+    return _scores(lengths, seen.withColumn("count", elsewhere), order, backoff)
 
 
-def _measure(docs: DataFrame) -> tuple[int, int, int]:
-    """The corpus's words, and the numbers of buckets and tasks that suit its size."""
+def with_perplexity(scores: DataFrame) -> DataFrame:
+    """Add ``perplexity`` to rows of ``log_score`` and ``n_words``; null where there is no word."""
+    return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))
 
-    def measure(texts: pa.Array, _: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = split_words(texts, BETWEEN_SPACES)
-        yield pa.record_batch({"words": [int(words.bounds[-1])], "bytes": [len(words.data)]})
 
-    sizes = map_chunks(docs.select("text"), measure, "words long, bytes long")
-    words, size = (total or 0 for total in sizes.agg(F.sum("words"), F.sum("bytes")).first())
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(size // BUCKET_BYTES + 1, partitions)
-    return words, buckets, max(buckets // 4, partitions)
+def _lengths(docs: DataFrame) -> DataFrame:
+    def count(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(np.diff(split_words(texts, BETWEEN_SPACES).bounds))]
 
+    return map_texts(docs.select(row_key(), "text"), count, "n_words long")
 
-def _blocks(docs: DataFrame, tasks: int) -> DataFrame:
-    """The documents as blocks of word numbers. Sorting makes a rerun task cut the same blocks."""
-    ids = ArrayType(docs.schema["doc_id"].dataType)
-    layout = "block long, lengths binary, vocabulary binary, words binary"
-    schema = StructType.fromDDL(layout).add("doc_ids", ids)
-    names = schema.names
 
-    def encode(texts: pa.Array, others: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = split_words(texts, BETWEEN_SPACES)
-        vocabulary, numbers = words.encode()
-        block = TaskContext.get().partitionId() << 32 | others["number"][0].as_py() % 2**32
-        packed = (_pack(np.diff(words.bounds)), _pack(hash_words(vocabulary)), _pack(numbers))
-        doc_ids = lists(np.array([0, len(texts)]), others["doc_id"])
-        yield pa.record_batch([[block], *([column] for column in packed), doc_ids], names)
+def _total_words(lengths: DataFrame) -> int:
+    return lengths.agg(F.sum("n_words")).first()[0] or 0
 
-    rows = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    numbered = rows.withColumn("number", F.monotonically_increasing_id())
-    return map_chunks(numbered, encode, schema, BLOCK_BYTES).repartition(tasks, "block")
 
-
-def _exploded(blocks: DataFrame, order: int, buckets: int, tasks: int) -> DataFrame:
-    """Each block's distinct n-grams and their counts, in a row per bucket that has any."""
+def _exploded(docs: DataFrame, order: int, exact: bool) -> DataFrame:
+    """Each row's distinct n-grams, with their ``width`` and the ``places`` at which they end."""
     if order < 1:
         raise ValueError("the order must be 1 at least")
-    span = -(-(2**KEY_BITS) // buckets)
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            keys, counts = np.unique(_ngram_keys(block, order)[0], return_counts=True)
-            numbers, firsts = np.unique(keys // span, return_index=True)
-            if len(keys):
-                parts = [slice(*cut) for cut in zip(firsts, [*firsts[1:], len(keys)])]
-                yield pa.record_batch(
-                    {
-                        "bucket": numbers.astype(np.int64),
-                        "block": np.full(len(parts), block["block"]),
-                        "keys": [_pack_sorted(keys[part]) for part in parts],
-                        "counts": [_pack(counts[part]) for part in parts],
-                    }
-                )
-
-    return blocks.mapInArrow(explode, _GRAMS).repartition(tasks, "bucket")
-
-
-def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
-    """The sum of the counts by n-gram."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_sorted(part) for part in rows["keys"].to_pylist()])
-        counts = np.concatenate([_unpack(part) for part in rows["counts"].to_pylist()])
-        order = _stable_order(keys)
-        distinct, firsts = np.unique(keys[order], return_index=True)
-        totals = np.add.reduceat(counts[order], firsts)
-        kept = totals >= min_count
-        packed = {"keys": [_pack_sorted(distinct[kept])], "counts": [_pack(totals[kept])]}
-        return pa.table({"bucket": rows["bucket"][:1], **packed})
-
-    return grams.groupBy("bucket").applyInArrow(add_up, _COUNTS)
-
-
-def _scores(
-    blocks: DataFrame, grams: DataFrame, model: NgramModel, backoff: float, leave_out: bool
-) -> DataFrame:
-    """Join the n-grams to the count table by bucket, and the matches to their texts by block."""
-    matches = (
-        grams.groupBy("bucket")
-        .cogroup(model.counts.groupBy("bucket"))
-        .applyInArrow(_look_up, _MATCHES)
+    rows = docs.select(row_key(), "text")
+    added = f"gram {'string' if exact else 'long'}, width int, places array<int>"
+    layout = StructType([rows.schema["row_key"], *StructType.fromDDL(added)])
+    names = layout.names
+
+    def explode(texts: pa.Array, others: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = split_words(texts, BETWEEN_SPACES)
+        text, place = owners(words.bounds), positions(words.bounds).astype(np.int32)
+        for width, hashes in enumerate(run_hashes(words.hashes(), order), start=1):
+            lasts = np.flatnonzero(place >= width - 1)
+            if exact:
+                grams = pa.array(words.runs(lasts - width + 1, lasts + 1), pa.string())
+            else:
+                grams = hashes[lasts].view(np.int64)
+            found = pa.table({"text": text[lasts], "gram": grams, "place": place[lasts]})
+            found = found.group_by(["text", "gram"], False).aggregate([("place", "list")])
+            keys, widths = others["row_key"].take(found["text"]), np.full(len(found), width, "i4")
+            columns = [keys, found["gram"], widths, found["place_list"]]
+            yield from pa.table(columns, names).to_batches(_ROWS_PER_BATCH)
+
+    return map_chunks(rows, explode, layout)
+
+
+def _count_table(grams: DataFrame) -> DataFrame:
+    return grams.groupBy("gram").agg(F.sum(F.size("places")).alias("count"))
+
+
+def _longest_matches(seen: DataFrame, order: int) -> DataFrame:
+    """Per seen word: ``width`` and ``count`` of its longest n-gram, and its ``context``'s count.
+
+    An n-gram serves the word that ends it and, as context, the next one. Single words have none.
+    """
+    width, count, ends_here = F.col("width"), F.col("count"), F.col("step") == 0
+    steps = F.sequence(F.lit(0), (width < order).cast("int"))
+    uses = seen.select("row_key", width, count, F.explode("places").alias("place"))
+    uses = uses.withColumn("step", F.explode(steps))
+    contexts = (F.max(F.when(~ends_here & (width == n), count)) for n in range(order))
+    by_word = uses.groupBy("row_key", F.col("place") + F.col("step")).agg(
+        F.max(F.when(ends_here, width)).alias("width"),
+        # Of the n-grams that end at one word, the longest is the rarest.
+        F.min(F.when(ends_here, count)).alias("count"),
+        F.array(*contexts).alias("contexts"),
+    )
+    return by_word.where(width.isNotNull()).withColumn("context", F.element_at("contexts", width))
+
+
+def _scores(lengths: DataFrame, seen: DataFrame, order: int, backoff: float) -> DataFrame:
+    """Add up the seen words' frequencies, then charge for backoffs and for unseen words."""
+    measures = {
+        "frequencies": F.sum(F.log10(F.col("count") / F.coalesce("context", F.lit(1)))),
+        "n_seen": F.count("*"),
+        "n_single": F.count_if(F.col("width") == 1),
+        "widths": F.sum("width"),
+    }
+    by_row = _longest_matches(seen, order).groupBy("row_key")
+    sums = by_row.agg(*(measure.alias(name) for name, measure in measures.items()))
+    n_words, model_words = F.col("n_words"), F.col("model_words")
+    n_grams = sum(F.greatest(n_words - before, F.lit(0)) for before in range(order))
+    log_score = (
+        F.col("frequencies")
+        + (n_grams - F.col("widths")) * math.log10(backoff)
+        - F.col("n_single") * F.log10(F.greatest(model_words, F.lit(1)))
+        - (n_words - F.col("n_seen")) * F.log10(model_words + 1)
     )
-    schema = StructType().add("doc_id", blocks.schema["doc_ids"].dataType.elementType)
-    schema = schema.add("n_words", "long").add("log_score", "double")
-    order, total_words = model.order, model.total_words
-
-    def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(block, found, order, total_words, backoff, leave_out)
-
-    sums = blocks.groupBy("block").cogroup(matches.groupBy("block")).applyInArrow(score, schema)
-    return sums.withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))
-
-
-def _look_up(grams: pa.Table, counts: pa.Table) -> pa.Table:
-    """For each row of n-grams, their counts in the table, in the same order; 0 where absent."""
-    known, totals = np.empty(0, np.uint64), np.empty(0, np.uint64)
-    for row in counts.to_pylist():
-        known, totals = _unpack_sorted(row["keys"]), _unpack(row["counts"])
-    known, totals = np.append(known, np.uint64(2**KEY_BITS)), np.append(totals, np.uint64(0))
-    found = []
-    for keys in map(_unpack_sorted, grams["keys"].to_pylist()):
-        places = np.searchsorted(known, keys)
-        found.append(_pack(totals[places] * (known[places] == keys)))
-    return grams.select(["block", "bucket"]).append_column("counts", pa.array(found, pa.binary()))
-
-
-def _score_block(
-    blocks: pa.Table,
-    matches: pa.Table,
-    order: int,
-    total_words: int,
-    backoff: float,
-    leave_out: bool,
-) -> pa.Table:
-    """Start each word as unseen, and let each longer n-gram that was seen overrule the last."""
-    (block,) = blocks.to_pylist()
-    keys, bounds, ends = _ngram_keys(block, order)
-    parts = map(_unpack, matches.sort_by("bucket")["counts"].to_pylist())
-    totals = np.concatenate([np.empty(0, np.uint64), *parts]).astype(np.float64)
-    text, lengths = owners(bounds), np.diff(bounds)
-    found = _occurrence_counts(keys, totals, text[np.concatenate(ends)] if leave_out else None)
-    context = (total_words - lengths[text] * leave_out).astype(np.float64)
-
-    scores = -np.log10(context + 1)
-    for lasts, part in zip(ends, np.split(found, bounds_of([len(e) for e in ends])[1:-1])):
-        counts = np.zeros(len(text))
-        counts[lasts] = part
-        scores[lasts] += math.log10(backoff)
-        seen = np.flatnonzero((counts > 0) & (context > 0))
-        scores[seen] = np.log10(counts[seen] / context[seen])
-        context = np.roll(counts, 1)
-    doc_ids = blocks["doc_ids"].combine_chunks().flatten()
-    sums = segment_sums(scores, bounds)
-    return pa.table({"doc_id": doc_ids, "n_words": lengths, "log_score": sums})
-
-
-def _occurrence_counts(
-    keys: np.ndarray, totals: np.ndarray, texts: np.ndarray | None
-) -> np.ndarray:
-    """Each key's total, given those of the sorted distinct keys; less that of its own text."""
-    order = _stable_order(keys)
-    opens = np.diff(keys[order], prepend=np.uint64(2**KEY_BITS)) != 0
-    counts = totals[np.cumsum(opens) - 1]
-    if texts is not None:
-        firsts = np.flatnonzero(opens | (np.diff(texts[order], prepend=-1) != 0))
-        own = np.diff(firsts, append=len(keys))
-        counts -= np.repeat(own, own)
-    in_place = np.empty_like(counts)
-    in_place[order] = counts
-    return in_place
-
-
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort``, several times faster: a plain sort of leading bits and index does nearly all."""
-    index_bits = len(keys).bit_length()
-    leading = keys << (64 - KEY_BITS) >> index_bits << index_bits
-    tagged = np.sort(leading | np.arange(len(keys), dtype=np.uint64))
-    nearly = (tagged & (2**index_bits - 1)).view(np.int64)
-    return nearly[np.argsort(keys[nearly], kind="stable")]
-
-
-def _ngram_keys(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The keys of a block's n-grams, shortest first; its texts' bounds; where each order's end."""
-    bounds = bounds_of(_unpack(block["lengths"]).astype(np.int64))
-    within = positions(bounds)
-    ends = [np.flatnonzero(within >= words_before) for words_before in range(order)]
-    runs = run_hashes(_unpack(block["vocabulary"])[_unpack(block["words"])], order)
-    keys = np.concatenate([hashes[lasts] for hashes, lasts in zip(runs, ends)])
-    return keys >> (64 - KEY_BITS), bounds, ends
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed a byte position at a time so that small ones take little room."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed))
+    rows = splittable_join(lengths, sums, ["row_key"], "left").fillna(0, list(measures))
+    return with_perplexity(rows.select("row_key.doc_id", n_words, log_score.alias("log_score")))

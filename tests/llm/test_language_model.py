@@ -3,32 +3,48 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pytest
 
-from scoredesk.llm import language_model
+from scoredesk.llm import count_network, packed_ngrams
+from scoredesk.llm.count_network import QUESTIONS, CountNetwork, totals_of
 from scoredesk.llm.language_model import count_ngrams, score_against_the_rest, score_documents
+from scoredesk.plans.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns
 
+PLANS = {
+    "hashed": score_against_the_rest,
+    "exact": partial(score_against_the_rest, exact=True),
+    "packed": packed_ngrams.score_against_the_rest,
+}
+
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
     return tuple((text or "").encode().lower().split())
 
 
-def brute_force(text: str | None, corpus: list[str | None], order: int) -> tuple[int, float]:
-    counts = Counter(
+def counts_of(corpus: list[str | None], order: int) -> Counter:
+    """The count of every n-gram; that of the empty one is the number of words."""
+    return Counter(
         words[start : start + size]
         for words in map(words_of, corpus)
-        for size in range(1, order + 1)
-        for start in range(len(words) - size + 1)
+        for size in range(order + 1)
+        for start in range(len(words) - max(size, 1) + 1)
     )
-    counts[()] = sum(len(words_of(other)) for other in corpus)
+
+
+def brute_force(text: str | None, counts: Counter, order: int, own: Counter) -> tuple[int, float]:
+    def count(gram: tuple) -> int:
+        return counts[gram] - own[gram]
 
     def score(gram: tuple) -> float:
         if not gram:
-            return 1 / (counts[()] + 1)
-        return counts[gram] / counts[gram[:-1]] if counts[gram] else 0.4 * score(gram[1:])
+            return 1 / (count(()) + 1)
+        return count(gram) / count(gram[:-1]) if count(gram) else 0.4 * score(gram[1:])
 
     words = words_of(text)
     grams = (words[max(0, end - order) : end] for end in range(1, len(words) + 1))
@@ -37,38 +53,71 @@ def brute_force(text: str | None, corpus: list[str | None], order: int) -> tuple
 
 @pytest.fixture
 def tiny_blocks(monkeypatch) -> None:
-    """Spread even a small corpus over many blocks and buckets."""
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 300)
-    monkeypatch.setattr(language_model, "BUCKET_BYTES", 200)
+    """Spread even a small corpus over many blocks and a network of three levels."""
+    monkeypatch.setattr(packed_ngrams, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(packed_ngrams, "NODE_BYTES", 15_000)
+    monkeypatch.setattr(count_network, "FAN_OUT", 3)
 
 
+@pytest.mark.parametrize("plan", PLANS)
 @pytest.mark.parametrize("order", [1, 4])
-def test_each_row_is_scored_by_the_others(spark, tiny_blocks, order):
+def test_each_row_is_scored_by_the_others(spark, tiny_blocks, order, plan):
     rng = random.Random(order)
-    rows = list(enumerate(ODD_TEXTS[:-2] + [prose(rng, 40, "a b") for _ in range(20)]))
-    rows += [rows[-1], (None, "one two"), (3, "two three")]
-    texts = [text for _, text in rows]
+    rows = list(enumerate(ODD_TEXTS + [prose(rng, 40, "a b") for _ in range(20)]))
+    rows += [rows[-1], (None, "one two"), (3, "two three"), (99, "w7 w8 w9 w10 w12")]
+    counts = counts_of([text for _, text in rows], order)
     expected = [
-        (doc_id, *brute_force(text, texts[:n] + texts[n + 1 :], order))
-        for n, (doc_id, text) in enumerate(rows)
+        (doc_id, *brute_force(text, counts, order, counts_of([text], order)))
+        for doc_id, text in rows
     ]
-    scored = score_against_the_rest(with_clashing_columns(frame(spark, "documents", rows)), order)
+    scored = PLANS[plan](with_clashing_columns(frame(spark, "documents", rows)), order)
     assert_same_rows(scored.drop("perplexity"), expected)
 
 
-@pytest.mark.parametrize("corpus_size", [0, 15])
-def test_new_documents_are_scored_by_a_model(spark, tiny_blocks, corpus_size):
+@pytest.mark.parametrize("plan", PLANS)
+def test_a_corpus_without_words_has_no_perplexity(spark, plan):
+    assert PLANS[plan](documents(spark, [])).collect() == []
+    assert_same_rows(PLANS[plan](documents(spark, [None])), [(0, 0, 0.0, None)])
+
+
+@pytest.mark.parametrize(("corpus_size", "exact"), [(0, False), (15, False), (15, True)])
+def test_new_documents_are_scored_by_a_stored_model(spark, corpus_size, exact):
     rng = random.Random(1)
     corpus = [prose(rng, 50, "a b c") for _ in range(corpus_size)]
     texts = [None, "unseen words only", *corpus[:1], *(prose(rng, 30, "a b c d") for _ in range(9))]
-    scored = score_documents(documents(spark, texts), count_ngrams(documents(spark, corpus)))
-    expected = [(n, *brute_force(text, corpus, 3)) for n, text in enumerate(texts)]
-    assert_same_rows(scored.drop("perplexity"), expected)
+    model = count_ngrams(documents(spark, corpus), exact=exact)
+    stored = replace(model, counts=materialize(model.counts, "counts"))
+    counts = counts_of(corpus, 3)
+    expected = [(n, *brute_force(text, counts, 3, Counter())) for n, text in enumerate(texts)]
+    assert_same_rows(score_documents(documents(spark, texts), stored).drop("perplexity"), expected)
+
+
+def test_an_exact_model_lists_the_words_themselves(spark):
+    model = count_ngrams(documents(spark, ["A b\ta", "a  b"]), order=2, exact=True)
+    assert_same_rows(model.counts, [("a", 3), ("b", 2), ("a b", 2), ("b a", 1)])
+
+
+@pytest.mark.parametrize("levels", [1, 2])
+def test_keys_that_differ_in_any_one_bit_are_counted_apart(spark, levels):
+    network = CountNetwork(fan_out=3, levels=levels, tasks=2)
+    keys = np.array([0, *(2**bit for bit in range(64)), 2**64 - 1], np.uint64)
+    counts = np.arange(1, len(keys) + 1) * 2**33
+    asked = [row for sender in range(5) for row in network.ask(sender, keys, counts).to_pylist()]
+    answers = network.answer(spark.createDataFrame(asked, QUESTIONS))
+    assert totals_of(answers.where("sender = 2").toArrow()).tolist() == (5 * counts).tolist()
+
+
+@pytest.mark.parametrize("nodes", [2_048, 260_000, 26_000_000])
+def test_what_a_block_sends_does_not_grow_with_the_corpus(nodes):
+    keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 1_000_000, np.uint64))
+    few, many = (CountNetwork.of(n, 1).ask(7, keys, np.ones(len(keys))) for n in (200, nodes))
+    assert len(many) <= count_network.FAN_OUT
+    assert many.nbytes < 1.1 * few.nbytes
 
 
 def test_the_texts_are_read_and_exploded_once(spark, sample_dir, capsys):
-    scored = score_against_the_rest(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    scored = PLANS["packed"](spark.read.parquet(f"{sample_dir}/documents.parquet"))
     scored.collect()
     scored.explain()
     final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
-    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 2)
+    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 1)

@@ -12,9 +12,9 @@ from scoredesk.llm import (
     decontamination,
     exact_dedup,
     language_id,
-    language_model,
     line_dedup,
     mixing,
+    packed_ngrams,
     pseudonyms,
     quality,
     resampling,
@@ -49,7 +49,7 @@ def document_token_counts(
 
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of all the other documents."""
-    return language_model.score_against_the_rest(_documents(spark, data_dir))
+    return packed_ngrams.score_against_the_rest(_documents(spark, data_dir))
 
 
 def page_archive_round_trip(

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import instant
+from scoredesk.functions.clock import MINUTE, instant
 from scoredesk.functions.numeric import finite_or_zero, sigmoid
-from scoredesk.plans.joins import lookup_join
+from scoredesk.plans.joins import free_name, lookup_join
 
 _WEIGHTS = {"w_length": "foo_length", "w_amount": "amount", "w_tenure": "tenure_days"}
 
@@ -38,17 +38,15 @@ def score_with_versions(
     """
     moment = F.col("submitted_at") if as_of is None else instant(as_of)
     spans, in_span = _spans(versions, moment)
-    if as_of is not None:
-        spans, in_span = spans.where(in_span), F.lit(True)
+    if as_of is None:
+        matched = _with_nearby_spans(inputs, spans).where(in_span)
+    else:
+        matched = lookup_join(inputs, spans.where(in_span), ["model_name"], "left")
     in_force = moment >= F.col("deployed_at")
-    return (
-        lookup_join(inputs, spans, ["model_name"], "left")
-        .where(in_span)
-        .select(
-            *inputs.columns,
-            F.when(in_force, F.col("version_id")).alias("version_id"),
-            F.when(in_force, sigmoid(_log_odds())).alias("score"),
-        )
+    return matched.select(
+        *inputs.columns,
+        F.when(in_force, F.col("version_id")).alias("version_id"),
+        F.when(in_force, sigmoid(_log_odds())).alias("score"),
     )
 
 
@@ -68,6 +66,27 @@ def _spans(versions: DataFrame, moment: Column) -> tuple[DataFrame, Column]:
     return spans, (start.isNull() | (moment >= start)) & (end.isNull() | (moment < end))
 
 
+def _with_nearby_spans(inputs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Pair each request with the spans of its model that reach into the era of its submission.
+
+    Time is cut into as many eras as a model has versions on average. So a request meets about two
+    versions however long the history, and the table to look them up in only about doubles.
+    """
+    bulk = F.percentile_approx(F.unix_micros("deployed_at"), [0.01, 0.99])
+    models = F.approx_count_distinct("model_name")
+    n_versions, n_models, ends = spans.agg(F.count("*"), models, bulk).first()
+    (first_us, last_us), eras = ends or (0, 0), n_versions // max(n_models, 1) + 1
+
+    def era(time: str) -> Column:
+        return F.width_bucket(F.unix_micros(time), F.lit(first_us), F.lit(last_us + MINUTE), eras)
+
+    name = free_name("_era", inputs, spans)
+    since, until = F.coalesce(era("_from"), F.lit(0)), F.coalesce(era("_until"), F.lit(eras + 1))
+    by_era = spans.withColumn(name, F.explode(F.sequence(since, until)))
+    dated = inputs.withColumn(name, era("submitted_at"))
+    return lookup_join(dated, by_era, ["model_name", name], "left")
+
+
 def _log_odds() -> Column:
     """The linear part of a version's score. A term that is null, NaN or infinite adds nothing."""
 

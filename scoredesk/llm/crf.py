@@ -1,7 +1,7 @@
 """A linear-chain conditional random field over many sequences at once.
 
 Sequences lie end to end, with ``bounds`` between them. The recursions take one step per position
-for all sequences together, so their Python cost follows the longest, not the total.
+for all sequences together, and long ones in pieces side by side, so they take few Python steps.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 from scoredesk.llm.chunks import bounds_of, positions
 
 _STEPS, _STEP_SIZE, _RIDGE = 20, 0.1, 0.1
+PIECE_WORDS = 1024
 
 
 @dataclass(frozen=True)
@@ -84,30 +85,57 @@ def forward_backward(
 
     Both inputs are factors, not logarithms. Each step is rescaled, so length can't underflow.
     """
-    lengths, step = np.diff(bounds), positions(bounds)
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    starts = bounds_of(np.bincount(step, minlength=1))
-    # Position by position, longest sequence first: each step's rows are then adjacent.
-    slots = starts[step] + np.repeat(rank, lengths)
-    local = np.empty_like(potentials)
-    local[slots] = potentials
-    cuts = starts.tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(cuts, cuts[1:], cuts[2:])]
+    forward = _messages(potentials, transitions, bounds) * potentials
+    backward = _messages(potentials[::-1], transitions.T, bounds[-1] - bounds[::-1])[::-1]
     ones = np.ones((len(transitions), 1), potentials.dtype)
-
-    forward, backward = local.copy(), np.ones_like(local)
-    for previous, current in steps:
-        reached = forward[previous] @ transitions * local[current]
-        forward[current] = reached / (reached @ ones)
-    for previous, current in reversed(steps):
-        remaining = (local[current] * backward[current]) @ transitions.T
-        backward[previous] = remaining / (remaining @ ones)
-
-    later = np.flatnonzero(step > 0)
-    left, right = forward[slots[later - 1]], (local * backward)[slots[later]]
+    later = np.flatnonzero(positions(bounds) > 0)
+    left, right = forward[later - 1], (potentials * backward)[later]
     pairs = (left / ((left @ transitions * right) @ ones)).T @ right * transitions
     marginals = forward * backward
-    return (marginals / (marginals @ ones))[slots], pairs
+    return marginals / (marginals @ ones), pairs
+
+
+def _messages(potentials: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What all the earlier positions of its sequence say about each position's label.
+
+    A piece is worked out again whenever the one before it hands over something new, beyond
+    rounding. A chain soon forgets its start, so twice is enough as a rule.
+    """
+    step = positions(bounds)
+    firsts = np.flatnonzero(step % PIECE_WORDS == 0)
+    lengths, sequels = np.diff(firsts, append=len(step)), np.flatnonzero(step[firsts] > 0)
+    messages, stale = np.ones_like(potentials), np.arange(len(firsts))
+    joints, rounding = firsts[sequels], 100 * np.finfo(potentials.dtype).eps
+    while len(stale):
+        _propagate(messages, potentials, transitions, firsts[stale], lengths[stale])
+        handed = (messages[joints - 1] * potentials[joints - 1]) @ transitions
+        handed /= handed.sum(axis=1, keepdims=True)
+        new = (np.abs(handed - messages[joints]) > rounding * handed).any(axis=1)
+        messages[joints[new]], stale = handed[new], sequels[new]
+    return messages
+
+
+def _propagate(
+    messages: np.ndarray,
+    potentials: np.ndarray,
+    transitions: np.ndarray,
+    firsts: np.ndarray,
+    lengths: np.ndarray,
+) -> None:
+    """Carry the message at each piece's first position on through the piece."""
+    step = positions(bounds_of(lengths))
+    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    starts = bounds_of(np.bincount(step))
+    # Position by position, longest piece first: each step's rows are then adjacent.
+    places = np.empty_like(step)
+    places[starts[step] + np.repeat(rank, lengths)] = np.repeat(firsts, lengths) + step
+    passed, local = messages.take(places, axis=0), potentials.take(places, axis=0)
+    ones, cuts = np.ones((len(transitions), 1), potentials.dtype), starts.tolist()
+    for before, first, end in zip(cuts, cuts[1:], cuts[2:]):
+        previous = slice(before, before + end - first)
+        reached = (passed[previous] * local[previous]) @ transitions
+        passed[first:end] = reached / (reached @ ones)
+    messages[places] = passed
 
 
 def fit_chain(batches: Sequence[Sequences], describe: Describer, shape: tuple[int, int]) -> Chain:

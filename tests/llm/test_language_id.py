@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import random
+import re
 import tracemalloc
 import zlib
-from itertools import pairwise, product
+from dataclasses import replace
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoredesk.llm import jobs
-from scoredesk.llm.crf import forward_backward
+from scoredesk.llm import crf, jobs, language_id
+from scoredesk.llm.crf import Chain, forward_backward
 from scoredesk.llm.language_id import fit_tagger, identify_languages
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import documents, frame, prose, read, with_clashing_columns, write_folder
@@ -29,7 +31,9 @@ def tagger(spark):
     return fit_tagger(frame(spark, "documents", [*labelled_rows(), (99, None, "cc"), (98, "x")]))
 
 
-def test_forward_backward_equals_summing_over_all_paths():
+@pytest.mark.parametrize("piece_words", [1, 2, 100])
+def test_forward_backward_equals_summing_over_all_paths(monkeypatch, piece_words):
+    monkeypatch.setattr(crf, "PIECE_WORDS", piece_words)
     rng = np.random.default_rng(0)
     bounds = np.array([0, 3, 3, 4, 9, 11])
     potentials, transitions = rng.random((11, 3)), rng.random((3, 3))
@@ -114,3 +118,39 @@ def test_without_labels_everything_is_undetermined(spark):
     docs = documents(spark, ["some words"])
     found = identify_languages(docs, fit_tagger(docs))
     assert records(found.select("lang_pred", "score")) == [("und", 0.0)]
+
+
+def brute_force_tag(text: str | None, tagger: language_id.LanguageTagger) -> tuple[str, float, int]:
+    """Language, score and number of spans of a short text, by summing over every labelling."""
+    words = [word for word in re.findall(r"\w+", text or "") if not word.isdigit()]
+    if not words:
+        return "und", 0.0, 0
+    described = (language_id._features([f"{w} ".encode()], tagger.lexicons) for w in words)
+    emissions = np.array([tagger.chain.weights[:, one.numbers].sum(axis=1) for one in described])
+    marginals, places = np.zeros(emissions.shape), range(len(words))
+    for path in product(range(len(tagger.languages)), repeat=len(words)):
+        switches = sum(tagger.chain.transitions[pair] for pair in pairwise(path))
+        marginals[places, path] += np.exp(float(emissions[places, path].sum()) + switches)
+    marginals /= marginals.sum(axis=1, keepdims=True)
+    shares = np.average(marginals, axis=0, weights=list(map(len, words)))
+    n_spans = len(list(groupby(marginals.argmax(axis=1))))
+    return tagger.languages[shares.argmax()], shares.max(), n_spans
+
+
+def test_the_job_equals_summing_over_every_labelling(spark, tmp_path):
+    rng = random.Random(5)
+    parts = [*" ".join(SYLLABLES.values()).split(), "KALO,", "42", "wyrob."]
+    short = [None, "", *(" ".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(60))]
+    unlabelled = [*enumerate(short, start=100), (110, short[10])]
+    folder = write_folder(tmp_path, {"documents": [*labelled_rows(), *unlabelled]})
+    taught = [row for row in labelled_rows() if zlib.crc32(str(row[0]).encode()) % 4 != 2]
+    tagger = fit_tagger(frame(spark, "documents", taught))
+    found = jobs.document_languages(spark, folder).where("doc_id >= 100").drop("held_out")
+    expected = sorted((n, *brute_force_tag(text, tagger)) for n, text in unlabelled)
+    assert sorted(records(found)) == [pytest.approx(row, abs=1e-4) for row in expected]
+
+
+def test_of_languages_that_tie_the_first_by_name_wins(spark, tagger):
+    undecided = replace(tagger, chain=Chain(0 * tagger.chain.weights, np.zeros((2, 2))))
+    found = identify_languages(documents(spark, ["wyr ob"]), undecided)
+    assert records(found.select("lang_pred", "score")) == [("aa", 0.5)]

@@ -104,12 +104,7 @@ def find_contamination(
         .where(F.when(fits, F.array_join(passage, " ") == F.col("window")))
         .select("row_key", "window", F.struct(start.alias("start"), "length").alias("span"))
     )
-    items = windows.select("window", "item_id").distinct()
-    hits = (
-        splittable_join(occurrences, items, ["window"])
-        .groupBy("row_key")
-        .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
-    )
+    hits = _hits(occurrences, windows.select("window", "item_id").distinct())
 
     sizes = probed.where(F.col("shingle").isNull()).select("row_key", "n_words")
     spans = F.sort_array(F.coalesce("spans", F.array()))
@@ -136,6 +131,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
     return keep_rows(docs, found.withColumn("kept", ~F.col("contaminated")))
 
 
+def _hits(occurrences: DataFrame, items: DataFrame) -> DataFrame:
+    """Each hit row's ``spans`` and ``item_ids``. A window meets its items once per row."""
+    by_row = occurrences.groupBy("row_key").agg(
+        F.collect_set("span").alias("spans"), F.collect_set("window").alias("windows")
+    )
+    by_row = materialize(by_row, "occurrences")
+    quoted = by_row.select("row_key", F.explode("windows").alias("window"))
+    sources = splittable_join(quoted, items, ["window"]).groupBy("row_key")
+    item_ids = sources.agg(F.collect_set("item_id").alias("item_ids"))
+    return by_row.drop("windows").join(item_ids, "row_key")
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``item_id``, ``window``, its ``length``, and its ``shingles`` of ``width`` words in order."""
     window = "struct<window: string, length: long, width: long, shingles: array<long>>"

@@ -1,18 +1,23 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scoredesk.llm.quality import CoTraining, classify, co_train, drop_rejected
-from scoredesk.llm.quality_views import document_views
+from scoredesk.llm import jobs
+from scoredesk.llm.linear import SparseLogistic, fit_logistic, sigmoid
+from scoredesk.llm.quality import TRAITS, CoTraining, classify, co_train, drop_rejected
+from scoredesk.llm.quality_views import VIEWS, document_views
 from scoredesk.llm.rows import draw
 from scoredesk.llm.tables import read_corpus_table
 from scoredesk.plans.workspace import materialize
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, prose, read, with_clashing_columns
 
 
 def test_held_out_documents_are_judged_well(spark, sample_dir):
@@ -86,3 +91,59 @@ def test_without_bad_examples_only_wordless_texts_go(spark, labels):
     kept = drop_rejected(docs, frame(spark, "labels", labels))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), rows[3:])
+
+
+def brute_force_scores(rows: list[dict], trait: str, final: bool) -> dict[str, np.ndarray]:
+    """One trait's probabilities by view and overall, from the lessons noted in the rows."""
+
+    def logits_of(view: str, with_set_aside: bool) -> np.ndarray:
+        known = [r for r in rows if (trait, view) in r and (with_set_aside or not r["aside"])]
+        # The solver's rounding follows the order of the examples: labels, then round by round.
+        known.sort(key=lambda row: row.get("round", 0))
+        features = pa.array([row[view] for row in known], pa.list_(pa.int32()))
+        model = SparseLogistic.fit(features, np.array([row[trait, view] for row in known], float))
+        weights = dict(zip(model.features.tolist(), model.weights))
+        return np.array([model.intercept + sum(weights.get(f, 0) for f in r[view]) for r in rows])
+
+    unseen = [n for n, row in enumerate(rows) if row["aside"]]
+    truth, logits = np.array([rows[n][trait, VIEWS[0]] for n in unseen], float), {}
+    calibrated = []
+    for view in VIEWS:
+        raw = logits_of(view, with_set_aside=False)[unseen]
+        shift, scale = fit_logistic(raw, truth, np.array([0, 1]), ridge=1)
+        calibrated.append(shift + scale * raw)
+        logits[view] = shift + scale * logits_of(view, with_set_aside=final)
+    prior = np.log((sum(truth) + 1) / (sum(1 - truth) + 1))
+    blend = fit_logistic(np.column_stack(calibrated), truth, np.array([-prior, 1, 1]), ridge=1)
+    logits["overall"] = blend[0] + sum(w * logits[view] for w, view in zip(blend[1:], VIEWS))
+    return {name: sigmoid(values) for name, values in logits.items()}
+
+
+def brute_force_round(rows: list[dict], number: int, settings: CoTraining) -> None:
+    """Note each view's surest verdicts as lessons for the other; earlier rows win ties."""
+    scores = {trait: brute_force_scores(rows, trait, final=False) for trait in TRAITS}
+    free = [n for n, row in enumerate(rows) if row.keys().isdisjoint(product(TRAITS, VIEWS))]
+    for trait, (teacher, pupil), label in product(TRAITS, (VIEWS, VIEWS[::-1]), (False, True)):
+        sure = scores[trait][teacher] if label else 1 - scores[trait][teacher]
+        ranked = sorted((-round(sure[n], 9), n) for n in free if sure[n] >= settings.confidence)
+        for _, n in ranked[: settings.per_round]:
+            rows[n][trait, pupil], rows[n]["round"] = label, number
+
+
+def test_the_job_equals_co_training_in_plain_loops(spark, sample_dir):
+    """The features and the solver are the library's; the rounds, picks and scores are redone."""
+    views = document_views(read_corpus_table(spark, sample_dir, "documents")).where("has_words")
+    rows = views.orderBy(F.xxhash64("row_key")).toArrow().to_pylist()
+    labels = {label["doc_id"]: label for label in read(sample_dir, "labels").to_pylist()}
+    for row in rows:
+        label = labels.get(row["row_key"]["doc_id"])
+        row["aside"] = bool(label) and row["row_key"]["text_hash"] % 4 == 0
+        for view in VIEWS if label else ():
+            row["quality", view], row["civility", view] = label["quality"], not label["toxic"]
+    for number in range(1, CoTraining().rounds + 1):
+        brute_force_round(rows, number, CoTraining())
+    found = jobs.document_quality(spark, sample_dir).toPandas().set_index("doc_id")
+    found = found.loc[[row["row_key"]["doc_id"] for row in rows]]
+    expected = [brute_force_scores(rows, trait, final=True)["overall"] for trait in TRAITS]
+    assert found[list(TRAITS)].to_numpy().T == pytest.approx(np.array(expected), abs=1e-6)
+    assert found.kept.tolist() == (np.minimum(*expected) >= 0.5).tolist()

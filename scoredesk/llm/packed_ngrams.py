@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,10 +87,11 @@ def _blocks(docs: DataFrame, tasks: int) -> DataFrame:
         vocabulary, numbers = words.encode()
         # Common words get the small numbers, which pack best.
         by_use = np.argsort(-np.bincount(numbers), kind="stable")
-        parts = (np.diff(words.bounds), hash_words(vocabulary)[by_use], np.argsort(by_use)[numbers])
+        spelt = zstandard.compress(b"".join(map(vocabulary.__getitem__, by_use.tolist())))
+        parts = (pack(np.diff(words.bounds)), spelt, pack(np.argsort(by_use)[numbers]))
         block = TaskContext.get().partitionId() << 32 | others["number"][0].as_py() % 2**32
         doc_ids = lists(np.array([0, len(texts)]), others["doc_id"])
-        yield pa.record_batch([[block], *([pack(part)] for part in parts), doc_ids], names)
+        yield pa.record_batch([[block], *([part] for part in parts), doc_ids], names)
 
     rows = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     numbered = rows.withColumn("number", F.monotonically_increasing_id())
@@ -101,7 +103,8 @@ def _ngram_keys(block: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[n
     bounds = bounds_of(unpack(block["lengths"]).astype(np.int64))
     within = positions(bounds)
     ends = [np.flatnonzero(within >= words_before) for words_before in range(order)]
-    runs = run_hashes(unpack(block["vocabulary"])[unpack(block["words"])], order)
+    vocabulary = hash_words(zstandard.decompress(block["vocabulary"]).split())
+    runs = run_hashes(vocabulary[unpack(block["words"])], order)
     return np.concatenate([hashes[lasts] for hashes, lasts in zip(runs, ends)]), bounds, ends
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
 from operator import itemgetter
@@ -27,7 +27,9 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from scoredesk.llm.chunks import bounds_of, map_texts, positions, segment_sums
+from scoredesk.llm.rows import join_few, row_key
 from scoredesk.llm.words import joined
+from scoredesk.plans.joins import free_name, splittable_join
 from scoredesk.plans.ranking import with_global_rank
 from scoredesk.plans.workspace import materialize
 
@@ -78,15 +80,18 @@ class HashedNgrams:
 
 
 def importance_weights(
-    docs: DataFrame, target: DataFrame, ngrams: HashedNgrams = HashedNgrams()
+    docs: DataFrame,
+    target: DataFrame,
+    ngrams: HashedNgrams = HashedNgrams(),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_features`` and ``weight``, in thousandths of a nat.
 
     Both histograms have one added to every bucket, so an empty target counts as uniform. Gains and
     their mean are rounded down. A null, empty or wordless text has no features and weight 0.
-    Repeated rows count each time, in either table, and other columns are ignored.
+    Repeated rows count each time, in either table. Of the other columns, only ``carry`` is kept.
     """
-    corpus = materialize(_features(docs.select("doc_id", "text"), ngrams), "ngram-buckets")
+    corpus = materialize(_features(docs.select("doc_id", "text", *carry), ngrams), "ngram-buckets")
     found = _histogram(corpus, ngrams)
     wanted = _histogram(_features(target.select("text"), ngrams), ngrams)
     ratios = wanted * found.sum() / (found * wanted.sum())
@@ -111,6 +116,7 @@ def resample(
     min_words: int = 20,
     seed: int = 7,
     ngrams: HashedNgrams = HashedNgrams(),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of :func:`importance_weights` with their noisy ``score`` and their ``rank``.
 
@@ -120,7 +126,7 @@ def resample(
     """
     if not 0 <= percent <= 100:
         raise ValueError(f"percent must be from 0 to 100, got {percent}")
-    weights = importance_weights(docs, target, ngrams)
+    weights = importance_weights(docs, target, ngrams, carry)
     scored = materialize(weights.withColumn("score", F.col("weight") + _gumbel(seed)), "scores")
     eligible = F.col("n_words") >= min_words
     quota = percent * scored.where(eligible).count() // 100
@@ -129,6 +135,27 @@ def resample(
     return with_global_rank(scored, order).withColumn("rank", F.when(rank <= quota, rank))
 
 
+def draw_documents(
+    docs: DataFrame,
+    target: DataFrame,
+    percent: int = 25,
+    min_words: int = 20,
+    seed: int = 7,
+    ngrams: HashedNgrams = HashedNgrams(),
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample` draws, whole, with their ``rank`` as last column.
+
+    Rows with the same id and text are one document, which comes once for each time it is drawn.
+    Only texts that are drawn, or that :func:`join_few` suspects of it, are shuffled.
+    """
+    key = free_name("row_key", docs)
+    keyed = docs.drop("rank").withColumn(key, row_key())
+    ranked = resample(keyed, target, percent, min_words, seed, ngrams, carry=[key])
+    ranks = materialize(ranked.where(F.isnotnull("rank")).select(key, "rank"), "drawn")
+    drawn = join_few(keyed, ranks.select(key), key, "left_semi").dropDuplicates([key])
+    return splittable_join(drawn, ranks, [key]).drop(key)
+
+
 def _word_offsets(lowered: bytes) -> np.ndarray:
     """The start and end of every word."""
     splitter = Split(Regex(f"{_SEPARATOR}+"), behavior="removed")

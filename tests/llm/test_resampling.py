@@ -8,8 +8,9 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from scoredesk.llm.resampling import HashedNgrams, importance_weights, resample
+from scoredesk.llm.resampling import HashedNgrams, draw_documents, importance_weights, resample
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, documents, frame, huge_text, prose, with_clashing_columns
 
@@ -60,6 +61,26 @@ def test_odd_rows_are_drawn_as_by_brute_force(spark, many_ranges, percent, ngram
     assert len(set(ranked)) < len(ranked), "the rows should include ties"
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_the_drawn_documents_come_whole(spark, request, large):
+    if large:
+        request.getfixturevalue("large_scale_plans")
+    rng = random.Random(6)
+    texts = dict(enumerate([*ODD_TEXTS, *(prose(rng, 30) for _ in range(80))]))
+    texts[None] = prose(rng, 30)
+    rows, target = [*texts.items(), *list(texts.items())[::3]], [(1, texts[None])]
+    docs = with_clashing_columns(frame(spark, "documents", rows)).withColumn("rank", F.lit("old"))
+    drawn = draw_documents(docs, frame(spark, "benchmark", target), percent=70)
+    assert drawn.columns == [*docs.drop("rank").columns, "rank"]
+    ranked = draw_by_hand(rows, target, 70, HashedNgrams())
+    expected = [(doc_id, texts[doc_id], "v", rank) for doc_id, *_, rank in ranked if rank]
+    assert_same_rows(drawn.select("doc_id", "text", "tags.k", "rank"), expected)
+
+
+def test_nothing_is_drawn_from_no_documents(spark):
+    assert draw_documents(documents(spark, []), documents(spark, ["ka"])).isEmpty()
+
+
 def test_a_tenth_that_resembles_the_target_makes_most_of_the_draw(spark):
     rng = random.Random(5)
     wanted = "zu vy qe xo"

@@ -29,6 +29,7 @@ from scoredesk.models.training import (
     fit_length_regression,
     fit_multiclass,
     fit_regressor,
+    fit_strict_classifier,
 )
 from scoredesk.operators.envelope import stamp_requests
 from scoredesk.operators.matching import distinct_requests
@@ -49,7 +50,7 @@ from scoredesk.sources.tables import (
 from scoredesk.streaming.profiles import ProfileLookupStream
 from scoredesk.streaming.runner import batch_partitions
 from scoredesk.streaming.scoring import ScoringStream
-from scoredesk.streaming.serving import start_serving
+from scoredesk.streaming.serving import ServingStream, start_serving
 from scoredesk.streaming.totals import AccuracyStream
 
 TRAIN_UNTIL = "2025-03-08"
@@ -120,6 +121,32 @@ def cost_tier_serving_job(
     return served.select("request_id", F.col("score").cast("int").alias("tier"))
 
 
+def strict_model_serving_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    train_until: datetime | str = TRAIN_UNTIL,
+) -> DataFrame:
+    """Serve a model that can't take every request, and say which it left unscored and why.
+
+    Each admitted request has a ``score`` or else a ``fault``, such as a missing amount or an unseen
+    channel. Without a ``model_path``, a pipeline of Spark's stock stages is first fitted and saved.
+    """
+    folder = output_dir or new_folder(spark, "strict-serving")
+
+    def fit() -> PipelineModel:
+        requests, feedback = read_tables(spark, data_dir, "requests", "feedback")
+        examples = labelled_requests(_split(requests, train_until)[0], feedback)
+        return fit_strict_classifier(examples, ["amount", "tenure_days"], "channel")
+
+    settings = repr(("strict", data_dir, epoch_us(train_until)))
+    model_path = model_path or saved_model(spark, folder, settings, fit)
+    served = model_serving_stream_job(spark, data_dir, folder, model_path)
+    faults = ServingStream(spark, f"{folder}/scorer").faulty().drop("submitted_at")
+    return served.join(faults, "request_id", "left")
+
+
 def declared_feature_serving_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from scoredesk.models.guards import column_names, transform_guarded
 from scoredesk.operators.scoring import Scorer
 from scoredesk.plans.joins import free_name
 from scoredesk.plans.workspace import new_folder
@@ -22,7 +23,9 @@ PREDICTION = "prediction"
 CONFIDENCE = "confidence"
 
 
-def model_scorer(model: Transformer | str, output: str | int | None = None) -> Scorer:
+def model_scorer(
+    model: Transformer | str, output: str | int | None = None, fault: str | None = None
+) -> Scorer:
     """A scorer for tables and streams, from any fitted model or the path of a saved one.
 
     ``output`` chooses the score:
@@ -37,19 +40,26 @@ def model_scorer(model: Transformer | str, output: str | int | None = None) -> S
     Input that lacks a column the model reads, and an output that the model doesn't give, are
     refused when the plan is built, before anything runs. The input's own columns are left as they
     are, also where the model has working columns of the same name.
+
+    A row that a stage would fail on or skip gets a null score; see :mod:`scoredesk.models.guards`.
+    If there can be such rows, a column named ``fault`` is added on request, with the reason.
     """
     stages = _servable_stages(model)
-    pipeline = PipelineModel(stages)
 
     def score(df: DataFrame) -> DataFrame:
         df = df.drop("score")
-        original = free_name("_input", df)
-        clashing = _written_columns(stages)
+        original, reason = free_name("_input", df), free_name("_fault", df)
+        rows = df.withColumn(original, F.struct("*")).drop(*_written_columns(stages))
         try:
-            scored = pipeline.transform(df.withColumn(original, F.struct("*")).drop(*clashing))
+            scored = transform_guarded(stages, rows, reason)
         except (AnalysisException, IllegalArgumentException) as error:
             raise ValueError(f"the model can't score rows with the columns {df.columns}") from error
-        return scored.select(f"{original}.*", _output(stages, scored, output).alias("score"))
+        value = _output(stages, scored, output)
+        if reason not in scored.columns:
+            return scored.select(f"{original}.*", value.alias("score"))
+        sound = F.when(F.isnull(reason), value).alias("score")
+        reasons = [F.col(reason).alias(fault)] if fault else []
+        return scored.select(f"{original}.*", sound, *reasons)
 
     return score
 
@@ -83,13 +93,12 @@ def _flattened(model: Transformer) -> Iterator[Transformer]:
 
 def _column_name(stage: Transformer, parameter: str) -> str:
     """The column that a stage's parameter names; empty if there is none."""
-    has_value = stage.hasParam(parameter) and stage.isDefined(parameter)
-    return stage.getOrDefault(parameter) if has_value else ""
+    return next(iter(column_names(stage, parameter)), "")
 
 
 def _written_columns(stages: Sequence[Transformer]) -> set[str]:
     parameters = ("outputCol", "predictionCol", "probabilityCol", "rawPredictionCol")
-    return {_column_name(stage, parameter) for stage in stages for parameter in parameters} - {""}
+    return {name for stage in stages for one in parameters for name in column_names(stage, one)}
 
 
 def _output(stages: Sequence[Transformer], scored: DataFrame, output: str | int | None) -> Column:

@@ -11,16 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoredesk.plans.workspace import materialize
 
 # The weights that tokens are hashed to. More of them mean fewer tokens that share one.
 HASH_BUCKETS = 2**18
+# An indexed category's values are part of the model, which every task holds.
+MAX_CATEGORIES = 10_000
 
 
 def word_tokens(column: str) -> str:
@@ -104,6 +113,31 @@ def fit_length_regression(
     return PipelineModel([measure, vectors, line])
 
 
+def fit_strict_classifier(
+    examples: DataFrame, numbers: Sequence[str], category: str
+) -> PipelineModel:
+    """Fit a logistic model of ``label`` on raw ``numbers`` and one ``category`` of few values.
+
+    It learns from the complete, finite examples, and unlike the token models it has no answer for
+    a missing value or an empty or unseen category. Without such examples every score is 0.5.
+    """
+    finite = F.forall(F.array(*numbers), lambda value: F.abs(value.cast("double")) < float("inf"))
+    complete = examples.select(*numbers, category, "label").dropna().where(finite)
+    complete = materialize(complete.where(F.length(category) > 0), "examples")
+    (n_categories,) = complete.agg(F.count_distinct(category)).first()
+    if not n_categories:
+        return _constant_model("0.5D")
+    if n_categories > MAX_CATEGORIES:
+        raise ValueError(f"{category} has over {MAX_CATEGORIES} values; hash it as a token instead")
+    stages = [
+        StringIndexer(inputCol=category, outputCol="category_index"),
+        OneHotEncoder(inputCol="category_index", outputCol="category_flags", dropLast=False),
+        VectorAssembler(inputCols=[*numbers, "category_flags"], outputCol="features"),
+        LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-3),
+    ]
+    return Pipeline(stages=stages).fit(complete)
+
+
 def _fit_on_tokens(
     examples: DataFrame,
     tokens: Sequence[str],

@@ -11,8 +11,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    FloatType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    NullType,
+    StructField,
+    StructType,
+)
+
+from scoredesk.plans.joins import free_name
 from scoredesk.sources.schemas import TEXT_FEATURES_JSON, feature_schema
 
 _NESTED = (StructType, ArrayType, MapType)
@@ -30,28 +41,32 @@ class _Layout(NamedTuple):
 
 
 def screen_features(
-    df: DataFrame, features: str | StructType = TEXT_FEATURES_JSON, keep: Sequence[str] = ()
+    df: DataFrame,
+    features: str | StructType = TEXT_FEATURES_JSON,
+    keep: Sequence[str] = (),
+    fault: str = "fault",
 ) -> DataFrame:
     """The declared features in their order and types, then ``keep``, then the row's ``fault``.
 
     The fault is null if the row fits. Otherwise it names the first value that doesn't, such as
     ``options[].name is null`` or ``amount is no double``; a value of the second kind becomes null.
+    So does one that a cast would distort: 2.5 as a whole number, or 1e300 as a float.
     Input whose very layout doesn't fit is refused with a ``ValueError`` before anything runs.
     """
     schema, row = feature_schema(features), F.struct(df["*"])
     layout = _struct_layout(df.schema, schema, "")
     laid_out = (layout.convert(row)[name].alias(name) for name in schema.names)
-    return df.select(*laid_out, *keep, layout.fault(row).alias("fault"))
+    return df.select(*laid_out, *keep, layout.fault(row).alias(fault))
 
 
 def project_features(
     df: DataFrame, features: str | StructType = TEXT_FEATURES_JSON, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The declared features, followed by ``keep``. A faulty row fails the job that reads it."""
-    names = [*feature_schema(features).names, *keep]
-    screened = screen_features(df, features, keep).toDF(*names, "_fault")
-    refusal = F.raise_error(F.concat(F.lit("a row breaks the declaration: "), F.col("_fault")))
-    return screened.where(F.when(F.col("_fault").isNull(), True).otherwise(refusal)).drop("_fault")
+    fault = free_name("fault", df)
+    screened = screen_features(df, features, keep, fault)
+    refusal = F.raise_error(F.concat(F.lit("a row breaks the declaration: "), F.col(fault)))
+    return screened.where(F.when(F.isnull(fault), True).otherwise(refusal)).drop(fault)
 
 
 def can_have_faults(df: DataFrame, features: str | StructType) -> bool:
@@ -85,10 +100,19 @@ def _plain_layout(given: DataType, declared: DataType, path: str) -> _Layout:
     if given == declared:
         return _Layout(lambda value: value, [])
 
+    def convert(value: Column) -> Column:
+        cast = value.try_cast(declared)
+        if isinstance(given, FractionalType) and isinstance(declared, IntegralType):
+            return F.when(cast == value, cast)
+        if isinstance(declared, FloatType):
+            overflows = (F.abs(cast) == float("inf")) & (cast != value.try_cast("double"))
+            return F.when(~overflows, cast)
+        return cast
+
     def check(value: Column) -> Column:
-        return F.when(value.try_cast(declared).isNull(), f"{path} is no {declared.simpleString()}")
+        return F.when(convert(value).isNull(), f"{path} is no {declared.simpleString()}")
 
-    return _Layout(lambda value: value.try_cast(declared), [check])
+    return _Layout(convert, [check])
 
 
 def _struct_layout(given: StructType, declared: StructType, prefix: str) -> _Layout:

@@ -59,8 +59,10 @@ class ScoringStream(MovableJob):
         fresh = counted.where(~self._overdue.is_forgotten("submitted_at"))
         layout, key = "request_id string, submitted_at timestamp", ["request_id", "submitted_at"]
         answered = self._inherited("answered", layout, key)
-        replies = score_admitted(fresh, self._scorer)
-        return first_arrivals(replies, self.retention, inherited=answered)
+        return first_arrivals(self._score(fresh), self.retention, inherited=answered)
+
+    def _score(self, requests: DataFrame) -> DataFrame:
+        return score_admitted(requests, self._scorer)
 
     def _memories(self, state: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         entries = state["stateStoreSave"].drop("_expiry")

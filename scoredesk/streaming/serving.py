@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scoredesk.models.serving import model_scorer
-from scoredesk.operators.envelope import stamp_delivery
+from scoredesk.operators.envelope import project_replies, stamp_delivery
 from scoredesk.operators.features import can_have_faults, screen_features
 from scoredesk.operators.matching import OUTCOME_COLUMNS, request_outcomes
 from scoredesk.operators.scoring import Scorer, length_scorer, score_admitted
+from scoredesk.plans.joins import free_name
 from scoredesk.plans.workspace import cached
 from scoredesk.reports.meters import run_meters
 from scoredesk.sources.outputs import BatchTable
@@ -21,6 +22,9 @@ from scoredesk.streaming.runner import StreamConfig, StreamJob
 from scoredesk.streaming.scoring import ScoringStream
 from scoredesk.streaming.state import first_arrivals
 
+# The column in which a scorer may say why it gave a request no score.
+SCORER_FAULT = "_scorer_fault"
+
 
 def start_serving(
     requests: DataFrame,
@@ -36,9 +40,9 @@ def start_serving(
 
     Without a ``model_path`` the score is the length of ``foo``; for ``output``, see
     :func:`model_scorer`. A model that reads an undeclared column is refused before anything starts.
-    ``ServingStream(spark, folder)`` reads the replies, and the requests that broke the declaration.
+    ``ServingStream(spark, folder)`` reads the replies, and the requests that could not be scored.
     """
-    scorer = length_scorer if model_path is None else model_scorer(model_path, output)
+    scorer = length_scorer if model_path is None else model_scorer(model_path, output, SCORER_FAULT)
     job = ServingStream(requests.sparkSession, folder, features, scorer, retention, receiver)
     return job.start(requests, config=config)
 
@@ -46,7 +50,8 @@ def start_serving(
 class ServingStream(ScoringStream):
     """Scores requests on their declared features, and sets aside those that break the declaration.
 
-    Such a request gets no reply and never reaches the scorer, so it can't stop the stream.
+    Such a request gets no reply and never reaches the scorer, so it can't stop the stream. One that
+    fits the declaration but not the model is answered with a null result, and is listed as well.
     """
 
     def __init__(
@@ -70,20 +75,30 @@ class ServingStream(ScoringStream):
 
     def _changes(self, requests: DataFrame) -> DataFrame:
         envelope = ["request_id", "submitted_at", "admitted"]
-        screened = screen_features(requests, self._features, envelope)
-        replies = super()._changes(screened.where("fault IS NULL OR NOT admitted").drop("fault"))
+        fault = free_name("fault", requests)
+        screened = screen_features(requests, self._features, envelope, fault)
+        misfit = F.isnotnull(fault) & F.col("admitted")
+        replies = super()._changes(screened.where(~misfit).drop(fault))
         if not can_have_faults(requests, self._features):
             return replies
-        faulty = screened.where("fault IS NOT NULL AND admitted").select(self._faulty.schema.names)
-        return replies.unionByName(faulty, allowMissingColumns=True)
+        noted = ["request_id", "submitted_at", F.col(fault).alias("fault")]
+        return replies.unionByName(screened.where(misfit).select(noted), allowMissingColumns=True)
+
+    def _score(self, requests: DataFrame) -> DataFrame:
+        scored = self._scorer(requests.where("admitted"))
+        reasons = [SCORER_FAULT] if SCORER_FAULT in scored.columns else []
+        return project_replies(scored, null_as=None, keep=reasons)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        if "fault" not in changes.columns:
+        reasons = [name for name in ("fault", SCORER_FAULT) if name in changes.columns]
+        if not reasons:
             super()._apply(changes, batch_id)
             return
         with cached(changes):
-            super()._apply(changes.where("fault IS NULL"), batch_id)
-            self._faulty.write(changes.where("fault IS NOT NULL").distinct(), batch_id)
+            answered = changes.where("fault IS NULL") if "fault" in reasons else changes
+            super()._apply(answered, batch_id)
+            faulty = changes.withColumn("fault", F.coalesce(*reasons)).dropna(subset="fault")
+            self._faulty.write(faulty.distinct(), batch_id)
 
 
 class MeteredStream(StreamJob):

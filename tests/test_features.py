@@ -51,6 +51,31 @@ def test_each_fault_is_named_by_its_path(spark):
     assert_same_rows(screened.select("fault", "expected"), [(case[-1],) * 2 for case in cases])
 
 
+def test_a_value_that_a_cast_would_distort_is_a_fault(spark):
+    infinity = float("inf")
+    cases = [(2.0, 0.5), (2.5, 0.5), (1e19, 0.5), (-3.0, 1e300), (0.0, -infinity), (None, None)]
+    rows = spark.createDataFrame(cases, "n double, x double")
+    expected = [
+        (2, 0.5, None),
+        (None, 0.5, "n is no bigint"),
+        (None, 0.5, "n is no bigint"),
+        (-3, None, "x is no float"),
+        (0, -infinity, None),
+        (None, None, None),
+    ]
+    assert_same_rows(screen_features(rows, declare("n bigint, x float")), expected)
+
+
+def test_a_feature_may_be_called_fault(spark, inbox):
+    inbox.deliver(requests=[request("sound", channel="web"), request("blank", channel=None)])
+    requests = inbox.streams(spark)[0].withColumnRenamed("channel", "fault")
+    declaration = declare("foo string, fault string NOT NULL")
+    start_serving(requests, inbox.output, declaration).awaitTermination()
+    job = ServingStream(spark, inbox.output)
+    assert records(job.replies().select("request_id")) == [("sound",)]
+    assert records(job.faulty().select("request_id", "fault")) == [("blank", "fault is null")]
+
+
 def test_a_null_in_a_required_feature_fails_the_projection(spark):
     rows, declaration = spark.sql("VALUES (1), (NULL) AS (n)"), declare("n int NOT NULL")
     assert can_have_faults(rows, declaration) and not can_have_faults(rows, declare("n int"))

@@ -10,4 +10,5 @@ A job that takes ``hold_seconds`` decides by the clock of its logs, and for good
 logs are complete, and their files may be in any order. For logs that still grow, or a backlog that
 should be decided as it is read, give the seconds that the files can be out of order; the rows of
 those last seconds then wait. With a ``trigger_interval`` such a job runs until it is stopped.
+The jobs that follow a single log need no hold for a backlog, as they measure it from the files.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoredesk.functions.clock import MINUTE, seconds_to_us, slot_start
+from scoredesk.functions.clock import MINUTE, slot_start
 from scoredesk.functions.lifecycle import OK, REJECTED
 from scoredesk.operators.admission import QUEUE_CAPACITY, admit_first, cap_per_window
 from scoredesk.operators.intake import (
@@ -19,9 +19,9 @@ from scoredesk.operators.intake import (
 from scoredesk.operators.scoring import score_admitted
 from scoredesk.plans.workspace import materialize, new_folder, store, store_split
 from scoredesk.sources.schemas import ALL_FEATURES_JSON, TEXT_FEATURES_JSON, feature_schema
-from scoredesk.sources.tables import read_table, read_tables, stream_table
+from scoredesk.sources.tables import BATCH_BYTES, read_table, read_tables, stream_table
 from scoredesk.streaming.admission import AdmissionStream
-from scoredesk.streaming.clock import end_of_log
+from scoredesk.streaming.backlog import pace_of
 from scoredesk.streaming.runner import StreamConfig
 
 
@@ -108,15 +108,16 @@ def stream_admission_cap(
     retention: str | None = None,
     hold_seconds: float | None = None,
     trigger_interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Decide each request as it arrives: ``capacity`` per process and minute of submission.
 
     Requests are decided in order of ``logged_at``, and no decision is revoked.
     ``AdmissionStream.start`` starts the same query and hands it back.
     """
-    folder, hold_us = output_dir or new_folder(spark, "admission"), seconds_to_us(hold_seconds)
+    folder = output_dir or new_folder(spark, "admission")
+    hold_us, until = pace_of(read_table(spark, data_dir, "requests"), hold_seconds)
     job = AdmissionStream(spark, folder, capacity, retention=retention, hold_us=hold_us)
-    until = end_of_log(read_table(spark, data_dir, "requests")) if hold_us is None else None
-    requests = stream_table(spark, data_dir, "requests", job.COLUMNS)
+    requests = stream_table(spark, data_dir, "requests", job.COLUMNS, batch_bytes)
     config = StreamConfig(f"admission {folder}", trigger_interval=trigger_interval)
     return job.run(requests, config=config, until=until).decisions()

@@ -14,13 +14,14 @@ from scoredesk.operators.ledger import OutcomeLedger
 from scoredesk.plans.workspace import new_folder, store
 from scoredesk.sources.files import qualified
 from scoredesk.sources.tables import (
+    BATCH_BYTES,
     read_logs,
     read_table,
     require_values,
     stream_logs,
     stream_table,
 )
-from scoredesk.streaming.clock import end_of_log
+from scoredesk.streaming.backlog import pace_of
 from scoredesk.streaming.completions import COMPLETION, CompletionStream
 from scoredesk.streaming.correlation import FinalMatchStream
 from scoredesk.streaming.delivery import read_epochs
@@ -141,16 +142,17 @@ def stream_first_reply(
     retention: str | None = None,
     hold_seconds: float | None = None,
     trigger_interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Pass on the first reply to arrive for each id, and drop redeliveries however late they are.
 
     Replies arrive in order of ``logged_at``, and each kept one is written once.
     ``FirstReplyStream.start`` starts the same query and hands it back.
     """
-    folder, hold_us = output_dir or new_folder(spark, "first-reply"), seconds_to_us(hold_seconds)
+    folder = output_dir or new_folder(spark, "first-reply")
+    hold_us, until = pace_of(read_table(spark, data_dir, "replies"), hold_seconds)
     job = FirstReplyStream(spark, folder, retention, hold_us)
-    until = end_of_log(read_table(spark, data_dir, "replies")) if hold_us is None else None
-    replies = stream_table(spark, data_dir, "replies", job.COLUMNS)
+    replies = stream_table(spark, data_dir, "replies", job.COLUMNS, batch_bytes)
     config = StreamConfig(f"first-reply {folder}", trigger_interval=trigger_interval)
     return job.run(replies, config=config, until=until).replies()
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoredesk.functions.clock import MILLISECOND, epoch_us, from_epoch_us, instant
+from scoredesk.functions.clock import epoch_us, instant
 from scoredesk.sources.files import make_folder
 from scoredesk.sources.tables import stream_folder
 from scoredesk.streaming.runner import StreamConfig
@@ -79,11 +79,11 @@ class Clocked:
     ) -> Self:
         """Start the job and wait for its end; by default, until the input is worked off.
 
-        Without a hold the input is a backlog in any order. Once all of it is read, the clock is
-        moved to ``until``, or else finished, and the same query makes its decisions.
+        Without a hold, or with ``until``, the input is a backlog. Once all of it is read, the clock
+        is moved to ``until``, or else finished, and the same query decides what still waits.
         """
         config = config or StreamConfig(f"{type(self).__name__} {self.folder}")
-        if self.clock.hold_us is not None:
+        if self.clock.hold_us is not None and until is None:
             self.start(*streams, config=config).awaitTermination()
             return self
         if config.trigger_interval is not None:
@@ -103,9 +103,3 @@ def catch_up(query: StreamingQuery) -> None:
     # The first wait can end with a look at the input that began before the last file was there.
     query.processAllAvailable()
     query.processAllAvailable()
-
-
-def end_of_log(log: DataFrame) -> datetime:
-    """The first whole millisecond after a stored log's newest row."""
-    newest_us = log.agg(F.max(F.unix_micros("logged_at"))).first()[0] or 0
-    return from_epoch_us((newest_us // MILLISECOND + 1) * MILLISECOND)

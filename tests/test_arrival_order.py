@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import random
+from itertools import permutations, product
 from pathlib import Path
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from scoredesk.functions.clock import DAY, HOUR, MINUTE, SECOND, from_epoch_us
+from scoredesk.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, from_epoch_us
 from scoredesk.jobs import calls, meters, outcomes
-from scoredesk.sources.tables import stream_table
+from scoredesk.sources.tables import read_table, stream_table, table_path
 from scoredesk.streaming.admission import AdmissionStream
+from scoredesk.streaming.backlog import needed_hold, pace_of
 from scoredesk.streaming.clock import catch_up
 from scoredesk.streaming.matching import FirstReplyStream
 from scoredesk.streaming.notices import NoticeStream
@@ -28,6 +34,13 @@ def out_of_order(rows: list[dict], by_us: int, files: int) -> list[list[dict]]:
     return [rows[part * size :][:size] for part in range(files)]
 
 
+def date_files(inbox, log: str, seconds: list[int]) -> None:
+    """Set the modification times of the last files that were delivered."""
+    files = sorted(Path(table_path(inbox.path, log)).iterdir(), key=lambda file: int(file.stem))
+    for file, second in zip(files[-len(seconds) :], seconds):
+        os.utime(file, (START // SECOND + second,) * 2)
+
+
 @pytest.mark.parametrize(
     ("kind", "log", "result", "job"),
     [
@@ -75,6 +88,47 @@ def test_without_a_hold_every_file_is_waited_for(spark, odd_tables, odd_dir, inb
     assert len(list(Path(inbox.output, "checkpoint", "commits").glob("[0-9]*"))) > 3
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.sets(st.integers(-9, 9), min_size=1)), min_size=1))
+def test_the_needed_hold_is_the_furthest_that_a_row_can_lag(files):
+    lags = [
+        read - row
+        for (earlier, read_rows), (later, rows) in permutations(files, 2)
+        if earlier <= later
+        for read, row in product(read_rows, rows)
+    ]
+    spans = np.array([(written, min(rows), max(rows)) for written, rows in files])
+    assert needed_hold(*spans.T) == max([0, *lags])
+
+
+def test_the_pace_follows_the_order_in_which_files_are_read(spark, inbox):
+    for seconds in ([0, 3], [2, 6], [1, 4], [7, 8], [8, 9]):
+        inbox.deliver(replies=[reply("r", 0, logged_at=START + s * SECOND) for s in seconds])
+
+    def measured(ages: list[int]):
+        date_files(inbox, "replies", ages)
+        return pace_of(read_table(spark, inbox.path, "replies"))
+
+    end = from_epoch_us(START + 9 * SECOND + MILLISECOND)
+    assert measured([1, 2, 3, 4, 5]) == (5 * SECOND, end)
+    assert measured([1, 3, 2, 4, 5]).hold_us == 2 * SECOND
+    assert measured([1, 1, 3, 4, 5]).hold_us == 6 * SECOND
+    assert measured([5, 4, 3, 2, 1]).hold_us is None
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [(calls.stream_admission_cap, "requests"), (outcomes.stream_first_reply, "replies")],
+)
+def test_a_backlog_is_decided_as_it_is_read(spark, odd_tables, odd_dir, inbox, job, log):
+    for portion in reversed(out_of_order(odd_tables[log], DAY, files=4)):
+        inbox.deliver(**{log: portion})
+    date_files(inbox, log, [4, 3, 2, 1])
+    result = job(spark, inbox.path, inbox.output, batch_bytes=1)
+    assert_same_rows(result, defined(odd_dir, job.__name__))
+    batches = result.selectExpr("regexp_extract(input_file_name(), 'batch_id=([0-9]+)')")
+    assert batches.distinct().count() > 2
+
+
 def test_the_newest_rows_wait_and_a_straggler_is_not_dropped(spark, inbox):
     def deliver(request_id: str, result: float, logged: int) -> None:
         inbox.deliver(replies=[reply(request_id, 5, result=result, logged_at=START + logged)])

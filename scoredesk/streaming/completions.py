@@ -41,6 +41,8 @@ _FOLD = {
     "latest": F.max,
     "now": F.max,
 }
+# What decides a call's ending, besides its answer.
+_STANDING = ("call", "alarm_seen", "now")
 
 
 def start_completions(
@@ -162,36 +164,41 @@ class CompletionStream(MovableJob, OrderedJob):
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
-            ids = changes.where(F.col("delivery").isNull())
-            rows, contested = ids.agg(F.count("*"), F.count_if(_is_contested())).first()
+            ids, is_contested = changes.where(F.col("delivery").isNull()), _is_contested()
+            since = F.min(F.when(is_contested & F.col("call").isNotNull(), F.col("reply.seen")))
+            rows, contested, oldest = ids.agg(F.count("*"), F.count_if(is_contested), since).first()
             if not rows:
                 return
-            answer = F.when(_fits(F.col("reply")), F.col("reply"))
+            answer = F.when(_fits(F.col("reply")), F.col("reply")).alias("answer")
+            calls = ids.where(~is_contested).select(*ENTRY, *_STANDING, answer)
             if contested:
-                ids = lookup_join(ids, self._later_answers(changes, batch_id), ENTRY, "left")
-                answer = F.coalesce(answer, "other")
-            ended = _endings(ids.withColumn("answer", answer))
-            self._deliver(ended.where(F.col("status").isin(self._statuses)), batch_id)
+                calls = calls.unionByName(self._later_answers(changes, oldest, batch_id))
+            self._deliver(_endings(calls).where(F.col("status").isin(self._statuses)), batch_id)
 
-    def _later_answers(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The first fitting redelivery, from this batch or an earlier one, of each contested id."""
+    def _later_answers(self, changes: DataFrame, oldest: int | None, batch_id: int) -> DataFrame:
+        """Each contested id with its first fitting redelivery, from this batch or an earlier one.
+
+        ``oldest`` is when the first reply to any of them that has a call was seen.
+        """
         is_id, unknown, other = F.col("delivery").isNull(), F.col("call").isNull(), F.col("other")
-        contested = changes.where(is_id & _is_contested()).select(*ENTRY, "call", "reply.seen")
+        contested = changes.where(is_id & _is_contested()).select(*ENTRY, *_STANDING)
         contested = materialize(contested, "contested")
-        deliveries = changes.where(~is_id).select(*ENTRY, F.col("reply").alias("other"))
+        arrived = changes.where(~is_id).select(*ENTRY, F.col("reply").alias("other"), "batch_id")
+        stored = self._redeliveries.read(before=batch_id).where(other.seen >= F.lit(oldest))
         # Until its call is known, a delivery at any instant may turn out to be the answer.
         worth_keeping = (
-            lookup_join(deliveries, contested, ENTRY)
-            .where(unknown | _fits(other))
+            lookup_join(arrived.unionByName(stored), contested.select(*ENTRY, "call"), ENTRY)
+            .where(_fits(other) | (unknown & (F.col("batch_id") == batch_id)))
             .groupBy(*ENTRY, F.when(unknown, other.replied_at))
             .agg(F.min(other).alias("other"))
         )
-        self._redeliveries.write(worth_keeping, batch_id)
-        known = contested.where(~unknown)
-        oldest = known.agg(F.min("seen")).first()[0]
-        stored = self._redeliveries.read(before=batch_id + 1).where(other.seen >= F.lit(oldest))
-        fitting = lookup_join(stored, known, ENTRY).where(_fits(other))
-        return materialize(fitting.groupBy(*ENTRY).agg(F.min(other).alias("other")), "answers")
+        kept = self._redeliveries.write(worth_keeping, batch_id)
+        return (
+            contested.unionByName(kept, allowMissingColumns=True)
+            .groupBy(*ENTRY)
+            .agg(*(F.min(name).alias(name) for name in [*_STANDING, "other"]))
+            .select(*ENTRY, *_STANDING, F.when(_fits(other), other).alias("answer"))
+        )
 
     def _deliver(self, completions: DataFrame, batch_id: int) -> None:
         if self._sink is None:
@@ -213,7 +220,7 @@ def _fits(reply: Column) -> Column:
 def _is_contested() -> Column:
     """Whether another delivery of an id than its first might answer it."""
     over = ~F.col("call.admitted") | (F.col("alarm_seen") < F.col("now"))
-    redelivered = F.col("earliest") != F.col("latest")
+    redelivered = ~F.col("earliest").eqNullSafe(F.col("latest"))
     return redelivered & ~_fits(F.col("reply")) & ~F.coalesce(over, F.lit(False))
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from scoredesk.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, from_epoch_us
 from scoredesk.jobs import outcomes
+from scoredesk.plans import joins
 from scoredesk.streaming.clock import catch_up
 from scoredesk.streaming.completions import COMPLETION, CompletionStream, start_completions
 from scoredesk.streaming.correlation import FinalMatchStream
@@ -87,6 +88,35 @@ def test_a_redelivery_can_answer_whenever_it_is_logged(spark, inbox):
     assert_same_rows(job.completions().select("request_id", "result", "completed_at"), expected)
 
 
+def test_redeliveries_take_one_lookup_and_odd_rows_end_as_usual(
+    spark, inbox, monkeypatch, large_scale_plans
+):
+    measured, can_broadcast = [], joins.can_broadcast
+
+    def watch(table):
+        measured.append(table.columns)
+        return can_broadcast(table)
+
+    monkeypatch.setattr(joins, "can_broadcast", watch)
+    # Made-up rows: all ids but "plain" and "silent" get an early reply, and then further ones.
+    calls = [request(key, timeout_ms=1) for key in ("plain", "silent", "hot", "never_fits", None)]
+    calls += [request("no_timeout", timeout_ms=None), request("undecided", admitted=None)]
+    times = {"plain": [5], "hot": [-1, None, *range(7, 40)], "never_fits": [-1, 1000]}
+    times |= dict.fromkeys([None, "no_timeout", "undecided", "no_call"], [-1, 5])
+    replies = [
+        reply(key, at or 0, result=float(at or 0), logged_at=START + n)
+        | ({"replied_at": None} if at is None else {})
+        for key, instants in times.items()
+        for n, at in enumerate(instants)
+    ]
+    inbox.deliver(requests=calls * 2, replies=replies * 2)
+    told = outcomes.caller_completion_job(spark, inbox.path, inbox.output)
+    answered = [("plain", "ok", 5.0), ("hot", "ok", 7.0)]
+    timed_out = [("silent", "timeout", None), ("never_fits", "timeout", None)]
+    assert_same_rows(told.select("request_id", "status", "result"), answered + timed_out)
+    assert measured == [["request_id", "generation", "call"]]
+
+
 def test_a_crash_and_another_parallelism_keep_the_waiting_calls(spark, odd_tables, odd_dir, inbox):
     cut = START + HOUR + 10 * MINUTE
     for log in ("requests", "replies"):

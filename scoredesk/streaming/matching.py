@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
@@ -186,18 +186,19 @@ class OutcomeStream(StreamJob):
         that came before its request is written, and later taken back with -1 ``copies``.
         """
 
-        def matching(facts: DataFrame, copies: int) -> DataFrame:
-            flat = facts.select("request_id", "delivery", "request.*", "reply.*")
-            answered = flat.where(lifecycle.is_answered())
-            return answered.select("request_id", "delivery.*", F.lit(copies).alias("copies"))
-
-        arrived = changes.where(F.col("arrived").isNotNull())
-        entries = (
-            arrived.select("request_id", "arrived.*", F.lit(1).alias("copies"))
-            .union(matching(changes, -1))
-            .union(matching(self._tracker.before(changes, self.folder, batch_id), 1))
-        )
-        self._unmatched.write(_net(entries), batch_id)
+        def booked(facts: DataFrame, delivery: Column, copies: Column) -> DataFrame:
+            flat = facts.select("*", "request.*", "reply.*")
+            rows = flat.select("request_id", delivery.alias("delivery"), copies.alias("copies"))
+            return rows.where("delivery IS NOT NULL").select("request_id", "delivery.*", "copies")
+
+        arrived, match = F.col("arrived"), F.when(lifecycle.is_answered(), F.col("delivery"))
+        # A row of the batch is either an arrival or the state of an id, so one scan gives both.
+        copies = F.when(arrived.isNotNull(), 1).otherwise(-1)
+        entries = booked(changes, F.coalesce(arrived, match), copies)
+        # Nothing matched before the first batch, so that one isn't scanned for earlier matches.
+        known = changes if batch_id else changes.limit(0)
+        before = booked(self._tracker.before(known, self.folder, batch_id), match, F.lit(1))
+        self._unmatched.write(_net(entries.union(before)), batch_id)
 
 
 def _net(entries: DataFrame) -> DataFrame:

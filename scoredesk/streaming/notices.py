@@ -77,11 +77,12 @@ class NoticeStream(Clocked, StreamJob):
         at_least = F.lit(checked.get(batch_id, since))
         with cached(changes):
             reached = F.greatest(F.max(slot_number("clock", MINUTE)), at_least)
-            rows, until = changes.agg(F.count("request_id"), reached).first()
+            summary = self._timeline.summary(changes, F.count("request_id"), reached)
+            *_, rows, until = summary
             if rows and since * MINUTE >= END_US:
                 raise ValueError(AFTER_THE_END)
             if rows:
-                self._book(self._timeline.steps(changes, batch_id), since + 1, batch_id)
+                self._book(self._timeline.steps(changes, batch_id, summary), since + 1, batch_id)
         self._checked.write(self.spark.sql("SELECT ? AS check", [until]), batch_id)
         if until > since:
             self._notices.write(self._notices_between(since, until, batch_id), batch_id)
@@ -97,13 +98,10 @@ class NoticeStream(Clocked, StreamJob):
     def _notices_between(self, since: int, until: int, batch_id: int) -> DataFrame:
         """Make the checks after ``since`` up to ``until``, on the windows with a step in them."""
         history = self._steps.read(before=batch_id + 1).where(F.col("check") <= until)
-        windows = history.where(F.col("check") > since).select(_WINDOW)
-        oldest_us = windows.agg(F.min("window_us")).first()[0]
-        recent = history.where(F.col("window_us") >= F.lit(oldest_us))
         in_order = Window.partitionBy(*_WINDOW).orderBy("check")
         alerting = F.col("alerting")
         return (
-            _by_check(recent.join(windows, _WINDOW, "left_semi"))
+            _by_check(_moved_since(history, since))
             .withColumns({name: F.sum(name).over(in_order) for name in _COUNTS})
             .withColumn("alerting", self._rule.fires(*map(F.col, _COUNTS)))
             .withColumn("changed", alerting != F.lag(alerting, default=False).over(in_order))
@@ -116,5 +114,16 @@ class NoticeStream(Clocked, StreamJob):
         )
 
 
+def _moved_since(history: DataFrame, since: int) -> DataFrame:
+    """All steps of the windows that have one after ``since``. A null names no window."""
+    if since == _NO_CHECK:
+        # That is every window. One shuffle serves both the sums by check and the running ones.
+        return history.dropna(subset=_WINDOW).repartition(*_WINDOW)
+    windows = history.where(F.col("check") > since).select(_WINDOW)
+    oldest_us = windows.agg(F.min("window_us")).first()[0]
+    recent = history.where(F.col("window_us") >= F.lit(oldest_us))
+    return recent.join(windows, _WINDOW, "left_semi")
+
+
 def _by_check(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*_WINDOW, "check").agg(*[F.sum(name).alias(name) for name in _COUNTS])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoredesk.functions import lifecycle
@@ -71,13 +71,25 @@ class Timeline:
         )
         return folded.unionByName(arrived, allowMissingColumns=True)
 
-    def steps(self, changes: DataFrame, batch_id: int) -> DataFrame:
+    def summary(self, changes: DataFrame, *others: Column) -> Row:
+        """What :meth:`steps` has to know of a batch, and ``others`` from the same pass."""
+        contested = F.col("contested")
+        since = F.min(F.when(contested & F.col("request").isNotNull(), F.col("opening.seen")))
+        count = F.count_if(contested).alias("contested")
+        return changes.agg(count, since.alias("oldest"), *others).first()
+
+    def steps(self, changes: DataFrame, batch_id: int, summary: Row | None = None) -> DataFrame:
         """``check``, the labels, ``submitted_at`` and ``STEPS``, for a batch of :meth:`follow`."""
+        summary = summary or self.summary(changes)
         elapsed = elapsed_us("delivery.echoed_at", "delivery.replied_at")
-        counted = _step(F.col("check"), replies=1, reply_us=elapsed, moments=1)
-        replies = changes.where(F.col("check").isNotNull()).select(F.inline(F.array(counted)))
-        answers = self._answer_steps(self._known_replies(changes, batch_id))
-        steps = self._request_steps(changes).union(answers)
+        counted = _step(F.col("check"), replies=1, reply_us=elapsed, moments=1).alias("step")
+        # As plain columns, so that Spark leaves this scan out for a job that counts no replies.
+        replies = changes.where(F.col("check").isNotNull()).select(counted).select("step.*")
+        spells = _sole_spells(changes)
+        if summary.contested:
+            known = self._known_replies(changes, summary.oldest, batch_id)
+            spells = spells.unionByName(_contested_spells(known))
+        steps = self._request_steps(changes).union(self._answer_steps(spells))
         return steps.unionByName(replies, allowMissingColumns=True).where("check IS NOT NULL")
 
     def _request_steps(self, changes: DataFrame) -> DataFrame:
@@ -92,15 +104,9 @@ class Timeline:
         )
         return new.select(*self._labels, "submitted_at", F.inline(steps))
 
-    def _known_replies(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Each ``reply`` that has ever been the earliest of a request that the batch touches."""
-        known = changes.where(F.col("request").isNotNull() & F.col("opening").isNotNull())
-        openings = known.select("request_id", "request", "now", F.col("opening").alias("reply"))
+    def _known_replies(self, changes: DataFrame, oldest: int | None, batch_id: int) -> DataFrame:
+        """Each ``reply`` that has ever been the earliest of a contested request in the batch."""
         contested = changes.where("contested").select(*ENTRY, "request", "opening", "now")
-        since = F.min(F.when(F.col("request").isNotNull(), F.col("opening.seen")))
-        count, oldest = contested.agg(F.count("*"), since).first()
-        if not count:
-            return openings
         contested = materialize(contested, "contested")
         arrived = changes.where("check IS NOT NULL").select("request_id", "check", "delivery")
         rivals = (
@@ -112,22 +118,13 @@ class Timeline:
         self._rivals.write(rivals, batch_id)
         stored = self._rivals.read(before=batch_id + 1).where(F.col("seen") >= F.lit(oldest))
         reply = F.struct("seen", "check", "delivery").alias("reply")
-        others = stored.join(contested.where(F.col("request").isNotNull()), ENTRY)
+        known = contested.where(F.col("request").isNotNull())
+        openings = known.select("request_id", "request", "now", F.col("opening").alias("reply"))
+        others = stored.join(known, ENTRY)
         return openings.union(others.select("request_id", "request", "now", reply))
 
-    def _answer_steps(self, replies: DataFrame) -> DataFrame:
-        """Each spell in which a request's earliest reply answers it: now, less before the batch."""
-        was_known = F.greatest("request.seen", "reply.seen") < F.col("now")
-        sign = F.explode(F.when(was_known, F.lit([1, -1])).otherwise(F.lit([1])))
-        # An id has one reply per minute and batch at most, so these windows are small.
-        so_far = Window.partitionBy("request_id", "sign").orderBy("reply.check", "reply.delivery")
-        spells = replies.withColumn("sign", sign).select(
-            "request.*",
-            "sign",
-            F.min("reply.delivery").over(so_far).alias("earliest"),
-            F.col("reply.check").alias("since"),
-            F.lead("reply.check").over(so_far).alias("until"),
-        )
+    def _answer_steps(self, spells: DataFrame) -> DataFrame:
+        """The steps at both ends of each spell in which a request's earliest reply answers it."""
         answered = spells.select("*", "earliest.*").where(lifecycle.is_answered())
         edges = answered.select("*", F.expr("stack(2, since, sign, until, -sign) AS (at, change)"))
         at, change = _not_before(F.col("check"), F.col("at")), F.col("change")
@@ -136,7 +133,7 @@ class Timeline:
             _step(at, matched=change, matched_us=change * elapsed_us("echoed_at", "replied_at")),
             _step(F.when(due.isNotNull(), _not_before(due, at)), timeouts=-change),
         )
-        return edges.select(*self._labels, "submitted_at", F.inline(steps))
+        return edges.where("at IS NOT NULL").select(*self._labels, "submitted_at", F.inline(steps))
 
 
 def check_after(time: Column | str) -> Column:
@@ -144,6 +141,36 @@ def check_after(time: Column | str) -> Column:
     return slot_number(time, MINUTE) + 1
 
 
+def _sole_spells(changes: DataFrame) -> DataFrame:
+    """An opening that nothing beats has one spell without end, booked when it meets its request."""
+    is_sole = F.col("opening").isNotNull() & ~F.col("contested").eqNullSafe(True)
+    return changes.where(F.col("request").isNotNull() & is_sole & ~_was_known("opening")).select(
+        "request.*",
+        F.lit(1).alias("sign"),
+        F.col("opening.delivery").alias("earliest"),
+        F.col("opening.check").alias("since"),
+        F.lit(None).cast("long").alias("until"),
+    )
+
+
+def _contested_spells(replies: DataFrame) -> DataFrame:
+    """The spell of each of a request's earliest replies: now, less before the batch."""
+    sign = F.explode(F.when(_was_known("reply"), F.lit([1, -1])).otherwise(F.lit([1])))
+    # An id has one reply per minute and batch at most, so these windows are small.
+    so_far = Window.partitionBy("request_id", "sign").orderBy("reply.check", "reply.delivery")
+    return replies.withColumn("sign", sign).select(
+        "request.*",
+        "sign",
+        F.min("reply.delivery").over(so_far).alias("earliest"),
+        F.col("reply.check").alias("since"),
+        F.lead("reply.check").over(so_far).alias("until"),
+    )
+
+
+def _was_known(reply: str) -> Column:
+    return F.greatest("request.seen", f"{reply}.seen") < F.col("now")
+
+
 def _step(check: Column, **changes: Column | int) -> Column:
     amounts = (F.lit(changes.get(name, 0)).cast("long").alias(name) for name in STEPS)
     return F.struct(check.alias("check"), *amounts)
